@@ -1,0 +1,188 @@
+"""Fitting the three tree families with MLlib, sharing fits between nested settings.
+
+Trees grow greedily, forests tree by tree and boosting step by step. A shallower tree is thus the
+top of a deeper one, and a smaller ensemble the start of a larger one. Only the largest of such
+settings is fitted, and the others are cut from it.
+"""
+
+import math
+from collections import defaultdict
+from collections.abc import Callable, Sequence
+from functools import partial
+
+import numpy as np
+from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier
+from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from gangway.models.classifier import Classifier, Tree
+from gangway.models.grids import BOOSTED_TREES, DECISION_TREE, RANDOM_FOREST, Setting
+from gangway.models.training_set import MAX_BINS, Fit, Fitted, TrainingSet, without_fold
+from gangway.sources.files import temporary_folder
+
+# A gain this small is rounding noise, not a better split.
+MIN_GAIN = 1e-12
+
+# MLlib's classification trees merge sibling leaves that predict the same class, which discards
+# their different rates. Gini trees avoid that by being grown as regression trees: the variance of
+# a 0/1 label is half its Gini impurity, so the splits are the same. Entropy has no such twin. Its
+# trees are grown at least this deep before being cut, so that merging mostly happens below the cut.
+ENTROPY_GROWTH_DEPTH = 15
+
+# One more than the bins of the cells: MLlib may add a candidate threshold next to zero.
+_CELL_PARAMS = {"weightCol": "weight", "maxBins": MAX_BINS + 1}
+_SLOTS_PER_SPLIT = {"sqrt": math.sqrt, "log2": math.log2}
+
+
+def plan_decision_trees(
+    training: TrainingSet, settings: Sequence[Setting], held_out: Sequence[int | None]
+) -> list[Fit]:
+    """One fit per fold, impurity and leaf size, covering all depths."""
+
+    def fit(group: list[Setting], fold: int | None, cells: DataFrame, row_count: int) -> Fitted:
+        depth, min_leaf_rows = _largest(group, "max_depth"), group[0]["min_leaf_rows"]
+        if group[0]["impurity"] == "gini":
+            estimator = DecisionTreeRegressor(maxDepth=depth)
+        else:
+            depth = max(depth, ENTROPY_GROWTH_DEPTH)
+            estimator = DecisionTreeClassifier(maxDepth=depth, impurity=group[0]["impurity"])
+        estimator.setParams(minInfoGain=MIN_GAIN, seed=training.seed, **_CELL_PARAMS)
+        if row_count < 2 * min_leaf_rows:
+            estimator.setMaxDepth(0)
+        else:
+            estimator.setMinWeightFractionPerNode((min_leaf_rows - 0.5) / row_count)
+        (tree,) = _read_trees(training.spark, estimator.fit(cells))
+        tree = _snap_to_edges(tree, training)
+        return {
+            (setting, fold): Classifier(DECISION_TREE, trees=(tree.cut(setting["max_depth"]),))
+            for setting in group
+        }
+
+    groups = _group(settings, lambda setting: (setting["impurity"], setting["min_leaf_rows"]))
+    inputs = [(fold, training.weighted_cells(fold), training.size(fold)) for fold in held_out]
+    return [partial(fit, group, *given) for group in groups for given in inputs]
+
+
+def plan_random_forests(
+    training: TrainingSet, settings: Sequence[Setting], held_out: Sequence[int | None]
+) -> list[Fit]:
+    """One fit per fold, leaf size and number of slots tried, covering all depths and tree counts.
+
+    Forests train on rows rather than cells, because each tree's bootstrap sample draws rows.
+    """
+
+    def slots_per_split(setting: Setting) -> int:
+        return max(1, math.ceil(_SLOTS_PER_SPLIT[setting["slot_subset"]](training.layout.width)))
+
+    def fit(group: list[Setting], fold: int | None, rows: DataFrame) -> Fitted:
+        estimator = RandomForestRegressor(
+            numTrees=_largest(group, "num_trees"),
+            maxDepth=_largest(group, "max_depth"),
+            minInstancesPerNode=group[0]["min_leaf_rows"],
+            featureSubsetStrategy=str(slots_per_split(group[0])),
+            maxBins=MAX_BINS,
+            minInfoGain=MIN_GAIN,
+            seed=training.seed,
+        )
+        trees = _read_trees(training.spark, estimator.fit(rows))
+        forests = {
+            (count, depth): Classifier(
+                RANDOM_FOREST,
+                trees=tuple(tree.cut(depth)._replace(weight=1 / count) for tree in trees[:count]),
+            )
+            for count, depth in {(setting["num_trees"], setting["max_depth"]) for setting in group}
+        }
+        return {
+            (setting, fold): forests[setting["num_trees"], setting["max_depth"]] for setting in group
+        }
+
+    groups = _group(settings, lambda setting: (slots_per_split(setting), setting["min_leaf_rows"]))
+    pinned = training.pinned_rows(concurrent_fits=len(groups) * len(held_out))
+    inputs = [(fold, training.for_mllib(without_fold(pinned, fold))) for fold in held_out]
+    return [partial(fit, group, *given) for group in groups for given in inputs]
+
+
+def plan_boosted_trees(
+    training: TrainingSet, settings: Sequence[Setting], held_out: Sequence[int | None]
+) -> list[Fit]:
+    """One fit per fold, depth and step size, covering all numbers of boosting steps."""
+
+    def fit(group: list[Setting], fold: int | None, cells: DataFrame) -> Fitted:
+        estimator = GBTClassifier(
+            maxIter=_largest(group, "rounds"),
+            maxDepth=group[0]["max_depth"],
+            stepSize=group[0]["step_size"],
+            minInfoGain=MIN_GAIN,
+            seed=training.seed,
+            **_CELL_PARAMS,
+        )
+        grown = _read_trees(training.spark, estimator.fit(cells))
+        trees = tuple(_snap_to_edges(tree, training) for tree in grown)
+        return {
+            (setting, fold): Classifier(BOOSTED_TREES, trees=trees[: setting["rounds"]])
+            for setting in group
+        }
+
+    groups = _group(settings, lambda setting: (setting["max_depth"], setting["step_size"]))
+    groups.sort(key=lambda group: -group[0]["max_depth"])
+    inputs = [(fold, training.weighted_cells(fold)) for fold in held_out]
+    return [partial(fit, group, *given) for group in groups for given in inputs]
+
+
+def _group(settings: Sequence[Setting], key: Callable[[Setting], tuple]) -> list[list[Setting]]:
+    groups = defaultdict(list)
+    for setting in settings:
+        groups[key(setting)].append(setting)
+    return list(groups.values())
+
+
+def _largest(group: Sequence[Setting], name: str) -> int:
+    return max(setting[name] for setting in group)
+
+
+def _read_trees(spark: SparkSession, model) -> list[Tree]:
+    """An MLlib model's trees, by way of its saved form: Python has no other view of their nodes."""
+    is_ensemble = hasattr(type(model), "treeWeights")
+    stats = F.col("impurityStats")
+    if hasattr(type(model), "numClasses") and not is_ensemble:
+        row_count, value = stats[0] + stats[1], stats[1] / (stats[0] + stats[1])
+    else:
+        row_count, value = stats[0], F.col("prediction")
+
+    def child(name):
+        return F.when(F.col(name) >= 0, F.col(name)).otherwise(F.col("id")).cast("bigint")
+
+    with temporary_folder(spark, "trees") as folder:
+        model.write().save(f"{folder}/model")
+        saved = spark.read.parquet(f"{folder}/model/data")
+        if is_ensemble:
+            saved = saved.select("treeID", "nodeData.*")
+        nodes = saved.select(
+            (F.col("treeID") if is_ensemble else F.lit(0)).alias("tree"),
+            "id",
+            F.greatest("split.featureIndex", F.lit(0)).cast("bigint").alias("slot"),
+            F.coalesce(F.get("split.leftCategoriesOrThreshold", 0), F.lit(0.0)).alias("threshold"),
+            child("leftChild").alias("left"),
+            child("rightChild").alias("right"),
+            value.alias("value"),
+            row_count.alias("row_count"),
+        ).toArrow()
+
+    nodes = nodes.sort_by([("tree", "ascending"), ("id", "ascending")])
+    roots = np.flatnonzero(nodes["id"].to_numpy() == 0)
+    columns = (np.split(column.to_numpy(), roots[1:]) for column in nodes.columns[2:])
+    weights = model.treeWeights if is_ensemble else [1.0]
+    return [
+        Tree(weight, slot, threshold, np.column_stack([left, right]), values, row_counts)
+        for weight, slot, threshold, left, right, values, row_counts in zip(weights, *columns)
+    ]
+
+
+def _snap_to_edges(tree: Tree, training: TrainingSet) -> Tree:
+    """Lower each threshold to the bin edge below it, so that rows split just as their cells did."""
+    threshold = tree.threshold.copy()
+    for slot, edges in training.bin_edges.items():
+        splits = (tree.slot == slot) & ~tree.is_leaf
+        threshold[splits] = edges[np.searchsorted(edges, threshold[splits], side="right") - 1]
+    return tree._replace(threshold=threshold)
