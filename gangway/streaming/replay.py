@@ -1,0 +1,42 @@
+"""Backfilling a streaming job from a logged table, as if its rows were arriving now."""
+
+from collections.abc import Iterator
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from gangway.sources.files import exists
+from gangway.streaming.runtime import StreamJob
+
+
+def halves(rows: DataFrame, order: str, judged_by: DataFrame | None = None) -> list[DataFrame]:
+    """The rows before and after the median of the non-null column `order`.
+
+    Neither half is without a row of `judged_by`, by default the rows themselves, unless those all
+    have the same value.
+    """
+    judged = rows if judged_by is None else judged_by
+    median, last = judged.agg(F.percentile_approx(order, 0.5, 100), F.max(order)).first()
+    if last is None:
+        return [rows]
+    cut = F.lit(str(median)).cast(rows.schema[order].dataType)
+    is_early: Column = F.col(order) < cut if median == last else F.col(order) <= cut
+    return [rows.where(is_early), rows.where(~is_early)]
+
+
+def deliver(parts: list[DataFrame], inbox: str) -> Iterator[DataFrame]:
+    """Put one part after the other into `inbox`, yielding the inbox as a stream after each.
+
+    Parts that an earlier call already delivered are left as they are.
+    """
+    for number, part in enumerate(parts):
+        spark, folder = part.sparkSession, f"{inbox}/delivery-{number}"
+        if not exists(spark, f"{folder}/_SUCCESS"):
+            part.write.mode("overwrite").parquet(folder)
+        yield spark.readStream.schema(part.schema).option("recursiveFileLookup", True).parquet(inbox)
+
+
+def replay(rows: DataFrame, arrival: str, job: StreamJob) -> None:
+    """Feed a table to a job in two deliveries by `arrival`; it stops and resumes in between."""
+    for stream in deliver(halves(rows, arrival), f"{job.folder}/inbox"):
+        job.catch_up(stream)
