@@ -25,7 +25,9 @@ def field_count(line: Column) -> Column:
 def split_fields(line: Column, names: Sequence[str]) -> Column:
     """A struct of the unquoted, untrimmed text of each field; empty fields are null."""
     schema = ", ".join(f"`{name}` string" for name in names)
-    return F.from_csv(line, schema, {"escape": '"'})
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    closed = F.when(quotes % 2 == 1, F.concat(line, F.lit('"'))).otherwise(line)
+    return F.from_csv(closed, schema, {"escape": '"'})
 
 
 def typed_value(text: Column, type_name: str) -> Column:
