@@ -40,6 +40,11 @@ def literal_array(values: Sequence, element_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
 
+def sql_double(value: float) -> str:
+    """A number as SQL text that reads back as exactly the same double."""
+    return f"{float(value)!r}D" if math.isfinite(value) else f"DOUBLE('{value}')"
+
+
 def once(expression: Column) -> Column:
     """Select an expensive expression so that it is evaluated once per row.
 

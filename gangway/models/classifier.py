@@ -5,8 +5,8 @@ registry stores, so a model is loaded and scored the same way whichever family i
 """
 
 import sys
-from collections.abc import Iterator
-from typing import NamedTuple
+from collections.abc import Mapping, Sequence
+from typing import Any, NamedTuple
 
 import numpy as np
 from pyspark import cloudpickle
@@ -20,87 +20,106 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 LOG_ODDS_FACTOR = {LOGISTIC_REGRESSION: 1.0, BOOSTED_TREES: 2.0}
 
 
-class Tree(NamedTuple):
-    """A binary tree as arrays indexed by node, with the root at 0.
+class Trees(NamedTuple):
+    """Weighted binary trees whose nodes share one set of arrays.
 
-    A row goes to the first of a node's two `children` if its value at `slot` is at most
-    `threshold`. A leaf is its own children, so all rows can take the same number of steps.
-    `row_count`, and the `value` of inner nodes, are known only for freshly fitted trees.
+    A row takes `depth` steps from each root, to the first of a node's two `children` if its value
+    at `slot` is at most `threshold`. A leaf is its own children, so rows can simply stay there.
     """
 
-    weight: float
+    roots: np.ndarray
+    weights: np.ndarray
+    depth: int
     slot: np.ndarray
     threshold: np.ndarray
     children: np.ndarray
     value: np.ndarray
-    row_count: np.ndarray | None = None
-
-    @property
-    def is_leaf(self) -> np.ndarray:
-        return self.children[:, 0] == np.arange(len(self.children))
-
-    def levels(self) -> Iterator[np.ndarray]:
-        """The nodes at depth 0, 1, 2 and so on."""
-        is_leaf, level = self.is_leaf, np.array([0])
-        for _ in range(len(self.children)):
-            yield level
-            level = np.unique(self.children[level[~is_leaf[level]]])
-            if not level.size:
-                return
-        raise ValueError("the tree's nodes form a cycle")
-
-    def cut(self, depth: int) -> "Tree":
-        """The fitted tree as it was when it had grown to `depth`."""
-        levels = list(self.levels())
-        if len(levels) <= depth + 1:
-            return self
-        kept = np.concatenate(levels[: depth + 1])
-        renumbered = np.zeros(len(self.children), dtype=np.intp)
-        renumbered[kept] = np.arange(len(kept))
-        children = self.children.copy()
-        children[levels[depth]] = levels[depth][:, None]
-        return Tree(
-            self.weight,
-            self.slot[kept],
-            self.threshold[kept],
-            renumbered[children[kept]],
-            self.value[kept],
-            self.row_count[kept],
+
+    @classmethod
+    def from_structs(cls, trees: Sequence[Mapping[str, Any]]) -> "Trees":
+        """From the stored form: per tree its `tree_weight` and `nodes`, the root first."""
+        roots, nodes, children = [], [], []
+        for tree in trees:
+            root = len(nodes)
+            roots.append(root)
+            nodes += tree["nodes"]
+            children += [
+                (own, own)
+                if node.get("slot") is None
+                else (root + node["left_node"], root + node["right_node"])
+                for own, node in enumerate(tree["nodes"], start=root)
+            ]
+
+        def column(name, dtype):
+            return np.array([node.get(name) or 0 for node in nodes], dtype)
+
+        roots, children = np.array(roots, np.intp), np.array(children, np.intp).reshape(-1, 2)
+        return cls(
+            roots,
+            np.array([tree["tree_weight"] for tree in trees], float),
+            _depth(roots, children),
+            column("slot", np.intp),
+            column("threshold", float),
+            children,
+            column("leaf_value", float),
         )
 
-    def leaf_values(self, slots: np.ndarray) -> np.ndarray:
-        """The value that each row of a slot-by-row matrix reaches."""
-        row_count = slots.shape[1]
-        row, slot_start = np.arange(row_count), self.slot * row_count
-        node = np.zeros(row_count, dtype=np.intp)
-        for _ in list(self.levels())[1:]:
-            goes_right = slots.take(slot_start.take(node) + row) > self.threshold.take(node)
+    def to_structs(self) -> list[dict[str, Any]]:
+        """The stored form. It holds only the nodes that rows can reach."""
+
+        def add(nodes: list, node: int, steps_left: int) -> int:
+            position = len(nodes)
+            nodes.append({"leaf_value": float(self.value[node])})
+            if steps_left and not self.is_leaf(node):
+                left, right = [add(nodes, child, steps_left - 1) for child in self.children[node]]
+                test = {"slot": int(self.slot[node]), "threshold": float(self.threshold[node])}
+                nodes[position] = {**test, "left_node": left, "right_node": right}
+            return position
+
+        trees = [{"tree_weight": weight, "nodes": []} for weight in self.weights.tolist()]
+        for tree, root in zip(trees, self.roots):
+            add(tree["nodes"], root, self.depth)
+        return trees
+
+    def is_leaf(self, node: int) -> bool:
+        return self.children[node, 0] == node
+
+    def reach(self, root: int, slots: np.ndarray) -> np.ndarray:
+        """The node at which each row of a row-by-slot matrix ends up in one tree."""
+        row_start = np.arange(len(slots)) * slots.shape[1]
+        node = np.full(len(slots), root)
+        for _ in range(self.depth):
+            goes_right = slots.take(row_start + self.slot.take(node)) > self.threshold.take(node)
             node = self.children.take(2 * node + goes_right)
-        return self.value.take(node)
+        return node
+
+
+def _depth(roots: np.ndarray, children: np.ndarray) -> int:
+    level = roots
+    for depth in range(len(children) + 1):
+        level = np.unique(children[level[children[level, 0] != level]])
+        if not level.size:
+            return depth
+    raise ValueError("the nodes of a tree form a cycle")
 
 
 class Classifier(NamedTuple):
     family: str
     intercept: float = 0.0
     weights: tuple[float, ...] = ()
-    trees: tuple[Tree, ...] = ()
-
-    @property
-    def size(self) -> int:
-        """The number of weights and nodes."""
-        return len(self.weights) + sum(len(tree.value) for tree in self.trees)
+    trees: Trees = Trees.from_structs([])
 
     def probabilities(self, slots: np.ndarray) -> np.ndarray:
-        """The probability of label 1 for each row of a slot-by-row matrix.
+        """The probability of label 1 for each row of a row-by-slot matrix.
 
         Terms are added one by one in a fixed order, so equal rows get exactly equal results
         wherever they stand in a batch. A matrix product would not promise that.
         """
-        total = np.full(slots.shape[1], self.intercept)
-        for weight, values in zip(self.weights, slots):
+        total, trees = np.full(len(slots), self.intercept), self.trees
+        for weight, values in zip(self.weights, slots.T):
             total += weight * values
-        for tree in self.trees:
-            total += tree.weight * tree.leaf_values(slots)
+        for weight, root in zip(trees.weights, trees.roots):
+            total += weight * trees.value.take(trees.reach(root, slots))
         if self.family not in LOG_ODDS_FACTOR:
             return np.clip(total, 0.0, 1.0)
         with np.errstate(over="ignore"):

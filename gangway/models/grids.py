@@ -80,3 +80,12 @@ def expand(grids: Grids) -> list[Setting]:
         for family, grid in grids.items()
         for number, values in enumerate(product(*grid.values()))
     ]
+
+
+def values_of(settings: Sequence[Setting], name: str) -> list:
+    """The distinct values that the settings give a parameter, in ascending order."""
+    return sorted({setting[name] for setting in settings})
+
+
+def largest(settings: Sequence[Setting], name: str) -> int:
+    return values_of(settings, name)[-1]

@@ -6,6 +6,7 @@ expanded to slots only where needed, so shuffles and Arrow batches do not grow w
 
 import sys
 from collections.abc import Iterator, Sequence
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -33,23 +34,41 @@ class Layout(NamedTuple):
     def width(self) -> int:
         return self.first_number_slot + self.number_count
 
+    @property
+    def code_names(self) -> list[str]:
+        """What the codes are called where they are the columns of a table."""
+        return [f"code_{number}" for number in range(len(self.label_counts) + self.number_count)]
+
     def vector(self, codes: Sequence[Column]) -> Column:
         """All slots as an array of doubles."""
         groups = map(one_hot, codes, self.label_counts)
         numbers = F.array(*codes[len(self.label_counts) :]).cast("array<double>")
         return F.concat(*groups, numbers)
 
-    def blocks(self, codes: Sequence[np.ndarray]) -> Iterator[tuple[slice, np.ndarray]]:
-        """Inside a task: ranges of rows with their slots, as matrices of slot by row."""
+    def entries(self, codes: Sequence[Column]) -> Column:
+        """A (`slot`, `value`) struct per code; the slot is null for a category that has none."""
+        starts = accumulate(self.label_counts, initial=0)
+        pairs = [
+            (F.when(index < count, index + start), F.lit(1.0))
+            for index, count, start in zip(codes, self.label_counts, starts)
+        ]
+        numbers = enumerate(codes[len(self.label_counts) :], start=self.first_number_slot)
+        pairs += [(F.lit(slot), value) for slot, value in numbers]
+        return F.array(*(F.struct(at.alias("slot"), value.alias("value")) for at, value in pairs))
+
+    def blocks(
+        self, codes: Sequence[np.ndarray], dtype: type = np.float64
+    ) -> Iterator[tuple[slice, np.ndarray]]:
+        """Inside a task: ranges of rows with their slots, as row-by-slot matrices of bounded size."""
         step = max(1, MAX_BLOCK_VALUES // max(1, self.width))
         for start in range(0, len(codes[0]), step):
             rows = slice(start, start + step)
             groups = [
-                index[rows] == np.arange(count)[:, None]
+                index[rows, None] == np.arange(count)
                 for index, count in zip(codes, self.label_counts)
             ]
-            numbers = [values[rows] for values in codes[len(self.label_counts) :]]
-            yield rows, np.vstack([*groups, *numbers], dtype=np.float64)
+            numbers = [values[rows, None] for values in codes[len(self.label_counts) :]]
+            yield rows, np.hstack([*groups, *numbers], dtype=dtype, casting="unsafe")
 
 
 def one_hot(index: Column, size: int) -> Column:

@@ -9,9 +9,9 @@ Newton's method needs under ten passes, and one pass can serve all fits at once
 Lee, Sun and Saunders, 2014).
 """
 
-from collections import ChainMap
 from collections.abc import Callable, Iterator, Sequence
-from functools import partial
+from functools import cache, partial
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from gangway.models.classifier import Classifier
 from gangway.models.grids import LOGISTIC_REGRESSION, Setting
 from gangway.models.layout import Layout
-from gangway.models.training_set import Fit, TrainingSet, without_fold
+from gangway.models.training_set import PARALLEL_FITS, Fitted, TrainingSet
 from gangway.session import run_together, spread
 
 # A shared pass sums a square matrix per fit. Beyond this many numbers MLlib fits them one by one.
@@ -42,43 +42,41 @@ class Solution(NamedTuple):
 Solved = dict[tuple[Setting, int | None], Solution]
 
 
-def plan_logistic_regressions(
+def fit_logistic_regressions(
     training: TrainingSet, settings: Sequence[Setting], held_out: Sequence[int | None]
-) -> list[Fit]:
-    """The fits that cover all settings and folds: a single shared one where that is possible."""
-
-    def classifiers(solve):
-        return {key: solution.classifier for key, solution in solve().items()}
-
-    return [partial(classifiers, solve) for solve in _plan(training, settings, held_out)]
+) -> Fitted:
+    """A classifier per setting and held-out fold."""
+    return {key: found.classifier for key, found in _solve(training, settings, held_out).items()}
 
 
 def penalty_path(training: TrainingSet, settings: Sequence[Setting]) -> list[Solution]:
     """Each setting fitted on all rows, with the objective that it reached."""
-    solved = ChainMap(*run_together(training.spark, _plan(training, settings, [None])))
+    solved = _solve(training, settings, [None])
     return [solved[setting, None] for setting in settings]
 
 
-def _plan(
+def _solve(
     training: TrainingSet, settings: Sequence[Setting], held_out: Sequence[int | None]
-) -> list[Callable[[], Solved]]:
-    fits = len(settings) * len(held_out)
-    if fits > 1 and fits * (training.layout.width + 2) ** 2 <= MAX_SHARED_SUMS:
-        return [partial(_solve_together, training, settings, held_out)]
-    return [partial(_solve_alone, training, each, fold) for each in settings for fold in held_out]
+) -> Solved:
+    keys = list(product(settings, held_out))
+    if len(keys) > 1 and len(keys) * (training.layout.width + 2) ** 2 <= MAX_SHARED_SUMS:
+        return _solve_together(training, settings, held_out)
+    fits = [partial(_solve_alone, training, *key) for key in keys]
+    return dict(zip(keys, run_together(training.spark, fits, PARALLEL_FITS)))
 
 
-def _solve_alone(training: TrainingSet, setting: Setting, held_out: int | None) -> Solved:
+def _solve_alone(training: TrainingSet, setting: Setting, held_out: int | None) -> Solution:
     estimator = LogisticRegression(
         regParam=setting["penalty"],
         elasticNetParam=setting["l1_share"],
         maxIter=setting["max_iter"],
         tol=TOLERANCE,
     )
-    model = estimator.fit(training.for_mllib(without_fold(training.rows, held_out)))
+    rows = training.rows if held_out is None else training.rows.where(F.col("fold_no") != held_out)
+    model = estimator.fit(training.for_mllib(rows))
     weights = tuple(model.coefficients.toArray().tolist())
     classifier = Classifier(LOGISTIC_REGRESSION, model.intercept, weights)
-    return {(setting, held_out): Solution(classifier, model.summary.objectiveHistory[-1])}
+    return Solution(classifier, model.summary.objectiveHistory[-1])
 
 
 def _solve_together(
@@ -101,16 +99,22 @@ def _solve_together(
     finally:
         rows.unpersist()
 
-    def solution(setting, fold):
-        fit = fits.index((setting["penalty"], setting["l1_share"], fold))
-        coefficients, objectives = history[min(setting["max_iter"], len(history) - 1)]
-        _, mean, factor = scalings[fold]
+    @cache
+    def solution(fit: int, iteration: int) -> Solution:
+        coefficients, objectives = history[iteration]
+        _, mean, factor = scalings[fits[fit][2]]
         weights = coefficients[fit, 1:] * factor + 0.0
         intercept = float(coefficients[fit, 0] - weights @ mean)
         classifier = Classifier(LOGISTIC_REGRESSION, intercept, tuple(weights.tolist()))
         return Solution(classifier, float(objectives[fit]))
 
-    return {(setting, fold): solution(setting, fold) for setting in settings for fold in held_out}
+    return {
+        (setting, fold): solution(
+            fits.index((setting["penalty"], setting["l1_share"], fold)),
+            min(setting["max_iter"], len(history) - 1),
+        )
+        for setting, fold in product(settings, held_out)
+    }
 
 
 def _learn_scalings(training: TrainingSet, rows: DataFrame, held_out: Sequence[int | None]) -> dict:
@@ -158,7 +162,7 @@ def _derivatives(
                 trains = fold_no != fold
                 for block, slots in layout.blocks([code[trains] for code in codes]):
                     y = label[trains][block]
-                    x = np.vstack([np.ones(len(y)), (slots - mean[:, None]) * factor[:, None]])
+                    x = np.vstack([np.ones(len(y)), ((slots - mean) * factor).T])
                     for position in (at for at, other in enumerate(folds) if other == fold):
                         log_odds = coefficients[position] @ x
                         softplus = np.logaddexp(0, log_odds)

@@ -98,7 +98,10 @@ def panel_probabilities(
 
     All panels hold the same number of classifiers.
     """
-    size = sum(classifier.size for _, panel in panels.values() for classifier in panel)
+    classifiers = [classifier for _, panel in panels.values() for classifier in panel]
+    # Classifiers cut from the same trees share their nodes, which are then sent only once.
+    nodes = {id(each.trees.value): len(each.trees.value) for each in classifiers}
+    size = sum(nodes.values()) + sum(len(each.weights) for each in classifiers)
     if size > MAX_SHIPPED_SIZE:
         raise ValueError(f"{size:,} weights and nodes are too many to send to every task")
     panel_size = max(len(panel) for _, panel in panels.values())

@@ -1,9 +1,8 @@
 """Fitting classifiers, and choosing between settings by cross-validation."""
 
 import math
-from collections import ChainMap
-from collections.abc import Sequence
-from functools import partial, reduce
+from collections.abc import Callable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -12,27 +11,23 @@ from pyspark.sql import functions as F
 from gangway.functions.row_checks import is_usable
 from gangway.functions.splits import FOLDS, SEED, random_fold
 from gangway.models import grids
+from gangway.models.boosting import fit_boosted_trees
+from gangway.models.forests import fit_decision_trees, fit_random_forests
 from gangway.models.grids import Setting
-from gangway.models.logistic import plan_logistic_regressions
+from gangway.models.logistic import fit_logistic_regressions
 from gangway.models.preprocessor import Preprocessor
 from gangway.models.scoring import Model, panel_probabilities, routed_probability
 from gangway.models.training_set import Fitted, TrainingSet
-from gangway.models.trees import plan_boosted_trees, plan_decision_trees, plan_random_forests
-from gangway.operators.metrics import rate_scores, tally_scores
+from gangway.operators.metrics import rate_scores
 from gangway.roles import Roles
 from gangway.session import run_together, spread
 
-# Fits in progress at a time. One fit is a chain of short jobs that leaves executors idle between.
-PARALLEL_FITS = 20
-
-# Longest chains first, so that the others fill the gaps that they leave.
-_PLANNERS = {
-    grids.LOGISTIC_REGRESSION: plan_logistic_regressions,
-    grids.BOOSTED_TREES: plan_boosted_trees,
-    grids.RANDOM_FOREST: plan_random_forests,
-    grids.DECISION_TREE: plan_decision_trees,
+_FITTERS = {
+    grids.LOGISTIC_REGRESSION: fit_logistic_regressions,
+    grids.DECISION_TREE: fit_decision_trees,
+    grids.RANDOM_FOREST: fit_random_forests,
+    grids.BOOSTED_TREES: fit_boosted_trees,
 }
-_FITTED_ON_CELLS = (grids.DECISION_TREE, grids.BOOSTED_TREES)
 
 
 class Trial(NamedTuple):
@@ -59,7 +54,7 @@ def by_family(trials: Sequence[Trial]) -> dict[str, list[Trial]]:
 
 def fit_models(training: TrainingSet, settings: Sequence[Setting]) -> list[Model]:
     """One model per setting, each fitted on all rows."""
-    fitted = _fit(training, settings, [None], PARALLEL_FITS)
+    fitted = _per_family(training, settings, lambda name, own: _FITTERS[name](training, own, [None]))
     return [Model(training.preprocessor, fitted[setting, None]) for setting in settings]
 
 
@@ -69,19 +64,15 @@ def fit_model(table: DataFrame, roles: Roles, setting: Setting) -> Model:
     return model
 
 
-def cross_validate(
-    training: TrainingSet, settings: Sequence[Setting], parallelism: int = PARALLEL_FITS
-) -> list[Trial]:
+def cross_validate(training: TrainingSet, settings: Sequence[Setting]) -> list[Trial]:
     """Rate each setting on each fold by the exact AUC of a model fitted on the other folds."""
     folds = range(training.folds)
-    fitted = _fit(training, settings, folds, parallelism)
-    families = dict.fromkeys(setting.family for setting in settings)
-    validations = [
-        partial(_validate, training, [each for each in settings if each.family == name], fitted)
-        for name in families
-    ]
-    aucs = ChainMap(*run_together(training.spark, validations))
-    return [Trial(each, [aucs.get((each, fold)) for fold in folds]) for each in settings]
+
+    def rate(family: str, own: list[Setting]) -> dict:
+        return _validate(training, own, _FITTERS[family](training, own, folds))
+
+    aucs = _per_family(training, settings, rate)
+    return [Trial(setting, [aucs[setting, fold] for fold in folds]) for setting in settings]
 
 
 def score_out_of_fold(
@@ -105,17 +96,15 @@ def score_out_of_fold(
     return usable.withColumn("probability", routed_probability(fold_no, dict(enumerate(models))))
 
 
-def _fit(
-    training: TrainingSet,
-    settings: Sequence[Setting],
-    held_out: Sequence[int | None],
-    parallelism: int,
-) -> Fitted:
-    fits = []
-    for family, plan in _PLANNERS.items():
-        if chosen := [setting for setting in settings if setting.family == family]:
-            fits += plan(training, chosen, held_out)
-    return reduce(dict.__or__, run_together(training.spark, fits, parallelism), {})
+def _per_family(
+    training: TrainingSet, settings: Sequence[Setting], work: Callable[[str, list[Setting]], dict]
+) -> dict:
+    """Do `work` on each family's settings, side by side, and merge the results."""
+    families: dict[str, list[Setting]] = {}
+    for setting in settings:
+        families.setdefault(setting.family, []).append(setting)
+    parts = run_together(training.spark, [partial(work, *each) for each in families.items()])
+    return {key: value for part in parts for key, value in part.items()}
 
 
 def _validate(
@@ -123,24 +112,26 @@ def _validate(
 ) -> dict[tuple[Setting, int], float | None]:
     """One pass for a family: each row is scored by all the models that held out its fold."""
     folds = range(training.folds)
-    # Settings that came to the very same classifiers are scored once, under the first of them.
-    first_with = {}
-    for setting in settings:
-        first_with.setdefault(id(fitted[setting, 0]), setting)
-    distinct = list(first_with.values())
-    panels = {fold: (training.layout, [fitted[each, fold] for each in distinct]) for fold in folds}
-
-    if settings[0].family in _FITTED_ON_CELLS:
-        rows = training.validation_cells()
-    else:
-        rows = spread(training.rows).withColumn("weight", F.lit(1))
-    probabilities = panel_probabilities(F.col("fold_no"), training.codes, panels)
-    scored = rows.select("fold_no", "label", "weight", F.posexplode(probabilities))
-    tallies = tally_scores(scored, "col", "label", by=["pos", "fold_no"], weight="weight")
-    rated = rate_scores(tallies, by=["pos", "fold_no"]).collect()
-    aucs = {(distinct[row.pos], row.fold_no): row.auc for row in rated}
-    return {
-        (setting, fold): aucs.get((first_with[id(fitted[setting, 0])], fold))
-        for setting in settings
+    # Settings that came to the very same classifiers are scored once, and so tie exactly.
+    identity = {each: tuple(id(fitted[each, fold]) for fold in folds) for each in settings}
+    distinct = {key: setting for setting, key in identity.items()}
+    panels = {
+        fold: (training.layout, [fitted[setting, fold] for setting in distinct.values()])
         for fold in folds
     }
+
+    if settings[0].family == grids.LOGISTIC_REGRESSION:
+        positive = F.col("label").cast("bigint")
+        rows = spread(training.rows).withColumns({"positives": positive, "negatives": 1 - positive})
+    else:
+        rows = training.cells.for_validation()
+    scores = F.posexplode(panel_probabilities(F.col("fold_no"), training.codes, panels))
+    tallies = (
+        rows.select("fold_no", "positives", "negatives", scores.alias("model_no", "score"))
+        .groupBy("model_no", "fold_no", "score")
+        .agg(F.sum("positives").alias("positives"), F.sum("negatives").alias("negatives"))
+    )
+    keys = list(distinct)
+    rated = rate_scores(tallies, by=["model_no", "fold_no"]).collect()
+    aucs = {(keys[row.model_no], row.fold_no): row.auc for row in rated}
+    return {(each, fold): aucs.get((identity[each], fold)) for each in settings for fold in folds}

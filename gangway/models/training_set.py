@@ -1,143 +1,65 @@
 """The usable rows of a table, encoded once and shared by every fit."""
 
-import math
-from collections.abc import Callable
-from functools import cached_property
+from threading import Lock
 
-import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gangway.functions.row_checks import is_usable
 from gangway.functions.splits import FOLDS, SEED, random_fold
-from gangway.functions.values import literal_array
+from gangway.models.cells import Cells
 from gangway.models.classifier import Classifier
 from gangway.models.grids import Setting
 from gangway.models.preprocessor import Preprocessor
-from gangway.session import checkpointed
 
-MAX_BINS = 32
-QUANTILES = 1024
+# Fits of a family in progress at a time. One fit is a chain of short jobs with idle gaps between.
+PARALLEL_FITS = 20
 
-# Bounds on the rows per task of an iterative fit: fewer are not worth scheduling a task for,
-# and more would not stay in an executor's cache.
-MIN_TASK_ROWS = 20_000
-MAX_TASK_ROWS = 250_000
-
-# Classifiers by setting and held-out fold, and a piece of work that yields some of them.
+# Classifiers by setting and held-out fold.
 Fitted = dict[tuple[Setting, int | None], Classifier]
-Fit = Callable[[], Fitted]
 
 
 class TrainingSet:
-    """Usable rows as `fold_no`, `label` and the preprocessor's codes.
+    """Usable `rows` as `fold_no`, `label` and the preprocessor's codes.
 
-    A fit names the fold that it holds out, or None to train on all rows. Whatever is derived from
-    the rows is computed when first needed and then kept for all later fits.
+    A fit names the fold that it holds out, or None to train on all rows.
     """
 
     def __init__(
         self, table: DataFrame, preprocessor: Preprocessor, folds: int = FOLDS, seed: int = SEED
     ):
-        roles, codes = preprocessor.roles, preprocessor.codes()
+        roles = preprocessor.roles
         self.spark = table.sparkSession
         self.preprocessor = preprocessor
         self.layout = preprocessor.layout
         self.folds = folds
         self.seed = seed
-        self.code_names = [f"code_{position}" for position in range(len(codes))]
         self.rows = table.where(is_usable(roles)).select(
             random_fold(roles.key or table.columns, folds, seed).alias("fold_no"),
             F.col(roles.label).cast("double").alias("label"),
-            *(code.alias(name) for code, name in zip(codes, self.code_names)),
+            *(code.alias(name) for code, name in zip(preprocessor.codes(), self.layout.code_names)),
         )
+        self._cells: Cells | None = None
+        self._counting = Lock()
 
     @property
     def codes(self) -> list[Column]:
-        return [F.col(name) for name in self.code_names]
-
-    @cached_property
-    def fold_sizes(self) -> dict[int, int]:
-        sizes = dict(self.rows.groupBy("fold_no").count().collect())
-        if not sizes:
-            raise ValueError("there are no usable rows to train on")
-        return sizes
-
-    def size(self, held_out: int | None = None) -> int:
-        return sum(size for fold, size in self.fold_sizes.items() if fold != held_out)
-
-    @cached_property
-    def bin_edges(self) -> dict[int, np.ndarray]:
-        """Per numeric slot, the upper edges of at most MAX_BINS bins of about equal row counts.
-
-        A slot with no more values than that gets a bin for each.
-        """
-        names = self.code_names[len(self.layout.label_counts) :]
-        if not names:
-            return {}
-        shares = literal_array([step / QUANTILES for step in range(QUANTILES + 1)], "double")
-        found = self.rows.agg(*(F.percentile_approx(name, shares) for name in names)).first()
-        stride = QUANTILES // MAX_BINS
-        return {
-            slot: np.unique(values if len(set(values)) <= MAX_BINS else values[stride::stride])
-            for slot, values in enumerate(found, start=self.layout.first_number_slot)
-        }
-
-    @cached_property
-    def cells(self) -> DataFrame:
-        """The rows counted per label and combination of bins, with the counts in `fold_rows`.
-
-        A tree that splits only between bins cannot tell the rows of a cell apart, so weighted
-        cells give the same tree as the rows. Their number is bounded by the layout rather than by
-        the data, which takes the table's size out of the cost of all further passes.
-        """
-        names = self.code_names[len(self.layout.label_counts) :]
-        binned = self.rows.withColumns(
-            {name: F.expr(_upper_edge(name, e)) for name, e in zip(names, self.bin_edges.values())}
-        )
-        per_fold = (F.count_if(F.col("fold_no") == fold) for fold in range(self.folds))
-        cells = checkpointed(
-            binned.groupBy("label", *self.code_names).agg(F.array(*per_fold).alias("fold_rows"))
-        )
-        return cells.coalesce(math.ceil(cells.count() / MAX_TASK_ROWS))
-
-    def weighted_cells(self, held_out: int | None) -> DataFrame:
-        """The training cells as MLlib's `features`, `label` and `weight`."""
-        weight = sum(F.col("fold_rows")[fold] for fold in range(self.folds) if fold != held_out)
-        cells = self.cells.withColumn("weight", weight.cast("double")).where(F.col("weight") > 0)
-        return self.for_mllib(cells, "weight")
+        return [F.col(name) for name in self.layout.code_names]
 
-    def validation_cells(self) -> DataFrame:
-        """The cells by `fold_no`, each with its number of rows as `weight`."""
-        by_fold = F.posexplode("fold_rows").alias("fold_no", "weight")
-        return self.cells.select("label", *self.code_names, by_fold).where(F.col("weight") > 0)
-
-    def pinned_rows(self, concurrent_fits: int) -> DataFrame:
-        """The rows checkpointed in a fixed order, so that a retried task draws the same sample."""
-        cores = max(1, self.spark.sparkContext.defaultParallelism // concurrent_fits)
-        worthwhile = min(cores, math.ceil(self.size() / MIN_TASK_ROWS))
-        partitions = max(worthwhile, math.ceil(self.size() / MAX_TASK_ROWS))
-        return checkpointed(self.rows.repartition(partitions).sortWithinPartitions(self.rows.columns))
+    @property
+    def cells(self) -> Cells:
+        """Counted when the first tree needs them, then shared by all fits, concurrent ones too."""
+        with self._counting:
+            if self._cells is None:
+                self._cells = Cells.count(self.rows, self.layout, self.folds)
+            return self._cells
 
     def for_mllib(self, rows: DataFrame, *other_columns: str) -> DataFrame:
         """Codes as a vector. The metadata saves MLlib a job each to find width and classes."""
-        vector = array_to_vector(self.layout.vector(self.codes))
+        vector, label = array_to_vector(self.layout.vector(self.codes)), F.col("label").cast("double")
         return rows.select(
             vector.alias("features", metadata={"ml_attr": {"num_attrs": self.layout.width}}),
-            F.col("label").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}}),
+            label.alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}}),
             *other_columns,
         )
-
-
-def without_fold(rows: DataFrame, held_out: int | None) -> DataFrame:
-    return rows if held_out is None else rows.where(F.col("fold_no") != held_out)
-
-
-def _upper_edge(column: str, edges: np.ndarray) -> str:
-    """SQL that finds the first edge at or above the column's value by bisection."""
-    if len(edges) == 1:
-        return f"DOUBLE('{edges[0]}')"
-    low, high = np.array_split(edges, 2)
-    below, above = _upper_edge(column, low), _upper_edge(column, high)
-    return f"IF({column} <= DOUBLE('{low[-1]}'), {below}, {above})"

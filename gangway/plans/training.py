@@ -1,14 +1,12 @@
 """Fitting, tuning and choosing classifiers on the training set."""
 
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gangway import stages
 from gangway.functions.row_checks import is_usable
-from gangway.models.classifier import Tree
 from gangway.models.evaluation import rate_models, score_usable
+from gangway.models.forests import RULE_SCHEMA, tree_rules
 from gangway.models.grids import (
     BOOSTED_TREES,
     DECISION_TREE,
@@ -108,12 +106,8 @@ def fit_decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     The root is node 1. A row goes from node k to 2k if its value at `slot` is at most
     `threshold`, and otherwise to 2k + 1.
     """
-    (tree,) = _fit(spark, data_dir, DECISION_TREE).classifier.trees
-    return local_frame(
-        spark,
-        _rules(tree),
-        "node_id int, slot int, threshold double, row_count bigint, survivor_count bigint",
-    )
+    rules = tree_rules(_training_set(spark, data_dir), Setting.of(DECISION_TREE))
+    return local_frame(spark, rules, RULE_SCHEMA)
 
 
 def logistic_penalty_path(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -226,13 +220,3 @@ def _tune(data_dir: str, family: str, workspace: Workspace) -> DataFrame:
         ),
         f"setting_no int, {param_columns}, fold_aucs array<double>, avg_auc double, is_best boolean",
     )
-
-
-def _rules(tree: Tree, node: int = 0, node_id: int = 1) -> Iterator[tuple]:
-    counts = round(tree.row_count[node]), round(tree.row_count[node] * tree.value[node])
-    if tree.is_leaf[node]:
-        yield node_id, None, None, *counts
-        return
-    yield node_id, int(tree.slot[node]), float(tree.threshold[node]), *counts
-    for side, child in enumerate(tree.children[node]):
-        yield from _rules(tree, child, 2 * node_id + side)

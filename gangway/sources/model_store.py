@@ -9,11 +9,10 @@ from collections.abc import Mapping
 from functools import partial
 from typing import Any
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gangway.models.classifier import Classifier, Tree
+from gangway.models.classifier import Classifier, Trees
 from gangway.models.grids import FAMILIES
 from gangway.models.preprocessor import Preprocessor
 from gangway.models.scoring import Model
@@ -100,16 +99,7 @@ def preprocessor_struct(preprocessor: Preprocessor) -> dict[str, Any]:
 
 
 def classifier_struct(classifier: Classifier) -> dict[str, Any]:
-    def nodes(tree: Tree) -> list[dict[str, Any]]:
-        columns = (tree.is_leaf, tree.slot, tree.threshold, tree.children, tree.value)
-        return [
-            {"leaf_value": value}
-            if is_leaf
-            else {"slot": slot, "threshold": threshold, "left_node": left, "right_node": right}
-            for is_leaf, slot, threshold, (left, right), value in zip(*(c.tolist() for c in columns))
-        ]
-
-    trees = [{"tree_weight": tree.weight, "nodes": nodes(tree)} for tree in classifier.trees]
+    trees = classifier.trees.to_structs()
     return {"intercept": classifier.intercept, "weights": list(classifier.weights), "trees": trees}
 
 
@@ -121,22 +111,5 @@ def _preprocessor_of(struct: Mapping[str, Any], roles: Roles) -> Preprocessor:
 def _classifier_of(struct: Mapping[str, Any], family: str) -> Classifier:
     if family not in FAMILIES:
         raise ValueError(f"cannot score with a model of the unknown family {family!r}")
-
-    def tree(weight: float, nodes: list[dict[str, Any]]) -> Tree:
-        def column(name, dtype):
-            return np.array([node[name] or 0 for node in nodes], dtype=dtype)
-
-        children = [
-            (own, own) if node["slot"] is None else (node["left_node"], node["right_node"])
-            for own, node in enumerate(nodes)
-        ]
-        return Tree(
-            weight,
-            column("slot", np.intp),
-            column("threshold", float),
-            np.array(children, dtype=np.intp),
-            column("leaf_value", float),
-        )
-
-    trees = tuple(tree(each["tree_weight"], each["nodes"]) for each in struct["trees"])
+    trees = Trees.from_structs(struct["trees"])
     return Classifier(family, struct["intercept"], tuple(struct["weights"]), trees)

@@ -74,7 +74,7 @@ def train(
     spark, log = workspace.spark, workspace.run_log
     training = TrainingSet(train_rows, load_preprocessor(spark, workspace.model), folds, seed)
     with log.track("model search") as run:
-        row_count = training.size()
+        row_count = training.rows.count()
         trials = cross_validate(training, settings)
         log.append_trials(run.run_id, trials)
         log.append(*(_family_run(run, best_trial(own)) for own in by_family(trials).values()))
