@@ -4,8 +4,6 @@ Spark's own casts trim white space and accept text such as 'NaN' or '1d', which
 records through, so each type has a pattern that the whole field must match first.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,32 +12,33 @@ TYPES = ("int", "bigint", "double", "string")
 
 _WHOLE_NUMBER = r"\A[+-]?[0-9]++\z"
 _DECIMAL_NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
-_ALL_BUT_SEPARATORS = r'"[^"]*+"?|[^,"]++'
-
 
-def field_count(line: Column) -> Column:
-    """The number of fields. Quoted commas do not separate; an open quote runs to the line's end."""
-    return F.length(F.regexp_replace(line, _ALL_BUT_SEPARATORS, "")) + 1
+# After a comma: what stands between quotes, or from an unclosed quote on, or up to the next comma.
+_FIELD = r',"?((?<=")(?:[^"]++|"")*+(?="?\z|",)|(?<=,)[^,]*+)'
 
 
-def split_fields(line: Column, names: Sequence[str]) -> Column:
-    """A struct of the unquoted, untrimmed text of each field; empty fields are null."""
-    schema = ", ".join(f"`{name}` string" for name in names)
-    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
-    closed = F.when(quotes % 2 == 1, F.concat(line, F.lit('"'))).otherwise(line)
-    return F.from_csv(closed, schema, {"escape": '"'})
+def split_fields(line: Column) -> Column:
+    """An array of the line's untrimmed fields, without their enclosing quotes."""
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD))
 
 
 def typed_value(text: Column, type_name: str) -> Column:
     """The field as one of `TYPES`, or null if it is empty or does not fit."""
     if type_name == "string":
-        return text
+        return F.when(text != "", F.replace(text, F.lit('""'), F.lit('"')))
     pattern = _DECIMAL_NUMBER if type_name == "double" else _WHOLE_NUMBER
     return F.when(text.rlike(pattern), text.try_cast(type_name))
 
 
 def type_rank(text: Column) -> Column:
     """The position in `TYPES` of the narrowest type that fits, null for an empty field."""
-    return F.coalesce(
-        *(F.when(typed_value(text, name).isNotNull(), rank) for rank, name in enumerate(TYPES))
+    whole, double, string = TYPES.index("int"), TYPES.index("double"), TYPES.index("string")
+    narrowest_whole = F.coalesce(
+        *(F.when(text.try_cast(TYPES[rank]).isNotNull(), rank) for rank in range(whole, double)),
+        F.lit(double),
+    )
+    return (
+        F.when(text.rlike(_WHOLE_NUMBER), narrowest_whole)
+        .when(text.rlike(_DECIMAL_NUMBER), double)
+        .when(text != "", string)
     )

@@ -5,13 +5,12 @@ The objective is the mean log loss plus
 slot's sample standard deviation. The intercept is not penalised and constant slots get weight 0.
 
 MLlib reads the data dozens of times per fit, which a grid multiplies by its settings and folds.
-Newton's method needs under ten passes, and one pass can serve all fits at once (proximal Newton:
-Lee, Sun and Saunders, 2014).
+Newton's method needs under ten passes, and one pass can serve all fits at once.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from functools import cache, partial
-from itertools import product
+from itertools import islice, product
 from typing import NamedTuple
 
 import numpy as np
@@ -21,17 +20,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gangway.models.classifier import Classifier
-from gangway.models.grids import LOGISTIC_REGRESSION, Setting
+from gangway.models.grids import LOGISTIC_REGRESSION, Setting, largest
 from gangway.models.layout import Layout
+from gangway.models.newton import Derivatives, newton_steps
 from gangway.models.training_set import PARALLEL_FITS, Fitted, TrainingSet
 from gangway.session import run_together, spread
 
 # A shared pass sums a square matrix per fit. Beyond this many numbers MLlib fits them one by one.
 MAX_SHARED_SUMS = 2_000_000
 
-# A fit has converged once another step promises to lower the objective by less than this.
-TOLERANCE = 1e-10
-MAX_INNER_STEPS = 2000
+# Tighter than MLlib's default, because standardising magnifies the error of a rare label's weight.
+MLLIB_TOLERANCE = 1e-7
 
 
 class Solution(NamedTuple):
@@ -39,6 +38,14 @@ class Solution(NamedTuple):
     objective: float
 
 
+class _Scaling(NamedTuple):
+    """Of a fit's training rows: their number, slot means, and 1 / deviation or 0 if constant."""
+
+    row_count: float
+    mean: np.ndarray
+    factor: np.ndarray
+
+
 Solved = dict[tuple[Setting, int | None], Solution]
 
 
@@ -70,9 +77,11 @@ def _solve_alone(training: TrainingSet, setting: Setting, held_out: int | None)
         regParam=setting["penalty"],
         elasticNetParam=setting["l1_share"],
         maxIter=setting["max_iter"],
-        tol=TOLERANCE,
+        tol=MLLIB_TOLERANCE,
     )
     rows = training.rows if held_out is None else training.rows.where(F.col("fold_no") != held_out)
+    if rows.isEmpty():
+        raise ValueError("there are no usable rows to train on")
     model = estimator.fit(training.for_mllib(rows))
     weights = tuple(model.coefficients.toArray().tolist())
     classifier = Classifier(LOGISTIC_REGRESSION, model.intercept, weights)
@@ -85,6 +94,7 @@ def _solve_together(
     """Settings that differ only in `max_iter` are one fit, read off at different iterations."""
     penalties = dict.fromkeys((setting["penalty"], setting["l1_share"]) for setting in settings)
     fits = [(*penalty, fold) for fold in held_out for penalty in penalties]
+    fold_of_fit = [fold for _, _, fold in fits]
     is_weight = np.arange(training.layout.width + 1) > 0
     lasso = np.outer([penalty * share for penalty, share, _ in fits], is_weight)
     ridge = np.outer([penalty * (1 - share) for penalty, share, _ in fits], is_weight)
@@ -92,19 +102,18 @@ def _solve_together(
     rows = spread(training.rows).persist()
     try:
         scalings = _learn_scalings(training, rows, held_out)
-        derivatives = partial(_derivatives, rows, training.layout, scalings, [f[2] for f in fits])
-        iterations = _newton(derivatives, lasso, ridge)
-        limit = max(setting["max_iter"] for setting in settings)
-        history = [state for _, state in zip(range(limit + 1), iterations)]
+        derivatives = partial(_derivatives, rows, training.layout, scalings, fold_of_fit)
+        steps = newton_steps(derivatives, lasso, ridge)
+        history = list(islice(steps, largest(settings, "max_iter") + 1))
     finally:
         rows.unpersist()
 
     @cache
     def solution(fit: int, iteration: int) -> Solution:
         coefficients, objectives = history[iteration]
-        _, mean, factor = scalings[fits[fit][2]]
-        weights = coefficients[fit, 1:] * factor + 0.0
-        intercept = float(coefficients[fit, 0] - weights @ mean)
+        scaling = scalings[fold_of_fit[fit]]
+        weights = coefficients[fit, 1:] * scaling.factor + 0.0
+        intercept = float(coefficients[fit, 0] - weights @ scaling.mean)
         classifier = Classifier(LOGISTIC_REGRESSION, intercept, tuple(weights.tolist()))
         return Solution(classifier, float(objectives[fit]))
 
@@ -117,59 +126,69 @@ def _solve_together(
     }
 
 
-def _learn_scalings(training: TrainingSet, rows: DataFrame, held_out: Sequence[int | None]) -> dict:
-    """Per held-out fold, from the other folds: their rows, slot means and 1 / deviation (or 0)."""
-    statistics = (F.count, F.avg, F.var_pop, F.min, F.max)
-    moments = (
-        rows.select("fold_no", F.posexplode(training.layout.vector(training.codes)))
-        .groupBy("fold_no", "pos")
-        .agg(*(statistic("col") for statistic in statistics))
+def _learn_scalings(
+    training: TrainingSet, rows: DataFrame, held_out: Sequence[int | None]
+) -> dict[int | None, _Scaling]:
+    """One pass for the moments of each fold and slot, which are then pooled per held-out fold."""
+    layout, statistics = training.layout, (F.count, F.avg, F.var_pop, F.min, F.max)
+    found = (
+        rows.select("fold_no", F.inline(layout.entries(training.codes)))
+        .groupBy("fold_no", F.coalesce("slot", F.lit(layout.width)))
+        .agg(*(statistic("value") for statistic in statistics))
         .collect()
     )
-    by_fold = np.array(sorted(moments)).reshape(-1, training.layout.width, 2 + len(statistics))
-    scalings = {}
-    for fold in held_out:
-        count, mean, variance, low, high = by_fold[by_fold[:, 0, 0] != fold].transpose(2, 0, 1)[2:]
-        if not count.size:
+    moments = np.tile([0.0, 0.0, 0.0, np.inf, -np.inf], (training.folds, layout.width + 1, 1))
+    for fold, slot, *values in found:
+        moments[fold, slot] = values
+
+    def pooled(kept: np.ndarray) -> _Scaling:
+        total = kept[..., 0].sum() / len(training.codes)
+        if not total:
             raise ValueError("there are no usable rows to train on")
-        total = count[:, 0].sum()
-        overall = (count * mean).sum(0) / total
-        squares = (count * (variance + (mean - overall) ** 2)).sum(0)
-        varies = (low.min(0) < high.max(0)) & (squares > 0)
+        count, mean, variance, low, high = kept[:, :-1].transpose(2, 0, 1)
+        zeros, overall = total - count.sum(0), (count * mean).sum(0) / total
+        squares = (count * (variance + (mean - overall) ** 2)).sum(0) + zeros * overall**2
+        varies = ((low.min(0) < high.max(0)) | (zeros > 0)) & (squares > 0)
         precision = np.divide(total - 1, squares, out=np.zeros_like(squares), where=varies)
-        scalings[fold] = (total, overall, np.sqrt(precision))
-    return scalings
+        return _Scaling(total, overall, np.sqrt(precision))
+
+    return {fold: pooled(moments[np.arange(training.folds) != fold]) for fold in held_out}
 
 
 def _derivatives(
     rows: DataFrame,
     layout: Layout,
-    scalings: dict,
-    held_out_of_fit: Sequence[int | None],
+    scalings: dict[int | None, _Scaling],
+    fold_of_fit: Sequence[int | None],
     fits: np.ndarray,
     coefficients: np.ndarray,
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+) -> Derivatives:
     """One pass: the mean log loss, its gradient and its Hessian for each of the given fits."""
-    size = layout.width + 1
-    folds = [held_out_of_fit[fit] for fit in fits]
+    size, folds = layout.width + 1, [fold_of_fit[fit] for fit in fits]
+    per_fold = [
+        (fold, *scalings[fold], [at for at, own in enumerate(folds) if own == fold])
+        for fold in dict.fromkeys(folds)
+    ]
+
+    def terms(x: np.ndarray, y: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        log_odds = weights @ x
+        softplus = np.maximum(log_odds, 0) + np.log1p(np.exp(-np.abs(log_odds)))
+        p = np.exp(log_odds - softplus)
+        scaled = x * np.sqrt(p * (1 - p))
+        return np.concatenate([softplus.sum() - y @ log_odds, x @ (p - y), scaled @ scaled.T], None)
 
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((len(folds), 1 + size + size * size))
         for batch in batches:
             fold_no, label, *codes = (column.to_numpy() for column in batch.columns)
-            for fold in set(folds):
-                total, mean, factor = scalings[fold]
-                trains = fold_no != fold
-                for block, slots in layout.blocks([code[trains] for code in codes]):
-                    y = label[trains][block]
-                    x = np.vstack([np.ones(len(y)), ((slots - mean) * factor).T])
-                    for position in (at for at, other in enumerate(folds) if other == fold):
-                        log_odds = coefficients[position] @ x
-                        softplus = np.logaddexp(0, log_odds)
-                        p = np.exp(log_odds - softplus)
-                        weighted = x * np.sqrt(p * (1 - p))
-                        parts = [[softplus.sum() - y @ log_odds], x @ (p - y), weighted @ weighted.T]
-                        sums[position] += np.concatenate(parts, axis=None) / total
+            for block, slots in layout.blocks(codes):
+                for held_out, row_count, mean, factor, positions in per_fold:
+                    trains = fold_no[block] != held_out
+                    y = label[block][trains]
+                    x = np.ones((size, len(y)))
+                    x[1:] = ((slots[trains] - mean) * factor).T
+                    for position in positions:
+                        sums[position] += terms(x, y, coefficients[position]) / row_count
         yield pa.record_batch([np.arange(sums.size), sums.ravel()], ["position", "part"])
 
     summed = (
@@ -179,51 +198,4 @@ def _derivatives(
         .toArrow()
     )
     sums = summed.sort_by("position")["total"].to_numpy().reshape(len(fits), -1)
-    return sums[:, 0], sums[:, 1 : size + 1], sums[:, size + 1 :].reshape(-1, size, size)
-
-
-def _newton(
-    derivatives: Callable, lasso: np.ndarray, ridge: np.ndarray
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Yield all fits' best coefficients and objectives after each pass, until all have converged.
-
-    A step that raises a fit's objective is halved for the next pass. Converged fits drop out.
-    """
-    best, trial = np.zeros(lasso.shape), np.zeros(lasso.shape)
-    lowest, promised = np.full(len(best), np.inf), np.full(len(best), np.inf)
-
-    def penalty(fits):
-        return (lasso[fits] * np.abs(trial[fits]) + ridge[fits] / 2 * trial[fits] ** 2).sum(1)
-
-    while (active := np.flatnonzero(promised > TOLERANCE)).size:
-        loss, gradient, hessian = derivatives(active, trial[active])
-        reached = loss + penalty(active)
-        is_lower = reached < lowest[active]
-
-        overshot = active[~is_lower]
-        trial[overshot] = (trial[overshot] + best[overshot]) / 2
-        promised[overshot] /= 2
-
-        moved = active[is_lower]
-        best[moved], lowest[moved] = trial[moved], reached[is_lower]
-        gradient, hessian = gradient[is_lower], hessian[is_lower]
-        trial[moved] = _minimise_quadratic(best[moved], gradient, hessian, lasso[moved], ridge[moved])
-        slope = (gradient * (trial[moved] - best[moved])).sum(1)
-        promised[moved] = lowest[moved] - (loss[is_lower] + slope + penalty(moved))
-        yield best.copy(), lowest.copy()
-
-
-def _minimise_quadratic(centre, gradient, hessian, lasso, ridge) -> np.ndarray:
-    """Minimise each fit's quadratic model of the loss plus its penalty, by restarted FISTA."""
-    curvature = np.linalg.eigvalsh(hessian)[:, -1:] + TOLERANCE
-    point, ahead, streak = centre, centre, np.zeros((len(centre), 1))
-    for _ in range(MAX_INNER_STEPS):
-        pull = curvature * ahead - gradient - np.einsum("fij,fj->fi", hessian, ahead - centre)
-        following = np.sign(pull) * np.maximum(np.abs(pull) - lasso, 0) / (curvature + ridge)
-        move = following - point
-        if np.abs(move).max(initial=0) < TOLERANCE:
-            return following
-        goes_downhill = ((ahead - following) * move).sum(1, keepdims=True) <= 0
-        streak = (streak + 1) * goes_downhill
-        point, ahead = following, following + streak / (streak + 3) * move
-    return point
+    return Derivatives(sums[:, 0], sums[:, 1 : size + 1], sums[:, size + 1 :].reshape(-1, size, size))

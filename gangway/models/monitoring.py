@@ -21,16 +21,10 @@ def slot_means(rows: DataFrame, preprocessor: Preprocessor) -> list[float]:
     Sums the codes instead of the vectors, so the work per row does not grow with the labels.
     """
     layout, codes = preprocessor.layout, preprocessor.codes()
-    entries, start = [(F.lit(layout.width), F.lit(1.0))], 0
-    for index, count in zip(codes, layout.label_counts):
-        entries.append((F.when(index < count, index + start), F.lit(1.0)))
-        start += count
-    entries += [(F.lit(slot), value) for slot, value in enumerate(codes[len(layout.label_counts) :], start)]
-
-    pairs = F.array(*(F.struct(slot.alias("slot"), value.alias("value")) for slot, value in entries))
-    scorable = rows.where(is_scorable(preprocessor.roles))
-    sums = dict(scorable.select(F.inline(pairs)).groupBy("slot").sum("value").collect())
-    row_count = sums.get(layout.width, 1.0)
+    entries = rows.where(is_scorable(preprocessor.roles)).select(F.inline(layout.entries(codes)))
+    per_slot = entries.groupBy("slot").agg(F.sum("value"), F.count("*")).collect()
+    sums = {slot: total for slot, total, _ in per_slot}
+    row_count = max(1, sum(count for _, _, count in per_slot) // len(codes))
     return [sums.get(slot, 0.0) / row_count for slot in range(layout.width)]
 
 

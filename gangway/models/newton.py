@@ -1,0 +1,71 @@
+"""The step between two passes of proximal Newton (Lee, Sun and Saunders, 2014), for many fits.
+
+Only sums come here, a small matrix per fit; the rows stay with the Spark job that adds them up.
+"""
+
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
+
+import numpy as np
+
+# A fit has converged once another step promises to lower the objective by less than this.
+TOLERANCE = 1e-10
+MAX_INNER_STEPS = 2000
+
+
+class Derivatives(NamedTuple):
+    """Of a smooth loss, with one entry per fit along the first axis."""
+
+    loss: np.ndarray
+    gradient: np.ndarray
+    hessian: np.ndarray
+
+
+def newton_steps(
+    derivatives: Callable[[np.ndarray, np.ndarray], Derivatives],
+    lasso: np.ndarray,
+    ridge: np.ndarray,
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Yield all fits' best coefficients and objectives after each pass, until all have converged.
+
+    `lasso` and `ridge` hold a penalty per fit and coefficient. `derivatives` is called with the
+    fits that have not yet converged and their coefficients. A step that raises a fit's objective
+    is halved for the next pass.
+    """
+    best, trial = np.zeros(lasso.shape), np.zeros(lasso.shape)
+    lowest, promised = np.full(len(best), np.inf), np.full(len(best), np.inf)
+
+    def penalty(fits):
+        return (lasso[fits] * np.abs(trial[fits]) + ridge[fits] / 2 * trial[fits] ** 2).sum(1)
+
+    while (active := np.flatnonzero(promised > TOLERANCE)).size:
+        loss, gradient, hessian = derivatives(active, trial[active])
+        reached = loss + penalty(active)
+        is_lower = reached < lowest[active]
+
+        overshot = active[~is_lower]
+        trial[overshot] = (trial[overshot] + best[overshot]) / 2
+        promised[overshot] /= 2
+
+        moved, gradient, hessian = active[is_lower], gradient[is_lower], hessian[is_lower]
+        best[moved], lowest[moved] = trial[moved], reached[is_lower]
+        trial[moved] = _minimise_model(best[moved], gradient, hessian, lasso[moved], ridge[moved])
+        slope = (gradient * (trial[moved] - best[moved])).sum(1)
+        promised[moved] = lowest[moved] - (loss[is_lower] + slope + penalty(moved))
+        yield best.copy(), lowest.copy()
+
+
+def _minimise_model(centre, gradient, hessian, lasso, ridge) -> np.ndarray:
+    """Minimise each fit's quadratic model of the loss plus its penalty, by restarted FISTA."""
+    curvature = np.linalg.eigvalsh(hessian)[:, -1:] + TOLERANCE
+    point, ahead, streak = centre, centre, np.zeros((len(centre), 1))
+    for _ in range(MAX_INNER_STEPS):
+        pull = curvature * ahead - gradient - np.einsum("fij,fj->fi", hessian, ahead - centre)
+        following = np.sign(pull) * np.maximum(np.abs(pull) - lasso, 0) / (curvature + ridge)
+        move = following - point
+        if np.abs(move).max(initial=0) < TOLERANCE:
+            return following
+        goes_downhill = ((ahead - following) * move).sum(1, keepdims=True) <= 0
+        streak = (streak + 1) * goes_downhill
+        point, ahead = following, following + streak / (streak + 3) * move
+    return point

@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gangway.functions.csv_fields import TYPES, field_count, split_fields, type_rank, typed_value
+from gangway.functions.csv_fields import TYPES, split_fields, type_rank, typed_value
 from gangway.functions.values import literal_array, once
 
 
@@ -46,24 +46,26 @@ def check_records(lines: DataFrame, schema: CsvSchema) -> DataFrame:
     `reason` is 'field_count', or 'bad_value' with the first offending heading in `bad_column`;
     for a well-formed one both are null, and so is `line_text`, which need not be carried further.
     """
-    split = _split_records(lines, schema)
-    text = F.col("fields")
-    record = F.struct(
-        *(typed_value(text[name], kind).alias(name) for _, name, kind in schema.fields)
-    )
+    texts = [F.get("fields", position) for position in range(len(schema.fields))]
+    is_complete = F.size("fields") == len(schema.fields)
+    values = [
+        typed_value(text, field.type_name).alias(field.column)
+        for text, field in zip(texts, schema.fields)
+    ]
     misfits = [
-        F.when(text[name].isNotNull() & F.col("record")[name].isNull(), heading)
-        for heading, name, kind in schema.fields
-        if kind != "string"
+        F.when((text != "") & F.col("record")[field.column].isNull(), field.heading)
+        for text, field in zip(texts, schema.fields)
+        if field.type_name != "string"
     ]
-    reason = F.when(F.col("field_count") != len(schema.fields), "field_count").when(
-        F.col("bad_column").isNotNull(), "bad_value"
-    )
+    bad_column = F.when(is_complete, F.coalesce(*misfits, F.lit(None).cast("string")))
+    reason = F.when(~is_complete, "field_count").when(F.col("bad_column").isNotNull(), "bad_value")
     return (
-        split.select("*", once(record).alias("record"))
-        .withColumn("bad_column", F.coalesce(*misfits, F.lit(None).cast("string")))
-        .select(*lines.columns, "record", "field_count", reason.alias("reason"), "bad_column")
+        _split_records(lines, schema)
+        .select("*", once(F.when(is_complete, F.struct(*values))).alias("record"))
+        .select("*", once(bad_column).alias("bad_column"))
+        .withColumns({"field_count": F.size("fields"), "reason": reason})
         .withColumn("line_text", F.when(F.col("reason").isNotNull(), F.col("line_text")))
+        .select(*lines.columns, "record", "field_count", "reason", "bad_column")
     )
 
 
@@ -83,32 +85,25 @@ def infer_types(lines: DataFrame, schema: CsvSchema, by: Sequence[str] = ()) ->
     Uses all records with the right number of fields, whatever types `schema` declares. A column
     without values is a string.
     """
-    cells = F.array(
-        *(
-            F.struct(F.lit(heading).alias("column_name"), F.col("fields")[name].alias("text"))
-            for heading, name, _ in schema.fields
-        )
-    )
+    headings = literal_array([field.heading for field in schema.fields], "string")
     widest = F.coalesce(F.max(type_rank(F.col("text"))), F.lit(TYPES.index("string")))
     return (
         _split_records(lines, schema)
-        .where(F.col("fields").isNotNull())
-        .select(*by, F.inline(cells))
-        .groupBy(*by, "column_name")
+        .where(F.size("fields") == len(schema.fields))
+        .select(*by, F.posexplode("fields").alias("position", "text"))
+        .groupBy(*by, "position")
         .agg(
+            headings[F.col("position")].alias("column_name"),
             literal_array(TYPES, "string")[widest].alias("inferred_type"),
-            F.count("text").alias("value_count"),
-            F.count_if(F.col("text").isNull()).alias("empty_count"),
+            F.count_if(F.col("text") != "").alias("value_count"),
+            F.count_if(F.col("text") == "").alias("empty_count"),
         )
+        .drop("position")
     )
 
 
 def _split_records(lines: DataFrame, schema: CsvSchema) -> DataFrame:
-    """Records with their `field_count` and, where that is right, the text of their `fields`."""
+    """The lines that are records, with the text of their `fields`."""
     line = F.col("line_text")
-    complete = F.col("field_count") == len(schema.fields)
-    return (
-        lines.where((line != schema.header) & (F.trim(line) != ""))
-        .withColumn("field_count", field_count(line))
-        .select("*", once(F.when(complete, split_fields(line, schema.columns))).alias("fields"))
-    )
+    records = lines.where((line != schema.header) & (F.trim(line) != ""))
+    return records.select("*", once(split_fields(line)).alias("fields"))

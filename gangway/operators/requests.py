@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gangway.functions.json_fields import object_fields, typed_field
+from gangway.functions.json_fields import object_fields, parse_sealed, plain_parts, typed_field
 from gangway.functions.values import all_of, once
 
 RequestFormat = Mapping[str, str]
@@ -38,6 +38,11 @@ def parse_requests(requests: DataFrame, fields: RequestFormat = PASSENGER_REQUES
     )
 
 
+def valid_requests(requests: DataFrame, fields: RequestFormat = PASSENGER_REQUEST) -> DataFrame:
+    """The valid requests, with typed fields in place of their body."""
+    return parse_requests(requests, fields).where("is_valid").drop("body", "is_valid")
+
+
 def distinct_valid_requests(
     requests: DataFrame, columns: Sequence[str], fields: RequestFormat = PASSENGER_REQUEST
 ) -> DataFrame:
@@ -45,8 +50,7 @@ def distinct_valid_requests(
 
     Bodies are parsed and dropped before the shuffle, and copies collapse within each task first.
     """
-    valid = parse_requests(requests, fields).where("is_valid")
-    return valid.select("request_id", *columns).distinct()
+    return valid_requests(requests, fields).select("request_id", *columns).distinct()
 
 
 def field_faults(requests: DataFrame, fields: RequestFormat = PASSENGER_REQUEST) -> DataFrame:
@@ -74,10 +78,15 @@ def field_faults(requests: DataFrame, fields: RequestFormat = PASSENGER_REQUEST)
 
 
 def _read_bodies(requests: DataFrame, fields: RequestFormat) -> DataFrame:
-    """Add two structs: the text of each field as `sent`, and its `typed` value."""
-    body = F.col("body")
-    typed = F.struct(
-        *(typed_field(body, F.col("sent"), name, kind).alias(name) for name, kind in fields.items())
+    """Add two structs: each field's `typed` value and, unless the body is plain, its text as `sent`."""
+    body, parts, names = F.col("body"), F.col("parts"), list(fields)
+    is_plain = parts[0] == "{"
+    plain = (parts[at].cast(fields[name]).alias(name) for at, name in enumerate(names, start=1))
+    other = (typed_field(body, F.col("sent"), name, fields[name]).alias(name) for name in names)
+    typed = F.when(is_plain, F.struct(*plain)).otherwise(F.struct(*other))
+    return (
+        requests.withColumn("parts", plain_parts(body, fields))
+        .withColumn("parsed", F.when(~is_plain, parse_sealed(body, names)))
+        .withColumn("sent", object_fields(body, F.col("parsed"), names))
+        .select(*requests.columns, "sent", once(typed).alias("typed"))
     )
-    with_text = requests.select("*", once(object_fields(body, fields)).alias("sent"))
-    return with_text.select("*", once(typed).alias("typed"))

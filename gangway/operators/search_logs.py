@@ -38,15 +38,17 @@ def setting_scores(fold_scores: DataFrame, folds: int = FOLDS) -> DataFrame:
 
 
 def mark_best_settings(scores: DataFrame) -> DataFrame:
-    """Add `is_best`: the highest `avg_auc` of its search and family, the lowest setting if tied."""
-    rank = F.when(F.col("avg_auc").isNotNull(), F.struct(_shortfall(), "setting_no"))
-    best = scores.groupBy("search_id", "model_family").agg(
-        F.min(rank)["setting_no"].alias("best_setting_no")
-    )
-    is_best = F.col("setting_no").eqNullSafe(F.col("best_setting_no"))
-    return scores.join(best, ["search_id", "model_family"]).select(
-        *scores.columns, is_best.alias("is_best")
+    """Add `is_best`: the highest `avg_auc` of its search and family, the lowest setting if tied.
+
+    The winners are joined back by setting, not by search, so no key of the join is a common one.
+    """
+    best = (
+        scores.where(F.col("avg_auc").isNotNull())
+        .groupBy("search_id", "model_family")
+        .agg(F.min(F.struct(_shortfall(), "setting_no"))["setting_no"].alias("setting_no"))
+        .withColumn("is_best", F.lit(True))
     )
+    return scores.join(best, list(_SETTING), "left").fillna({"is_best": False})
 
 
 def champions(scores: DataFrame, families: Sequence[str] = FAMILIES) -> DataFrame:

@@ -13,7 +13,7 @@ from gangway.roles import PASSENGER_ROLES
 from gangway.sources.tables import read_table
 from gangway.streaming.drift import DailyDrift, DriftAlerts
 from gangway.streaming.monitoring import UnknownCategories
-from gangway.streaming.replay import replay
+from gangway.streaming.replay import backfill, backfill_in_order
 from gangway.workspace import Workspace, output_folder
 
 SPOT_CHECK_ROWS = 50
@@ -78,8 +78,7 @@ def drift_daily_stream(
     folder = output_folder(spark, output_dir, "daily-drift")
     day = F.to_date(F.coalesce("booked_at", "loaded_at"))
     job = DailyDrift(spark, folder, training_baseline(spark, data_dir), day)
-    records = read_table(spark, data_dir, "new_passengers")
-    replay(records.select("booked_at", "loaded_at", *_COMPARED), "loaded_at", job)
+    backfill(job, data_dir, "new_passengers", "loaded_at")
     return _renamed(job.report.read(), day="booking_day")
 
 
@@ -89,11 +88,11 @@ def drift_alerts_stream(
     """Stream the request log and return the final drift verdict of every day that has closed.
 
     A day accepts requests until the end of the next. The log's last two days are thus still open
-    and have no verdict yet; requests that came too late are in the `late_requests` table.
+    and have no verdict yet; requests that came too late are set aside in the job's folder.
     """
     folder = output_folder(spark, output_dir, "drift-alerts")
     job = DriftAlerts(spark, folder, training_baseline(spark, data_dir))
-    replay(read_table(spark, data_dir, "score_requests"), "received_at", job)
+    backfill_in_order(job, read_table(spark, data_dir, "score_requests"), "received_at")
     return _renamed(job.alerts.read(), day="request_day", row_count="request_count")
 
 
@@ -103,7 +102,7 @@ def unseen_categories_stream(
     """Stream the request log into a table of categories that the deployed model does not know."""
     folder = output_folder(spark, output_dir, "unknown-categories")
     job = UnknownCategories(spark, folder, current_model(spark, data_dir).preprocessor)
-    replay(read_table(spark, data_dir, "score_requests"), "received_at", job)
+    backfill(job, data_dir, "score_requests", "received_at")
     return job.categories.read()
 
 

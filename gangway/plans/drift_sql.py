@@ -71,9 +71,11 @@ DAILY_VERDICTS = _verdicts(
 # Holds when requests are delivered in the order in which they were received.
 CLOSED_DAY_VERDICTS = f"""
 WITH timely AS MATERIALIZED (
-    SELECT *, least(sent_at, received_at)::DATE AS request_day
-    FROM {VALID_REQUESTS} WHERE received_at::DATE - request_day < 2),
-closed AS (SELECT * FROM timely WHERE request_day <= (SELECT max(request_day) - 2 FROM timely))
+    SELECT DISTINCT request_id, least(sent_at, received_at)::DATE AS request_day
+    FROM score_requests WHERE received_at::DATE - request_day < 2),
+closed AS (
+    SELECT * FROM timely JOIN {VALID_REQUESTS} USING (request_id)
+    WHERE request_day <= (SELECT max(request_day) - 2 FROM timely))
 {_verdicts("closed", "request_day, count(*) AS request_count", "request_day")}
 """
 

@@ -6,7 +6,7 @@ from gangway.models.grids import LOGISTIC_REGRESSION
 from gangway.session import local_frame
 from gangway.sources.csv_files import restore_csv_files
 from gangway.sources.files import fingerprint, read_json, write_json
-from gangway.sources.tables import read_table
+from gangway.sources.tables import read_table, table_path
 from gangway.workflow import Workflow, WorkflowConfig
 from gangway.workspace import Workspace
 
@@ -70,10 +70,10 @@ def resume_after_stop(
 def _raw_files(data_dir: str, workspace: Workspace) -> str:
     """The archived manifest lines as CSV files, restored again only if the archive has changed."""
     spark, folder = workspace.spark, f"{workspace.folder}/raw"
-    record_file = f"{workspace.folder}/stages/raw.json"
+    archive, record_file = table_path(data_dir, "manifest_lines"), f"{workspace.folder}/stages/raw.json"
 
     def state():
-        return [fingerprint(spark, path) for path in (f"{data_dir}/manifest_lines.parquet", folder)]
+        return [fingerprint(spark, path) for path in (archive, folder)]
 
     recorded = read_json(spark, record_file)
     if recorded is None or recorded != state():

@@ -8,13 +8,13 @@ from gangway.functions.values import once
 from gangway.models.grids import RANDOM_FOREST, Setting
 from gangway.models.scoring import prediction, routed_probability, score, version_in_force
 from gangway.models.search import fit_model
-from gangway.operators.requests import distinct_valid_requests, parse_requests
+from gangway.operators.requests import distinct_valid_requests, valid_requests
 from gangway.plans.inputs import current_model, saved_models, text_table
 from gangway.roles import PASSENGER_ROLES
 from gangway.sources.model_store import load_model, save_model
 from gangway.sources.tables import read_table, replace_table
 from gangway.streaming.monitoring import RequestOutcomes
-from gangway.streaming.replay import deliver, halves, replay
+from gangway.streaming.replay import backfill, deliver, halves
 from gangway.streaming.serving import PredictionUpserts, RequestServer
 from gangway.workspace import output_folder
 
@@ -65,7 +65,7 @@ def serve_requests_stream(
     """Stream the request log through the deployed model; return one reply per request."""
     folder = output_folder(spark, output_dir, "serving")
     server = RequestServer(spark, folder, current_model(spark, data_dir))
-    replay(read_table(spark, data_dir, "score_requests"), "received_at", server)
+    backfill(server, data_dir, "score_requests", "received_at")
     return server.replies().select("request_id", "accepted", "prediction", "prediction_label")
 
 
@@ -79,7 +79,7 @@ def train_then_serve_stream(
     save_model(spark, forest, f"{folder}/model")
 
     server = RequestServer(spark, folder, load_model(spark, f"{folder}/model"))
-    replay(read_table(spark, data_dir, "score_requests"), "received_at", server)
+    backfill(server, data_dir, "score_requests", "received_at")
     accepted = server.replies().where("accepted")
     return accepted.select("request_id", "probability", "prediction", "prediction_label")
 
@@ -92,8 +92,10 @@ def redeploy_model_stream(
     Returns the replies to valid requests, each with the version that gave it.
     """
     folder = output_folder(spark, output_dir, "serving")
-    valid = parse_requests(text_table(spark, data_dir, "score_requests")).where("is_valid")
-    parts = halves(read_table(spark, data_dir, "score_requests"), "request_id", judged_by=valid)
+    requests = read_table(spark, data_dir, "score_requests").select("request_id", "body")
+    parts = halves(requests, "request_id")
+    if any(valid_requests(part).isEmpty() for part in parts):
+        parts = halves(requests, "request_id", judged_by=valid_requests(requests))
     oldest_first = saved_models(spark, data_dir, newest=2)[::-1]
     servers = [RequestServer(spark, folder, model) for model in oldest_first]
     for server, stream in zip(servers, deliver(parts, f"{folder}/inbox")):
@@ -108,10 +110,7 @@ def upsert_predictions_stream(
     """Stream the new records into a table with each passenger's latest prediction."""
     folder = output_folder(spark, output_dir, "predictions")
     job = PredictionUpserts(spark, folder, current_model(spark, data_dir))
-    records = read_table(spark, data_dir, "new_passengers").select(
-        job.key, *job.recency, "loaded_at", *PASSENGER_ROLES.predictors
-    )
-    replay(records, "loaded_at", job)
+    backfill(job, data_dir, "new_passengers", "loaded_at")
     return job.predictions.read().select("passenger_id", "record_id", "probability", "prediction")
 
 
@@ -121,5 +120,5 @@ def request_outcomes_stream(
     """Stream the request log into hourly counts of requests, rejections and predicted survivors."""
     folder = output_folder(spark, output_dir, "outcomes")
     job = RequestOutcomes(spark, folder, current_model(spark, data_dir))
-    replay(read_table(spark, data_dir, "score_requests"), "received_at", job)
+    backfill(job, data_dir, "score_requests", "received_at")
     return job.hours.read().withColumnRenamed("predicted_positives", "predicted_survivors")

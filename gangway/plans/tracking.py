@@ -10,7 +10,7 @@ from gangway.operators.search_logs import (
 )
 from gangway.sources.tables import read_table
 from gangway.streaming.monitoring import RunStatus
-from gangway.streaming.replay import replay
+from gangway.streaming.replay import backfill
 from gangway.workspace import Workspace, output_folder
 
 
@@ -44,5 +44,5 @@ def run_status_upsert_stream(
 ) -> DataFrame:
     """Stream the status events into a table with the present state of every run."""
     job = RunStatus(spark, output_folder(spark, output_dir, "runs"))
-    replay(read_table(spark, data_dir, "run_events"), "event_id", job)
+    backfill(job, data_dir, "run_events", "event_id")
     return job.runs.read()

@@ -16,9 +16,9 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def make_folder(spark: SparkSession, path: str) -> None:
+def is_folder(spark: SparkSession, path: str) -> bool:
     file_system, location = _locate(spark, path)
-    file_system.mkdirs(location)
+    return file_system.getFileStatus(location).isDirectory()
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 _DETAILS = (
     "pclass int, full_name string, sex string, age double, sibsp int, parch int, "
@@ -31,11 +32,26 @@ SCHEMAS = {
     ),
 }
 
+# A stream works a backlog off in micro-batches of bounded size, and skips no file for its age.
+STREAM_OPTIONS = {"maxBytesPerTrigger": str(256 * 2**30), "maxFileAge": "36500d"}
+
+
+def table_path(data_dir: str, name: str) -> str:
+    """Where a table lies: one Parquet file, or a folder of them."""
+    return f"{data_dir}/{name}.parquet"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """`<data_dir>/<name>.parquet`, a file or a folder, with its declared schema if it has one."""
+    """A table, with its declared schema if it has one."""
     reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
-    return reader.parquet(f"{data_dir}/{name}.parquet")
+    return reader.parquet(table_path(data_dir, name))
+
+
+def stream_parquet(
+    spark: SparkSession, folder: str, schema: StructType | str, **options: str
+) -> DataFrame:
+    """The rows of the Parquet files that are in `folder` or arrive there later."""
+    return spark.readStream.schema(schema).options(**STREAM_OPTIONS | options).parquet(folder)
 
 
 def replace_table(

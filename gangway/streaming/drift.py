@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from gangway.operators.drift import Baseline, judge_tallies, tally_for_drift
-from gangway.operators.requests import PASSENGER_REQUEST, RequestFormat, parse_requests
+from gangway.operators.requests import PASSENGER_REQUEST, RequestFormat, valid_requests
 from gangway.sources.files import read_json, write_json
 from gangway.sources.revisions import AppendTable, UpsertTable
-from gangway.streaming.runtime import StreamJob, on_updates, thin_copies
+from gangway.streaming.runtime import StreamJob, drop_copies, on_updates
 
 logger = logging.getLogger(__name__)
 
@@ -46,8 +46,8 @@ class DriftAlerts(StreamJob):
     A request belongs to the day on which it was sent, but no later than it was received, so a
     caller's fast clock cannot close days early. A day stays open for `grace_days` further days and
     closes with the first request from after those. The watermark then removes its request ids
-    and sums, so the state holds only open days. Whatever comes for a day after that is kept in
-    `late_requests` instead of being dropped unseen.
+    and sums, so the state holds only open days. Whatever comes for a day after that is kept as
+    one of the `late_requests` instead of being dropped unseen.
     """
 
     def __init__(
@@ -63,65 +63,60 @@ class DriftAlerts(StreamJob):
         self.open_days = grace_days + 1
         self.fields = fields
         self.alerts = AppendTable(spark, f"{folder}/alerts")
-        self.late_requests = AppendTable(spark, f"{folder}/late_requests")
+        self._journal = AppendTable(spark, f"{folder}/journal")
+
+    def late_requests(self) -> DataFrame:
+        """The requests that came after their day had closed, as they were logged."""
+        return self._journal.read().where("late IS NOT NULL").select("late.*").distinct()
 
     def _writer(self, source: DataFrame) -> DataStreamWriter:
-        day_no = F.unix_date(F.to_date(F.least("sent_at", "received_at")))
-        days_waited = F.unix_date(F.to_date("received_at")) - F.col("day_no")
-        requests = (
-            parse_requests(source, self.fields)
-            .where("is_valid")
-            .drop("body", "is_valid")
-            .withColumn("day_no", day_no)
-            .withColumn("overdue", days_waited >= self.open_days)
-        )
-        compared = dict.fromkeys([*self.baseline.means, *self.baseline.values])
-        timely = requests.where(~F.col("overdue")).select("request_id", "day_no", *compared)
-        counted = (
-            thin_copies(timely, "request_id")
-            .withColumn("day_start", F.timestamp_seconds(F.col("day_no").cast("bigint") * SECONDS_PER_DAY))
+        # Days are numbered from 1970 on, which keeps the session's time zone out of the watermark.
+        day_no = F.unix_date(F.to_date(F.least("sent_at", "received_at"))).cast("bigint")
+        is_timely = F.unix_date(F.to_date("received_at")) - day_no < self.open_days
+        timely = (
+            source.where(is_timely)
+            .withColumn("day_start", F.timestamp_seconds(day_no * SECONDS_PER_DAY))
+            .withColumn("day", F.date_from_unix_date(day_no))
             .withWatermark("day_start", f"{self.open_days} days")
-            .dropDuplicates(["request_id", "day_start"])
-        )
-        closing = tally_for_drift(counted, self.baseline, by=["day_start", "day_no"])
-
-        # Spark discards rows behind the watermark silently, so the sink also gets every request.
-        both = closing.drop("day_start").select(F.struct("*").alias("tally")).unionByName(
-            requests.select(F.struct("*").alias("request")), allowMissingColumns=True
         )
+        compared = dict.fromkeys([*self.baseline.means, *self.baseline.values])
+        valid = valid_requests(timely, self.fields).select("request_id", "day_start", "day", *compared)
+        counted = drop_copies(valid, "request_id", within="day_start")
+        closing = tally_for_drift(counted, self.baseline, by=["day_start", "day"])
+
+        # Spark discards rows behind the watermark silently, so the sink also sees every arrival.
+        arrivals = source.select(F.struct("*").alias("request"), F.when(is_timely, day_no).alias("day_no"))
+        tallies = closing.drop("day_start").select(F.struct("*").alias("tally"))
+        both = tallies.unionByName(arrivals, allowMissingColumns=True)
         return both.writeStream.outputMode("append").foreachBatch(self._close_days)
 
     def _close_days(self, batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            newest_here, closing_days = batch.agg(
-                F.max(F.when(~F.col("request.overdue"), F.col("request.day_no"))),
-                F.collect_set("tally.day_no"),
-            ).first()
-            newest_before = read_json(self.spark, self._clock_file(batch_id - 1)) or self.open_days
-
-            # A day behind the watermark is either closing now, with these requests, or closed.
-            is_behind = F.col("day_no") <= newest_before - self.open_days
-            is_late = F.col("overdue") | (is_behind & ~F.col("day_no").isin(closing_days))
-            late = self._part(batch, "request").where(is_late).drop("day_no", "overdue")
-            self.late_requests.write(late.distinct(), batch_id)
-            self._send(judge_tallies(self._part(batch, "tally"), self.baseline, ["day"]), batch_id)
-            write_json(self.spark, self._clock_file(batch_id), max(newest_before, newest_here or 0))
-        finally:
-            batch.unpersist()
+        """Journal the closing tallies, the late requests and the days seen; then give verdicts.
+
+        The newest day of one batch closes earlier days at the end of the next. Requests for those
+        days are late from the batch after that.
+        """
+        clock = read_json(self.spark, self._clock_file(batch_id - 1)) or {"closed": 0, "closing": 0}
+        is_late = F.col("day_no").isNull() | (F.col("day_no") <= clock["closed"])
+        late = F.when(is_late, F.col("request")).alias("late")
+        self._journal.write(batch.select("tally", late, "day_no").distinct(), batch_id)
+
+        entries = self._journal.read_revision(batch_id)
+        newest_day, tally_count = entries.agg(F.max("day_no"), F.count("tally")).first()
+        if tally_count or batch_id == 0:
+            tallies = entries.where("tally IS NOT NULL").select("tally.*")
+            self._send(judge_tallies(tallies, self.baseline, by=["day"]), batch_id)
+        closing = max(clock["closing"], (newest_day or 0) - self.open_days)
+        write_json(self.spark, self._clock_file(batch_id), {"closed": clock["closing"], "closing": closing})
 
     def _send(self, verdicts: DataFrame, batch_id: int) -> None:
         self.alerts.write(verdicts, batch_id)
-        drifted = self.alerts.read_revision(batch_id).where("overall_drift").select("day").collect()
-        if drifted:
-            days = ", ".join(str(row.day) for row in sorted(drifted))
-            logger.warning("Drift alert for %s; see %s", days, self.alerts.folder)
+        drifted = self.alerts.read_revision(batch_id).where("overall_drift")
+        days, first, last = drifted.agg(F.count("*"), F.min("day"), F.max("day")).first()
+        if days:
+            message = "Drift alert for %d day(s) from %s to %s; see %s"
+            logger.warning(message, days, first, last, self.alerts.folder)
 
     def _clock_file(self, batch_id: int) -> str:
-        """Holds the newest day seen up to and including a batch, from which the watermark follows."""
+        """Two files take turns, so a batch that is run again still finds its predecessor's."""
         return f"{self.folder}/clock/{batch_id % 2}.json"
-
-    @staticmethod
-    def _part(batch: DataFrame, name: str) -> DataFrame:
-        rows = batch.where(F.col(name).isNotNull()).select(f"{name}.*")
-        return rows.withColumn("day", F.date_from_unix_date("day_no"))

@@ -1,14 +1,44 @@
-"""Backfilling a streaming job from a logged table, as if its rows were arriving now."""
+"""Backfilling a streaming job from a logged table, as if its rows were arriving now.
 
-from collections.abc import Iterator
+A backfill is two runs of the job with a stop between them, so a job that cannot resume from its
+checkpoint fails here and not after it has gone live.
+"""
 
-from pyspark.sql import Column, DataFrame
+import re
+from collections.abc import Iterator, Sequence
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gangway.sources.files import exists
+from gangway.session import spread
+from gangway.sources.files import exists, is_folder
+from gangway.sources.tables import read_table, stream_parquet, table_path
 from gangway.streaming.runtime import StreamJob
 
 
+def backfill(job: StreamJob, data_dir: str, table: str, arrival: str) -> None:
+    """Feed a table to a job whose result does not depend on the order of its rows.
+
+    A table that is a folder is streamed where it lies: one file, then the rest, and on a later
+    call whichever files are new. A single file is cut in two by the column `arrival`.
+    """
+    rows, path = read_table(job.spark, data_dir, table), table_path(data_dir, table)
+    if not is_folder(job.spark, path):
+        backfill_in_order(job, rows, arrival)
+        return
+    if files := rows.inputFiles():
+        only_first = re.sub(r"[][*?{}\\]", r"\\\g<0>", unquote(min(files).rpartition("/")[2]))
+        job.catch_up(stream_parquet(job.spark, path, rows.schema, pathGlobFilter=only_first))
+    job.catch_up(stream_parquet(job.spark, path, rows.schema))
+
+
+def backfill_in_order(job: StreamJob, rows: DataFrame, arrival: str) -> None:
+    """Feed rows to a job in two deliveries, the earlier half by `arrival` first."""
+    for stream in deliver(halves(rows, arrival), f"{job.folder}/inbox"):
+        job.catch_up(stream)
+
+
 def halves(rows: DataFrame, order: str, judged_by: DataFrame | None = None) -> list[DataFrame]:
     """The rows before and after the median of the non-null column `order`.
 
@@ -20,23 +50,18 @@ def halves(rows: DataFrame, order: str, judged_by: DataFrame | None = None) -> l
     if last is None:
         return [rows]
     cut = F.lit(str(median)).cast(rows.schema[order].dataType)
-    is_early: Column = F.col(order) < cut if median == last else F.col(order) <= cut
+    is_early = F.col(order) < cut if median == last else F.col(order) <= cut
     return [rows.where(is_early), rows.where(~is_early)]
 
 
-def deliver(parts: list[DataFrame], inbox: str) -> Iterator[DataFrame]:
+def deliver(parts: Sequence[DataFrame], inbox: str) -> Iterator[DataFrame]:
     """Put one part after the other into `inbox`, yielding the inbox as a stream after each.
 
-    Parts that an earlier call already delivered are left as they are.
+    A part is one micro-batch. Parts that an earlier call already delivered are left as they are.
     """
     for number, part in enumerate(parts):
         spark, folder = part.sparkSession, f"{inbox}/delivery-{number}"
         if not exists(spark, f"{folder}/_SUCCESS"):
-            part.write.mode("overwrite").parquet(folder)
-        yield spark.readStream.schema(part.schema).option("recursiveFileLookup", True).parquet(inbox)
-
-
-def replay(rows: DataFrame, arrival: str, job: StreamJob) -> None:
-    """Feed a table to a job in two deliveries by `arrival`; it stops and resumes in between."""
-    for stream in deliver(halves(rows, arrival), f"{job.folder}/inbox"):
-        job.catch_up(stream)
+            spread(part).write.mode("overwrite").parquet(folder)
+        reader = spark.readStream.schema(part.schema).option("recursiveFileLookup", True)
+        yield reader.parquet(inbox)

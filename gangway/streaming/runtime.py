@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 # State lives on the executors' disks rather than their heaps, and a commit uploads only changes.
+# Counting its rows for the progress reports would cost a second lookup per write.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -63,21 +65,20 @@ def on_updates(aggregated: DataFrame, store: Callable[[DataFrame, int], None]) -
     return aggregated.writeStream.outputMode("update").foreachBatch(store)
 
 
-def thin_copies(stream: DataFrame, key: str) -> DataFrame:
-    """Keep one row per non-null integer key within each Arrow batch, without state or shuffle."""
+def drop_copies(stream: DataFrame, key: str, within: str | None = None) -> DataFrame:
+    """Let each non-null integer key through once. The state holds the keys only.
+
+    Copies may come however late, unless `within` names a watermarked column that they share; a
+    key is then forgotten once the watermark has passed it.
+
+    Spark's streaming deduplication does not combine rows before its shuffle, so a row resent
+    millions of times would all land on one task. Thinning each Arrow batch first prevents that.
+    """
 
     def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             _, firsts = np.unique(batch[key].to_numpy(), return_index=True)
             yield batch if len(firsts) == len(batch) else batch.take(firsts)
 
-    return stream.mapInArrow(first_of_each, stream.schema)
-
-
-def drop_copies(stream: DataFrame, key: str) -> DataFrame:
-    """Let each key through once, however late its copies come. The state holds the keys only.
-
-    Spark's streaming deduplication does not combine rows before its shuffle, so a row resent
-    millions of times would all land on one task. Thinning first prevents that.
-    """
-    return thin_copies(stream, key).dropDuplicates([key])
+    thinned = stream.mapInArrow(first_of_each, stream.schema)
+    return thinned.dropDuplicates([key, within] if within else [key])
