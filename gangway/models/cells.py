@@ -105,14 +105,24 @@ class Cells:
 
 
 def _learn_edges(rows: DataFrame, columns: Sequence[str]) -> list[np.ndarray]:
-    """At most MAX_BINS bins of about equal row counts; one per value if there are no more."""
     if not columns:
         return []
     shares = literal_array([step / QUANTILES for step in range(QUANTILES + 1)], "double")
     found = rows.agg(*(F.percentile_approx(column, shares) for column in columns)).first()
-    quantiles = [values or [0.0] for values in found]
-    stride = QUANTILES // MAX_BINS
-    return [np.unique(q if len(set(q)) <= MAX_BINS else q[stride::stride]) for q in quantiles]
+    return [_edges(quantiles or [0.0]) for quantiles in found]
+
+
+def _edges(quantiles: Sequence[float]) -> np.ndarray:
+    """At most MAX_BINS bins of about equal row counts; one per value if there are no more.
+
+    Edges lie halfway between values. A threshold right on a common one, such as the mean that
+    fills gaps, would send its rows the other way after a change in its last digit.
+    """
+    values, stride = np.unique(quantiles), QUANTILES // MAX_BINS
+    above = np.append(values[:-1] / 2 + values[1:] / 2, values[-1])
+    if len(values) > MAX_BINS:
+        above = above[np.searchsorted(values, quantiles[stride::stride])]
+    return np.unique(above)
 
 
 def _bin_sql(column: str, edges: np.ndarray, first_bin: int = 0) -> str:

@@ -49,6 +49,9 @@ DEFAULTS = {
     BOOSTED_TREES: {"rounds": 25, "max_depth": 3, "step_size": 0.1},
 }
 
+# The values allowed for parameters that are not numbers.
+CHOICES = {"impurity": ("gini", "entropy"), "slot_subset": ("sqrt", "log2")}
+
 
 @dataclass(frozen=True)
 class Setting:
@@ -64,6 +67,9 @@ class Setting:
             raise ValueError(f"unknown family {family!r}; choose from {', '.join(FAMILIES)}")
         if unknown := params.keys() - DEFAULTS[family].keys():
             raise ValueError(f"{family} has no parameter {', '.join(sorted(unknown))}")
+        for name in params.keys() & CHOICES.keys():
+            if params[name] not in CHOICES[name]:
+                raise ValueError(f"{name} must be {' or '.join(CHOICES[name])}")
         return cls(family, {**DEFAULTS[family], **params}, number)
 
     def __getitem__(self, name: str) -> Any:

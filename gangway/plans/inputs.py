@@ -6,13 +6,19 @@ from gangway.models.scoring import Model
 from gangway.operators.drift import Baseline
 from gangway.roles import PASSENGER_ROLES
 from gangway.session import spread
-from gangway.sources.model_store import load_versions
-from gangway.sources.tables import read_table
+from gangway.sources.model_store import load_versions, model_columns
+from gangway.sources.tables import read_table, table_path
+
+_SAVED_MODELS = (
+    "model_version bigint, registered_at timestamp_ntz, model_family string, "
+    + model_columns(PASSENGER_ROLES)
+)
 
 
 def saved_models(spark: SparkSession, data_dir: str, newest: int | None = None) -> list[Model]:
     """The registered models, highest version first."""
-    return load_versions(read_table(spark, data_dir, "saved_models"), PASSENGER_ROLES, newest)
+    registry = spark.read.schema(_SAVED_MODELS).parquet(table_path(data_dir, "saved_models"))
+    return load_versions(registry, PASSENGER_ROLES, newest)
 
 
 def current_model(spark: SparkSession, data_dir: str) -> Model:

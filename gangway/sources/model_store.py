@@ -22,17 +22,17 @@ from gangway.session import collect_bounded, local_frame, run_together
 MAX_LOADED_VERSIONS = 1000
 
 _NODE = "struct<slot: int, threshold: double, left_node: int, right_node: int, leaf_value: double>"
-CLASSIFIER_TYPE = (
+_CLASSIFIER_TYPE = (
     "struct<intercept: double, weights: array<double>, "
     f"trees: array<struct<tree_weight: double, nodes: array<{_NODE}>>>>"
 )
-_CLASSIFIER_TABLE = f"model_family string, classifier {CLASSIFIER_TYPE}"
+_CLASSIFIER_TABLE = f"model_family string, classifier {_CLASSIFIER_TYPE}"
 
 
 def save_preprocessor(spark: SparkSession, preprocessor: Preprocessor, folder: str) -> None:
     """Replace the preprocessor of the model in `folder`."""
     row = (preprocessor.roles.to_json(), preprocessor_struct(preprocessor))
-    schema = f"roles string, preprocessor {preprocessor_type(preprocessor.roles)}"
+    schema = f"roles string, preprocessor {_preprocessor_type(preprocessor.roles)}"
     local_frame(spark, [row], schema).write.mode("overwrite").parquet(f"{folder}/preprocessor")
 
 
@@ -87,7 +87,12 @@ def load_versions(registry: DataFrame, roles: Roles, newest: int | None = None)
     return sorted(models, key=lambda model: -model.version)
 
 
-def preprocessor_type(roles: Roles) -> str:
+def model_columns(roles: Roles) -> str:
+    """The schema of the two columns in which a registry table holds a model."""
+    return f"preprocessor {_preprocessor_type(roles)}, classifier {_CLASSIFIER_TYPE}"
+
+
+def _preprocessor_type(roles: Roles) -> str:
     means = (f"`{column}_mean`: double" for column in roles.numeric)
     labels = (f"`{column}_labels`: array<string>" for column in roles.categorical)
     return f"struct<{', '.join([*means, *labels])}>"

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from gangway.models.scoring import Model
 from gangway.operators.ordering import running_totals
+from gangway.roles import Roles
 from gangway.session import local_frame
 from gangway.sources.model_store import (
-    CLASSIFIER_TYPE,
     classifier_struct,
+    load_versions,
+    model_columns,
     preprocessor_struct,
-    preprocessor_type,
 )
 from gangway.sources.revisions import AppendTable
 
@@ -58,13 +59,20 @@ class Registry:
 
     def register(self, model: Model, search_id: int, cv_auc: float | None, at: datetime) -> None:
         """Register a fitted model as the next version, ready to be loaded from the registry."""
-        row = (
-            model.classifier.family,
-            at,
-            search_id,
-            cv_auc,
-            preprocessor_struct(model.preprocessor),
-            classifier_struct(model.classifier),
-        )
-        parts = f"preprocessor {preprocessor_type(model.preprocessor.roles)}, classifier {CLASSIFIER_TYPE}"
-        self.merge(local_frame(self.spark, [row], f"{_ENTRY}, {parts}"))
+        roles = model.preprocessor.roles
+        entry = (model.classifier.family, at, search_id, cv_auc, roles.to_json())
+        parts = (preprocessor_struct(model.preprocessor), classifier_struct(model.classifier))
+        schema = f"{_ENTRY}, roles string, {model_columns(roles)}"
+        self.merge(local_frame(self.spark, [entry + parts], schema))
+
+    def load(self, version: int | None = None) -> Model:
+        """A model that `register` stored: the given version, or else the highest."""
+        stored = self.read()
+        if "roles" in stored.columns:
+            stored = stored.where(F.col("roles").isNotNull())
+            if version is not None:
+                stored = stored.where(F.col("model_version") == version)
+            if roles := stored.agg(F.max_by("roles", "model_version")).first()[0]:
+                return load_versions(stored, Roles.from_json(roles), newest=1)[0]
+        wanted = "model" if version is None else f"model of version {version}"
+        raise LookupError(f"no {wanted} is registered in {self._table.folder}")

@@ -9,6 +9,7 @@ from gangway.operators.requests import PASSENGER_REQUEST, RequestFormat, parse_r
 from gangway.sources.revisions import UpsertTable
 from gangway.streaming.runtime import StreamJob, append_to, drop_copies, on_updates
 
+REQUEST_SCHEMA = "request_id bigint, body string"
 REPLY_SCHEMA = (
     "request_id bigint, model_version bigint, probability double, prediction int, "
     "prediction_label string, rejected_body string, accepted boolean"

@@ -43,6 +43,24 @@ class WorkflowConfig:
     seed: int = SEED
     drift_threshold: float = DRIFT_THRESHOLD
 
+    def __post_init__(self):
+        if not 0 < self.train_percent < 100:
+            raise ValueError("train_percent must be between 1 and 99")
+        if self.folds < 2:
+            raise ValueError("cross-validation needs at least two folds")
+        if not expand(self.grids):
+            raise ValueError("the grids hold no setting to try")
+
+    @classmethod
+    def from_json(cls, text: str) -> "WorkflowConfig":
+        """From an object with any of these fields; `csv_schema` lists [heading, column, type]."""
+        given = json.loads(text)
+        if given.get("csv_schema"):
+            given["csv_schema"] = CsvSchema.of(*given["csv_schema"])
+        if "roles" in given:
+            given["roles"] = Roles.from_json(json.dumps(given["roles"]))
+        return cls(**given)
+
 
 class _Stage(NamedTuple):
     action: Callable[[], None]
