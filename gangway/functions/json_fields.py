@@ -41,13 +41,18 @@ def plain_parts(body: Column, types: Mapping[str, str]) -> Column:
 def parse_sealed(body: Column, names: Sequence[str]) -> Column:
     """The parser's view of a body, for `object_fields`.
 
-    `from_json` ignores whatever follows the first value. The body is therefore parsed as an
-    array's first element, followed by a seal that is reached only if nothing else comes between.
-    The seal is a hash of the body, so a body cannot simply bring its own.
+    `from_json` ignores whatever follows the first value. The body is therefore parsed as an array
+    element between two seals, which are both in place only if it is exactly one value. A seal is a
+    hash of the body, so a body cannot bring its own. `from_json` also carries on after some syntax
+    errors, and admits to those only in its corrupt-record field.
     """
     members = ", ".join(f"`{name}`: string" for name in names)
-    sealed = F.concat(F.lit("["), body, F.lit(f',{{"{names[0]}":"'), _seal(body), F.lit('"}]'))
-    return F.from_json(sealed, f"array<struct<{members}>>", _STRICT)
+    opening = f'{{"{names[0]}":"'
+    before = (F.lit('{"values":[' + opening), _seal(body), F.lit('"},'))
+    after = (F.lit("," + opening), _seal(body), F.lit('"}]}'))
+    schema = f"values array<struct<{members}>>, corrupt string"
+    options = {**_STRICT, "columnNameOfCorruptRecord": "corrupt"}
+    return F.from_json(F.concat(*before, body, *after), schema, options)
 
 
 def object_fields(body: Column, parsed: Column, names: Sequence[str]) -> Column:
@@ -56,8 +61,10 @@ def object_fields(body: Column, parsed: Column, names: Sequence[str]) -> Column:
     Strings come unescaped and other values as their JSON text. Names are case-sensitive and of a
     repeated name the last counts.
     """
-    is_intact = (F.size(parsed) == 2) & (F.get(parsed, 1)[names[0]] == _seal(body))
-    return F.when(is_intact, F.get(parsed, 0))
+    values = parsed["values"]
+    first_seal, last_seal = (F.get(values, position)[names[0]] for position in (0, 2))
+    is_sealed = (F.size(values) == 3) & (first_seal == last_seal) & (last_seal == _seal(body))
+    return F.when(is_sealed & parsed["corrupt"].isNull(), F.get(values, 1))
 
 
 def typed_field(body: Column, fields: Column, name: str, type_name: str) -> Column:

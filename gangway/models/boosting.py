@@ -34,7 +34,8 @@ def fit_boosted_trees(
 
     def vectors(fold: int | None):
         # A fit is hundreds of jobs, each of which would otherwise ship the plan behind its input.
-        return checkpointed(training.for_mllib(cells.for_training(fold, cores), "weight"))
+        weighted = cells.for_training(fold, cores)
+        return checkpointed(weighted.select(training.mllib_features(), "label", "weight"))
 
     inputs = dict(zip(held_out, run_together(spark, [partial(vectors, f) for f in held_out])))
 

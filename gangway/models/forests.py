@@ -116,15 +116,21 @@ def grow_trees(
 
     The value of every node, inner ones too, is its share of positives.
     """
-    cells, random = training.cells, np.random.default_rng(training.seed)
+    cells = training.cells
     given = (cells.layout, list(map(len, cells.edges)), [p.sample for p in plans], training.seed)
     roots = np.arange(len(plans))
     trees = _add_leaves(Trees.from_structs([])._replace(roots=roots), len(plans))
     counts = np.zeros((len(plans), 2))
     nodes, tree_of_node = roots, roots
+    # A generator per tree, so that a tree is the same whichever others are grown with it.
+    generators = [np.random.default_rng([training.seed, plan.sample.draw or 0]) for plan in plans]
 
     while nodes.size and trees.depth < max_depth:
-        tried = slots_per_split and _draw(random, len(nodes), slots_per_split, cells.layout.width)
+        tried = None
+        if slots_per_split:
+            open_counts = np.bincount(tree_of_node)
+            chances = [own.random((n, slots_per_split)) for own, n in zip(generators, open_counts)]
+            tried = _subsets(np.vstack(chances), cells.layout.width)
         level = Level(*given, trees, nodes, tree_of_node, tried)
         partial_counts = cells.table.mapInArrow(level.count_partition, histograms.SCHEMA)
         found = best_splits(partial_counts, plans).toArrow().sort_by("node")
@@ -201,11 +207,11 @@ def _add_leaves(trees: Trees, count: int) -> Trees:
     )
 
 
-def _draw(random: np.random.Generator, count: int, size: int, width: int) -> np.ndarray:
-    """`count` uniform subsets of `size` slots, by Floyd's algorithm."""
-    chosen = np.empty((count, size), np.int32)
-    for step, last in enumerate(range(width - size, width)):
-        candidate = random.integers(last + 1, size=count)
+def _subsets(chances: np.ndarray, width: int) -> np.ndarray:
+    """Turn each row of uniform numbers into as many distinct slots, by Floyd's algorithm."""
+    chosen = np.empty(chances.shape, np.int32)
+    for step, last in enumerate(range(width - chances.shape[1], width)):
+        candidate = (chances[:, step] * (last + 1)).astype(np.int32)
         chosen[:, step] = np.where((chosen[:, :step].T == candidate).any(0), last, candidate)
     return chosen
 

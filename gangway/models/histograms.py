@@ -38,7 +38,7 @@ class Sample(NamedTuple):
         counts = per_fold.sum(1) - (0 if self.held_out is None else per_fold[:, self.held_out])
         if self.draw is None:
             return counts
-        return np.random.default_rng([*seed, self.draw]).poisson(counts)
+        return np.random.default_rng([*seed, self.draw + 1]).poisson(counts)
 
 
 class Level(NamedTuple):

@@ -82,7 +82,7 @@ def _solve_alone(training: TrainingSet, setting: Setting, held_out: int | None)
     rows = training.rows if held_out is None else training.rows.where(F.col("fold_no") != held_out)
     if rows.isEmpty():
         raise ValueError("there are no usable rows to train on")
-    model = estimator.fit(training.for_mllib(rows))
+    model = estimator.fit(rows.select(training.mllib_features(), "label"))
     weights = tuple(model.coefficients.toArray().tolist())
     classifier = Classifier(LOGISTIC_REGRESSION, model.intercept, weights)
     return Solution(classifier, model.summary.objectiveHistory[-1])

@@ -55,11 +55,7 @@ class TrainingSet:
                 self._cells = Cells.count(self.rows, self.layout, self.folds)
             return self._cells
 
-    def for_mllib(self, rows: DataFrame, *other_columns: str) -> DataFrame:
-        """Codes as a vector. The metadata saves MLlib a job each to find width and classes."""
-        vector, label = array_to_vector(self.layout.vector(self.codes)), F.col("label").cast("double")
-        return rows.select(
-            vector.alias("features", metadata={"ml_attr": {"num_attrs": self.layout.width}}),
-            label.alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}}),
-            *other_columns,
-        )
+    def mllib_features(self) -> Column:
+        """Codes as MLlib's `features` vector. The metadata saves it a job to find the width."""
+        vector = array_to_vector(self.layout.vector(self.codes))
+        return vector.alias("features", metadata={"ml_attr": {"num_attrs": self.layout.width}})

@@ -27,7 +27,7 @@ def backfill(job: StreamJob, data_dir: str, table: str, arrival: str) -> None:
     if not is_folder(job.spark, path):
         backfill_in_order(job, rows, arrival)
         return
-    if files := rows.inputFiles():
+    if not job.has_progress() and (files := rows.inputFiles()):
         only_first = re.sub(r"[][*?{}\\]", r"\\\g<0>", unquote(min(files).rpartition("/")[2]))
         job.catch_up(stream_parquet(job.spark, path, rows.schema, pathGlobFilter=only_first))
     job.catch_up(stream_parquet(job.spark, path, rows.schema))

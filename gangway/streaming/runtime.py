@@ -7,6 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from gangway.sources.files import exists
+
 # State lives on the executors' disks rather than their heaps, and a commit uploads only changes.
 # Counting its rows for the progress reports would cost a second lookup per write.
 STATE_SETTINGS = {
@@ -51,6 +53,10 @@ class StreamJob:
         """Process everything that has arrived since the last run."""
         self.start(source).awaitTermination()
 
+    def has_progress(self) -> bool:
+        """Whether there is an earlier run to carry on from."""
+        return exists(self.spark, f"{self.folder}/checkpoint/offsets")
+
     def _writer(self, source: DataFrame) -> DataStreamWriter:
         raise NotImplementedError
 

@@ -11,7 +11,7 @@ from tests import awkward_tables
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "8g",
+        "spark.driver.memory": "3g",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         # A zone with daylight saving, in which any use of the session's zone would show.
         "spark.sql.session.timeZone": "America/New_York",
@@ -37,6 +37,12 @@ def awkward_dir(tmp_path_factory):
     return awkward_tables.write(tmp_path_factory.mktemp("awkward"), awkward_tables.build())
 
 
+@pytest.fixture(params=["small_dir", "awkward_dir"])
+def data_dir(request):
+    """The ordinary tables, then the awkward ones."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     """Every table without rows, but for the saved models."""
