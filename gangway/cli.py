@@ -24,7 +24,9 @@ from gangway.plans import (
     training,
 )
 from gangway.session import build_session, local_frame
+from gangway.sources.mllib_models import load_mllib_model
 from gangway.sources.model_store import load_preprocessor
+from gangway.sources.run_log import utc_now
 from gangway.sources.tables import replace_table, stream_parquet
 from gangway.streaming.serving import REQUEST_SCHEMA, RequestServer
 from gangway.workflow import STAGE_NAMES, Workflow, WorkflowConfig
@@ -54,11 +56,10 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def run(
-    spark: SparkSession, raw: str, workspace: str, stage: list[str] | None, config: Path | None
+    spark: SparkSession, raw: str, workspace: str, stage: list[str] | None, config: WorkflowConfig
 ) -> None:
     """Bring the stages from raw CSV files to scores and drift report up to date."""
-    settings = WorkflowConfig.from_json(config.read_text()) if config else None
-    outcomes = Workflow(raw, Workspace(spark, workspace), settings).run(stage or STAGE_NAMES)
+    outcomes = Workflow(raw, Workspace(spark, workspace), config).run(stage or STAGE_NAMES)
     print(json.dumps(outcomes))
 
 
@@ -104,6 +105,16 @@ def check_drift(spark: SparkSession, workspace: str, records: str, output: str)
     publish_drift_report(report, f"{output}/drift_report").show()
 
 
+def import_model(
+    spark: SparkSession, workspace: str, pipeline: str, classifier: str, config: WorkflowConfig
+) -> None:
+    """Register a feature pipeline and a classifier that MLlib saved as the next version."""
+    space = Workspace(spark, workspace)
+    with space.run_log.track("import") as tracked:
+        model = load_mllib_model(spark, pipeline, classifier, config.roles)
+        space.registry.register(model, tracked.run_id, None, utc_now())
+
+
 def job(spark: SparkSession, name: str, data_dir: str, output_dir: str | None) -> None:
     """Run a ready-made job on a folder of tables and show the first rows of its result."""
     chosen = ready_made_jobs()[name]
@@ -120,6 +131,13 @@ def jobs() -> None:
         print(f"{name:28}{inspect.getdoc(each).splitlines()[0]}")
 
 
+def _read_config(path: str) -> WorkflowConfig:
+    try:
+        return WorkflowConfig.from_json(Path(path).read_text())
+    except (OSError, TypeError, ValueError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="gangway", description=__doc__)
     parser.add_argument("--master", help="Spark master; by default the one of spark-submit")
@@ -134,7 +152,10 @@ def _parser() -> argparse.ArgumentParser:
 
     running = add("run", run, "raw", "workspace")
     running.add_argument("--stage", action="append", choices=STAGE_NAMES, help="only this stage")
-    running.add_argument("--config", type=Path, help="JSON file with roles, fields and grids")
+    importing = add("import", import_model, "workspace", "pipeline", "classifier")
+    for each in (running, importing):
+        contents = "JSON file with column roles, CSV fields and grids"
+        each.add_argument("--config", type=_read_config, default=WorkflowConfig(), help=contents)
 
     predicting = add("predict", predict, "workspace", "body")
     scoring = add("score", score_table, "workspace", "records", "output")

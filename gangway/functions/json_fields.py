@@ -1,7 +1,7 @@
 """Strict reading of typed fields from a JSON object, with built-in functions only.
 
 Most bodies come from a program that writes the expected fields in their declared order. One
-pattern validates and cuts such a *plain* body at a third of the cost of a JSON parser, which
+pattern validates and cuts such a *plain* body at under half the cost of a JSON parser, which
 reads all others. Both ways give the same values.
 """
 
@@ -52,7 +52,9 @@ def parse_sealed(body: Column, names: Sequence[str]) -> Column:
     after = (F.lit("," + opening), _seal(body), F.lit('"}]}'))
     schema = f"values array<struct<{members}>>, corrupt string"
     options = {**_STRICT, "columnNameOfCorruptRecord": "corrupt"}
-    return F.from_json(F.concat(*before, body, *after), schema, options)
+    # Each failure costs the parser an exception, which most broken bodies can be spared.
+    may_be_object = F.rtrim(body, F.lit(" \t\r\n")).endswith("}")
+    return F.when(may_be_object, F.from_json(F.concat(*before, body, *after), schema, options))
 
 
 def object_fields(body: Column, parsed: Column, names: Sequence[str]) -> Column:

@@ -4,6 +4,7 @@ Boosting adds one tree after the other, so of settings that differ only in their
 the longest is fitted and the others are its beginning.
 """
 
+import math
 import re
 from collections.abc import Sequence
 from functools import partial
@@ -32,6 +33,10 @@ def fit_boosted_trees(
         groups.setdefault((setting["max_depth"], setting["step_size"]), []).append(setting)
     cores = spark.sparkContext.defaultParallelism // min(len(groups) * len(held_out), PARALLEL_FITS)
 
+    # MLlib looks for thresholds in a sample of maxBins squared input rows, whatever their weights.
+    # With this many it sees every cell; it still keeps only as many bins as there are values.
+    max_bins = max(MAX_BINS, math.isqrt(2 * cells.size) + 1)
+
     def vectors(fold: int | None):
         # A fit is hundreds of jobs, each of which would otherwise ship the plan behind its input.
         weighted = cells.for_training(fold, cores)
@@ -45,7 +50,7 @@ def fit_boosted_trees(
             maxDepth=group[0]["max_depth"],
             stepSize=group[0]["step_size"],
             minInfoGain=MIN_GAIN,
-            maxBins=MAX_BINS,
+            maxBins=max_bins,
             weightCol="weight",
             seed=training.seed,
         )

@@ -19,6 +19,15 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Families whose sum, times this factor, is the log odds. For the others it is the probability.
 LOG_ODDS_FACTOR = {LOGISTIC_REGRESSION: 1.0, BOOSTED_TREES: 2.0}
 
+# Weights and nodes that one job may send to every task, at about 40 bytes each.
+MAX_SHIPPED_SIZE = 10_000_000
+
+
+def check_shippable(size: int) -> None:
+    """A model's size follows from its settings, not from the data; this refuses absurd ones."""
+    if size > MAX_SHIPPED_SIZE:
+        raise ValueError(f"{size:,} weights and nodes are too many to send to every task")
+
 
 class Trees(NamedTuple):
     """Weighted binary trees whose nodes share one set of arrays.

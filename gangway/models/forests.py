@@ -17,11 +17,13 @@ from itertools import product
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from gangway.functions.values import sql_double
 from gangway.models import histograms
-from gangway.models.classifier import Classifier, Trees
+from gangway.models.classifier import Classifier, Trees, check_shippable
 from gangway.models.grids import DECISION_TREE, RANDOM_FOREST, Setting, largest, values_of
 from gangway.models.histograms import Level, Sample
 from gangway.models.training_set import PARALLEL_FITS, Fitted, TrainingSet
@@ -116,46 +118,40 @@ def grow_trees(
 
     The value of every node, inner ones too, is its share of positives.
     """
-    cells = training.cells
-    given = (cells.layout, list(map(len, cells.edges)), [p.sample for p in plans], training.seed)
-    roots = np.arange(len(plans))
-    trees = _add_leaves(Trees.from_structs([])._replace(roots=roots), len(plans))
-    counts = np.zeros((len(plans), 2))
-    nodes, tree_of_node = roots, roots
+    cells, growth = training.cells, _Growth(len(plans))
+    bin_counts, samples = list(map(len, cells.edges)), [plan.sample for plan in plans]
     # A generator per tree, so that a tree is the same whichever others are grown with it.
-    generators = [np.random.default_rng([training.seed, plan.sample.draw or 0]) for plan in plans]
-
-    while nodes.size and trees.depth < max_depth:
-        tried = None
-        if slots_per_split:
-            open_counts = np.bincount(tree_of_node)
-            chances = [own.random((n, slots_per_split)) for own, n in zip(generators, open_counts)]
-            tried = _subsets(np.vstack(chances), cells.layout.width)
-        level = Level(*given, trees, nodes, tree_of_node, tried)
+    generators = [np.random.default_rng([training.seed, sample.draw or 0]) for sample in samples]
+
+    def draw_slots() -> np.ndarray:
+        open_counts = np.bincount(growth.tree_of_node)
+        chances = [own.random((n, slots_per_split)) for own, n in zip(generators, open_counts)]
+        return _subsets(np.vstack(chances), cells.layout.width)
+
+    while growth.open_nodes.size and growth.trees.depth < max_depth:
+        level = Level(
+            cells.layout,
+            bin_counts,
+            samples,
+            training.seed,
+            growth.trees,
+            growth.open_nodes,
+            growth.tree_of_node,
+            tried=draw_slots() if slots_per_split else None,
+        )
         partial_counts = cells.table.mapInArrow(level.count_partition, histograms.SCHEMA)
-        found = best_splits(partial_counts, plans).toArrow().sort_by("node")
-        node, tree, slot, last_bin, *sums = (column.to_numpy() for column in found.columns)
-        whole, part, splits = np.column_stack(sums[:2]), np.column_stack(sums[2:]), slot >= 0
-
-        # The rows that have a one-hot slot's label go right; those up to a number's bin go left.
-        left = np.where((slot < cells.layout.first_number_slot)[:, None], whole - part, part)
-        born = np.hstack([left, whole - left])[splits].reshape(-1, 2)
-        children = len(counts) + np.arange(len(born))
-        counts[node] = whole
-        counts = np.vstack([counts, born])
-
-        trees = _add_leaves(trees, len(born))._replace(depth=trees.depth + 1)
-        trees.slot[node[splits]], trees.threshold[node[splits]] = slot[splits], last_bin[splits]
-        trees.children[node[splits]] = children.reshape(-1, 2)
-        is_mixed = (born[:, 1] > 0) & (born[:, 1] < born[:, 0])
-        nodes, tree_of_node = children[is_mixed], tree[splits].repeat(2)[is_mixed]
+        splits = best_splits(partial_counts, plans, cells.layout.first_number_slot)
+        growth.add_level(splits.toArrow().sort_by("node"))
 
-    value = counts[:, 1] / np.maximum(counts[:, 0], 1)
-    return cells.unbinned(trees._replace(value=value)), counts
+    row_count, positives = growth.counts.T
+    rated = growth.trees._replace(value=positives / np.maximum(row_count, 1))
+    return cells.unbinned(rated), growth.counts
 
 
-def best_splits(partial_counts: DataFrame, plans: Sequence[TreePlan]) -> DataFrame:
-    """Per node: the `slot` and `bin` of its best split, its totals, and the counts up to that bin.
+def best_splits(
+    partial_counts: DataFrame, plans: Sequence[TreePlan], first_number_slot: int
+) -> DataFrame:
+    """Per node: the `slot` and `bin` of its best split, and its counts in all and on the left.
 
     Ties go to the lowest slot and bin. A node that no split improves gets a negative slot. The
     windows hold one node's bins, however many rows that node has.
@@ -167,6 +163,7 @@ def best_splits(partial_counts: DataFrame, plans: Sequence[TreePlan]) -> DataFra
         return f"WHEN '{impurity}' THEN (({whole}) - (({part}) + ({rest}))) / n"
 
     impurities = [plan.impurity for plan in plans]
+    # A candidate's part is the rows with a one-hot slot's label, or those up to a number's bin.
     # Not splitting is a candidate too: the whole node's own row, with the least gain that counts.
     query = f"""
         WITH bins AS (
@@ -191,20 +188,55 @@ def best_splits(partial_counts: DataFrame, plans: Sequence[TreePlan]) -> DataFra
         ranked AS (
             SELECT *, row_number() OVER (PARTITION BY node ORDER BY gain DESC, slot, bin) AS place
             FROM rated)
-        SELECT * EXCEPT (gain, place) FROM ranked WHERE place = 1
+        SELECT node, tree, slot, bin, n AS row_count, p AS positives,
+               IF(slot < {first_number_slot}, n - n_part, n_part) AS left_row_count,
+               IF(slot < {first_number_slot}, p - p_part, p_part) AS left_positives
+        FROM ranked WHERE place = 1
     """
     per_tree = {"leaf_sizes": [plan.min_leaf_rows for plan in plans], "impurities": impurities}
     arguments = {name: json.dumps(values) for name, values in per_tree.items()}
     return partial_counts.sparkSession.sql(query, arguments, partial_counts=partial_counts)
 
 
-def _add_leaves(trees: Trees, count: int) -> Trees:
-    own = len(trees.slot) + np.arange(count)
-    return trees._replace(
-        slot=np.append(trees.slot, np.zeros(count, np.intp)),
-        threshold=np.append(trees.threshold, np.zeros(count)).astype(np.uint8),
-        children=np.vstack([trees.children, np.column_stack([own, own])]),
-    )
+class _Growth:
+    """Trees that gain a level at a time, with thresholds in bins, and the nodes still open."""
+
+    def __init__(self, tree_count: int):
+        self.open_nodes = self.tree_of_node = np.arange(tree_count)
+        self.trees = Trees.from_structs([])._replace(roots=self.open_nodes)
+        self.counts = np.zeros((0, 2))
+        self._add_leaves(np.zeros((tree_count, 2)))
+
+    def add_level(self, splits: pa.Table) -> None:
+        """Apply the result of `best_splits`. Children that hold both labels are open next."""
+
+        def counts(table: pa.Table, side: str = "") -> np.ndarray:
+            return np.column_stack([table[f"{side}row_count"], table[f"{side}positives"]])
+
+        self.counts[splits["node"].to_numpy()] = counts(splits)
+        made = splits.filter(pc.field("slot") != histograms.WHOLE_NODE)
+        left = counts(made, "left_")
+        born = np.hstack([left, counts(made) - left]).reshape(-1, 2)
+        children, parents = self._add_leaves(born), made["node"].to_numpy()
+
+        self.trees = self.trees._replace(depth=self.trees.depth + 1)
+        self.trees.slot[parents] = made["slot"]
+        self.trees.threshold[parents] = made["bin"]
+        self.trees.children[parents] = children.reshape(-1, 2)
+        is_mixed = (born[:, 1] > 0) & (born[:, 1] < born[:, 0])
+        self.open_nodes = children[is_mixed]
+        self.tree_of_node = made["tree"].to_numpy().repeat(2)[is_mixed]
+
+    def _add_leaves(self, counts: np.ndarray) -> np.ndarray:
+        leaves = len(self.counts) + np.arange(len(counts))
+        self.counts = np.vstack([self.counts, counts])
+        check_shippable(len(self.counts))
+        self.trees = self.trees._replace(
+            slot=np.append(self.trees.slot, np.zeros_like(leaves)),
+            threshold=np.append(self.trees.threshold, np.zeros_like(leaves)).astype(np.uint8),
+            children=np.vstack([self.trees.children, np.column_stack([leaves, leaves])]),
+        )
+        return leaves
 
 
 def _subsets(chances: np.ndarray, width: int) -> np.ndarray:

@@ -1,7 +1,7 @@
 """Scoring as column expressions: no shuffle, no join, and the same on tables and streams.
 
-Linear models are plain SQL. Trees are walked with numpy over Arrow batches, because written as
-CASE expressions even a small ensemble outgrows the largest method that the JVM compiles.
+Linear models are plain SQL. Trees are walked with numpy over Arrow batches, which is faster than
+nested CASE expressions: those outgrow whole-stage code generation for even a small ensemble.
 """
 
 from collections.abc import Mapping, Sequence
@@ -15,14 +15,11 @@ from pyspark.sql import functions as F
 
 from gangway.functions.row_checks import is_scorable
 from gangway.functions.values import literal_array
-from gangway.models.classifier import LOG_ODDS_FACTOR, Classifier
+from gangway.models.classifier import LOG_ODDS_FACTOR, Classifier, check_shippable
 from gangway.models.layout import Layout
 from gangway.models.preprocessor import Preprocessor
 from gangway.operators.metrics import DECISION_THRESHOLD
 
-# Weights and nodes that one expression may send to every task, at about 50 bytes each.
-MAX_SHIPPED_SIZE = 10_000_000
-
 Panel = tuple[Layout, Sequence[Classifier]]
 
 
@@ -101,9 +98,7 @@ def panel_probabilities(
     classifiers = [classifier for _, panel in panels.values() for classifier in panel]
     # Classifiers cut from the same trees share their nodes, which are then sent only once.
     nodes = {id(each.trees.value): len(each.trees.value) for each in classifiers}
-    size = sum(nodes.values()) + sum(len(each.weights) for each in classifiers)
-    if size > MAX_SHIPPED_SIZE:
-        raise ValueError(f"{size:,} weights and nodes are too many to send to every task")
+    check_shippable(sum(nodes.values()) + sum(len(each.weights) for each in classifiers))
     panel_size = max(len(panel) for _, panel in panels.values())
 
     @F.arrow_udf("array<double>")

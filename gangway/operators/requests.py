@@ -88,5 +88,6 @@ def _read_bodies(requests: DataFrame, fields: RequestFormat) -> DataFrame:
         requests.withColumn("parts", plain_parts(body, fields))
         .withColumn("parsed", F.when(~is_plain, parse_sealed(body, names)))
         .withColumn("sent", object_fields(body, F.col("parsed"), names))
-        .select(*requests.columns, "sent", once(typed).alias("typed"))
+        .withColumn("typed", typed)
+        .select(*requests.columns, "sent", once(F.col("typed")).alias("typed"))
     )

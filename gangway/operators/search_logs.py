@@ -41,6 +41,7 @@ def mark_best_settings(scores: DataFrame) -> DataFrame:
     """Add `is_best`: the highest `avg_auc` of its search and family, the lowest setting if tied.
 
     The winners are joined back by setting, not by search, so no key of the join is a common one.
+    `scores` is read twice.
     """
     best = (
         scores.where(F.col("avg_auc").isNotNull())

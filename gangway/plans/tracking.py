@@ -8,6 +8,7 @@ from gangway.operators.search_logs import (
     mark_best_settings,
     setting_scores,
 )
+from gangway.session import checkpointed
 from gangway.sources.tables import read_table
 from gangway.streaming.monitoring import RunStatus
 from gangway.streaming.replay import backfill
@@ -16,7 +17,8 @@ from gangway.workspace import Workspace, output_folder
 
 def cv_setting_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """One cross-validation score per logged setting, with each search's best per family marked."""
-    return mark_best_settings(setting_scores(read_table(spark, data_dir, "fold_scores")))
+    scores = setting_scores(read_table(spark, data_dir, "fold_scores"))
+    return mark_best_settings(checkpointed(scores))
 
 
 def champion_per_search(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -76,7 +76,8 @@ def restore_csv_files(archived_lines: DataFrame, folder: str) -> None:
 
 def restored_file_id(source_file: str) -> Column:
     """The archive's file_id, from the path of a file that `restore_csv_files` wrote."""
-    return F.regexp_extract(source_file, r"/file_id=(-?[0-9]+)/[^/]+\z", 1).try_cast("bigint")
+    from_id_on = F.substring_index(source_file, "/file_id=", -1)
+    return F.substring_index(from_id_on, "/", 1).cast("bigint")
 
 
 def _lines(reader, path: str) -> DataFrame:

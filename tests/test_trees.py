@@ -1,5 +1,7 @@
 """Trees grown from counted cells are the trees that the rows themselves would give."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.ml.classification import GBTClassifier
@@ -91,9 +93,7 @@ def test_bootstrap_draws_rows_rather_than_cells(spark):
     assert sizes.std() == pytest.approx(100, rel=0.2)
 
     # The strongest slot leads exactly those trees whose root drew it: half, with two out of four.
-    assert (trees.slot[trees.roots] == np.bincount(trees.slot[trees.roots]).argmax()).mean() == (
-        pytest.approx(0.5, abs=0.12)
-    )
+    assert np.bincount(trees.slot[trees.roots]).max() == pytest.approx(100, abs=24)
 
 
 def test_a_bootstrap_sample_is_the_same_in_every_pass(training, many_partitions):
@@ -133,6 +133,18 @@ def test_boosting_on_cells_equals_mllib_on_rows(spark):
     assert actual == pytest.approx(expected, abs=1e-9)
 
 
+def test_boosting_finds_rare_labels_among_many_cells_and_a_heavy_one(spark):
+    """A third of the rows are copies. Only the four rows of rare kinds are positive."""
+    distinct = spark.range(60_000).selectExpr(
+        "id", "IF(id < 4, id + 1, 0) AS kind", *(f"pmod(hash(id, {n}), 32) AS x{n}" for n in range(4))
+    )
+    copies = spark.range(30_000).selectExpr("id", "0", *["31"] * 4)
+    table = distinct.union(copies).withColumn("y", F.expr("int(kind > 0)"))
+    roles = replace(SIMPLE_ROLES, numeric=("x0", "x1", "x2", "x3"))
+    model = fit_model(table, roles, Setting.of(BOOSTED_TREES, rounds=1, max_depth=1))
+    assert table.where((model.probability() > 0.5) != (F.col("y") == 1)).isEmpty()
+
+
 def test_scoring_follows_the_stored_trees(spark, awkward_dir, training):
     (model,) = fit_models(training, [Setting.of(RANDOM_FOREST, num_trees=8)])
     records = read_table(spark, awkward_dir, "new_passengers")
