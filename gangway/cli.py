@@ -32,7 +32,17 @@ from gangway.streaming.serving import REQUEST_SCHEMA, RequestServer
 from gangway.workflow import STAGE_NAMES, Workflow, WorkflowConfig
 from gangway.workspace import Workspace
 
-_JOB_MODULES = (intake, datasets, features, training, evaluation, serving, drift, tracking, end_to_end)
+_JOB_MODULES = (
+    intake,
+    datasets,
+    features,
+    training,
+    evaluation,
+    serving,
+    drift,
+    tracking,
+    end_to_end,
+)
 
 
 def ready_made_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -71,8 +81,9 @@ def predict(
     request = local_frame(spark, [(0, body)], REQUEST_SCHEMA)
     if faults := dict(field_faults(request, fields).select("field_name", "fault").collect()):
         raise SystemExit(json.dumps({"faults": faults}))
-    reply = score(parse_requests(request, fields), model)
-    print(json.dumps(reply.select("probability", "prediction", "prediction_label").first().asDict()))
+    scored = score(parse_requests(request, fields), model)
+    reply = scored.select("probability", "prediction", "prediction_label").first()
+    print(json.dumps(reply.asDict()))
 
 
 def score_table(
@@ -93,14 +104,16 @@ def serve(
     every: str | None,
 ) -> None:
     """Answer the Parquet files of (request_id, body) that arrive in a folder."""
-    server = RequestServer(spark, output, Workspace(spark, workspace).registry.load(version), fields)
+    model = Workspace(spark, workspace).registry.load(version)
+    server = RequestServer(spark, output, model, fields)
     server.start(stream_parquet(spark, inbox, REQUEST_SCHEMA), every).awaitTermination()
 
 
 def check_drift(spark: SparkSession, workspace: str, records: str, output: str) -> None:
     """Compare a Parquet table with the workspace's training set and write a drift report."""
     space = Workspace(spark, workspace)
-    baseline = Baseline.learn(space.read_split("train"), load_preprocessor(spark, space.model).roles)
+    roles = load_preprocessor(spark, space.model).roles
+    baseline = Baseline.learn(space.read_split("train"), roles)
     report = drift_report(spark.read.parquet(records), baseline)
     publish_drift_report(report, f"{output}/drift_report").show()
 

@@ -62,9 +62,9 @@ class Cells:
         size = counted.count()
         if not size:
             raise ValueError("there are no usable rows to train on")
-        small = min(math.ceil(size / SMALL_PARTITION), MANY_PARTITIONS)
-        dealt = counted.repartition(max(small, math.ceil(size / FULL_PARTITION)), *layout.code_names)
-        return cls(checkpointed(dealt.sortWithinPartitions(*layout.code_names)), size, layout, edges)
+        dealt = counted.repartition(_partition_count(size), *layout.code_names)
+        table = checkpointed(dealt.sortWithinPartitions(*layout.code_names))
+        return cls(table, size, layout, edges)
 
     def for_training(self, held_out: int | None, cores: int) -> DataFrame:
         """Codes with a `label`, and as `weight` their number of rows outside the held-out fold."""
@@ -104,6 +104,11 @@ class Cells:
         return trees._replace(threshold=threshold)
 
 
+def _partition_count(cell_count: int) -> int:
+    small = min(math.ceil(cell_count / SMALL_PARTITION), MANY_PARTITIONS)
+    return max(small, math.ceil(cell_count / FULL_PARTITION))
+
+
 def _learn_edges(rows: DataFrame, columns: Sequence[str]) -> list[np.ndarray]:
     if not columns:
         return []

@@ -39,7 +39,7 @@ _SLOTS_PER_SPLIT = {"sqrt": math.sqrt, "log2": math.log2}
 # The impurity of n rows of which p are positive, times n.
 _IMPURITIES = {
     "gini": "2 * {p} * ({n} - {p}) / {n}",
-    "entropy": "{n} * ln({n}) - {p} * ln(greatest({p}, 1)) - ({n} - {p}) * ln(greatest({n} - {p}, 1))",
+    "entropy": "{p} * ln({n} / greatest({p}, 1)) + ({n} - {p}) * ln({n} / greatest({n} - {p}, 1))",
 }
 
 
@@ -93,7 +93,7 @@ def fit_random_forests(
 
 
 def tree_rules(training: TrainingSet, setting: Setting) -> list[tuple]:
-    """Fit a decision tree and list its nodes as RULE_SCHEMA; node k's children are 2k and 2k + 1."""
+    """Fit a tree and list its nodes as RULE_SCHEMA; node k's children are 2k and 2k + 1."""
     plan = TreePlan(Sample(None), setting["min_leaf_rows"], setting["impurity"])
     tree, counts = grow_trees(training, [plan], setting["max_depth"])
 

@@ -59,7 +59,7 @@ class Layout(NamedTuple):
     def blocks(
         self, codes: Sequence[np.ndarray], dtype: type = np.float64
     ) -> Iterator[tuple[slice, np.ndarray]]:
-        """Inside a task: ranges of rows with their slots, as row-by-slot matrices of bounded size."""
+        """Inside a task: ranges of rows with their slots, as bounded row-by-slot matrices."""
         step = max(1, MAX_BLOCK_VALUES // max(1, self.width))
         for start in range(0, len(codes[0]), step):
             rows = slice(start, start + step)

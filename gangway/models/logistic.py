@@ -198,4 +198,5 @@ def _derivatives(
         .toArrow()
     )
     sums = summed.sort_by("position")["total"].to_numpy().reshape(len(fits), -1)
-    return Derivatives(sums[:, 0], sums[:, 1 : size + 1], sums[:, size + 1 :].reshape(-1, size, size))
+    loss, gradient, hessian = np.split(sums, [1, 1 + size], axis=1)
+    return Derivatives(loss.ravel(), gradient, hessian.reshape(-1, size, size))

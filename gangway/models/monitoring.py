@@ -36,7 +36,9 @@ def slot_drift(
 ) -> DataFrame:
     """The mean-shift test on every slot, which also catches changed shares of categories."""
     spark = baseline.sparkSession
-    means = run_together(spark, [partial(slot_means, rows, preprocessor) for rows in (baseline, new)])
+    means = run_together(
+        spark, [partial(slot_means, rows, preprocessor) for rows in (baseline, new)]
+    )
     compared = local_frame(
         spark,
         (

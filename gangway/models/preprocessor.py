@@ -3,6 +3,7 @@
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -47,27 +48,13 @@ class Preprocessor:
     ) -> dict[int, "Preprocessor"]:
         """A preprocessor for each of a few groups of rows, reading every column only once."""
         grouped = rows.withColumn("fit_group", group)
-
-        def learn_labels():
-            labels = defaultdict(list)
-            if roles.categorical:
-                counts = count_categories(grouped, roles.categorical, by=["fit_group"])
-                counts = counts.where(F.col("category").isNotNull())
-                found = collect_bounded(counts, MAX_LABELS * len(groups), "labels to one-hot encode")
-                order = [("row_count", "descending"), ("category", "ascending")]
-                for entry in found.sort_by(order).to_pylist():
-                    labels[entry["fit_group"], entry["feature"]].append(entry["category"])
-            return labels
-
-        def learn_means():
-            means = defaultdict(float)
-            if roles.numeric:
-                per_group = grouped.groupBy("fit_group").agg(*map(finite_mean, roles.numeric))
-                for number, *values in per_group.collect():
-                    means.update({(number, name): mean for name, mean in zip(roles.numeric, values)})
-            return means
-
-        labels, means = run_together(rows.sparkSession, [learn_labels, learn_means])
+        labels, means = run_together(
+            rows.sparkSession,
+            [
+                partial(_learn_labels, grouped, roles.categorical, MAX_LABELS * len(groups)),
+                partial(_learn_means, grouped, roles.numeric),
+            ],
+        )
         return {
             number: cls(
                 roles,
@@ -86,8 +73,8 @@ class Preprocessor:
         """What each position of the feature vector stands for."""
         roles = self.roles
         meanings = [
-            *((column, label, None) for column in roles.categorical for label in self.labels[column]),
-            *((column, None, self.means[column]) for column in roles.numeric),
+            *((name, label, None) for name in roles.categorical for label in self.labels[name]),
+            *((name, None, self.means[name]) for name in roles.numeric),
             *((name, None, None) for name in roles.derived),
         ]
         return [Slot(position, *meaning) for position, meaning in enumerate(meanings)]
@@ -120,3 +107,25 @@ class Preprocessor:
     def features(self) -> Column:
         """The feature vector with every slot; null for a row that lacks a required column."""
         return F.when(is_scorable(self.roles), self.layout.vector(self.codes()))
+
+
+def _learn_labels(
+    grouped: DataFrame, columns: Sequence[str], limit: int
+) -> dict[tuple[int, str], list[str]]:
+    labels = defaultdict(list)
+    if columns:
+        counts = count_categories(grouped, columns, by=["fit_group"]).where("category IS NOT NULL")
+        found = collect_bounded(counts, limit, "labels to one-hot encode")
+        order = [("row_count", "descending"), ("category", "ascending")]
+        for entry in found.sort_by(order).to_pylist():
+            labels[entry["fit_group"], entry["feature"]].append(entry["category"])
+    return labels
+
+
+def _learn_means(grouped: DataFrame, columns: Sequence[str]) -> dict[tuple[int, str], float]:
+    means = defaultdict(float)
+    if columns:
+        per_group = grouped.groupBy("fit_group").agg(*map(finite_mean, columns))
+        for group, *values in per_group.collect():
+            means.update({(group, column): mean for column, mean in zip(columns, values)})
+    return means

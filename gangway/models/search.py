@@ -54,7 +54,9 @@ def by_family(trials: Sequence[Trial]) -> dict[str, list[Trial]]:
 
 def fit_models(training: TrainingSet, settings: Sequence[Setting]) -> list[Model]:
     """One model per setting, each fitted on all rows."""
-    fitted = _per_family(training, settings, lambda name, own: _FITTERS[name](training, own, [None]))
+    fitted = _per_family(
+        training, settings, lambda name, own: _FITTERS[name](training, own, [None])
+    )
     return [Model(training.preprocessor, fitted[setting, None]) for setting in settings]
 
 

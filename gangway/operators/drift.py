@@ -75,7 +75,9 @@ def tally_for_drift(rows: DataFrame, baseline: Baseline, by: Sequence[str] = ())
     """Row counts, and sums and counts of finite values, per group and watched category."""
     sums = [F.sum(finite(column)).alias(f"{column}_sum") for column in baseline.means]
     counts = [F.count(finite(column)).alias(f"{column}_count") for column in baseline.means]
-    categories = [as_category(c).alias(name) for c, name in zip(baseline.values, baseline.tally_key)]
+    categories = [
+        as_category(c).alias(name) for c, name in zip(baseline.values, baseline.tally_key)
+    ]
     return rows.groupBy(*by, *categories).agg(F.count("*").alias("row_count"), *sums, *counts)
 
 

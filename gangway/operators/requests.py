@@ -78,7 +78,7 @@ def field_faults(requests: DataFrame, fields: RequestFormat = PASSENGER_REQUEST)
 
 
 def _read_bodies(requests: DataFrame, fields: RequestFormat) -> DataFrame:
-    """Add two structs: each field's `typed` value and, unless the body is plain, its text as `sent`."""
+    """Add two structs: each field's `typed` value and, for bodies not plain, its text `sent`."""
     body, parts, names = F.col("body"), F.col("parts"), list(fields)
     is_plain = parts[0] == "{"
     plain = (parts[at].cast(fields[name]).alias(name) for at, name in enumerate(names, start=1))

@@ -77,7 +77,9 @@ def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roughly how many values each text column has: whether it can be one-hot encoded."""
-    datasets = {name: read_table(spark, data_dir, name) for name in ("passengers", "new_passengers")}
+    datasets = {
+        name: read_table(spark, data_dir, name) for name in ("passengers", "new_passengers")
+    }
     return estimate_distinct(datasets, CANDIDATE_CATEGORIES, combined_name="both")
 
 

@@ -64,13 +64,16 @@ def resume_after_stop(
         outcomes = workflow.run()
         prepared_rows = spark.read.parquet(workspace.prepared).count()
         rows += [(number, stage, outcome, prepared_rows) for stage, outcome in outcomes.items()]
-    return local_frame(spark, rows, "attempt int, stage string, outcome string, prepared_rows bigint")
+    return local_frame(
+        spark, rows, "attempt int, stage string, outcome string, prepared_rows bigint"
+    )
 
 
 def _raw_files(data_dir: str, workspace: Workspace) -> str:
     """The archived manifest lines as CSV files, restored again only if the archive has changed."""
     spark, folder = workspace.spark, f"{workspace.folder}/raw"
-    archive, record_file = table_path(data_dir, "manifest_lines"), f"{workspace.folder}/stages/raw.json"
+    archive = table_path(data_dir, "manifest_lines")
+    record_file = f"{workspace.folder}/stages/raw.json"
 
     def state():
         return [fingerprint(spark, path) for path in (archive, folder)]

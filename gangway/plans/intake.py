@@ -56,8 +56,8 @@ def ingest_manifest_stream(
     The archived files arrive in two deliveries, and the job is restarted for the second.
     """
     job = CsvIngest(spark, output_folder(spark, output_dir, "manifests"), MANIFEST)
-    inbox = f"{job.folder}/inbox"
-    for number, lines in enumerate(halves(read_table(spark, data_dir, "manifest_lines"), "file_id")):
+    archive, inbox = read_table(spark, data_dir, "manifest_lines"), f"{job.folder}/inbox"
+    for number, lines in enumerate(halves(archive, "file_id")):
         if not exists(spark, f"{inbox}/delivery-{number}/_SUCCESS"):
             restore_csv_files(lines, f"{inbox}/delivery-{number}")
         job.catch_up(stream_csv_files(spark, inbox, MANIFEST))

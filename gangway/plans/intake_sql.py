@@ -39,7 +39,8 @@ WELL_FORMED_RECORDS = f"WITH {_CELLS} SELECT * FROM typed"
 # All that `prepare_data` returns but the split, which is a pseudo-random choice.
 FILLED_RECORDS = f"""
 WITH {_CELLS}
-SELECT * EXCLUDE (file_id) REPLACE (coalesce(embarked, {labels("typed", "embarked")}[1]) AS embarked)
+SELECT * EXCLUDE (file_id)
+         REPLACE (coalesce(embarked, {labels("typed", "embarked")}[1]) AS embarked)
 FROM typed
 """
 
@@ -61,7 +62,8 @@ WHERE len(f) <> 12 OR bad_column IS NOT NULL
 
 TYPED_REQUESTS = f"""
 SELECT request_id, v.sex IS NOT NULL AS is_valid, pclass, sex, age, sibsp, parch, fare, embarked
-FROM (SELECT DISTINCT request_id FROM score_requests) LEFT JOIN {VALID_REQUESTS} v USING (request_id)
+FROM (SELECT DISTINCT request_id FROM score_requests)
+LEFT JOIN {VALID_REQUESTS} v USING (request_id)
 """
 
 REQUEST_FAULTS = f"""

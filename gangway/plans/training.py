@@ -176,10 +176,11 @@ def retrain_and_compare(
             for name, rating in ((f"version {deployed.version}", old), ("candidate", new))
         )
     )
+    ratings = (old.auc, old.accuracy, new.auc, new.accuracy)
     is_better = new.auc is not None and new.auc > old.auc
     return local_frame(
         spark,
-        [(deployed.version, old.row_count, old.auc, old.accuracy, new.auc, new.accuracy, is_better)],
+        [(deployed.version, old.row_count, *ratings, is_better)],
         "current_version bigint, test_rows bigint, current_auc double, current_accuracy double, "
         "new_auc double, new_accuracy double, is_better boolean",
     )
@@ -210,7 +211,7 @@ def _search(data_dir: str, grids: Grids, workspace: Workspace) -> stages.Search:
 def _tune(data_dir: str, family: str, workspace: Workspace) -> DataFrame:
     search = _search(data_dir, {family: FULL_GRIDS[family]}, workspace)
     params = search.champion.setting.params
-    param_columns = ", ".join(f"{name} {_SQL_TYPES[type(value)]}" for name, value in params.items())
+    parameters = ", ".join(f"{name} {_SQL_TYPES[type(value)]}" for name, value in params.items())
     return local_frame(
         workspace.spark,
         (
@@ -218,5 +219,5 @@ def _tune(data_dir: str, family: str, workspace: Workspace) -> DataFrame:
             + (trial.fold_aucs, trial.avg_auc, trial is search.champion)
             for trial in search.trials
         ),
-        f"setting_no int, {param_columns}, fold_aucs array<double>, avg_auc double, is_best boolean",
+        f"setting_no int, {parameters}, fold_aucs array<double>, avg_auc double, is_best boolean",
     )

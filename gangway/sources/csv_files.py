@@ -54,7 +54,9 @@ def infer_csv_schema(spark: SparkSession, path: str) -> CsvSchema:
         tuple(CsvField(heading, re.sub(r"\W", "_", heading), "string") for heading in headings),
     )
     types = dict(infer_types(lines, untyped).select("column_name", "inferred_type").collect())
-    typed = (field._replace(type_name=types.get(field.heading, "string")) for field in untyped.fields)
+    typed = (
+        field._replace(type_name=types.get(field.heading, "string")) for field in untyped.fields
+    )
     return CsvSchema(untyped.header, tuple(typed))
 
 

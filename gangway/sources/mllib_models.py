@@ -32,8 +32,8 @@ def load_mllib_model(
     values kept and then one-hot encoded, mean-imputed numbers, and the derived columns. Each of
     its assembler's inputs must be named after the column that it stands for.
     """
-    metadata = spark.read.schema("class string, numFeatures int").json(f"{classifier_path}/metadata")
-    saved_class, slot_count = metadata.first()
+    reader = spark.read.schema("class string, numFeatures int")
+    saved_class, slot_count = reader.json(f"{classifier_path}/metadata").first()
     family = _FAMILY_OF_CLASS.get(saved_class.rpartition(".")[2])
     if family is None:
         raise ValueError(f"cannot score with a {saved_class}")
@@ -78,7 +78,8 @@ def _read_trees(spark: SparkSession, path: str, family: str) -> Trees:
     if family == grids.DECISION_TREE:
         saved = saved.select(F.lit(0).alias("treeID"), F.struct("*").alias("nodeData"))
     nodes = saved.select("treeID", "nodeData.*").orderBy("treeID", "id").collect()
-    trees = [[_node(row, family) for row in own] for _, own in groupby(nodes, lambda row: row.treeID)]
+    by_tree = groupby(nodes, lambda row: row.treeID)
+    trees = [[_node(row, family) for row in own] for _, own in by_tree]
 
     weights = [1 / len(trees)] * len(trees)
     if family == grids.BOOSTED_TREES:
@@ -98,7 +99,12 @@ def _node(saved: Row, family: str) -> dict[str, Any]:
         # A one-hot slot is split by naming the value that goes left, which may be the 1.
         left, right = (right, left) if threshold else (left, right)
         threshold = 0.5
-    return {"slot": split.featureIndex, "threshold": threshold, "left_node": left, "right_node": right}
+    return {
+        "slot": split.featureIndex,
+        "threshold": threshold,
+        "left_node": left,
+        "right_node": right,
+    }
 
 
 def _bare(name: str) -> str:

@@ -72,7 +72,7 @@ def load_versions(registry: DataFrame, roles: Roles, newest: int | None = None)
     stored = registry.where(F.col("classifier").isNotNull()).orderBy(F.desc("model_version"))
     if newest is not None:
         stored = stored.limit(newest)
-    rows = collect_bounded(stored, MAX_LOADED_VERSIONS, "model versions to load at once").to_pylist()
+    rows = collect_bounded(stored, MAX_LOADED_VERSIONS, "models to load at once").to_pylist()
     if len(rows) < (newest or 1):
         raise LookupError(f"the registry holds {len(rows)} of the {newest or 1} models needed")
     models = [
@@ -110,7 +110,8 @@ def classifier_struct(classifier: Classifier) -> dict[str, Any]:
 
 def _preprocessor_of(struct: Mapping[str, Any], roles: Roles) -> Preprocessor:
     labels = {column: struct[f"{column}_labels"] for column in roles.categorical}
-    return Preprocessor(roles, labels, {column: struct[f"{column}_mean"] for column in roles.numeric})
+    means = {column: struct[f"{column}_mean"] for column in roles.numeric}
+    return Preprocessor(roles, labels, means)
 
 
 def _classifier_of(struct: Mapping[str, Any], family: str) -> Classifier:

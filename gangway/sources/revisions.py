@@ -41,8 +41,10 @@ class AppendTable:
 
     def _newest_first(self) -> Iterator[int]:
         names = (name.partition("=") for name in list_names(self.spark, self.folder))
-        numbers = sorted((int(number) for key, _, number in names if key == "revision"), reverse=True)
-        return (number for number in numbers if exists(self.spark, f"{self._path(number)}/_SUCCESS"))
+        numbers = [int(number) for key, _, number in names if key == "revision"]
+        for number in sorted(numbers, reverse=True):
+            if exists(self.spark, f"{self._path(number)}/_SUCCESS"):
+                yield number
 
     def _read(self, revisions: Sequence[int], **options: bool) -> DataFrame:
         if not revisions:

@@ -73,8 +73,8 @@ class RunLog:
     def append_trials(self, search_id: int, trials: Sequence[Trial]) -> None:
         now = utc_now()
         entries = [
-            (_new_id(), search_id, setting.family, setting.number, fold, setting.to_json(), auc, now)
-            for setting, fold_aucs in trials
+            (_new_id(), search_id, tried.family, tried.number, fold, tried.to_json(), auc, now)
+            for tried, fold_aucs in trials
             for fold, auc in enumerate(fold_aucs)
         ]
         self._append("fold_scores", entries, SCHEMAS["fold_scores"])

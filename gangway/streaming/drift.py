@@ -80,12 +80,15 @@ class DriftAlerts(StreamJob):
             .withWatermark("day_start", f"{self.open_days} days")
         )
         compared = dict.fromkeys([*self.baseline.means, *self.baseline.values])
-        valid = valid_requests(timely, self.fields).select("request_id", "day_start", "day", *compared)
+        needed = ["request_id", "day_start", "day", *compared]
+        valid = valid_requests(timely, self.fields).select(needed)
         counted = drop_copies(valid, "request_id", within="day_start")
         closing = tally_for_drift(counted, self.baseline, by=["day_start", "day"])
 
         # Spark discards rows behind the watermark silently, so the sink also sees every arrival.
-        arrivals = source.select(F.struct("*").alias("request"), F.when(is_timely, day_no).alias("day_no"))
+        arrivals = source.select(
+            F.struct("*").alias("request"), F.when(is_timely, day_no).alias("day_no")
+        )
         tallies = closing.drop("day_start").select(F.struct("*").alias("tally"))
         both = tallies.unionByName(arrivals, allowMissingColumns=True)
         return both.writeStream.outputMode("append").foreachBatch(self._close_days)
@@ -107,7 +110,8 @@ class DriftAlerts(StreamJob):
             tallies = entries.where("tally IS NOT NULL").select("tally.*")
             self._send(judge_tallies(tallies, self.baseline, by=["day"]), batch_id)
         closing = max(clock["closing"], (newest_day or 0) - self.open_days)
-        write_json(self.spark, self._clock_file(batch_id), {"closed": clock["closing"], "closing": closing})
+        advanced = {"closed": clock["closing"], "closing": closing}
+        write_json(self.spark, self._clock_file(batch_id), advanced)
 
     def _send(self, verdicts: DataFrame, batch_id: int) -> None:
         self.alerts.write(verdicts, batch_id)

@@ -190,7 +190,11 @@ def _manifest_line(rng: random.Random, line_id: int) -> dict:
     cut_off = record[: len(record) - rng.choice([1, 2, 3, rng.randrange(len(record))])]
     others = [HEADER, HEADER + " ", "", "  ", "\t", record + ",", "," * 11, cut_off, cut_off]
     text = rng.choice(others) if rng.random() < 0.25 else record
-    return {"line_id": line_id, "file_id": rng.choice([1, 1, -4, 2**40, line_id % 9]), "line_text": text}
+    return {
+        "line_id": line_id,
+        "file_id": rng.choice([1, 1, -4, 2**40, line_id % 9]),
+        "line_text": text,
+    }
 
 
 def _request(rng: random.Random, request_id: int) -> dict:

@@ -86,7 +86,9 @@ def logistic_regression(x, y, penalty=0.01, l1_share=0.0) -> tuple[float, np.nda
 def impurity(labels: np.ndarray, kind: str) -> float:
     """Weighted by the number of rows."""
     shares = [share for share in (labels.mean(), 1 - labels.mean()) if share > 0]
-    terms = [share * (1 - share) if kind == "gini" else -share * math.log(share) for share in shares]
+    terms = [
+        share * (1 - share) if kind == "gini" else -share * math.log(share) for share in shares
+    ]
     return len(labels) * sum(terms)
 
 
@@ -105,5 +107,6 @@ def walk(nodes: list[dict], vector: np.ndarray) -> float:
     """The leaf value that a stored tree gives one feature vector."""
     node = nodes[0]
     while node.get("slot") is not None:
-        node = nodes[node["left_node" if vector[node["slot"]] <= node["threshold"] else "right_node"]]
+        goes_left = vector[node["slot"]] <= node["threshold"]
+        node = nodes[node["left_node" if goes_left else "right_node"]]
     return node["leaf_value"]

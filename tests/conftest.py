@@ -46,7 +46,8 @@ def data_dir(request):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     """Every table without rows, but for the saved models."""
-    tables = {name: rows if name == "saved_models" else [] for name, rows in awkward_tables.build().items()}
+    tables = dict.fromkeys(awkward_tables.SCHEMAS, [])
+    tables["saved_models"] = awkward_tables.build()["saved_models"]
     return awkward_tables.write(tmp_path_factory.mktemp("empty"), tables)
 
 

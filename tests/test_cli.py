@@ -63,7 +63,9 @@ def test_run_learns_the_rule(home):
 
 def test_run_repeats_only_what_is_out_of_date(home, gangway):
     def stages_run(*more):
-        printed = gangway("run", home / "raw", home / "work", "--config", home / "config.json", *more)
+        printed = gangway(
+            "run", home / "raw", home / "work", "--config", home / "config.json", *more
+        )
         return [stage for stage, outcome in json.loads(printed).items() if outcome == "ran"]
 
     assert stages_run() == []
@@ -75,8 +77,14 @@ def test_run_repeats_only_what_is_out_of_date(home, gangway):
 
 
 def test_predict_answers_or_names_the_faults(home, gangway):
-    printed = gangway("predict", home / "work", '{"Plan": "basic", "Months": 3}', "--fields", FIELDS)
-    assert json.loads(printed) == {"probability": 1.0, "prediction": 1, "prediction_label": "Leaves"}
+    printed = gangway(
+        "predict", home / "work", '{"Plan": "basic", "Months": 3}', "--fields", FIELDS
+    )
+    assert json.loads(printed) == {
+        "probability": 1.0,
+        "prediction": 1,
+        "prediction_label": "Leaves",
+    }
     with pytest.raises(SystemExit, match='"Plan": "wrong_type", "Months": "missing"'):
         gangway("predict", home / "work", '{"Plan": 1}', "--fields", FIELDS)
 

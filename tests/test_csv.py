@@ -71,7 +71,9 @@ def test_schema_is_inferred_across_files(spark, tmp_path):
         ("Note", "string"),
     ]
     checked = read_csv_files(spark, str(tmp_path), schema)
-    assert sorted(well_formed(checked).collect()) == [(1, "Doe, J", 3.0, None), (3e9, "7", 2.5, None)]
+    assert sorted(well_formed(checked).collect()) == [
+        (1, "Doe, J", 3.0, None), (3e9, "7", 2.5, None)
+    ]
     (bad,) = malformed(checked).collect()
     assert (bad.line_text, bad.reason) == ("4,cut", "field_count")
     assert bad.source_file.endswith("two.csv")

@@ -16,13 +16,19 @@ from tests.brute_force import labels_of, sigmoid, usable, vectors
 from tests.helpers import rows_of, table_rows
 
 
+def by_passenger(result) -> dict[int, dict]:
+    return {row["passenger_id"]: row for row in rows_of(result)}
+
+
 def test_ridge_probabilities(spark, data_dir):
     passengers = table_rows(data_dir, "passengers")
     train, test = usable(passengers), usable(table_rows(data_dir, "holdout_passengers"))
-    intercept, weights = brute_force.logistic_regression(vectors(passengers, train), labels_of(train))
+    intercept, weights = brute_force.logistic_regression(
+        vectors(passengers, train), labels_of(train)
+    )
     expected = sigmoid(intercept + vectors(passengers, test) @ weights)
 
-    found = {row["passenger_id"]: row for row in rows_of(training.fit_logistic_regression(spark, data_dir))}
+    found = by_passenger(training.fit_logistic_regression(spark, data_dir))
     assert len(found) == len(test)
     actual = [found[row["passenger_id"]]["probability"] for row in test]
     assert actual == pytest.approx(expected, rel=1e-4)
@@ -41,7 +47,9 @@ def test_penalty_path_reaches_each_minimum(spark, awkward_dir, monkeypatch, shar
     ]
     for number, row in enumerate(path):
         penalty = row["penalty"], row["l1_share"]
-        least = brute_force.objective(x, y, *brute_force.logistic_regression(x, y, *penalty), *penalty)
+        least = brute_force.objective(
+            x, y, *brute_force.logistic_regression(x, y, *penalty), *penalty
+        )
         reached = brute_force.objective(x, y, row["intercept"], np.array(row["weights"]), *penalty)
         assert row["setting_no"] == number
         assert row["objective"] == pytest.approx(reached, rel=1e-7)
@@ -50,12 +58,13 @@ def test_penalty_path_reaches_each_minimum(spark, awkward_dir, monkeypatch, shar
 
 
 def test_fold_scores_come_from_the_other_folds(spark, small_dir, many_partitions):
-    table, passengers = read_table(spark, small_dir, "passengers"), table_rows(small_dir, "passengers")
+    table = read_table(spark, small_dir, "passengers")
+    passengers = table_rows(small_dir, "passengers")
     settings = expand({LOGISTIC_REGRESSION: {"penalty": [0.01, 0.1], "l1_share": [0.0, 0.5]}})
     trials = cross_validate(TrainingSet(table, Preprocessor.fit(table, PASSENGER_ROLES)), settings)
 
-    fold_of = {row["passenger_id"]: row["fold_no"] for row in rows_of(datasets.assign_folds(spark, small_dir))}
-    fold_no = np.array([fold_of[row["passenger_id"]] for row in usable(passengers)])
+    dealt = by_passenger(datasets.assign_folds(spark, small_dir))
+    fold_no = np.array([dealt[row["passenger_id"]]["fold_no"] for row in usable(passengers)])
     x, y = vectors(passengers, usable(passengers)), labels_of(usable(passengers))
     for setting, fold_aucs in trials:
         for fold, actual in enumerate(fold_aucs):
@@ -67,11 +76,15 @@ def test_fold_scores_come_from_the_other_folds(spark, small_dir, many_partitions
 
 def test_out_of_fold_scores_owe_nothing_to_their_own_fold(spark, data_dir):
     rows = usable(table_rows(data_dir, "passengers"))
-    found = {row["passenger_id"]: row for row in rows_of(training.out_of_fold_scores(spark, data_dir))}
+    found = by_passenger(training.out_of_fold_scores(spark, data_dir))
     assert len(found) == len(rows)
     for fold in range(5):
         own = [row for row in rows if found[row["passenger_id"]]["fold_no"] == fold]
         others = [row for row in rows if found[row["passenger_id"]]["fold_no"] != fold]
-        intercept, weights = brute_force.logistic_regression(vectors(others, others), labels_of(others))
+        intercept, weights = brute_force.logistic_regression(
+            vectors(others, others), labels_of(others)
+        )
         actual = [found[row["passenger_id"]]["probability"] for row in own]
-        assert actual == pytest.approx(sigmoid(intercept + vectors(others, own) @ weights), rel=1e-3)
+        assert actual == pytest.approx(
+            sigmoid(intercept + vectors(others, own) @ weights), rel=1e-3
+        )

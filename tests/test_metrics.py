@@ -54,7 +54,9 @@ def test_auc_equals_counting_pairs_and_mllib(spark, scored, many_partitions):
 def test_auc_of_more_pairs_than_a_bigint_holds(spark):
     many = 10**12
     tallies = [(0.1, many, 3 * many), (0.9, 3 * many, many)]
-    rating = rate_scores(local_frame(spark, tallies, "score double, positives long, negatives long"))
+    rating = rate_scores(
+        local_frame(spark, tallies, "score double, positives long, negatives long")
+    )
     assert rating.first().auc == pytest.approx(0.75)
 
 

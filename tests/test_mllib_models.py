@@ -36,11 +36,15 @@ def pipeline(tables):
     filled = [f"{column}_filled" for column in roles.numeric]
     derived = ", ".join(f"{sql} AS {name}" for name, sql in roles.derived.items())
     stages = [
-        feature.StringIndexer(inputCols=roles.categorical, outputCols=indices, handleInvalid="keep"),
+        feature.StringIndexer(
+            inputCols=roles.categorical, outputCols=indices, handleInvalid="keep"
+        ),
         feature.OneHotEncoder(inputCols=indices, outputCols=one_hots),
         feature.Imputer(inputCols=roles.numeric, outputCols=filled),
         feature.SQLTransformer(statement=f"SELECT *, {derived}, survived AS label FROM __THIS__"),
-        feature.VectorAssembler(inputCols=[*one_hots, *filled, *roles.derived], outputCol="features"),
+        feature.VectorAssembler(
+            inputCols=[*one_hots, *filled, *roles.derived], outputCol="features"
+        ),
     ]
     return Pipeline(stages=stages).fit(tables[0])
 
@@ -86,7 +90,15 @@ def test_an_import_is_registered_only_if_it_fits_the_roles(
         load_mllib_model(spark, pipeline_path, pipeline_path, PASSENGER_ROLES)
 
     # A made-up passenger with every advantage.
-    body = {"Pclass": 1, "Sex": "female", "Age": 20, "SibSp": 0, "Parch": 1, "Fare": 90, "Embarked": ""}
+    body = {
+        "Pclass": 1,
+        "Sex": "female",
+        "Age": 20,
+        "SibSp": 0,
+        "Parch": 1,
+        "Fare": 90,
+        "Embarked": "",
+    }
     main(["import", f"{tmp_path}/work", pipeline_path, classifier_path])
     main(["predict", f"{tmp_path}/work", json.dumps(body)])
     assert json.loads(capsys.readouterr().out)["prediction_label"] == "Survived"

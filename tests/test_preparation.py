@@ -49,7 +49,9 @@ def test_preparing_again_replaces_the_output_with_the_same(spark, awkward_dir, t
 def test_folds_are_even_within_labels_and_ids(spark, medium_dir):
     rows = sorted(datasets.assign_folds(spark, medium_dir).collect())
     expected = usable(table_rows(medium_dir, "passengers"))
-    assert [row[:2] for row in rows] == sorted((row["passenger_id"], row["survived"]) for row in expected)
+    assert [row[:2] for row in rows] == sorted(
+        (row["passenger_id"], row["survived"]) for row in expected
+    )
     by_label = [[row for row in rows if row.survived == label] for label in (0, 1)]
     for subset in (rows, rows[: len(rows) // 2], *by_label):
         assert_shares([row.fold_no for row in subset], dict.fromkeys(range(5), 0.2))
@@ -81,7 +83,9 @@ def test_too_many_labels_are_an_error_not_a_shorter_list(spark, monkeypatch):
 
 
 def test_null_never_is_the_mode_and_ties_go_by_text(spark):
-    rows = [(None, 10, None), (None, 9, None), (None, None, None), ("b", None, None), ("a", None, None)]
+    rows = [
+        (None, 10, None), (None, 9, None), (None, None, None), ("b", None, None), ("a", None, None)
+    ]
     table = local_frame(spark, rows, "port string, deck int, cabin string")
     assert learn_modes(table, table.columns) == {"port": "a", "deck": "10", "cabin": None}
 

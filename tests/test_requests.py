@@ -9,7 +9,9 @@ from gangway.operators.requests import PASSENGER_REQUEST, field_faults, parse_re
 from gangway.session import local_frame
 from tests.helpers import rows_of
 
-PLAIN = '{"Pclass": 1, "Sex": "female", "Age": 31.5, "SibSp": 0, "Parch": 2, "Fare": 7, "Embarked": "Aby"}'
+PLAIN = json.dumps(
+    {"Pclass": 1, "Sex": "male", "Age": 31.5, "SibSp": 0, "Parch": 2, "Fare": 7, "Embarked": "Aby"}
+)
 JSON_NUMBER = re.compile(r"-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?")
 
 
@@ -43,7 +45,7 @@ def read_body(body):
 
 
 def assert_read_as_in_python(spark, bodies):
-    requests = local_frame(spark, enumerate(bodies), "request_id bigint, body string").repartition(4)
+    requests = local_frame(spark, enumerate(bodies), "request_id long, body string").repartition(4)
     faults = [{} for _ in bodies]
     for row in rows_of(field_faults(requests)):
         faults[row["request_id"]][row["field_name"]] = row["fault"]

@@ -37,7 +37,8 @@ def test_upserts_survive_snapshots_and_retries(spark, tmp_path):
         expected |= changed
         rows = table.read().collect()
         assert (len(rows), dict(rows)) == (len(expected), expected)
-    assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"revision=6", "revision=7"}
+    folders_read = {path.split("/")[-2] for path in table.read().inputFiles()}
+    assert folders_read == {"revision=6", "revision=7"}
 
 
 def test_merging_champions_again_adds_nothing(spark, awkward_dir, tmp_path):
@@ -49,7 +50,8 @@ def test_merging_champions_again_adds_nothing(spark, awkward_dir, tmp_path):
 
 
 def test_registered_models_load_by_version(spark, awkward_dir, tmp_path):
-    registry, (boosted, linear) = Registry(spark, str(tmp_path)), saved_models(spark, awkward_dir, 2)
+    registry = Registry(spark, str(tmp_path))
+    boosted, linear = saved_models(spark, awkward_dir, newest=2)
     with pytest.raises(LookupError):
         registry.load()
     for search_id, model in [(7, boosted), (8, linear), (7, linear)]:
@@ -75,7 +77,8 @@ def test_a_run_that_ends_badly_is_logged_so(spark, tmp_path, error, status):
     log = RunLog(spark, str(tmp_path))
     with pytest.raises(error), log.track("search"):
         raise error
-    assert [row.run_status for row in log.events().orderBy("event_at").collect()] == ["RUNNING", status]
+    events = log.events().orderBy("event_at").collect()
+    assert [event.run_status for event in events] == ["RUNNING", status]
 
 
 def test_a_cut_off_json_file_reads_as_absent(spark, tmp_path):

@@ -77,7 +77,9 @@ def test_each_csv_file_is_loaded_once(spark, tmp_path):
     inbox.mkdir()
     for number in range(3):
         record = f"{number},1,3,,male,,0,0,,,,"
-        (inbox / f"{number}.csv").write_text("\n".join([MANIFEST.header, record, record, "cut,off"]))
+        (inbox / f"{number}.csv").write_text(
+            "\n".join([MANIFEST.header, record, record, "cut,off"])
+        )
         job = CsvIngest(spark, str(output), MANIFEST)
         job.catch_up(stream_csv_files(spark, str(inbox), MANIFEST))
         if number == 1:
@@ -100,7 +102,9 @@ def test_a_redeployment_uses_both_versions_if_most_requests_are_invalid(spark, t
     requests = [request(number, 1, Age=30 if number > 17 else None) for number in range(20)]
     tables = {
         "saved_models": awkward_tables.build()["saved_models"],
-        "score_requests": [dict(zip(awkward_tables.SCHEMAS["score_requests"], row)) for row in requests],
+        "score_requests": [
+            dict(zip(awkward_tables.SCHEMAS["score_requests"], row)) for row in requests
+        ],
     }
     replies = serving.redeploy_model_stream(spark, awkward_tables.write(tmp_path, tables))
     assert sorted(replies.select("request_id", "model_version").collect()) == [(18, 8), (19, 13)]

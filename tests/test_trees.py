@@ -36,8 +36,8 @@ def training(spark, awkward_dir):
 @pytest.fixture(scope="module")
 def arrays(training):
     """The training rows' vectors, labels and folds."""
-    rows = training.rows.select(training.layout.vector(training.codes), "label", "fold_no").collect()
-    return tuple(np.array(column) for column in zip(*rows))
+    rows = training.rows.select(training.layout.vector(training.codes), "label", "fold_no")
+    return tuple(np.array(column) for column in zip(*rows.collect()))
 
 
 def simple_table(spark, size: int, kinds: int = 3):
@@ -135,9 +135,8 @@ def test_boosting_on_cells_equals_mllib_on_rows(spark):
 
 def test_boosting_finds_rare_labels_among_many_cells_and_a_heavy_one(spark):
     """A third of the rows are copies. Only the four rows of rare kinds are positive."""
-    distinct = spark.range(60_000).selectExpr(
-        "id", "IF(id < 4, id + 1, 0) AS kind", *(f"pmod(hash(id, {n}), 32) AS x{n}" for n in range(4))
-    )
+    noise = [f"pmod(hash(id, {number}), 32) AS x{number}" for number in range(4)]
+    distinct = spark.range(60_000).selectExpr("id", "IF(id < 4, id + 1, 0) AS kind", *noise)
     copies = spark.range(30_000).selectExpr("id", "0", *["31"] * 4)
     table = distinct.union(copies).withColumn("y", F.expr("int(kind > 0)"))
     roles = replace(SIMPLE_ROLES, numeric=("x0", "x1", "x2", "x3"))
@@ -149,7 +148,8 @@ def test_scoring_follows_the_stored_trees(spark, awkward_dir, training):
     (model,) = fit_models(training, [Setting.of(RANDOM_FOREST, num_trees=8)])
     records = read_table(spark, awkward_dir, "new_passengers")
     stored = model.classifier.trees.to_structs()
-    for vector, actual in records.select(model.preprocessor.features(), model.probability()).collect():
+    both = records.select(model.preprocessor.features(), model.probability())
+    for vector, actual in both.collect():
         if vector is None:
             assert actual is None
         else:
