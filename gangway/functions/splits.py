@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The default seed, share of training rows and number of cross-validation folds.
 SEED = 42
 TRAIN_PERCENT = 80
 FOLDS = 5

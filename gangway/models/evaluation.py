@@ -9,7 +9,7 @@ from gangway.functions.row_checks import is_usable
 from gangway.models.scoring import Model
 from gangway.operators.categories import melt_categories
 from gangway.operators.metrics import include_groups, rate_scores, tally_scores
-from gangway.session import local_frame
+from gangway.session import local_frame, spread
 
 
 def score_usable(rows: DataFrame, model: Model) -> DataFrame:
@@ -32,10 +32,9 @@ def rate_models(rows: DataFrame, models: Sequence[Model]) -> DataFrame:
     """`rate_model` for several models in one scan; `model_no` is the position in `models`."""
     roles = models[0].preprocessor.roles
     probabilities = F.array(*(model.probability() for model in models))
-    scored = rows.where(is_usable(roles)).select(
-        roles.label, F.posexplode(probabilities).alias("model_no", "probability")
-    )
-    tallies = tally_scores(scored, "probability", roles.label, by=["model_no"])
+    usable = spread(rows.where(is_usable(roles)))
+    scored = usable.select(roles.label, F.posexplode(probabilities).alias("model_no", "score"))
+    tallies = tally_scores(scored, "score", roles.label, by=["model_no"])
     every_model = local_frame(rows.sparkSession, zip(range(len(models))), "model_no int")
     return rate_scores(include_groups(tallies, every_model), by=["model_no"])
 

@@ -1,4 +1,8 @@
-"""Running totals over a whole table, without the single task that a global window would use."""
+"""Row numbers and running totals over a whole table, without the one task of a global window.
+
+Rows are cut into ranges of the order, and every range adds the totals of the ranges before it to
+its own. Only one row per range is collected. The order must not have ties.
+"""
 
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
@@ -9,38 +13,49 @@ from pyspark.sql import functions as F
 from gangway.functions.values import literal_array
 from gangway.session import checkpointed
 
+# `monotonically_increasing_id` counts a partition's rows in its lower 33 bits.
+_IDS_PER_PARTITION = 2**33
+
+
+def number_rows(
+    rows: DataFrame, order: Sequence[Column | str], name: str, first: int = 0
+) -> DataFrame:
+    """Number the rows from `first` without gaps."""
+    in_range = F.monotonically_increasing_id() % _IDS_PER_PARTITION
+    ranged = _in_ranges(rows, order, in_range.alias(name))
+    offsets = _offsets(ranged, {name: F.lit(1)})[name]
+    return ranged.withColumn(name, F.col(name) + _of_own_range(offsets) + first).drop("range_no")
+
 
 def running_totals(
     rows: DataFrame, order: Sequence[Column | str], counts: Mapping[str, Column]
 ) -> tuple[DataFrame, dict[str, int]]:
-    """Add each named count's total up to and including the row; also return the grand totals.
-
-    `order` must not have ties. Rows are cut into ranges of it, and every range adds the totals of
-    the ranges before it to its own running sum. Only one row per range is collected. Range bounds
-    are sampled, so the ranges are checkpointed for both reads to see the same ones.
-    """
-    ranged = checkpointed(
-        rows.repartitionByRange(*order).withColumn("range_no", F.spark_partition_id())
-    )
-    sums = [F.sum(count).alias(name) for name, count in counts.items()]
-    per_range = {row.range_no: row for row in ranged.groupBy("range_no").agg(*sums).collect()}
-    range_numbers = range(max(per_range, default=-1) + 1)
+    """Add each named count's total up to and including the row; also return the grand totals."""
+    ranged = _in_ranges(rows, order)
+    offsets = _offsets(ranged, counts)
     so_far = Window.partitionBy("range_no").orderBy(*order)
     so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = {
+        name: _of_own_range(offsets[name]) + F.sum(count).over(so_far)
+        for name, count in counts.items()
+    }
+    return ranged.withColumns(totals).drop("range_no"), {name: offsets[name][-1] for name in counts}
 
-    columns, grand_totals = {}, {}
-    for name, count in counts.items():
-        sizes = (per_range[number][name] if number in per_range else 0 for number in range_numbers)
-        offsets = list(accumulate(sizes, initial=0))
-        earlier_ranges = literal_array(offsets, "bigint")[F.col("range_no")]
-        columns[name] = earlier_ranges + F.sum(count).over(so_far)
-        grand_totals[name] = offsets[-1]
-    return ranged.withColumns(columns).drop("range_no"), grand_totals
 
+def _in_ranges(rows: DataFrame, order: Sequence[Column | str], *added: Column) -> DataFrame:
+    """Range bounds are sampled, so the ranges are checkpointed for all reads to see the same."""
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return checkpointed(ordered.select("*", F.spark_partition_id().alias("range_no"), *added))
 
-def number_rows(
-    rows: DataFrame, order: Sequence[Column | str], name: str, first: int = 0
-) -> DataFrame:
-    """Number the rows from `first` without gaps, in an order that has no ties."""
-    numbered, _ = running_totals(rows, order, {name: F.lit(1)})
-    return numbered.withColumn(name, F.col(name) + (first - 1))
+
+def _offsets(ranged: DataFrame, counts: Mapping[str, Column]) -> dict[str, list[int]]:
+    """Per count, its total before each range, and lastly over all of them."""
+    sums = [F.sum(count).alias(name) for name, count in counts.items()]
+    found = {row.range_no: row for row in ranged.groupBy("range_no").agg(*sums).collect()}
+    empty = dict.fromkeys(counts, 0)
+    ranges = [found.get(number, empty) for number in range(max(found, default=-1) + 1)]
+    return {name: list(accumulate((each[name] for each in ranges), initial=0)) for name in counts}
+
+
+def _of_own_range(values: Sequence[int]) -> Column:
+    return literal_array(values, "bigint")[F.col("range_no")]

@@ -8,7 +8,7 @@ from gangway.functions.values import once
 from gangway.models.grids import RANDOM_FOREST, Setting
 from gangway.models.scoring import prediction, routed_probability, score, version_in_force
 from gangway.models.search import fit_model
-from gangway.operators.requests import distinct_valid_requests, valid_requests
+from gangway.operators.requests import valid_requests
 from gangway.plans.inputs import current_model, saved_models, text_table
 from gangway.roles import PASSENGER_ROLES
 from gangway.sources.model_store import load_model, save_model
@@ -47,15 +47,14 @@ def prediction_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """For an audit: each valid request's reply from the version in force when it was received."""
     models = saved_models(spark, data_dir)
-    requests = distinct_valid_requests(
-        text_table(spark, data_dir, "score_requests"), ["received_at", *PASSENGER_ROLES.predictors]
-    )
+    requests = valid_requests(text_table(spark, data_dir, "score_requests"))
     by_version = {model.version: model for model in models}
     return (
         requests.withColumn("model_version", version_in_force(F.col("received_at"), models))
         .withColumn("probability", routed_probability(F.col("model_version"), by_version))
+        .select("request_id", "model_version", "probability")
+        .dropDuplicates(["request_id"])
         .withColumn("prediction", prediction("probability"))
-        .select("request_id", "model_version", "probability", "prediction")
     )
 
 

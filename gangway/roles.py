@@ -47,6 +47,7 @@ class Roles:
 
 _FAMILY_SIZE = "CAST(sibsp AS BIGINT) + parch + 1"
 
+# The features from which survival is predicted, and the texts of the two replies.
 PASSENGER_ROLES = Roles(
     key=("passenger_id",),
     label="survived",

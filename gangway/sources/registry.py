@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gangway.models.scoring import Model
-from gangway.operators.ordering import running_totals
+from gangway.operators.ordering import number_rows
 from gangway.roles import Roles
 from gangway.session import local_frame
 from gangway.sources.model_store import (
@@ -40,22 +40,17 @@ class Registry:
         if self._table.last_revision() is None:
             self._table.write(self.read().unionByName(versions, allowMissingColumns=True), 0)
 
-    def merge(self, champions: DataFrame) -> int:
-        """Register the champions of searches not yet registered, and return their number.
+    def merge(self, champions: DataFrame) -> None:
+        """Register the champions of searches that are not yet registered.
 
         They get the next versions without gaps, in order of `registered_at`, then `search_id`.
         """
         stored, revision = self.read(), self._table.last_revision()
         highest = stored.agg(F.max("model_version")).first()[0] or 0
-        fresh, totals = running_totals(
-            champions.join(stored, "search_id", "left_anti"),
-            ["registered_at", "search_id"],
-            {"model_version": F.lit(1)},
-        )
-        if totals["model_version"]:
-            numbered = fresh.withColumn("model_version", F.col("model_version") + highest)
+        fresh = champions.join(stored, "search_id", "left_anti")
+        numbered = number_rows(fresh, ["registered_at", "search_id"], "model_version", highest + 1)
+        if not numbered.isEmpty():
             self._table.write(numbered, 0 if revision is None else revision + 1)
-        return totals["model_version"]
 
     def register(self, model: Model, search_id: int, cv_auc: float | None, at: datetime) -> None:
         """Register a fitted model as the next version, ready to be loaded from the registry."""

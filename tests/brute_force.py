@@ -11,7 +11,8 @@ NUMERIC = ("age", "fare")
 
 
 def usable(rows: list[dict]) -> list[dict]:
-    return [row for row in rows if row["survived"] in (0, 1) and None not in (row["sibsp"], row["parch"])]
+    scorable = (row for row in rows if None not in (row["sibsp"], row["parch"]))
+    return [row for row in scorable if row["survived"] in (0, 1)]
 
 
 def labels_of(rows: list[dict]) -> np.ndarray:
