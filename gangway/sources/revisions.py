@@ -15,9 +15,7 @@ from gangway.sources.files import exists, list_names
 SNAPSHOT_EVERY = 32
 
 
-class AppendTable:
-    """A table that holds the rows of all its revisions."""
-
+class _Revisions:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
@@ -29,20 +27,20 @@ class AppendTable:
             .parquet(self._path(revision))
         )
 
-    def read(self, merge_schemas: bool = False) -> DataFrame:
-        """All rows. With `merge_schemas`, columns that only some revisions have are kept too."""
-        return self._read(list(self._newest_first()), mergeSchema=merge_schemas).drop("revision")
-
     def read_revision(self, revision: int) -> DataFrame:
         return self._read([revision]).drop("revision")
 
     def last_revision(self) -> int | None:
         return next(self._newest_first(), None)
 
-    def _newest_first(self) -> Iterator[int]:
-        names = (name.partition("=") for name in list_names(self.spark, self.folder))
-        numbers = [int(number) for key, _, number in names if key == "revision"]
-        for number in sorted(numbers, reverse=True):
+    def _newest_first(self, as_of: int | None = None) -> Iterator[int]:
+        """The complete revisions. Counting down from `as_of` saves listing a folder of many."""
+        if as_of is None:
+            names = (name.partition("=") for name in list_names(self.spark, self.folder))
+            numbers = sorted(int(number) for key, _, number in names if key == "revision")
+        else:
+            numbers = range(as_of + 1)
+        for number in reversed(numbers):
             if exists(self.spark, f"{self._path(number)}/_SUCCESS"):
                 yield number
 
@@ -56,7 +54,15 @@ class AppendTable:
         return f"{self.folder}/revision={revision}"
 
 
-class UpsertTable(AppendTable):
+class AppendTable(_Revisions):
+    """A table that holds the rows of all its revisions."""
+
+    def read(self, merge_schemas: bool = False) -> DataFrame:
+        """All rows. With `merge_schemas`, columns that only some revisions have are kept too."""
+        return self._read(list(self._newest_first()), mergeSchema=merge_schemas).drop("revision")
+
+
+class UpsertTable(_Revisions):
     """A table in which a row replaces the rows of earlier revisions that have its key.
 
     An upsert writes only the changed rows, so it costs the same however large the table is. Every
@@ -77,21 +83,21 @@ class UpsertTable(AppendTable):
 
     def write(self, rows: DataFrame, revision: int) -> None:
         """Upsert `rows`, which hold each key at most once."""
-        if revision % self.snapshot_every == 0 and (earlier := self._live(before=revision)):
+        if revision % self.snapshot_every == 0 and (earlier := self._live(revision - 1)):
             numbered = rows.withColumn("revision", F.lit(revision))
             rows = self._latest(numbered.unionByName(self._read(earlier)))
         super().write(rows, revision)
 
-    def read(self) -> DataFrame:
-        return self._latest(self._read(self._live()))
+    def read(self, as_of: int | None = None) -> DataFrame:
+        """One row per key, from its latest revision up to `as_of`."""
+        return self._latest(self._read(self._live(as_of)))
 
-    def _live(self, before: float = float("inf")) -> list[int]:
+    def _live(self, as_of: int | None) -> list[int]:
         live = []
-        for revision in self._newest_first():
-            if revision < before:
-                live.append(revision)
-                if revision % self.snapshot_every == 0:
-                    break
+        for revision in self._newest_first(as_of):
+            live.append(revision)
+            if revision % self.snapshot_every == 0:
+                break
         return live
 
     def _latest(self, rows: DataFrame) -> DataFrame:

@@ -36,7 +36,8 @@ class DailyDrift(StreamJob):
 
     def _revise(self, changed: DataFrame, batch_id: int) -> None:
         self._tallies.write(changed, batch_id)
-        touched = self._tallies.read().join(self._tallies.read_revision(batch_id), "day", "semi")
+        changed_days = self._tallies.read_revision(batch_id).select("day").distinct()
+        touched = self._tallies.read(as_of=batch_id).join(changed_days, "day", "semi")
         self.report.write(judge_tallies(touched, self.baseline, by=["day"]), batch_id)
 
 

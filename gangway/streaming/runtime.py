@@ -1,5 +1,6 @@
 """What all streaming jobs share: starting with a checkpoint, their sinks, and dropping copies."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -20,7 +21,7 @@ STATE_SETTINGS = {
 }
 
 
-class StreamJob:
+class StreamJob(ABC):
     """A streaming job that keeps its progress and its tables under one folder.
 
     A job built on the same folder again carries on where the last one stopped.
@@ -51,14 +52,19 @@ class StreamJob:
 
     def catch_up(self, source: DataFrame) -> None:
         """Process everything that has arrived since the last run."""
-        self.start(source).awaitTermination()
+        query = self.start(source)
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
 
     def has_progress(self) -> bool:
         """Whether there is an earlier run to carry on from."""
         return exists(self.spark, f"{self.folder}/checkpoint/offsets")
 
+    @abstractmethod
     def _writer(self, source: DataFrame) -> DataStreamWriter:
-        raise NotImplementedError
+        """The job's transformations and sink, without trigger or checkpoint."""
 
 
 def append_to(stream: DataFrame, folder: str, partition_by: str) -> DataStreamWriter:
