@@ -7,6 +7,7 @@ import logging
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from gangway.models.scoring import score
@@ -25,7 +26,7 @@ from gangway.plans import (
 )
 from gangway.session import build_session, local_frame
 from gangway.sources.mllib_models import load_mllib_model
-from gangway.sources.model_store import load_preprocessor
+from gangway.sources.model_store import ModelNotFound, load_preprocessor
 from gangway.sources.run_log import utc_now
 from gangway.sources.tables import replace_table, stream_parquet
 from gangway.streaming.serving import REQUEST_SCHEMA, RequestServer
@@ -62,7 +63,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         jobs()
         return
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
-    command(SparkSession.getActiveSession() or build_session(master), **arguments)
+    try:
+        command(SparkSession.getActiveSession() or build_session(master), **arguments)
+    except (AnalysisException, ModelNotFound) as error:
+        raise SystemExit(f"gangway: {error}") from error
 
 
 def run(

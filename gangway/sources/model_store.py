@@ -29,6 +29,10 @@ _CLASSIFIER_TYPE = (
 _CLASSIFIER_TABLE = f"model_family string, classifier {_CLASSIFIER_TYPE}"
 
 
+class ModelNotFound(LookupError):
+    """A registry does not hold the model that was asked for."""
+
+
 def save_preprocessor(spark: SparkSession, preprocessor: Preprocessor, folder: str) -> None:
     """Replace the preprocessor of the model in `folder`."""
     row = (preprocessor.roles.to_json(), preprocessor_struct(preprocessor))
@@ -74,7 +78,7 @@ def load_versions(registry: DataFrame, roles: Roles, newest: int | None = None)
         stored = stored.limit(newest)
     rows = collect_bounded(stored, MAX_LOADED_VERSIONS, "models to load at once").to_pylist()
     if len(rows) < (newest or 1):
-        raise LookupError(f"the registry holds {len(rows)} of the {newest or 1} models needed")
+        raise ModelNotFound(f"the registry holds {len(rows)} of the {newest or 1} models needed")
     models = [
         Model(
             _preprocessor_of(row["preprocessor"], roles),

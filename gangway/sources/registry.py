@@ -10,6 +10,7 @@ from gangway.operators.ordering import number_rows
 from gangway.roles import Roles
 from gangway.session import local_frame
 from gangway.sources.model_store import (
+    ModelNotFound,
     classifier_struct,
     load_versions,
     model_columns,
@@ -70,4 +71,4 @@ class Registry:
             if roles := stored.agg(F.max_by("roles", "model_version")).first()[0]:
                 return load_versions(stored, Roles.from_json(roles), newest=1)[0]
         wanted = "model" if version is None else f"model of version {version}"
-        raise LookupError(f"no {wanted} is registered in {self._table.folder}")
+        raise ModelNotFound(f"no {wanted} is registered in {self._table.folder}")

@@ -115,3 +115,10 @@ def test_ready_made_jobs_are_listed_and_run(spark, awkward_dir, gangway, tmp_pat
     assert "family_features" in gangway("jobs")
     assert "family_size" in gangway("job", "family_features", awkward_dir, "--output-dir", tmp_path)
     assert pq.read_table(tmp_path / "family_features").num_rows == 300
+
+
+def test_missing_inputs_are_reported_in_one_line(spark, gangway, tmp_path):
+    with pytest.raises(SystemExit, match="no model is registered"):
+        gangway("predict", tmp_path, "{}")
+    with pytest.raises(SystemExit, match="Path does not exist"):
+        gangway("run", tmp_path / "absent", tmp_path / "work")
