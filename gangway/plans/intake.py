@@ -18,7 +18,7 @@ from gangway.sources.csv_files import (
 from gangway.sources.files import exists, temporary_folder
 from gangway.sources.tables import read_table, replace_table
 from gangway.streaming.ingest import CsvIngest
-from gangway.streaming.replay import halves
+from gangway.streaming.replay import first_half
 from gangway.workspace import Workspace, output_folder
 
 
@@ -57,7 +57,8 @@ def ingest_manifest_stream(
     """
     job = CsvIngest(spark, output_folder(spark, output_dir, "manifests"), MANIFEST)
     archive, inbox = read_table(spark, data_dir, "manifest_lines"), f"{job.folder}/inbox"
-    for number, lines in enumerate(halves(archive, "file_id")):
+    comes_first = F.expr(first_half(archive, "file_id"))
+    for number, lines in enumerate([archive.where(comes_first), archive.where(~comes_first)]):
         if not exists(spark, f"{inbox}/delivery-{number}/_SUCCESS"):
             restore_csv_files(lines, f"{inbox}/delivery-{number}")
         job.catch_up(stream_csv_files(spark, inbox, MANIFEST))

@@ -14,7 +14,7 @@ from gangway.roles import PASSENGER_ROLES
 from gangway.sources.model_store import load_model, save_model
 from gangway.sources.tables import read_table, replace_table
 from gangway.streaming.monitoring import RequestOutcomes
-from gangway.streaming.replay import backfill, deliver, halves
+from gangway.streaming.replay import backfill, first_half, run_first_part, run_the_rest
 from gangway.streaming.serving import PredictionUpserts, RequestServer
 from gangway.workspace import output_folder
 
@@ -91,15 +91,14 @@ def redeploy_model_stream(
     Returns the replies to valid requests, each with the version that gave it.
     """
     folder = output_folder(spark, output_dir, "serving")
-    requests = read_table(spark, data_dir, "score_requests").select("request_id", "body")
-    parts = halves(requests, "request_id")
-    if any(valid_requests(part).isEmpty() for part in parts):
-        parts = halves(requests, "request_id", judged_by=valid_requests(requests))
-    oldest_first = saved_models(spark, data_dir, newest=2)[::-1]
-    servers = [RequestServer(spark, folder, model) for model in oldest_first]
-    for server, stream in zip(servers, deliver(parts, f"{folder}/inbox")):
-        server.catch_up(stream)
-    accepted = servers[-1].replies().where("accepted")
+    current, previous = (
+        RequestServer(spark, folder, model) for model in saved_models(spark, data_dir, newest=2)
+    )
+    if not previous.has_progress():
+        before_stop = _some_valid_requests(read_table(spark, data_dir, "score_requests"))
+        run_first_part(previous, data_dir, "score_requests", before_stop)
+    run_the_rest(current, data_dir, "score_requests")
+    accepted = current.replies().where("accepted")
     return accepted.select("request_id", "model_version", "probability", "prediction")
 
 
@@ -121,3 +120,12 @@ def request_outcomes_stream(
     job = RequestOutcomes(spark, folder, current_model(spark, data_dir))
     backfill(job, data_dir, "score_requests", "received_at")
     return job.hours.read().withColumnRenamed("predicted_positives", "predicted_survivors")
+
+
+def _some_valid_requests(requests: DataFrame) -> str:
+    """A condition that some but not all valid requests meet, usually without parsing them all."""
+    half = first_half(requests, "request_id")
+    sides = (requests.where(half), requests.where(f"NOT ({half})"))
+    if any(valid_requests(side).isEmpty() for side in sides):
+        return first_half(valid_requests(requests), "request_id")
+    return half

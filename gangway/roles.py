@@ -30,11 +30,6 @@ class Roles:
     watched: tuple[str, ...] = ()
     class_names: tuple[str, str] = ("Negative", "Positive")
 
-    @property
-    def predictors(self) -> list[str]:
-        """The columns that a feature vector is made from."""
-        return list(dict.fromkeys(self.categorical + self.numeric + self.required))
-
     def to_json(self) -> str:
         return json.dumps(asdict(self))
 

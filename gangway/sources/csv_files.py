@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gangway.operators.csv_records import CsvField, CsvSchema, check_records, infer_types
+from gangway.sources.files import check_streamable
 from gangway.sources.tables import STREAM_OPTIONS
 
 # A passenger manifest: heading, column name and type of each field.
@@ -35,6 +36,7 @@ def stream_csv_files(
     spark: SparkSession, folder: str, schema: CsvSchema, **options: str
 ) -> DataFrame:
     """The same as `read_csv_files`, as a stream of the files that arrive in `folder`."""
+    check_streamable(spark, folder)
     reader = spark.readStream.options(**STREAM_OPTIONS | options)
     return check_records(_lines(reader, folder), schema)
 

@@ -4,23 +4,21 @@ import json
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gangway.session import scratch_folder
 
+_PATTERN_CHARACTERS = set("[]{}*?\\")
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _locate(spark, path)
     return file_system.exists(location)
 
 
-def is_folder(spark: SparkSession, path: str) -> bool:
-    file_system, location = _locate(spark, path)
-    return file_system.getFileStatus(location).isDirectory()
-
-
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names of a folder's entries; none if it does not exist."""
     file_system, location = _locate(spark, folder)
@@ -60,9 +58,18 @@ def fingerprint(spark: SparkSession, path: str) -> str | None:
     """
     if not exists(spark, path):
         return None
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
     digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
-    return "{}:{}".format(*files.agg(F.count("*"), digest).first())
+    return "{}:{}".format(*_listing(spark, path).agg(F.count("*"), digest).first())
+
+
+def check_streamable(spark: SparkSession, path: str) -> None:
+    """Refuse files whose paths look like patterns.
+
+    For each such file, Spark's file source reads the others of its micro-batch once more.
+    """
+    for file in _listing(spark, path).inputFiles():
+        if _PATTERN_CHARACTERS & set(unquote(file)):
+            raise ValueError(f"rename {unquote(file)}: streamed paths cannot hold []{{}}*? or \\")
 
 
 @contextmanager
@@ -77,6 +84,10 @@ def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         file_system.delete(location, True)
 
 
+def _listing(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -3,7 +3,8 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+
+from gangway.sources.files import check_streamable
 
 _DETAILS = (
     "pclass int, full_name string, sex string, age double, sibsp int, parch int, "
@@ -47,10 +48,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
-def stream_parquet(
-    spark: SparkSession, folder: str, schema: StructType | str, **options: str
-) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, **options: str) -> DataFrame:
+    """A table as a stream of its present and future files."""
+    # A file source accepts a single file only as the match of a pattern.
+    as_pattern = table_path(data_dir, f"{{{name}}}")
+    return stream_parquet(spark, as_pattern, SCHEMAS[name], **options)
+
+
+def stream_parquet(spark: SparkSession, folder: str, schema: str, **options: str) -> DataFrame:
     """The rows of the Parquet files that are in `folder` or arrive there later."""
+    check_streamable(spark, folder)
     return spark.readStream.schema(schema).options(**STREAM_OPTIONS | options).parquet(folder)
 
 

@@ -71,7 +71,7 @@ class DriftAlerts(StreamJob):
         return self._journal.read().where("late IS NOT NULL").select("late.*").distinct()
 
     def _writer(self, source: DataFrame) -> DataStreamWriter:
-        # Days are numbered from 1970 on, which keeps the session's time zone out of the watermark.
+        # Days are numbered from 1970, where watermarks start, and apart from any time zone.
         day_no = F.unix_date(F.to_date(F.least("sent_at", "received_at"))).cast("bigint")
         is_timely = F.unix_date(F.to_date("received_at")) - day_no < self.open_days
         timely = (

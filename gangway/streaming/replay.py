@@ -1,67 +1,68 @@
-"""Backfilling a streaming job from a logged table, as if its rows were arriving now.
+"""Backfilling a streaming job from a logged table, which is streamed where it lies.
 
-A backfill is two runs of the job with a stop between them, so a job that cannot resume from its
-checkpoint fails here and not after it has gone live.
+A backfill is two runs of the job: the earlier half of the log, a stop, and then the rest. A job
+that cannot resume from its checkpoint thus fails here and not after it has gone live. Later calls
+on the same folder process only the files that have been added to the table.
 """
 
-import re
-from collections.abc import Iterator, Sequence
-from urllib.parse import unquote
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gangway.session import spread
-from gangway.sources.files import exists, is_folder
-from gangway.sources.tables import read_table, stream_parquet, table_path
+from gangway.sources.files import read_json, write_json
+from gangway.sources.tables import read_table, stream_table
 from gangway.streaming.runtime import StreamJob
 
+# Spark passes over files whose names start like this, so the filter lets none through.
+_NO_FILES = {"pathGlobFilter": "_*"}
+
 
 def backfill(job: StreamJob, data_dir: str, table: str, arrival: str) -> None:
-    """Feed a table to a job whose result does not depend on the order of its rows.
+    """Feed a table to a job, the earlier half by the non-null column `arrival` first."""
+    if not job.has_progress():
+        run_first_part(
+            job, data_dir, table, first_half(read_table(job.spark, data_dir, table), arrival)
+        )
+    run_the_rest(job, data_dir, table)
 
-    A table that is a folder is streamed where it lies: one file, then the rest, and on a later
-    call whichever files are new. A single file is cut in two by the column `arrival`.
-    """
-    rows, path = read_table(job.spark, data_dir, table), table_path(data_dir, table)
-    if not is_folder(job.spark, path):
-        backfill_in_order(job, rows, arrival)
-        return
-    if not job.has_progress() and (files := rows.inputFiles()):
-        only_first = re.sub(r"[][*?{}\\]", r"\\\g<0>", unquote(min(files).rpartition("/")[2]))
-        job.catch_up(stream_parquet(job.spark, path, rows.schema, pathGlobFilter=only_first))
-    job.catch_up(stream_parquet(job.spark, path, rows.schema))
+
+def run_first_part(job: StreamJob, data_dir: str, table: str, condition: str) -> None:
+    """Start a new job on the rows that meet a SQL condition, which must never be null."""
+    write_json(job.spark, _condition_file(job), condition)
+    job.catch_up(_both_parts(job.spark, data_dir, table, condition, **_NO_FILES))
 
 
-def backfill_in_order(job: StreamJob, rows: DataFrame, arrival: str) -> None:
-    """Feed rows to a job in two deliveries, the earlier half by `arrival` first."""
-    for stream in deliver(halves(rows, arrival), f"{job.folder}/inbox"):
-        job.catch_up(stream)
+def run_the_rest(job: StreamJob, data_dir: str, table: str) -> None:
+    """Resume a job that `run_first_part` started, on all rows that it has not yet seen."""
+    condition = read_json(job.spark, _condition_file(job))
+    job.catch_up(_both_parts(job.spark, data_dir, table, condition))
 
 
-def halves(rows: DataFrame, order: str, judged_by: DataFrame | None = None) -> list[DataFrame]:
-    """The rows before and after the median of the non-null column `order`.
+def first_half(rows: DataFrame, order: str) -> str:
+    """A SQL condition for the rows up to about the median of the non-null column `order`.
 
-    Neither half is without a row of `judged_by`, by default the rows themselves, unless those all
-    have the same value.
+    Some but not all of the rows meet it, unless they all have the same value.
     """
-    judged = rows if judged_by is None else judged_by
-    median, last = judged.agg(F.percentile_approx(order, 0.5, 100), F.max(order)).first()
+    bounds = (F.percentile_approx(order, 0.5, 100), F.max(order))
+    median, last = rows.agg(*(bound.cast("string") for bound in bounds)).first()
     if last is None:
-        return [rows]
-    cut = F.lit(str(median)).cast(rows.schema[order].dataType)
-    is_early = F.col(order) < cut if median == last else F.col(order) <= cut
-    return [rows.where(is_early), rows.where(~is_early)]
+        return "true"
+    comparison = "<" if median == last else "<="
+    return f"`{order}` {comparison} CAST('{median}' AS {dict(rows.dtypes)[order]})"
 
 
-def deliver(parts: Sequence[DataFrame], inbox: str) -> Iterator[DataFrame]:
-    """Put one part after the other into `inbox`, yielding the inbox as a stream after each.
+def _both_parts(
+    spark: SparkSession, data_dir: str, table: str, condition: str, **rest_options: str
+) -> DataFrame:
+    """A file source per part: each remembers on its own which files it has read."""
+    first = stream_table(spark, data_dir, table).where(condition)
+    rest = stream_table(spark, data_dir, table, **rest_options).where(f"NOT ({condition})")
+    both = first.unionByName(rest)
 
-    A part is one micro-batch. Parts that an earlier call already delivered are left as they are.
-    """
-    for number, part in enumerate(parts):
-        spark, folder = part.sparkSession, f"{inbox}/delivery-{number}"
-        if not exists(spark, f"{folder}/_SUCCESS"):
-            spread(part).write.mode("overwrite").parquet(folder)
-        reader = spark.readStream.schema(part.schema).option("recursiveFileLookup", True)
-        yield reader.parquet(inbox)
+    # A part may lie in half of the splits; those of a small table would leave cores idle.
+    cores = spark.sparkContext.defaultParallelism
+    splits = read_table(spark, data_dir, table).rdd.getNumPartitions()
+    return both.repartition(cores) if splits < 2 * cores else both
+
+
+def _condition_file(job: StreamJob) -> str:
+    return f"{job.folder}/first_part.json"

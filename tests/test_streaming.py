@@ -18,10 +18,9 @@ from gangway.plans import drift, drift_sql, intake_sql, serving, serving_sql, tr
 from gangway.roles import PASSENGER_ROLES
 from gangway.session import local_frame
 from gangway.sources.csv_files import MANIFEST, stream_csv_files
-from gangway.sources.tables import SCHEMAS
+from gangway.sources.tables import SCHEMAS, stream_parquet
 from gangway.streaming.drift import DriftAlerts
 from gangway.streaming.ingest import CsvIngest
-from gangway.streaming.replay import deliver
 from tests import awkward_tables, brute_force
 from tests.helpers import assert_same_table, rows_of, run_sql, table_rows
 
@@ -61,7 +60,7 @@ def test_shuffled_files_and_a_crash_change_nothing(spark, awkward_dir, tmp_path,
     rows = pq.read_table(f"{awkward_dir}/{table}.parquet")
     order = random.Random(1).sample(range(len(rows)), len(rows))
 
-    pq.write_table(rows.take(order[0::3]), folder / "b [1].parquet")
+    pq.write_table(rows.take(order[0::3]), folder / "b (1).parquet")
     pq.write_table(rows.take(order[1::3]), folder / "c.parquet")
     job(spark, str(data), str(output))
     lose_last_commit(output)
@@ -69,7 +68,6 @@ def test_shuffled_files_and_a_crash_change_nothing(spark, awkward_dir, tmp_path,
 
     assert_same_table(job(spark, str(data), str(output)).toArrow(), run_sql(awkward_dir, sql))
     assert len(list(output.glob("checkpoint/commits/[0-9]"))) == 3
-    assert not (output / "inbox").exists()
 
 
 def test_each_csv_file_is_loaded_once(spark, tmp_path):
@@ -88,6 +86,14 @@ def test_each_csv_file_is_loaded_once(spark, tmp_path):
     assert [row.line_text for row in job.quarantine().collect()] == ["cut,off"] * 3
 
 
+def test_a_file_name_that_would_make_spark_repeat_rows_is_refused(spark, tmp_path):
+    (tmp_path / "delivery [1]").write_text(MANIFEST.header)
+    with pytest.raises(ValueError, match=r"rename .*delivery \[1\]"):
+        stream_csv_files(spark, str(tmp_path), MANIFEST)
+    with pytest.raises(ValueError, match=r"rename .*delivery \[1\]"):
+        stream_parquet(spark, str(tmp_path), SCHEMAS["new_passengers"])
+
+
 def test_a_redeployment_answers_each_request_once(spark, data_dir):
     possible = run_sql(data_dir, serving_sql.POSSIBLE_REPLIES).to_pylist()
     by_key = {(row["request_id"], row["model_version"]): row for row in possible}
@@ -136,7 +142,7 @@ def test_a_day_is_judged_once_and_later_requests_are_set_aside(
         [request(8, 1), request(3, 28, 2), request(9, 2, 3), request(10, 9)],
         [request(11, 9)],
     ]
-    parts = [local_frame(spark, rows, SCHEMAS["score_requests"]) for rows in deliveries]
+    inbox, schema = f"{tmp_path}/inbox", SCHEMAS["score_requests"]
     settings = {
         "spark.sql.shuffle.partitions": "2",
         "spark.sql.streaming.noDataMicroBatches.enabled": idle_batches,
@@ -144,8 +150,9 @@ def test_a_day_is_judged_once_and_later_requests_are_set_aside(
     }
     job = DriftAlerts(spark, str(tmp_path), Baseline.learn(known, PASSENGER_ROLES))
     with configured(settings):
-        for number, stream in enumerate(deliver(parts, f"{tmp_path}/inbox")):
-            query = job.start(stream)
+        for number, rows in enumerate(deliveries):
+            local_frame(spark, rows, schema).write.mode("append").parquet(inbox)
+            query = job.start(stream_parquet(spark, inbox, schema))
             query.awaitTermination()
             if number == 1:
                 lose_last_commit(tmp_path)
