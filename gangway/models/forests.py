@@ -25,7 +25,7 @@ from gangway.functions.values import sql_double
 from gangway.models import histograms
 from gangway.models.classifier import Classifier, Trees, check_shippable
 from gangway.models.grids import DECISION_TREE, RANDOM_FOREST, Setting, largest, values_of
-from gangway.models.histograms import Level, Sample
+from gangway.models.histograms import Counters, Level, Sample
 from gangway.models.training_set import PARALLEL_FITS, Fitted, TrainingSet
 from gangway.session import run_together
 
@@ -119,19 +119,20 @@ def grow_trees(
     The value of every node, inner ones too, is its share of positives.
     """
     cells, growth = training.cells, _Growth(len(plans))
-    bin_counts, samples = list(map(len, cells.edges)), [plan.sample for plan in plans]
+    counters = Counters.of(cells.layout, [len(edges) for edges in cells.edges])
+    samples = [plan.sample for plan in plans]
     # A generator per tree, so that a tree is the same whichever others are grown with it.
     generators = [np.random.default_rng([training.seed, sample.draw or 0]) for sample in samples]
 
     def draw_slots() -> np.ndarray:
         open_counts = np.bincount(growth.tree_of_node)
-        chances = [own.random((n, slots_per_split)) for own, n in zip(generators, open_counts)]
-        return _subsets(np.vstack(chances), cells.layout.width)
+        chances = [own.random((slots_per_split, n)) for own, n in zip(generators, open_counts)]
+        return _subsets(np.hstack(chances), cells.layout.width)
 
     while growth.open_nodes.size and growth.trees.depth < max_depth:
         level = Level(
             cells.layout,
-            bin_counts,
+            counters,
             samples,
             training.seed,
             growth.trees,
@@ -240,11 +241,11 @@ class _Growth:
 
 
 def _subsets(chances: np.ndarray, width: int) -> np.ndarray:
-    """Turn each row of uniform numbers into as many distinct slots, by Floyd's algorithm."""
+    """Turn each column of uniform numbers into as many distinct slots, by Floyd's algorithm."""
     chosen = np.empty(chances.shape, np.int32)
-    for step, last in enumerate(range(width - chances.shape[1], width)):
-        candidate = (chances[:, step] * (last + 1)).astype(np.int32)
-        chosen[:, step] = np.where((chosen[:, :step].T == candidate).any(0), last, candidate)
+    for step, last in enumerate(range(width - len(chances), width)):
+        candidate = (chances[step] * (last + 1)).astype(np.int32)
+        chosen[step] = np.where((chosen[:step] == candidate).any(0), last, candidate)
     return chosen
 
 

@@ -1,4 +1,8 @@
-"""The map side of growing trees: one partition's cells, counted per open node, slot and bin."""
+"""The map side of growing trees: one partition's cells, counted per open node, slot and bin.
+
+This is a partial aggregation. Written in SQL it would first explode every cell into a row per tree
+and column, some ten thousand of them for a grid of forests.
+"""
 
 import sys
 from collections.abc import Iterator, Sequence
@@ -20,8 +24,9 @@ _COLUMNS = [column.split()[0] for column in SCHEMA.split(",")]
 
 TREES_PER_BATCH = 32
 
-# The slot under which all of a node's rows are counted.
+# Stand-ins for a slot: for all of a node's rows, and for those whose category has no label.
 WHOLE_NODE = -1
+_NO_LABEL = -2
 
 
 class Sample(NamedTuple):
@@ -31,33 +36,60 @@ class Sample(NamedTuple):
     draw: int | None = None
 
     def counts(self, per_fold: np.ndarray, seed: Sequence[int]) -> np.ndarray:
-        """Rows per label and cell, from an array of label by fold by cell.
+        """Each cell's rows and positives in the sample, from an array of label by fold by cell.
 
         A bootstrap takes each row Poisson(1) times, and so a cell of n rows Poisson(n) times.
         """
-        counts = per_fold.sum(1) - (0 if self.held_out is None else per_fold[:, self.held_out])
-        if self.draw is None:
-            return counts
-        return np.random.default_rng([*seed, self.draw + 1]).poisson(counts)
+        by_label = per_fold.sum(1) - (0 if self.held_out is None else per_fold[:, self.held_out])
+        if self.draw is not None:
+            by_label = np.random.default_rng([*seed, self.draw + 1]).poisson(by_label)
+        return np.array([by_label.sum(0), by_label[1]], float)
+
+
+class Counters(NamedTuple):
+    """What is counted at a node: all its rows, then those with each value of each code.
+
+    A code's counters begin at its entry in `starts`; `slot` and `bin` tell what each stands for.
+    A one-hot slot has a single bin, for the rows that have its label.
+    """
+
+    starts: np.ndarray
+    slot: np.ndarray
+    bin: np.ndarray
+
+    @classmethod
+    def of(cls, layout: Layout, bin_counts: Sequence[int]) -> "Counters":
+        starts, counters, slots = [], [(WHOLE_NODE, 0)], iter(range(layout.width))
+        for label_count in layout.label_counts:
+            starts.append(len(counters))
+            counters += [(slot, 0) for slot in (*islice(slots, label_count), _NO_LABEL)]
+        for slot, bin_count in zip(slots, bin_counts):
+            starts.append(len(counters))
+            counters += [(slot, number) for number in range(bin_count)]
+        return cls(np.array(starts), *np.array(counters).T)
+
+    def of_cells(self, codes: np.ndarray) -> np.ndarray:
+        """The counters to which each cell adds: the node's own, and one per code."""
+        return np.vstack([np.zeros(codes.shape[1], np.intp), codes + self.starts[:, None]])
 
 
 class Level(NamedTuple):
-    """Trees grown so far, and their nodes that may split next, ordered by tree.
+    """Trees grown so far, with a sample each, and their `open_nodes` in the order of the trees.
 
-    `tried` lists for each of those nodes the slots that it may split on; None allows all.
+    `tried` has a column per open node with the slots that it may split on; None allows all.
     """
 
     layout: Layout
-    bin_counts: Sequence[int]
+    counters: Counters
     samples: Sequence[Sample]
     seed: int
     trees: Trees
-    nodes: np.ndarray
+    open_nodes: np.ndarray
     tree_of_node: np.ndarray
     tried: np.ndarray | None
 
     def count_partition(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Non-zero counts only. A one-hot slot has one bin: the rows that have its label."""
+        """The non-zero counts of a partition of `Cells.table`, whose size is bounded."""
         if not (received := list(batches)):
             return
         cells = pa.concat_batches(received)
@@ -66,55 +98,51 @@ class Level(NamedTuple):
         per_fold = np.array([counts.reshape(len(cells), -1).T for counts in by_label])
         for block, slots in self.layout.blocks(codes, np.uint8):
             seed = [self.seed, TaskContext.get().partitionId(), block.start]
-            parts = self._count(codes[:, block], slots, per_fold[..., block], seed)
-            while some := list(islice(parts, TREES_PER_BATCH)):
+            per_tree = self._count_block(codes[:, block], slots, per_fold[..., block], seed)
+            while some := list(islice(per_tree, TREES_PER_BATCH)):
                 *keys, row_count, positives = (np.concatenate(column) for column in zip(*some))
                 keys = [column.astype(np.int32) for column in keys]
                 yield pa.record_batch([*keys, row_count, positives], _COLUMNS)
 
-    def _count(self, codes, slots, per_fold, seed) -> Iterator[tuple[np.ndarray, ...]]:
-        starts, slot_at, bin_at = self._positions()
-        positions = np.vstack([np.zeros(len(slots), np.intp), codes + starts[:, None]])
-        place_from_one = np.zeros(len(self.trees.slot), np.intp)
-        place_from_one[self.nodes] = np.arange(1, len(self.nodes) + 1)
-
-        for sample, trees in groupby(np.unique(self.tree_of_node), self.samples.__getitem__):
-            negatives, positives = sample.counts(per_fold, seed)
-            drawn = np.flatnonzero(negatives + positives)
-            weights = np.array([negatives + positives, positives], float).take(drawn, axis=1)
-            weights = np.tile(weights, len(positions))
-            own_slots, own_positions = slots.take(drawn, axis=0), positions.take(drawn, axis=1)
+    def _count_block(
+        self, codes: np.ndarray, slots: np.ndarray, per_fold: np.ndarray, seed: Sequence[int]
+    ) -> Iterator[list[np.ndarray]]:
+        counters_of_cell, counter_count = self.counters.of_cells(codes), len(self.counters.slot)
+        place_of_node = np.full(len(self.trees.slot), -1)
+        place_of_node[self.open_nodes] = np.arange(len(self.open_nodes))
+
+        for sample, trees in groupby(np.unique(self.tree_of_node), lambda tree: self.samples[tree]):
+            counts = sample.counts(per_fold, seed)
+            drawn = np.flatnonzero(counts[0])
+            own_slots, own_counters = slots.take(drawn, 0), counters_of_cell.take(drawn, 1)
+            weights = np.tile(counts.take(drawn, 1), len(own_counters))
             for tree in trees:
-                first = np.searchsorted(self.tree_of_node, tree)
-                reached = place_from_one.take(self.trees.reach(tree, own_slots))
-                keys = np.maximum(reached - first, 0) * len(slot_at) + own_positions
-                keys, rows, hits = _sum_by_key(keys.ravel(), weights)
-                place, position = np.divmod(keys, len(slot_at))
-                slot, at = slot_at[position], first + place - 1
-                kept = (place > 0) & (slot < self.layout.width)
-                if self.tried is not None:
-                    kept &= (slot == WHOLE_NODE) | (self.tried[at].T == slot).any(0)
-                found = (self.tree_of_node[at], self.nodes[at], slot, bin_at[position], rows, hits)
-                yield tuple(column[kept] for column in found)
-
-    def _positions(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Lay out a node's counters: where each code's start, and each counter's slot and bin."""
-        starts, counters, slot = [], [(WHOLE_NODE, 0)], 0
-        for labels in self.layout.label_counts:
-            starts.append(len(counters))
-            counters += [(own, 0) for own in (*range(slot, slot + labels), self.layout.width)]
-            slot += labels
-        for own, bins in enumerate(self.bin_counts, start=slot):
-            starts.append(len(counters))
-            counters += [(own, number) for number in range(bins)]
-        return np.array(starts), *np.array(counters).T
-
-
-def _sum_by_key(keys: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The keys that occur, with their sum of each row of `weights`; the first is positive."""
+                # Number the tree's open nodes from 1. Cells in finished leaves go to 0, unused.
+                before = np.searchsorted(self.tree_of_node, tree) - 1
+                reached = place_of_node.take(self.trees.reach(tree, own_slots))
+                keys = np.maximum(reached - before, 0) * counter_count + own_counters
+                keys, sums = _sum_by_key(keys.ravel(), weights, lowest=counter_count)
+                number, counter = np.divmod(keys, counter_count)
+                yield self._wanted(before + number, counter, sums)
+
+    def _wanted(self, place: np.ndarray, counter: np.ndarray, sums: list) -> list[np.ndarray]:
+        """The columns of SCHEMA, for those counters that their node needs to choose a split."""
+        slot = self.counters.slot[counter]
+        if self.tried is None:
+            is_wanted = slot != _NO_LABEL
+        else:
+            is_wanted = (slot == WHOLE_NODE) | (self.tried.take(place, 1) == slot).any(0)
+        kept = np.flatnonzero(is_wanted)
+        node = self.tree_of_node[place[kept]], self.open_nodes[place[kept]]
+        return [*node, slot[kept], self.counters.bin[counter[kept]], *(row[kept] for row in sums)]
+
+
+def _sum_by_key(keys: np.ndarray, weights: np.ndarray, lowest: int) -> tuple[np.ndarray, list]:
+    """The keys that occur from `lowest` on, and their sums of each row of `weights`."""
     if keys.max(initial=0) > 8 * len(keys):
-        present, keys = np.unique(keys, return_inverse=True)
-        return present, *(np.bincount(keys, row) for row in weights)
+        distinct, keys = np.unique(keys, return_inverse=True)
+        kept = distinct >= lowest
+        return distinct[kept], [np.bincount(keys, row)[kept] for row in weights]
     sums = [np.bincount(keys, row).astype(float, copy=False) for row in weights]
-    present = np.flatnonzero(sums[0] > 0)
-    return present, *(row[present] for row in sums)
+    occurring = lowest + np.flatnonzero(sums[0][lowest:] > 0)
+    return occurring, [row[occurring] for row in sums]
