@@ -52,6 +52,9 @@ DEFAULTS = {
 # The values allowed for parameters that are not numbers.
 CHOICES = {"impurity": ("gini", "entropy"), "slot_subset": ("sqrt", "log2")}
 
+# The parameters that count something.
+COUNTS = {"max_iter", "max_depth", "min_leaf_rows", "num_trees", "rounds"}
+
 
 @dataclass(frozen=True)
 class Setting:
@@ -70,6 +73,9 @@ class Setting:
         for name in params.keys() & CHOICES.keys():
             if params[name] not in CHOICES[name]:
                 raise ValueError(f"{name} must be {' or '.join(CHOICES[name])}")
+        for name in params.keys() & COUNTS:
+            if not isinstance(params[name], int) or params[name] < 1:
+                raise ValueError(f"{name} must be a whole number of at least 1")
         return cls(family, {**DEFAULTS[family], **params}, number)
 
     def __getitem__(self, name: str) -> Any:

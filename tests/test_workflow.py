@@ -61,6 +61,7 @@ def test_a_stopped_run_is_resumed(spark, awkward_dir, tmp_path):
         ({"grids": {"Bayes": {}}}, "unknown family"),
         ({"grids": {"GBT": {"depth": [3]}}}, "no parameter depth"),
         ({"grids": {"DecisionTree": {"impurity": ["variance"]}}}, "gini or entropy"),
+        ({"grids": {"RandomForest": {"max_depth": [0]}}}, "at least 1"),
     ],
 )
 def test_a_faulty_configuration_is_refused_before_any_work(config, complaint):
