@@ -77,6 +77,18 @@ def cross_validate(training: TrainingSet, settings: Sequence[Setting]) -> list[T
     return [Trial(setting, [aucs[setting, fold] for fold in folds]) for setting in settings]
 
 
+def select_model(training: TrainingSet, settings: Sequence[Setting]) -> tuple[list[Trial], Model]:
+    """Cross-validate the settings, and refit the best on all rows."""
+    if len(settings) == 1:
+        # A lone setting is sure to win, so its refit need not wait for the scores.
+        steps = [partial(step, training, settings) for step in (cross_validate, fit_models)]
+        trials, (model,) = run_together(training.spark, steps)
+    else:
+        trials = cross_validate(training, settings)
+        (model,) = fit_models(training, [best_trial(trials).setting])
+    return trials, model
+
+
 def score_out_of_fold(
     table: DataFrame, roles: Roles, setting: Setting, folds: int = FOLDS, seed: int = SEED
 ) -> DataFrame:

@@ -81,7 +81,7 @@ def tally_for_drift(rows: DataFrame, baseline: Baseline, by: Sequence[str] = ())
     return rows.groupBy(*by, *categories).agg(F.count("*").alias("row_count"), *sums, *counts)
 
 
-def judge_tallies(
+def drift_verdicts(
     tallies: DataFrame,
     baseline: Baseline,
     by: Sequence[str] = (),
@@ -126,8 +126,8 @@ def judge_tallies(
 def drift_by_group(
     rows: DataFrame, baseline: Baseline, by: Sequence[str] = (), threshold: float = DRIFT_THRESHOLD
 ) -> DataFrame:
-    """The verdicts of `judge_tallies` for each group of a table, or for all of it."""
-    return judge_tallies(tally_for_drift(rows, baseline, by), baseline, by, threshold)
+    """The verdicts of `drift_verdicts` for each group of a table, or for all of it."""
+    return drift_verdicts(tally_for_drift(rows, baseline, by), baseline, by, threshold)
 
 
 def drift_report(

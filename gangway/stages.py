@@ -10,7 +10,7 @@ from gangway.models.evaluation import rate_model
 from gangway.models.grids import Setting
 from gangway.models.preprocessor import Preprocessor
 from gangway.models.scoring import Model
-from gangway.models.search import Trial, best_trial, by_family, cross_validate, fit_models
+from gangway.models.search import Trial, best_trial, by_family, select_model
 from gangway.models.training_set import TrainingSet
 from gangway.operators.categories import fill_modes, learn_modes
 from gangway.operators.csv_records import malformed, well_formed
@@ -75,12 +75,11 @@ def train(
     training = TrainingSet(train_rows, load_preprocessor(spark, workspace.model), folds, seed)
     with log.track("model search") as run:
         row_count = training.rows.count()
-        trials = cross_validate(training, settings)
+        trials, model = select_model(training, settings)
         log.append_trials(run.run_id, trials)
         log.append(*(_family_run(run, best_trial(own)) for own in by_family(trials).values()))
 
         champion = best_trial(trials)
-        (model,) = fit_models(training, [champion.setting])
         save_classifier(spark, model.classifier, workspace.model)
         run.params = champion.setting.to_json()
         run.metrics["best_overall_cv_auc"] = champion.avg_auc

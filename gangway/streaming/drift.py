@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from gangway.operators.drift import Baseline, judge_tallies, tally_for_drift
+from gangway.operators.drift import Baseline, drift_verdicts, tally_for_drift
 from gangway.operators.requests import PASSENGER_REQUEST, RequestFormat, valid_requests
 from gangway.sources.files import read_json, write_json
 from gangway.sources.revisions import AppendTable, UpsertTable
@@ -38,7 +38,7 @@ class DailyDrift(StreamJob):
         self._tallies.write(changed, batch_id)
         changed_days = self._tallies.read_revision(batch_id).select("day").distinct()
         touched = self._tallies.read(as_of=batch_id).join(changed_days, "day", "semi")
-        self.report.write(judge_tallies(touched, self.baseline, by=["day"]), batch_id)
+        self.report.write(drift_verdicts(touched, self.baseline, by=["day"]), batch_id)
 
 
 class DriftAlerts(StreamJob):
@@ -109,7 +109,7 @@ class DriftAlerts(StreamJob):
         newest_day, tally_count = entries.agg(F.max("day_no"), F.count("tally")).first()
         if tally_count or batch_id == 0:
             tallies = entries.where("tally IS NOT NULL").select("tally.*")
-            self._send(judge_tallies(tallies, self.baseline, by=["day"]), batch_id)
+            self._send(drift_verdicts(tallies, self.baseline, by=["day"]), batch_id)
         closing = max(clock["closing"], (newest_day or 0) - self.open_days)
         advanced = {"closed": clock["closing"], "closing": closing}
         write_json(self.spark, self._clock_file(batch_id), advanced)

@@ -12,6 +12,7 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "3g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn500m",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         # A zone with daylight saving, in which any use of the session's zone would show.
         "spark.sql.session.timeZone": "America/New_York",

@@ -2,12 +2,13 @@
 
 import json
 import random
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from gangway.cli import main
+from gangway.cli import main, ready_made_jobs
 
 CONFIG = {
     "csv_schema": None,
@@ -122,3 +123,8 @@ def test_missing_inputs_are_reported_in_one_line(spark, gangway, tmp_path):
         gangway("predict", tmp_path, "{}")
     with pytest.raises(SystemExit, match="Path does not exist"):
         gangway("run", tmp_path / "absent", tmp_path / "work")
+
+
+def test_every_ready_made_job_is_documented():
+    documented = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    assert [name for name in ready_made_jobs() if f"| `{name}` |" not in documented] == []

@@ -46,9 +46,11 @@ def test_preparing_again_replaces_the_output_with_the_same(spark, awkward_dir, t
     assert_same_rows(rows_of(intake.prepare_data(spark, awkward_dir, str(tmp_path))), first)
 
 
-def test_folds_are_even_within_labels_and_ids(spark, medium_dir):
-    rows = sorted(datasets.assign_folds(spark, medium_dir).collect())
-    expected = usable(table_rows(medium_dir, "passengers"))
+@pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir"])
+def test_folds_are_even_within_labels_and_ids(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    rows = sorted(datasets.assign_folds(spark, data_dir).collect())
+    expected = usable(table_rows(data_dir, "passengers"))
     assert [row[:2] for row in rows] == sorted(
         (row["passenger_id"], row["survived"]) for row in expected
     )

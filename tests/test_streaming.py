@@ -116,11 +116,11 @@ def test_a_redeployment_uses_both_versions_if_most_requests_are_invalid(spark, t
     assert sorted(replies.select("request_id", "model_version").collect()) == [(18, 8), (19, 13)]
 
 
-def test_a_freshly_trained_model_serves_sensible_replies(spark, small_dir):
-    typed = run_sql(small_dir, intake_sql.TYPED_REQUESTS).to_pylist()
+def test_a_freshly_trained_model_serves_sensible_replies(spark, data_dir):
+    typed = run_sql(data_dir, intake_sql.TYPED_REQUESTS).to_pylist()
     group_of = {row["request_id"]: (row["sex"], row["pclass"]) for row in typed if row["is_valid"]}
-    rates = brute_force.group_rates(brute_force.usable(table_rows(small_dir, "passengers")))
-    replies = serving.train_then_serve_stream(spark, small_dir).collect()
+    rates = brute_force.group_rates(brute_force.usable(table_rows(data_dir, "passengers")))
+    replies = serving.train_then_serve_stream(spark, data_dir).collect()
 
     assert sorted(row.request_id for row in replies) == sorted(group_of)
     for row in replies:

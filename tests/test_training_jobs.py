@@ -81,9 +81,9 @@ def test_tuning_reports_every_setting_and_keeps_the_best(spark, awkward_dir, tmp
     assert json.loads(logged.params) == {name: best[name] for name in grid}
 
 
-def test_the_full_search_registers_its_champion(spark, small_dir, tmp_path):
-    rows = rows_of(training.train_select_champion(spark, small_dir, str(tmp_path)))
-    train, _ = train_and_test(small_dir)
+def test_the_full_search_registers_its_champion(spark, data_dir, tmp_path):
+    rows = rows_of(training.train_select_champion(spark, data_dir, str(tmp_path)))
+    train, _ = train_and_test(data_dir)
     assert [(row["model_family"], row["settings_tried"], row["train_rows"]) for row in rows] == [
         (family, count, len(train)) for family, count in zip(FAMILIES, (24, 24, 24, 8))
     ]
@@ -109,14 +109,14 @@ def test_saved_models_of_every_family_score_as_before(spark, awkward_dir):
         assert held_out_auc(own, test, "probability_after") >= auc_floor(train, test)
 
 
-def test_retraining_is_compared_with_the_deployed_model(spark, small_dir, tmp_path):
-    (row,) = rows_of(training.retrain_and_compare(spark, small_dir, str(tmp_path)))
-    (deployed,) = run_sql(small_dir, evaluation_sql.CHAMPION_RATING).to_pylist()
+def test_retraining_is_compared_with_the_deployed_model(spark, data_dir, tmp_path):
+    (row,) = rows_of(training.retrain_and_compare(spark, data_dir, str(tmp_path)))
+    (deployed,) = run_sql(data_dir, evaluation_sql.CHAMPION_RATING).to_pylist()
     assert row["current_version"] == deployed["model_version"]
     assert row["test_rows"] == deployed["test_rows"]
     assert row["current_auc"] == pytest.approx(deployed["final_test_auc"])
     assert row["current_accuracy"] == pytest.approx(deployed["final_test_accuracy"])
-    assert row["new_auc"] >= auc_floor(*train_and_test(small_dir))
+    assert row["new_auc"] >= auc_floor(*train_and_test(data_dir))
     assert row["is_better"] == (row["new_auc"] > row["current_auc"])
 
     assert load_model(spark, f"{tmp_path}/candidate").classifier.family == "GBT"

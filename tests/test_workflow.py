@@ -12,9 +12,9 @@ from tests import brute_force
 from tests.helpers import rows_of, run_sql
 
 
-def test_all_stages_from_raw_files(spark, small_dir, tmp_path):
-    (summary,) = rows_of(end_to_end.run_all_stages(spark, small_dir, str(tmp_path)))
-    records = run_sql(small_dir, intake_sql.FILLED_RECORDS).to_pylist()
+def test_all_stages_from_raw_files(spark, data_dir, tmp_path):
+    (summary,) = rows_of(end_to_end.run_all_stages(spark, data_dir, str(tmp_path)))
+    records = run_sql(data_dir, intake_sql.FILLED_RECORDS).to_pylist()
     ports, labelled = [row["embarked"] for row in records], brute_force.usable(records)
 
     assert summary["record_count"] == summary["train_rows"] + summary["test_rows"] == len(records)
@@ -30,7 +30,7 @@ def test_all_stages_from_raw_files(spark, small_dir, tmp_path):
         return {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*")}
 
     before = written()
-    assert rows_of(end_to_end.run_all_stages(spark, small_dir, str(tmp_path))) == [summary]
+    assert rows_of(end_to_end.run_all_stages(spark, data_dir, str(tmp_path))) == [summary]
     assert written() == before
 
 
