@@ -106,11 +106,13 @@ def serve(
     version: int | None,
     fields: dict[str, str],
     every: str | None,
+    state_partitions: int | None,
 ) -> None:
     """Answer the Parquet files of (request_id, body) that arrive in a folder."""
     model = Workspace(spark, workspace).registry.load(version)
     server = RequestServer(spark, output, model, fields)
-    server.start(stream_parquet(spark, inbox, REQUEST_SCHEMA), every).awaitTermination()
+    requests = stream_parquet(spark, inbox, REQUEST_SCHEMA)
+    server.start(requests, every, state_partitions).awaitTermination()
 
 
 def check_drift(spark: SparkSession, workspace: str, records: str, output: str) -> None:
@@ -178,6 +180,7 @@ def _parser() -> argparse.ArgumentParser:
     scoring = add("score", score_table, "workspace", "records", "output")
     answering = add("serve", serve, "workspace", "inbox", "output")
     answering.add_argument("--every", help="keep running at this interval, such as '10 seconds'")
+    answering.add_argument("--state-partitions", type=int, help="fixed by the first run")
     for each in (predicting, scoring, answering):
         each.add_argument("--version", type=int, help="registered version; by default the highest")
     for each in (predicting, answering):

@@ -1,19 +1,21 @@
 """Drift of new data from a baseline: shifted means, and categories never seen before.
 
 New rows are first reduced to additive tallies. That step works on streams as well as tables, and
-it means that only tallies, never rows, are joined with the baseline's categories.
+it means that only tallies, never rows, are compared with the baseline's categories.
 """
 
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gangway.functions.values import any_of, as_category, finite
+from gangway.functions.values import any_of, as_category, finite, literal_array
 from gangway.operators.profiling import learn_means
 from gangway.roles import Roles
+from gangway.session import run_together
 from gangway.sources.tables import replace_table
 
 logger = logging.getLogger(__name__)
@@ -25,21 +27,32 @@ DRIFT_THRESHOLD = 0.15
 MEAN_SHIFT = "Mean Shift"
 UNSEEN_CATEGORY_CHECK = "Unseen Category Check"
 
+# Up to this many known values go to every task. More are joined, each value in several shards.
+MAX_LISTED_VALUES = 1000
+VALUE_SHARDS = 32
+
 
 @dataclass(frozen=True)
 class Baseline:
-    """The means of the numeric columns, and a table of `known` values per watched column."""
+    """The means of the numeric columns, and the values of each watched column.
+
+    Few values are held as a list, many as a table with the column `known`.
+    """
 
     means: dict[str, float]
-    values: dict[str, DataFrame]
+    values: dict[str, list[str | None] | DataFrame]
 
     @classmethod
     def learn(cls, rows: DataFrame, roles: Roles) -> "Baseline":
-        values = {
-            column: rows.select(as_category(column).alias("known")).distinct()
-            for column in roles.watched
-        }
-        return cls(learn_means(rows, roles.numeric), values)
+        def learn_values(column: str) -> list[str | None] | DataFrame:
+            table = rows.select(as_category(column).alias("known")).distinct()
+            some = table.limit(MAX_LISTED_VALUES + 1).toArrow()["known"].to_pylist()
+            return some if len(some) <= MAX_LISTED_VALUES else table
+
+        steps = [partial(learn_means, rows, roles.numeric)]
+        steps += [partial(learn_values, column) for column in roles.watched]
+        means, *values = run_together(rows.sparkSession, steps)
+        return cls(means, dict(zip(roles.watched, values)))
 
     @property
     def tally_key(self) -> list[str]:
@@ -47,12 +60,13 @@ class Baseline:
         return [f"{column}_value" for column in self.values]
 
     def stored(self, folder: str) -> "Baseline":
-        """Write the known values out, so that a stream does not derive them in every batch."""
+        """Write tables of values out, so that a stream does not derive them in every batch."""
         written = {
             column: replace_table(known, f"{folder}/{column}")
             for column, known in self.values.items()
+            if isinstance(known, DataFrame)
         }
-        return replace(self, values=written)
+        return replace(self, values=self.values | written)
 
 
 def mean_has_shifted(
@@ -96,10 +110,9 @@ def drift_verdicts(
     unseen = []
     for column, known in baseline.values.items():
         value = F.col(f"{column}_value")
-        flagged = known.withColumn(f"{column}_is_known", F.lit(True))
-        tallies = tallies.join(flagged, value.eqNullSafe(F.col("known")), "left").drop("known")
+        tallies = _mark_unseen(tallies, value, known, by, f"{column}_is_unseen")
         # Boxed in a struct because collect_set would drop a bare null.
-        boxed = F.when(F.col(f"{column}_is_known").isNull(), F.struct(value.alias("value")))
+        boxed = F.when(F.col(f"{column}_is_unseen"), F.struct(value.alias("value")))
         unseen.append(F.sort_array(F.collect_set(boxed)["value"]).alias(f"unseen_{column}"))
 
     def mean(column):
@@ -163,3 +176,23 @@ def publish_drift_report(report: DataFrame, folder: str) -> DataFrame:
     if drifted:
         logger.warning("Drift alert for %s; see %s", ", ".join(drifted), folder)
     return written
+
+
+def _mark_unseen(
+    tallies: DataFrame,
+    value: Column,
+    known: list[str | None] | DataFrame,
+    by: Sequence[str],
+    name: str,
+) -> DataFrame:
+    """Add whether `value` is unknown. A common value has a tally in nearly every group."""
+    if isinstance(known, list):
+        texts = literal_array([text for text in known if text is not None], "string")
+        is_known = F.coalesce(F.array_contains(texts, value), F.lit(None in known))
+        return tallies.withColumn(name, ~is_known)
+
+    shards = VALUE_SHARDS if by else 1
+    copies = known.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
+    own_shard = F.col("shard") == F.pmod(F.hash(value, *by), F.lit(shards))
+    joined = tallies.join(copies, value.eqNullSafe(F.col("known")) & own_shard, "left")
+    return joined.withColumn(name, F.col("shard").isNull()).drop("known", "shard")

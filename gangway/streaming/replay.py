@@ -5,7 +5,7 @@ that cannot resume from its checkpoint thus fails here and not after it has gone
 on the same folder process only the files that have been added to the table.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gangway.sources.files import read_json, write_json
@@ -28,13 +28,13 @@ def backfill(job: StreamJob, data_dir: str, table: str, arrival: str) -> None:
 def run_first_part(job: StreamJob, data_dir: str, table: str, condition: str) -> None:
     """Start a new job on the rows that meet a SQL condition, which must never be null."""
     write_json(job.spark, _condition_file(job), condition)
-    job.catch_up(_both_parts(job.spark, data_dir, table, condition, **_NO_FILES))
+    _run(job, data_dir, table, condition, **_NO_FILES)
 
 
 def run_the_rest(job: StreamJob, data_dir: str, table: str) -> None:
     """Resume a job that `run_first_part` started, on all rows that it has not yet seen."""
     condition = read_json(job.spark, _condition_file(job))
-    job.catch_up(_both_parts(job.spark, data_dir, table, condition))
+    _run(job, data_dir, table, condition)
 
 
 def first_half(rows: DataFrame, order: str) -> str:
@@ -50,18 +50,21 @@ def first_half(rows: DataFrame, order: str) -> str:
     return f"`{order}` {comparison} CAST('{median}' AS {dict(rows.dtypes)[order]})"
 
 
-def _both_parts(
-    spark: SparkSession, data_dir: str, table: str, condition: str, **rest_options: str
-) -> DataFrame:
-    """A file source per part: each remembers on its own which files it has read."""
+def _run(job: StreamJob, data_dir: str, table: str, condition: str, **rest_options: str) -> None:
+    """There is a file source per part: each remembers on its own which files it has read."""
+    spark = job.spark
     first = stream_table(spark, data_dir, table).where(condition)
     rest = stream_table(spark, data_dir, table, **rest_options).where(f"NOT ({condition})")
     both = first.unionByName(rest)
 
-    # A part may lie in half of the splits; those of a small table would leave cores idle.
     cores = spark.sparkContext.defaultParallelism
     splits = read_table(spark, data_dir, table).rdd.getNumPartitions()
-    return both.repartition(cores) if splits < 2 * cores else both
+    if splits < 2 * cores:
+        # A part may lie in half of the splits, which would leave cores idle.
+        both = both.repartition(cores)
+    # Every state partition is a store to open and commit, so a small table gets only a few.
+    partitions = min(splits, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    job.catch_up(both, state_partitions=max(cores, partitions))
 
 
 def _condition_file(job: StreamJob) -> str:

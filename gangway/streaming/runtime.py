@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from gangway.session import session_settings
 from gangway.sources.files import exists
 
 # State lives on the executors' disks rather than their heaps, and a commit uploads only changes.
@@ -31,28 +32,29 @@ class StreamJob(ABC):
         self.spark = spark
         self.folder = folder
 
-    def start(self, source: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Process what has arrived and stop, or with `every`, such as '10 seconds', keep going."""
+    def start(
+        self, source: DataFrame, every: str | None = None, state_partitions: int | None = None
+    ) -> StreamingQuery:
+        """Process what has arrived and stop, or with `every`, such as '10 seconds', keep going.
+
+        The first run fixes the number of `state_partitions` for good; by default it is the
+        session's number of shuffle partitions.
+        """
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self._writer(source).trigger(**trigger)
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
 
         # A query copies the session's settings when it starts. Those that the user set are kept.
-        cores = str(self.spark.sparkContext.defaultParallelism)
-        wanted = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": cores}
-        conf = source.sparkSession.conf
-        unset = [name for name in wanted if conf.get(name, None) is None]
-        try:
-            for name in unset:
-                conf.set(name, wanted[name])
+        spark = source.sparkSession
+        settings = {name: spark.conf.get(name, value) for name, value in STATE_SETTINGS.items()}
+        if state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+        with session_settings(spark, settings):
             return writer.start()
-        finally:
-            for name in unset:
-                conf.unset(name)
 
-    def catch_up(self, source: DataFrame) -> None:
+    def catch_up(self, source: DataFrame, state_partitions: int | None = None) -> None:
         """Process everything that has arrived since the last run."""
-        query = self.start(source)
+        query = self.start(source, state_partitions=state_partitions)
         try:
             query.awaitTermination()
         finally:

@@ -1,9 +1,9 @@
 import os
-from contextlib import contextmanager
+from functools import partial
 
 import pytest
 
-from gangway.session import build_session
+from gangway.session import build_session, session_settings
 from tests import awkward_tables
 
 
@@ -55,19 +55,7 @@ def empty_dir(tmp_path_factory):
 @pytest.fixture
 def configured(spark):
     """A context manager that changes session settings for the length of a block."""
-
-    @contextmanager
-    def change(settings):
-        before = {name: spark.conf.get(name, None) for name in settings}
-        try:
-            for name, value in settings.items():
-                spark.conf.set(name, value)
-            yield
-        finally:
-            for name, value in before.items():
-                spark.conf.unset(name) if value is None else spark.conf.set(name, value)
-
-    return change
+    return partial(session_settings, spark)
 
 
 @pytest.fixture

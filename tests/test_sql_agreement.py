@@ -83,6 +83,16 @@ def test_on_awkward_tables(spark, awkward_dir, many_partitions, job):
     assert_same_table(job(spark, awkward_dir).toArrow(), expected)
 
 
+@pytest.mark.parametrize(
+    "job",
+    [drift.detect_drift, drift.drift_by_caller, drift.drift_daily_stream],
+    ids=lambda job: job.__name__,
+)
+def test_with_too_many_ports_to_list(spark, awkward_dir, many_partitions, monkeypatch, job):
+    monkeypatch.setattr("gangway.operators.drift.MAX_LISTED_VALUES", 2)
+    assert_same_table(job(spark, awkward_dir).toArrow(), run_sql(awkward_dir, STATEMENTS[job]))
+
+
 @each_job
 def test_on_empty_tables(spark, empty_dir, job):
     assert_same_table(job(spark, empty_dir).toArrow(), run_sql(empty_dir, STATEMENTS[job]))
