@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gangway.sources.files import check_streamable
+from gangway.sources.files import check_streamable, is_folder
 
 _DETAILS = (
     "pclass int, full_name string, sex string, age double, sibsp int, parch int, "
@@ -50,9 +50,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, **options: str) -> DataFrame:
     """A table as a stream of its present and future files."""
-    # A file source accepts a single file only as the match of a pattern.
-    as_pattern = table_path(data_dir, f"{{{name}}}")
-    return stream_parquet(spark, as_pattern, SCHEMAS[name], **options)
+    path = table_path(data_dir, name)
+    if not is_folder(spark, path):
+        # A file source accepts a single file only as the match of a pattern.
+        path = table_path(data_dir, f"{{{name}}}")
+    return stream_parquet(spark, path, SCHEMAS[name], **options)
 
 
 def stream_parquet(spark: SparkSession, folder: str, schema: str, **options: str) -> DataFrame:

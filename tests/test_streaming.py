@@ -70,6 +70,13 @@ def test_shuffled_files_and_a_crash_change_nothing(spark, awkward_dir, tmp_path,
     assert len(list(output.glob("checkpoint/commits/[0-9]"))) == 3
 
 
+def test_a_partitioned_table_keeps_its_partition_column(spark, awkward_dir, tmp_path):
+    events = spark.read.parquet(f"{awkward_dir}/run_events.parquet")
+    events.write.partitionBy("run_status").parquet(f"{tmp_path}/run_events.parquet")
+    states = tracking.run_status_upsert_stream(spark, str(tmp_path))
+    assert_same_table(states.toArrow(), run_sql(awkward_dir, tracking_sql.RUN_STATES))
+
+
 def test_each_csv_file_is_loaded_once(spark, tmp_path):
     inbox, output = tmp_path / "inbox", tmp_path / "output"
     inbox.mkdir()
