@@ -1,11 +1,12 @@
 """The steps from raw records to an evaluated, registered model. Each can be called on its own."""
 
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
 
-from gangway.functions.splits import FOLDS, SEED, TRAIN_PERCENT, random_split
+from gangway.functions.splits import FOLDS, SEED, TRAIN_PERCENT
 from gangway.models.evaluation import rate_model
 from gangway.models.grids import Setting
 from gangway.models.preprocessor import Preprocessor
@@ -15,7 +16,9 @@ from gangway.models.training_set import TrainingSet
 from gangway.operators.categories import fill_modes, learn_modes
 from gangway.operators.csv_records import malformed, well_formed
 from gangway.operators.drift import DRIFT_THRESHOLD, Baseline, drift_report, publish_drift_report
+from gangway.operators.splitting import split_records
 from gangway.roles import Roles
+from gangway.session import run_together
 from gangway.sources.files import temporary_folder, write_json
 from gangway.sources.model_store import load_preprocessor, save_classifier, save_preprocessor
 from gangway.sources.run_log import Run, utc_now
@@ -47,11 +50,14 @@ def prepare(
     """
     with temporary_folder(workspace.spark, "records") as staging:
         staged = replace_table(checked, f"{staging}/checked")
-        replace_table(malformed(staged), workspace.quarantine)
         records = well_formed(staged)
-        modes = learn_modes(records, roles.mode_filled)
+        steps = [
+            partial(learn_modes, records, roles.mode_filled),
+            partial(split_records, records, train_percent, seed),
+            partial(replace_table, malformed(staged), workspace.quarantine),
+        ]
+        modes, split, _ = run_together(workspace.spark, steps)
         write_json(workspace.spark, workspace.modes_file, modes)
-        split = records.withColumn("split", random_split(records.columns, train_percent, seed))
         return replace_table(fill_modes(split, modes), workspace.prepared, partition_by=["split"])
 
 

@@ -19,9 +19,8 @@ _NO_FILES = {"pathGlobFilter": "_*"}
 def backfill(job: StreamJob, data_dir: str, table: str, arrival: str) -> None:
     """Feed a table to a job, the earlier half by the non-null column `arrival` first."""
     if not job.has_progress():
-        run_first_part(
-            job, data_dir, table, first_half(read_table(job.spark, data_dir, table), arrival)
-        )
+        earlier = first_half(read_table(job.spark, data_dir, table), arrival)
+        run_first_part(job, data_dir, table, earlier)
     run_the_rest(job, data_dir, table)
 
 

@@ -12,6 +12,7 @@ from gangway.models.preprocessor import Preprocessor
 from gangway.operators.categories import learn_modes
 from gangway.operators.drift import Baseline, drift_by_group
 from gangway.operators.frequency_index import apply_labels, rank_labels
+from gangway.operators.splitting import split_records
 from gangway.plans import datasets, intake, intake_sql
 from gangway.roles import Roles
 from gangway.session import local_frame
@@ -46,6 +47,21 @@ def test_preparing_again_replaces_the_output_with_the_same(spark, awkward_dir, t
     assert_same_rows(rows_of(intake.prepare_data(spark, awkward_dir, str(tmp_path))), first)
 
 
+def test_copies_stay_together_unless_they_would_tip_the_split(spark, many_partitions):
+    """A third of the rows are one record; all others come in pairs."""
+
+    def split(partitions):
+        records = spark.range(30_000, numPartitions=partitions)
+        records = records.selectExpr("IF(id < 10000, NULL, id DIV 2) AS person", "'x' AS port")
+        return Counter((row.person, row.split) for row in split_records(records).collect())
+
+    counts = split(partitions=3)
+    assert (counts[None, "train"], counts[None, "test"]) == (8000, 2000)
+    assert {count for (person, _), count in counts.items() if person is not None} == {2}
+    assert_shares([side for _, side in counts.elements()], {"train": 0.8, "test": 0.2})
+    assert split(partitions=5) == counts
+
+
 @pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir"])
 def test_folds_are_even_within_labels_and_ids(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
