@@ -1 +1,8 @@
 """Prepare, train, evaluate, serve and monitor binary classifiers on tables, with Spark."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# Tasks carry the code that they need with them, so executors need not have this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
