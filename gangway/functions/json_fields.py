@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "maxStringLen": str(2**31 - 1),
+    **dict.fromkeys(("maxStringLen", "maxNumLen", "maxNestingDepth"), str(2**31 - 1)),
 }
-_JSON_NUMBER = r"\A-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?\z"
+_JSON_NUMBER = r"\A-?(0|[1-9][0-9]*+)(?:\.([0-9]++))?(?:[eE]([+-]?[0-9]++))?\z"
 _MAYBE_NOT_A_STRING = r'\A(?:[-0-9\[{"]|true\z|false\z)'
 
 # Values that are certain to be in range and need no unescaping.
@@ -27,6 +27,18 @@ _PLAIN_VALUES = {
 }
 _SPACE = r"[ \t\r\n]*+"
 
+# Two things are rewritten for the parser. It would round a fraction to a double, unless that is
+# quoted; and it has a limit on names that no option lifts, so long ones are emptied. Both patterns
+# also match every other string, to keep it whole and never start inside one.
+_OPEN_STRING = r'"(?s:[^"\\]++|\\.)*+'
+_FRACTION = r"-?(?:0|[1-9][0-9]*+)(?=[.eE])(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+_FRACTION_OR_STRING = (
+    rf'({_OPEN_STRING})(?:(")({_SPACE}:{_SPACE})({_FRACTION})(?={_SPACE}[,}}])|("?))'
+)
+_LONG_NAME = 10_000
+_CHARACTER = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})'
+_LONG_NAME_OR_STRING = rf'("){_CHARACTER}{{{_LONG_NAME},}}+(")(?={_SPACE}:)|({_OPEN_STRING}"?)'
+
 
 def plain_parts(body: Column, types: Mapping[str, str]) -> Column:
     """For a plain body, '{' and then the text of each value; for any other, only empty texts."""
@@ -54,7 +66,8 @@ def parse_sealed(body: Column, names: Sequence[str]) -> Column:
     options = {**_STRICT, "columnNameOfCorruptRecord": "corrupt"}
     # Each failure costs the parser an exception, which most broken bodies can be spared.
     may_be_object = F.rtrim(body, F.lit(" \t\r\n")).endswith("}")
-    return F.when(may_be_object, F.from_json(F.concat(*before, body, *after), schema, options))
+    exact = F.regexp_replace(_without_long_names(body), _FRACTION_OR_STRING, "$1$2$3$2$4$2$5")
+    return F.when(may_be_object, F.from_json(F.concat(*before, exact, *after), schema, options))
 
 
 def object_fields(body: Column, parsed: Column, names: Sequence[str]) -> Column:
@@ -78,15 +91,29 @@ def typed_field(body: Column, fields: Column, name: str, type_name: str) -> Colu
     if type_name == "string":
         return F.when(_is_string(body, text, name), text)
     number = text.try_cast("double")
-    fits = F.abs(number) < float("inf") if type_name == "double" else number % 1 == 0
+    fits = F.abs(number) < float("inf") if type_name == "double" else _is_whole(text)
     return F.when(text.rlike(_JSON_NUMBER) & fits, number.try_cast(type_name))
 
 
+def _is_whole(number: Column) -> Column:
+    """Decided from the digits of a JSON number, since a double would round a fraction away."""
+    whole, fraction, exponent = (F.regexp_extract(number, _JSON_NUMBER, at) for at in (1, 2, 3))
+    digits = F.length(F.rtrim(F.concat(whole, fraction), F.lit("0")))
+    shift = F.coalesce(exponent.try_cast("double"), F.lit(0))
+    return (digits == 0) | (digits <= F.length(whole) + shift)
+
+
+def _without_long_names(body: Column) -> Column:
+    emptied = F.regexp_replace(body, _LONG_NAME_OR_STRING, "$1$2$3")
+    return F.when(F.octet_length(body) > _LONG_NAME, emptied).otherwise(body)
+
+
 def _seal(body: Column) -> Column:
     return F.xxhash64(body).cast("string")
 
 
 def _is_string(body: Column, text: Column, name: str) -> Column:
     """The text 1 may have been sent as 1 or "1"; only such doubtful fields are parsed again."""
-    sent_as = F.schema_of_variant(F.from_json(body, f"`{name}` variant", _STRICT)[name])
+    parsed = F.from_json(_without_long_names(body), f"`{name}` variant", _STRICT)
+    sent_as = F.schema_of_variant(parsed[name])
     return F.when(text.rlike(_MAYBE_NOT_A_STRING), sent_as == "STRING").otherwise(True)

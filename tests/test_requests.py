@@ -4,6 +4,7 @@ import json
 import math
 import random
 import re
+from decimal import Decimal
 
 from gangway.operators.requests import PASSENGER_REQUEST, field_faults, parse_requests
 from gangway.session import local_frame
@@ -23,17 +24,17 @@ def read_value(value, kind):
     if kind == "string":
         return value if isinstance(value, str) else None
     if isinstance(value, str) and JSON_NUMBER.fullmatch(value):
-        value = float(value)
-    if type(value) not in (int, float) or not math.isfinite(value):
+        value = Decimal(value)
+    if not isinstance(value, Decimal) or not math.isfinite(value):
         return None
-    fits = kind == "double" or (value % 1 == 0 and -(2**31) <= value < 2**31)
+    fits = kind == "double" or (-(2**31) <= value < 2**31 and value == int(value))
     return float(value) if fits else None
 
 
 def read_body(body):
     """The typed values and the faults of one body."""
     try:
-        sent = json.loads(body, parse_constant=refuse)
+        sent = json.loads(body, parse_constant=refuse, parse_float=Decimal, parse_int=Decimal)
     except (TypeError, ValueError):
         sent = None
     if not isinstance(sent, dict):
@@ -64,6 +65,8 @@ def test_every_kind_of_value_in_every_field(spark):
         -2147483649 1e999 123456789012345678901234567890 0.12345678901234567890123 NaN Infinity
         null true [] [1] {} {"a":1} "" "1" "3.0" "1e2" "01" "x" "true" "null" "[1]" 'a'
         "\\u00c5" "a\\"b" "\\n" "\\x" "$1" "{" "\\ud83d\\udea2" "1\\n" "NaN"
+        1.00000000000000001 "1.00000000000000001" 2147483647.0000001 1e-400 0e-400 0.0e999 120e-1
+        125e-1 0.05e2 0.055e2 2.99999999999999999999 3.000000000000000000000000000000000000000000
     """.split()
     bodies = [
         re.sub(rf'(?<="{name}": )[^,}}]+', lambda _, value=value: value, PLAIN)
@@ -93,6 +96,21 @@ def test_bodies_that_are_not_one_plain_object(spark):
     assert_read_as_in_python(spark, bodies)
 
 
+def test_other_fields_are_ignored_however_large(spark):
+    long_name = "n" * 60_000
+    extras = [
+        f'"Deep": {"[" * 1200}{"]" * 1200}',
+        f'"Digits": {"7" * 1200}',
+        f'"{long_name}": 1',
+        f'"Inner": {{"\\"{long_name}\\u00c5" : "{long_name}"}}',
+        f'"{long_name}\\x": 1',
+    ]
+    starts = (PLAIN[:-1], PLAIN[:-1].replace("male", "1"), PLAIN[:-1].replace("Aby", long_name))
+    bodies = [f"{start}, {extra}}}" for start in starts for extra in extras]
+    assert sum(not read_body(body)[1] for body in bodies) == 12
+    assert_read_as_in_python(spark, bodies)
+
+
 def test_randomly_damaged_bodies(spark):
     rng, bodies = random.Random(11), []
     for _ in range(6000):
