@@ -4,9 +4,12 @@ Everything starts from `tally_scores`, which leaves one row per distinct score.
 large, therefore collapse before any sorting, and no score is rounded, binned or sampled.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gangway.operators.ordering import running_totals
@@ -41,18 +44,10 @@ def rate_scores(tallies: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """
     positives, negatives = F.col("positives"), F.col("negatives")
     correct = F.when(F.col("score") > DECISION_THRESHOLD, positives).otherwise(negatives)
-    ranges = (
-        tallies.repartitionByRange(*by, "score")
-        .withColumn("range_no", F.spark_partition_id())
-        .withColumn("below", _negatives_before([*by, "range_no"], "score"))
-        .groupBy(*by, "range_no")
-        .agg(
-            F.sum(positives).alias("positives"),
-            F.sum(negatives).alias("negatives"),
-            F.sum(correct).alias("correct"),
-            F.sum(positives * (F.col("below") + negatives / 2)).alias("won_inside"),
-        )
-    )
+    ordered = tallies.repartitionByRange(*by, "score").sortWithinPartitions(*by, "score")
+    range_no = F.spark_partition_id().alias("range_no")
+    counts = positives, negatives, correct.alias("correct")
+    ranges = _sum_ranges(ordered.select(*by, range_no, *counts))
     in_order = F.sort_array(F.collect_list(F.struct("range_no", "positives", "negatives")))
     totals = ranges.groupBy(*by).agg(
         F.coalesce(F.sum(positives), F.lit(0)).alias("positives"),
@@ -148,11 +143,34 @@ def confusion_table(rows: DataFrame, probability: str, label: str) -> DataFrame:
     )
 
 
-def _negatives_before(partition: Sequence[str], order: str) -> Column:
-    """As a double, since numbers of pairs overflow a bigint from a few billion rows on."""
-    so_far = Window.partitionBy(*partition).orderBy(order)
-    so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (F.sum("negatives").over(so_far) - F.col("negatives")).cast("double")
+def _sum_ranges(ordered: DataFrame) -> DataFrame:
+    """Reduce sorted ranges where they lie, to one row per group with its pairs `won_inside`.
+
+    Pairs are counted as doubles, since they overflow a bigint from a few billion rows on.
+    """
+    keys, counts = ordered.columns[:-3], ordered.columns[-3:]
+    aggregates = [*((name, "sum") for name in (*counts, "won")), ("below", "min")]
+
+    def summed(table: pa.Table) -> pa.Table:
+        grouped = table.group_by(keys, use_threads=False).aggregate(aggregates)
+        return grouped.rename_columns({f"{name}_{kind}": name for name, kind in aggregates})
+
+    def sum_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, seen = [], 0.0
+        for batch in batches:
+            positives, negatives = batch["positives"].to_numpy(), batch["negatives"].to_numpy()
+            below = seen + np.cumsum(negatives) - negatives
+            won = positives * (below + negatives / 2)
+            extended = batch.append_column("below", below).append_column("won", won)
+            parts.append(summed(pa.table(extended)))
+            seen += negatives.sum()
+        if parts:
+            groups = summed(pa.concat_tables(parts))
+            # A group's `below` began with the negatives of the groups before it.
+            won = pc.subtract(groups["won"], pc.multiply(groups["below"], groups["positives"]))
+            yield from groups.select([*keys, *counts]).append_column("won_inside", won).to_batches()
+
+    return ordered.mapInArrow(sum_range, ordered.withColumn("won_inside", F.lit(0.0)).schema)
 
 
 def _won_across(ranges: Column) -> Column:
