@@ -5,44 +5,44 @@ the longest is fitted and the others are its beginning.
 """
 
 import math
-import re
 from collections.abc import Sequence
 from functools import partial
 from itertools import product
-from typing import Any
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.classification import GBTClassifier
+from pyspark.sql import functions as F
 
-from gangway.models.cells import MAX_BINS
 from gangway.models.classifier import Classifier, Trees
 from gangway.models.forests import MIN_GAIN
 from gangway.models.grids import BOOSTED_TREES, Setting, largest
 from gangway.models.training_set import PARALLEL_FITS, Fitted, TrainingSet
 from gangway.session import checkpointed, run_together
-
-_TEST_OR_LEAF = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
+from gangway.sources.files import temporary_folder
+from gangway.sources.mllib_export import vector_stages
+from gangway.sources.mllib_models import read_trees
 
 
 def fit_boosted_trees(
     training: TrainingSet, settings: Sequence[Setting], held_out: Sequence[int | None]
 ) -> Fitted:
-    """One fit per fold, depth and step size, side by side."""
-    spark, cells = training.spark, training.cells
+    """One fit per fold, depth and step size, side by side on one table of sparse vectors."""
+    spark, cells, layout = training.spark, training.cells, training.layout
     groups: dict[tuple[int, float], list[Setting]] = {}
     for setting in settings:
         groups.setdefault((setting["max_depth"], setting["step_size"]), []).append(setting)
-    cores = spark.sparkContext.defaultParallelism // min(len(groups) * len(held_out), PARALLEL_FITS)
 
     # MLlib looks for thresholds in a sample of maxBins squared input rows, whatever their weights.
     # With this many it sees every cell; it still keeps only as many bins as there are values.
-    max_bins = max(MAX_BINS, math.isqrt(2 * cells.size) + 1)
-
-    def vectors(fold: int | None):
-        # A fit is hundreds of jobs, each of which would otherwise ship the plan behind its input.
-        weighted = cells.for_training(fold, cores)
-        return checkpointed(weighted.select(training.mllib_features(), "label", "weight"))
+    max_bins = max(training.max_bins, math.isqrt(2 * cells.size) + 1)
 
-    inputs = dict(zip(held_out, run_together(spark, [partial(vectors, f) for f in held_out])))
+    encoded = cells.by_label()
+    for stage in vector_stages(spark, layout, layout.code_names):
+        encoded = stage.transform(encoded)
+    # Metadata of the width alone makes MLlib treat one-hot slots as plain numbers.
+    width_only = {"ml_attr": {"num_attrs": layout.width}}
+    features = F.col("features").alias("features", metadata=width_only)
+    # A fit is hundreds of jobs, each of which would otherwise ship the plan behind its input.
+    vectors = checkpointed(encoded.select(features, "label", "rows", "per_fold"))
 
     def fit(group: list[Setting], fold: int | None) -> Fitted:
         estimator = GBTClassifier(
@@ -54,7 +54,11 @@ def fit_boosted_trees(
             weightCol="weight",
             seed=training.seed,
         )
-        trees = cells.unbinned(read_trees(estimator.fit(inputs[fold])))
+        weight = F.col("rows") - (0 if fold is None else F.col("per_fold")[fold])
+        fitted = estimator.fit(vectors.withColumn("weight", weight).where("weight > 0"))
+        with temporary_folder(spark, "boosted") as folder:
+            fitted.save(f"{folder}/model")
+            trees = cells.unbinned(read_trees(spark, f"{folder}/model", BOOSTED_TREES))
         return {(setting, fold): _first(trees, setting["rounds"]) for setting in group}
 
     fits = [partial(fit, group, fold) for group, fold in product(groups.values(), held_out)]
@@ -62,25 +66,6 @@ def fit_boosted_trees(
     return {key: classifier for part in parts for key, classifier in part.items()}
 
 
-def read_trees(model: GBTClassificationModel) -> Trees:
-    """An MLlib model's trees. Python sees their nodes only as a listing, in depth-first order."""
-    listing = iter(_TEST_OR_LEAF.findall(model.toDebugString))
-
-    def add(nodes: list[dict[str, Any]]) -> int:
-        (slot, threshold, value), position = next(listing), len(nodes)
-        if value:
-            nodes.append({"leaf_value": float(value)})
-        else:
-            nodes.append({"slot": int(slot), "threshold": float(threshold)})
-            nodes[position].update(left_node=add(nodes), right_node=add(nodes))
-        return position
-
-    trees = [{"tree_weight": weight, "nodes": []} for weight in model.treeWeights]
-    for tree in trees:
-        add(tree["nodes"])
-    return Trees.from_structs(trees)
-
-
 def _first(trees: Trees, count: int) -> Classifier:
     kept = trees._replace(roots=trees.roots[:count], weights=trees.weights[:count])
     return Classifier(BOOSTED_TREES, trees=kept)

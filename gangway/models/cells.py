@@ -6,25 +6,20 @@ takes the table's size out of the cost of every pass after the one that counts t
 """
 
 import math
-from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gangway.functions.values import literal_array, sql_double
+from gangway.functions.values import literal_array
+from gangway.models.bins import bin_of, learn_edges
 from gangway.models.classifier import Trees
 from gangway.models.layout import Layout
 from gangway.session import checkpointed
 
-MAX_BINS = 32
-QUANTILES = 1024
-
-# Partitions are kept small for the sake of parallelism until there are many; then they fill up.
-SMALL_PARTITION = 8_000
-FULL_PARTITION = 250_000
-MANY_PARTITIONS = 256
+CELLS_PER_PARTITION = 100_000
 
 
 @dataclass(frozen=True)
@@ -36,49 +31,47 @@ class Cells:
 
     table: DataFrame
     size: int
+    partitions: int
     layout: Layout
     edges: list[np.ndarray]
 
     @classmethod
-    def count(cls, rows: DataFrame, layout: Layout, folds: int) -> "Cells":
+    def count(cls, rows: DataFrame, layout: Layout, folds: int, max_bins: int) -> "Cells":
         """From rows of `fold_no`, `label` and codes, in two scans: for the edges, then the counts.
 
-        The cells are stored in an order that depends on nothing but their codes, so a task that is
-        run again, or on another cluster, sees them in the same places.
+        Both are exact, so the cells do not depend on how the rows are partitioned.
         """
         numbers = layout.code_names[len(layout.label_counts) :]
-        edges = _learn_edges(rows, numbers)
-        bins = {name: F.expr(_bin_sql(name, own)) for name, own in zip(numbers, edges)}
+        edges = learn_edges(rows, numbers, max_bins)
 
         def per_fold(label: int):
             counts = (f"count_if(label = {label} AND fold_no = {fold})" for fold in range(folds))
             return F.expr(f"array({', '.join(counts)})")
 
         counted = checkpointed(
-            rows.withColumns(bins)
+            rows.withColumns({name: bin_of(name, own) for name, own in zip(numbers, edges)})
             .groupBy(*layout.code_names)
             .agg(per_fold(0).alias("negatives"), per_fold(1).alias("positives"))
         )
         size = counted.count()
         if not size:
             raise ValueError("there are no usable rows to train on")
-        dealt = counted.repartition(_partition_count(size), *layout.code_names)
+        partitions = math.ceil(size / CELLS_PER_PARTITION)
+        dealt = counted.repartition(partitions, *layout.code_names)
         table = checkpointed(dealt.sortWithinPartitions(*layout.code_names))
-        return cls(table, size, layout, edges)
-
-    def for_training(self, held_out: int | None, cores: int) -> DataFrame:
-        """Codes with a `label`, and as `weight` their number of rows outside the held-out fold."""
+        return cls(table, size, partitions, layout, edges)
 
-        def outside(counts: str):
-            total = F.aggregate(counts, F.lit(0.0), lambda so_far, count: so_far + count)
-            return total if held_out is None else total - F.col(counts)[held_out]
+    def for_growing(self, shares: int) -> DataFrame:
+        """Every partition once for each `share` of the trees."""
+        copies = (self.table.withColumn("share", F.lit(share)) for share in range(shares))
+        return reduce(DataFrame.union, copies)
 
-        by_label = F.posexplode(F.array(outside("negatives"), outside("positives")))
-        return (
-            self.table.coalesce(max(cores, math.ceil(self.size / FULL_PARTITION)))
-            .select(*self.layout.code_names, by_label.alias("label", "weight"))
-            .where(F.col("weight") > 0)
-        )
+    def by_label(self) -> DataFrame:
+        """Codes with a `label`, their number of `rows`, and of those the number `per_fold`."""
+        by_label = F.posexplode(F.array("negatives", "positives")).alias("label", "per_fold")
+        total = F.aggregate("per_fold", F.lit(0.0), lambda so_far, count: so_far + count)
+        labelled = self.table.select(*self.layout.code_names, by_label)
+        return labelled.withColumn("rows", total).where(F.col("rows") > 0)
 
     def for_validation(self) -> DataFrame:
         """Per `fold_no` a cell's `negatives` and `positives`, each bin given as its upper edge."""
@@ -102,38 +95,3 @@ class Cells:
             tests_it = trees.slot == slot
             threshold[tests_it] = own[trees.threshold[tests_it].astype(int)]
         return trees._replace(threshold=threshold)
-
-
-def _partition_count(cell_count: int) -> int:
-    small = min(math.ceil(cell_count / SMALL_PARTITION), MANY_PARTITIONS)
-    return max(small, math.ceil(cell_count / FULL_PARTITION))
-
-
-def _learn_edges(rows: DataFrame, columns: Sequence[str]) -> list[np.ndarray]:
-    if not columns:
-        return []
-    shares = literal_array([step / QUANTILES for step in range(QUANTILES + 1)], "double")
-    found = rows.agg(*(F.percentile_approx(column, shares) for column in columns)).first()
-    return [_edges(quantiles or [0.0]) for quantiles in found]
-
-
-def _edges(quantiles: Sequence[float]) -> np.ndarray:
-    """At most MAX_BINS bins of about equal row counts; one per value if there are no more.
-
-    Edges lie halfway between values. A threshold right on a common one, such as the mean that
-    fills gaps, would send its rows the other way after a change in its last digit.
-    """
-    values, stride = np.unique(quantiles), QUANTILES // MAX_BINS
-    above = np.append(values[:-1] / 2 + values[1:] / 2, values[-1])
-    if len(values) > MAX_BINS:
-        above = above[np.searchsorted(values, quantiles[stride::stride])]
-    return np.unique(above)
-
-
-def _bin_sql(column: str, edges: np.ndarray, first_bin: int = 0) -> str:
-    """Finds the first edge at or above the column's value by bisection."""
-    if len(edges) == 1:
-        return str(first_bin)
-    low, high = np.array_split(edges, 2)
-    below, above = _bin_sql(column, low, first_bin), _bin_sql(column, high, first_bin + len(low))
-    return f"IF({column} <= {sql_double(low[-1])}, {below}, {above})"

@@ -4,29 +4,22 @@ A classifier is an intercept plus either a weight per slot or weighted trees. It
 registry stores, so a model is loaded and scored the same way whichever family it is.
 """
 
-import sys
 from collections.abc import Mapping, Sequence
 from typing import Any, NamedTuple
 
 import numpy as np
-from pyspark import cloudpickle
 
 from gangway.models.grids import BOOSTED_TREES, LOGISTIC_REGRESSION
-
-# Tasks receive this module's code with their closure, so executors need not install the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from gangway.session import limit
 
 # Families whose sum, times this factor, is the log odds. For the others it is the probability.
 LOG_ODDS_FACTOR = {LOGISTIC_REGRESSION: 1.0, BOOSTED_TREES: 2.0}
 
-# Weights and nodes that one job may send to every task, at about 40 bytes each.
-MAX_SHIPPED_SIZE = 10_000_000
-
 
 def check_shippable(size: int) -> None:
-    """A model's size follows from its settings, not from the data; this refuses absurd ones."""
-    if size > MAX_SHIPPED_SIZE:
-        raise ValueError(f"{size:,} weights and nodes are too many to send to every task")
+    """A model's size is bounded by its settings; this refuses absurd ones."""
+    if size > limit("spark.gangway.maxShippedSize"):
+        raise ValueError(f"{size:,} weights and nodes are more than spark.gangway.maxShippedSize")
 
 
 class Trees(NamedTuple):

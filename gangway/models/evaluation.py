@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gangway.functions.row_checks import is_usable
+from gangway.functions.splits import SEED
 from gangway.models.scoring import Model
 from gangway.operators.categories import melt_categories
 from gangway.operators.metrics import include_groups, rate_scores, tally_scores
+from gangway.operators.ordering import number_rows
+from gangway.operators.splitting import number_copies
 from gangway.session import local_frame, spread
 
 
@@ -44,3 +47,37 @@ def rate_segments(rows: DataFrame, model: Model, columns: Sequence[str]) -> Data
     label, segment = model.preprocessor.roles.label, ["feature", "category"]
     melted = melt_categories(score_usable(rows, model), columns, keep=[label, "probability"])
     return rate_scores(tally_scores(melted, "probability", label, by=segment), by=segment)
+
+
+def permutation_importance(
+    rows: DataFrame, model: Model, columns: Sequence[str], seed: int = SEED
+) -> DataFrame:
+    """Per input column, the AUC lost when its raw values are shuffled across all usable rows.
+
+    `columns` are all that the model reads. Rows are put in the order of a hash and each takes the
+    value of the next, which is a random cycle through all of them and the same in every run.
+    """
+    roles = model.preprocessor.roles
+    usable = number_copies(rows.where(is_usable(roles)).select(roles.label, *columns))
+    order = [F.xxhash64(F.lit(seed), *usable.columns), *usable.columns]
+    numbered = number_rows(usable, order, "row_no")
+    taker = F.pmod(F.col("row_no") - 1, max(numbered.count(), 1))
+    given = numbered.select(taker.alias("row_no"), F.struct(*columns).alias("given"))
+
+    def variant(shuffled: str | None):
+        values = (F.col("given")[name] if name == shuffled else F.col(name) for name in columns)
+        return F.struct(*(value.alias(name) for value, name in zip(values, columns)))
+
+    variants = F.posexplode(F.array(*map(variant, [None, *columns]))).alias("variant_no", "inputs")
+    varied = numbered.join(given, "row_no").select(roles.label, variants).select("*", "inputs.*")
+    tallies = tally_scores(
+        varied.withColumn("score", model.probability()), "score", roles.label, by=["variant_no"]
+    )
+    every_variant = local_frame(rows.sparkSession, zip(range(len(columns) + 1)), "variant_no int")
+    ratings = rate_scores(include_groups(tallies, every_variant), by=["variant_no"])
+    baseline, *shuffled = sorted(ratings.collect())
+    return local_frame(
+        rows.sparkSession,
+        [(name, baseline.row_count, baseline.auc, own.auc) for name, own in zip(columns, shuffled)],
+        "feature string, row_count bigint, baseline_auc double, shuffled_auc double",
+    ).withColumn("importance", F.col("baseline_auc") - F.col("shuffled_auc"))

@@ -77,7 +77,7 @@ def fit_random_forests(
         group = [setting for setting in settings if slots_per_split(setting) == tried]
         draws, leaf_sizes = range(largest(group, "num_trees")), values_of(group, "min_leaf_rows")
         plans = [TreePlan(Sample(fold, draw), size) for draw, size in product(draws, leaf_sizes)]
-        trees, _ = grow_trees(training, plans, largest(group, "max_depth"), tried)
+        trees, _ = grow_trees(training, plans, largest(group, "max_depth"), tried, len(fits))
 
         forests, fitted = {}, {}
         for setting in group:
@@ -113,12 +113,17 @@ def grow_trees(
     plans: Sequence[TreePlan],
     max_depth: int,
     slots_per_split: int | None = None,
+    side_by_side: int = 1,
 ) -> tuple[Trees, np.ndarray]:
     """A tree per plan, rooted at the plan's position, and each node's rows and positives.
 
-    The value of every node, inner ones too, is its share of positives.
+    The value of every node, inner ones too, is its share of positives. `side_by_side` is the
+    number of such calls that share the cores.
     """
     cells, growth = training.cells, _Growth(len(plans))
+    cores = training.spark.sparkContext.defaultParallelism / side_by_side
+    shares = min(len(plans), math.ceil(cores / cells.partitions))
+    table = cells.for_growing(shares)
     counters = Counters.of(cells.layout, [len(edges) for edges in cells.edges])
     samples = [plan.sample for plan in plans]
     # A generator per tree, so that a tree is the same whichever others are grown with it.
@@ -139,8 +144,9 @@ def grow_trees(
             growth.open_nodes,
             growth.tree_of_node,
             tried=draw_slots() if slots_per_split else None,
+            shares=shares,
         )
-        partial_counts = cells.table.mapInArrow(level.count_partition, histograms.SCHEMA)
+        partial_counts = table.mapInArrow(level.count_partition, histograms.SCHEMA)
         splits = best_splits(partial_counts, plans, cells.layout.first_number_slot)
         growth.add_level(splits.toArrow().sort_by("node"))
 

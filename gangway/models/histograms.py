@@ -4,21 +4,19 @@ This is a partial aggregation. Written in SQL it would first explode every cell
 and column, some ten thousand of them for a grid of forests.
 """
 
-import sys
 from collections.abc import Iterator, Sequence
+from functools import reduce
 from itertools import groupby, islice
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext, cloudpickle
+import pyarrow.compute as pc
 
+from gangway.functions.draws import mix, poisson
 from gangway.models.classifier import Trees
 from gangway.models.layout import Layout
 
-# Tasks receive this module's code with their closure, so executors need not install the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 SCHEMA = "tree int, node int, slot int, bin int, row_count double, positives double"
 _COLUMNS = [column.split()[0] for column in SCHEMA.split(",")]
 
@@ -35,14 +33,15 @@ class Sample(NamedTuple):
     held_out: int | None
     draw: int | None = None
 
-    def counts(self, per_fold: np.ndarray, seed: Sequence[int]) -> np.ndarray:
+    def counts(self, per_fold: np.ndarray, hashes: np.ndarray) -> np.ndarray:
         """Each cell's rows and positives in the sample, from an array of label by fold by cell.
 
         A bootstrap takes each row Poisson(1) times, and so a cell of n rows Poisson(n) times.
+        `hashes`, by label and cell, decide those numbers.
         """
         by_label = per_fold.sum(1) - (0 if self.held_out is None else per_fold[:, self.held_out])
         if self.draw is not None:
-            by_label = np.random.default_rng([*seed, self.draw + 1]).poisson(by_label)
+            by_label = poisson(by_label, mix(hashes + np.uint64(self.draw)))
         return np.array([by_label.sum(0), by_label[1]], float)
 
 
@@ -76,7 +75,8 @@ class Counters(NamedTuple):
 class Level(NamedTuple):
     """Trees grown so far, with a sample each, and their `open_nodes` in the order of the trees.
 
-    `tried` has a column per open node with the slots that it may split on; None allows all.
+    `tried` has a column per open node with the slots that it may split on; None allows all. The
+    trees are dealt into `shares`, so that even a few large partitions give every core work.
     """
 
     layout: Layout
@@ -87,32 +87,46 @@ class Level(NamedTuple):
     open_nodes: np.ndarray
     tree_of_node: np.ndarray
     tried: np.ndarray | None
+    shares: int
 
     def count_partition(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The non-zero counts of a partition of `Cells.table`, whose size is bounded."""
+        """The non-zero counts of a partition of `Cells.for_growing`, whose size is bounded."""
         if not (received := list(batches)):
             return
         cells = pa.concat_batches(received)
-        codes = np.array([cells[name].to_numpy() for name in self.layout.code_names])
-        by_label = [cells[name].flatten().to_numpy() for name in ("negatives", "positives")]
-        per_fold = np.array([counts.reshape(len(cells), -1).T for counts in by_label])
-        for block, slots in self.layout.blocks(codes, np.uint8):
-            seed = [self.seed, TaskContext.get().partitionId(), block.start]
-            per_tree = self._count_block(codes[:, block], slots, per_fold[..., block], seed)
+        for share in cells["share"].unique().to_pylist():
+            per_tree = self._count_share(cells.filter(pc.equal(cells["share"], share)), share)
             while some := list(islice(per_tree, TREES_PER_BATCH)):
                 *keys, row_count, positives = (np.concatenate(column) for column in zip(*some))
                 keys = [column.astype(np.int32) for column in keys]
                 yield pa.record_batch([*keys, row_count, positives], _COLUMNS)
 
+    def _count_share(self, cells: pa.RecordBatch, share: int) -> Iterator[list[np.ndarray]]:
+        codes = np.array([cells[name].to_numpy() for name in self.layout.code_names])
+        by_label = [cells[name].flatten().to_numpy() for name in ("negatives", "positives")]
+        per_fold = np.array([counts.reshape(len(cells), -1).T for counts in by_label])
+        # A cell's draws follow from the seed, the label and its codes, wherever it lies.
+        labels = mix(np.array([[2 * self.seed], [2 * self.seed + 1]]))
+        hashes = reduce(lambda so_far, code: mix(so_far ^ code), codes.astype(np.uint64), labels)
+        own_trees = np.array_split(np.unique(self.tree_of_node), self.shares)[share]
+        for block, slots in self.layout.blocks(codes, np.uint8):
+            parts = (whole[..., block] for whole in (codes, per_fold, hashes))
+            yield from self._count_block(own_trees, slots, *parts)
+
     def _count_block(
-        self, codes: np.ndarray, slots: np.ndarray, per_fold: np.ndarray, seed: Sequence[int]
+        self,
+        own_trees: np.ndarray,
+        slots: np.ndarray,
+        codes: np.ndarray,
+        per_fold: np.ndarray,
+        hashes: np.ndarray,
     ) -> Iterator[list[np.ndarray]]:
         counters_of_cell, counter_count = self.counters.of_cells(codes), len(self.counters.slot)
         place_of_node = np.full(len(self.trees.slot), -1)
         place_of_node[self.open_nodes] = np.arange(len(self.open_nodes))
 
-        for sample, trees in groupby(np.unique(self.tree_of_node), lambda tree: self.samples[tree]):
-            counts = sample.counts(per_fold, seed)
+        for sample, trees in groupby(own_trees, lambda tree: self.samples[tree]):
+            counts = sample.counts(per_fold, hashes)
             drawn = np.flatnonzero(counts[0])
             own_slots, own_counters = slots.take(drawn, 0), counters_of_cell.take(drawn, 1)
             weights = np.tile(counts.take(drawn, 1), len(own_counters))

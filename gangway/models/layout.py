@@ -4,19 +4,14 @@ Rows travel as *codes*: one index per categorical column, then one double per nu
 expanded to slots only where needed, so shuffles and Arrow batches do not grow with the labels.
 """
 
-import sys
 from collections.abc import Iterator, Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Tasks receive this module's code with their closure, so executors need not install the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 MAX_BLOCK_VALUES = 4_000_000
 
 

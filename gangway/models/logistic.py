@@ -1,36 +1,32 @@
-"""Elastic-net logistic regression: one fit with MLlib, or a whole grid in shared passes.
+"""Elastic-net logistic regression, for one setting or a whole grid in shared passes.
 
 The objective is the mean log loss plus
 `penalty * (l1_share * sum(|v|) + (1 - l1_share) / 2 * sum(v^2))`, where v is each weight times its
 slot's sample standard deviation. The intercept is not penalised and constant slots get weight 0.
 
-MLlib reads the data dozens of times per fit, which a grid multiplies by its settings and folds.
-Newton's method needs under ten passes, and one pass can serve all fits at once.
+A fit reads the data dozens of times, which a grid would multiply by its settings and folds. Here
+one pass sums the loss and gradient of every fit that has not yet converged. Fits do not affect
+one another, so a setting gives the same weights alone as in a grid.
 """
 
 from collections.abc import Iterator, Sequence
-from functools import cache, partial
-from itertools import islice, product
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gangway.models.classifier import Classifier
-from gangway.models.grids import LOGISTIC_REGRESSION, Setting, largest
+from gangway.models.classifier import Classifier, check_shippable
+from gangway.models.grids import LOGISTIC_REGRESSION, Setting
 from gangway.models.layout import Layout
-from gangway.models.newton import Derivatives, newton_steps
-from gangway.models.training_set import PARALLEL_FITS, Fitted, TrainingSet
-from gangway.session import run_together, spread
+from gangway.models.quasi_newton import Descent
+from gangway.models.training_set import Fitted, TrainingSet
+from gangway.session import spread
 
-# A shared pass sums a square matrix per fit. Beyond this many numbers MLlib fits them one by one.
-MAX_SHARED_SUMS = 2_000_000
-
-# Tighter than MLlib's default, because standardising magnifies the error of a rare label's weight.
-MLLIB_TOLERANCE = 1e-7
+# A fit has converged once another step promises to lower the objective by less than this.
+TOLERANCE = 1e-13
 
 
 class Solution(NamedTuple):
@@ -39,12 +35,25 @@ class Solution(NamedTuple):
 
 
 class _Scaling(NamedTuple):
-    """Of a fit's training rows: their number, slot means, and 1 / deviation or 0 if constant."""
+    """A fit's training rows: their number and log odds, and per slot mean and 1 / deviation.
+
+    The `factor` of a constant slot is 0.
+    """
 
     row_count: float
+    log_odds: float
     mean: np.ndarray
     factor: np.ndarray
 
+    def unscaled(self, coefficients: np.ndarray) -> np.ndarray:
+        """The intercept and weights for raw slots, from those for standardised ones."""
+        weights = coefficients[1:] * self.factor + 0.0
+        return np.append(coefficients[0] - np.sum(weights * self.mean), weights)
+
+    def scaled_gradient(self, sums: np.ndarray) -> np.ndarray:
+        """The mean gradient for standardised slots, from the summed one for raw slots."""
+        return np.append(sums[0], (sums[1:] - sums[0] * self.mean) * self.factor) / self.row_count
+
 
 Solved = dict[tuple[Setting, int | None], Solution]
 
@@ -65,65 +74,55 @@ def penalty_path(training: TrainingSet, settings: Sequence[Setting]) -> list[Sol
 def _solve(
     training: TrainingSet, settings: Sequence[Setting], held_out: Sequence[int | None]
 ) -> Solved:
-    keys = list(product(settings, held_out))
-    if len(keys) > 1 and len(keys) * (training.layout.width + 2) ** 2 <= MAX_SHARED_SUMS:
-        return _solve_together(training, settings, held_out)
-    fits = [partial(_solve_alone, training, *key) for key in keys]
-    return dict(zip(keys, run_together(training.spark, fits, PARALLEL_FITS)))
-
-
-def _solve_alone(training: TrainingSet, setting: Setting, held_out: int | None) -> Solution:
-    estimator = LogisticRegression(
-        regParam=setting["penalty"],
-        elasticNetParam=setting["l1_share"],
-        maxIter=setting["max_iter"],
-        tol=MLLIB_TOLERANCE,
-    )
-    rows = training.rows if held_out is None else training.rows.where(F.col("fold_no") != held_out)
-    if rows.isEmpty():
-        raise ValueError("there are no usable rows to train on")
-    model = estimator.fit(rows.select(training.mllib_features(), "label"))
-    weights = tuple(model.coefficients.toArray().tolist())
-    classifier = Classifier(LOGISTIC_REGRESSION, model.intercept, weights)
-    return Solution(classifier, model.summary.objectiveHistory[-1])
-
-
-def _solve_together(
-    training: TrainingSet, settings: Sequence[Setting], held_out: Sequence[int | None]
-) -> Solved:
-    """Settings that differ only in `max_iter` are one fit, read off at different iterations."""
-    penalties = dict.fromkeys((setting["penalty"], setting["l1_share"]) for setting in settings)
-    fits = [(*penalty, fold) for fold in held_out for penalty in penalties]
-    fold_of_fit = [fold for _, _, fold in fits]
-    is_weight = np.arange(training.layout.width + 1) > 0
-    lasso = np.outer([penalty * share for penalty, share, _ in fits], is_weight)
-    ridge = np.outer([penalty * (1 - share) for penalty, share, _ in fits], is_weight)
+    """Settings that differ only in `max_iter` are one fit, read off after different steps."""
+    groups: dict[tuple[float, float], list[Setting]] = {}
+    for setting in settings:
+        groups.setdefault((setting["penalty"], setting["l1_share"]), []).append(setting)
+    check_shippable(len(groups) * len(held_out) * training.layout.width)
 
     rows = spread(training.rows).persist()
     try:
         scalings = _learn_scalings(training, rows, held_out)
-        derivatives = partial(_derivatives, rows, training.layout, scalings, fold_of_fit)
-        steps = newton_steps(derivatives, lasso, ridge)
-        history = list(islice(steps, largest(settings, "max_iter") + 1))
+        fits = [_Fit(group, *each) for group, each in product(groups.values(), scalings.items())]
+        while running := [fit for fit in fits if fit.waiting]:
+            folds, trials = zip(*((fit.held_out, fit.trial()) for fit in running))
+            found = _losses_and_gradients(rows, training.layout, folds, trials)
+            for fit, sums in zip(running, found):
+                fit.advance(sums)
     finally:
         rows.unpersist()
+    return {key: solution for fit in fits for key, solution in fit.solved.items()}
+
 
-    @cache
-    def solution(fit: int, iteration: int) -> Solution:
-        coefficients, objectives = history[iteration]
-        scaling = scalings[fold_of_fit[fit]]
-        weights = coefficients[fit, 1:] * scaling.factor + 0.0
-        intercept = float(coefficients[fit, 0] - weights @ scaling.mean)
-        classifier = Classifier(LOGISTIC_REGRESSION, intercept, tuple(weights.tolist()))
-        return Solution(classifier, float(objectives[fit]))
-
-    return {
-        (setting, fold): solution(
-            fits.index((setting["penalty"], setting["l1_share"], fold)),
-            min(setting["max_iter"], len(history) - 1),
+class _Fit:
+    """The search for one penalty on the rows outside one fold, in standardised slots."""
+
+    def __init__(self, settings: list[Setting], held_out: int | None, scaling: _Scaling):
+        self.waiting, self.held_out, self.solved = settings, held_out, {}
+        penalty, share = settings[0]["penalty"], settings[0]["l1_share"]
+        is_weight = np.arange(len(scaling.mean) + 1) > 0
+        self._scaling, self._ridge = scaling, penalty * (1 - share) * is_weight
+        self._search = Descent(
+            scaling.log_odds * ~is_weight, penalty * share * is_weight, TOLERANCE
         )
-        for setting, fold in product(settings, held_out)
-    }
+
+    def trial(self) -> np.ndarray:
+        return self._scaling.unscaled(self._search.trial)
+
+    def advance(self, sums: np.ndarray) -> None:
+        """Take the loss and gradient at `trial`, and solve the settings that end there."""
+        search, scaling = self._search, self._scaling
+        pull = self._ridge * search.trial
+        loss = sums[0] / scaling.row_count + np.sum(pull * search.trial) / 2
+        search.report(loss, scaling.scaled_gradient(sums[1:]) + pull)
+
+        steps = np.inf if search.is_done else search.steps
+        if due := [setting for setting in self.waiting if setting["max_iter"] <= steps]:
+            intercept, *weights = scaling.unscaled(search.point).tolist()
+            classifier = Classifier(LOGISTIC_REGRESSION, intercept, tuple(weights))
+            solution = Solution(classifier, float(search.value))
+            self.solved |= {(setting, self.held_out): solution for setting in due}
+            self.waiting = [setting for setting in self.waiting if setting not in due]
 
 
 def _learn_scalings(
@@ -132,63 +131,69 @@ def _learn_scalings(
     """One pass for the moments of each fold and slot, which are then pooled per held-out fold."""
     layout, statistics = training.layout, (F.count, F.avg, F.var_pop, F.min, F.max)
     found = (
-        rows.select("fold_no", F.inline(layout.entries(training.codes)))
+        rows.select("fold_no", "label", F.inline(layout.entries(training.codes)))
         .groupBy("fold_no", F.coalesce("slot", F.lit(layout.width)))
-        .agg(*(statistic("value") for statistic in statistics))
+        .agg(*(statistic("value") for statistic in statistics), F.sum("label"))
         .collect()
     )
-    moments = np.tile([0.0, 0.0, 0.0, np.inf, -np.inf], (training.folds, layout.width + 1, 1))
+    moments = np.tile([0.0, 0.0, 0.0, np.inf, -np.inf, 0.0], (training.folds, layout.width + 1, 1))
     for fold, slot, *values in found:
         moments[fold, slot] = values
 
     def pooled(kept: np.ndarray) -> _Scaling:
-        total = kept[..., 0].sum() / len(training.codes)
+        total, positives = kept[..., [0, -1]].sum((0, 1)) / len(training.codes)
         if not total:
             raise ValueError("there are no usable rows to train on")
-        count, mean, variance, low, high = kept[:, :-1].transpose(2, 0, 1)
+        count, mean, variance, low, high, _ = kept[:, :-1].transpose(2, 0, 1)
         zeros, overall = total - count.sum(0), (count * mean).sum(0) / total
         squares = (count * (variance + (mean - overall) ** 2)).sum(0) + zeros * overall**2
         varies = ((low.min(0) < high.max(0)) | (zeros > 0)) & (squares > 0)
         precision = np.divide(total - 1, squares, out=np.zeros_like(squares), where=varies)
-        return _Scaling(total, overall, np.sqrt(precision))
+        # Rows of a single label get odds so long that their fit ends where it starts.
+        log_odds = np.log(max(positives, 1e-18) / max(total - positives, 1e-18))
+        return _Scaling(total, log_odds, overall, np.sqrt(precision))
 
     return {fold: pooled(moments[np.arange(training.folds) != fold]) for fold in held_out}
 
 
-def _derivatives(
-    rows: DataFrame,
-    layout: Layout,
-    scalings: dict[int | None, _Scaling],
-    fold_of_fit: Sequence[int | None],
-    fits: np.ndarray,
-    coefficients: np.ndarray,
-) -> Derivatives:
-    """One pass: the mean log loss, its gradient and its Hessian for each of the given fits."""
-    size, folds = layout.width + 1, [fold_of_fit[fit] for fit in fits]
-    per_fold = [
-        (fold, *scalings[fold], [at for at, own in enumerate(folds) if own == fold])
-        for fold in dict.fromkeys(folds)
-    ]
-
-    def terms(x: np.ndarray, y: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        log_odds = weights @ x
+def _losses_and_gradients(
+    rows: DataFrame, layout: Layout, folds: Sequence[int | None], trials: Sequence[np.ndarray]
+) -> np.ndarray:
+    """One pass. Per fit: the summed log loss outside its fold, then its gradient.
+
+    A category's index looks its weight up, so a row costs the same for any number of labels.
+    """
+    starts = np.cumsum([1, *layout.label_counts])
+    category_count = len(layout.label_counts)
+
+    def terms(label: np.ndarray, codes: list[np.ndarray], trial: np.ndarray) -> np.ndarray:
+        indices, numbers = codes[:category_count], codes[category_count:]
+        intercept, *by_label, by_number = np.split(trial, starts)
+        log_odds = np.full(len(label), intercept[0])
+        for weights, index in zip(by_label, indices):
+            log_odds += np.append(weights, 0).take(index)
+        for weight, values in zip(by_number, numbers):
+            log_odds += weight * values
         softplus = np.maximum(log_odds, 0) + np.log1p(np.exp(-np.abs(log_odds)))
-        p = np.exp(log_odds - softplus)
-        scaled = x * np.sqrt(p * (1 - p))
-        return np.concatenate([softplus.sum() - y @ log_odds, x @ (p - y), scaled @ scaled.T], None)
+        error = np.exp(log_odds - softplus) - label
+        return np.hstack(
+            [
+                np.sum(softplus - label * log_odds),
+                error.sum(),
+                *(np.bincount(i, error, len(own) + 1)[:-1] for i, own in zip(indices, by_label)),
+                *(np.sum(error * values) for values in numbers),
+            ]
+        )
 
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((len(folds), 1 + size + size * size))
+        sums = np.zeros((len(folds), layout.width + 2))
         for batch in batches:
-            fold_no, label, *codes = (column.to_numpy() for column in batch.columns)
-            for block, slots in layout.blocks(codes):
-                for held_out, row_count, mean, factor, positions in per_fold:
-                    trains = fold_no[block] != held_out
-                    y = label[block][trains]
-                    x = np.ones((size, len(y)))
-                    x[1:] = ((slots[trains] - mean) * factor).T
-                    for position in positions:
-                        sums[position] += terms(x, y, coefficients[position]) / row_count
+            fold_no, *columns = (column.to_numpy() for column in batch.columns)
+            for held_out in set(folds):
+                trains = fold_no != held_out
+                label, *codes = (column[trains] for column in columns)
+                for position in (at for at, fold in enumerate(folds) if fold == held_out):
+                    sums[position] += terms(label, codes, trials[position])
         yield pa.record_batch([np.arange(sums.size), sums.ravel()], ["position", "part"])
 
     summed = (
@@ -197,6 +202,4 @@ def _derivatives(
         .agg(F.sum("part").alias("total"))
         .toArrow()
     )
-    sums = summed.sort_by("position")["total"].to_numpy().reshape(len(fits), -1)
-    loss, gradient, hessian = np.split(sums, [1, 1 + size], axis=1)
-    return Derivatives(loss.ravel(), gradient, hessian.reshape(-1, size, size))
+    return summed.sort_by("position")["total"].to_numpy().reshape(len(folds), -1)

@@ -1,5 +1,6 @@
 """The fitted preprocessor: fill values and category labels, applied as plain SQL expressions."""
 
+import zlib
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -14,10 +15,7 @@ from gangway.functions.values import as_category, finite, finite_mean, literal_a
 from gangway.models.layout import Layout, one_hot
 from gangway.operators.categories import count_categories
 from gangway.roles import Roles
-from gangway.session import collect_bounded, run_together
-
-# Every label is a slot of every vector. Columns with more values belong in `frequency_index`.
-MAX_LABELS = 100_000
+from gangway.session import collect_bounded, limit, run_together
 
 SLOT_SCHEMA = "slot int, source_column string, category string, fill_value double"
 
@@ -51,7 +49,7 @@ class Preprocessor:
         labels, means = run_together(
             rows.sparkSession,
             [
-                partial(_learn_labels, grouped, roles.categorical, MAX_LABELS * len(groups)),
+                partial(_learn_labels, grouped, roles.categorical, len(groups)),
                 partial(_learn_means, grouped, roles.numeric),
             ],
         )
@@ -80,10 +78,17 @@ class Preprocessor:
         return [Slot(position, *meaning) for position, meaning in enumerate(meanings)]
 
     def index(self, column: str) -> Column:
-        """The value's position among the labels; their number for a null or unknown value."""
-        labels = self.labels[column]
-        from_one = F.array_position(literal_array(labels, "string"), as_category(column))
-        return F.pmod(F.coalesce(from_one, F.lit(0)) - 1, len(labels) + 1).cast("int")
+        """The value's position among the labels; their number for a null or unknown value.
+
+        Spark searches a map entry by entry, so the labels are hashed into as many small maps.
+        """
+        labels, value = self.labels[column], as_category(column)
+        buckets = [{} for _ in range(len(labels) + 1)]
+        for position, label in enumerate(labels):
+            buckets[zlib.crc32(label.encode()) % len(buckets)][label] = position
+        bucket_no = (F.crc32(value.cast("binary")) % len(buckets)).cast("int")
+        position = literal_array(buckets, "map<string, int>")[bucket_no][value]
+        return F.coalesce(position, F.lit(len(labels)))
 
     def is_unknown(self, column: str) -> Column:
         """The value has no slot, so it is encoded as all zeros."""
@@ -110,12 +115,13 @@ class Preprocessor:
 
 
 def _learn_labels(
-    grouped: DataFrame, columns: Sequence[str], limit: int
+    grouped: DataFrame, columns: Sequence[str], group_count: int
 ) -> dict[tuple[int, str], list[str]]:
     labels = defaultdict(list)
     if columns:
         counts = count_categories(grouped, columns, by=["fit_group"]).where("category IS NOT NULL")
-        found = collect_bounded(counts, limit, "labels to one-hot encode")
+        setting = "spark.gangway.maxLabels"
+        found = collect_bounded(counts, limit(setting) * group_count, f"labels; see {setting}")
         order = [("row_count", "descending"), ("category", "ascending")]
         for entry in found.sort_by(order).to_pylist():
             labels[entry["fit_group"], entry["feature"]].append(entry["category"])

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from gangway.functions.row_checks import is_scorable
 from gangway.functions.values import literal_array
-from gangway.models.classifier import LOG_ODDS_FACTOR, Classifier, check_shippable
+from gangway.models.classifier import Classifier, check_shippable
+from gangway.models.grids import LOGISTIC_REGRESSION
 from gangway.models.layout import Layout
 from gangway.models.preprocessor import Preprocessor
 from gangway.operators.metrics import DECISION_THRESHOLD
@@ -35,8 +36,8 @@ class Model:
     def probability(self) -> Column:
         """The probability of label 1; null for a row that lacks a required column."""
         layout, codes = self.preprocessor.layout, self.preprocessor.codes()
-        if self.classifier.weights and self.classifier.family in LOG_ODDS_FACTOR:
-            value = _linear_probability(self.classifier, layout, codes)
+        if _is_linear(self.classifier):
+            value = linear_probability(F.lit(0), [self.classifier], layout, codes)
         else:
             value = panel_probabilities(F.lit(0), codes, {0: (layout, [self.classifier])})[0]
         return F.when(is_scorable(self.preprocessor.roles), value)
@@ -66,15 +67,18 @@ def routed_probability(route: Column, models: Mapping[int, Model]) -> Column:
 
     The models share their roles but may differ in everything else.
     """
-    roles = next(iter(models.values())).preprocessor.roles
-    alternatives = zip(*(model.preprocessor.codes() for model in models.values()))
-    codes = [
-        F.coalesce(*(F.when(route == key, code) for key, code in zip(models, options)))
-        for options in alternatives
-    ]
-    panels = {key: (model.preprocessor.layout, [model.classifier]) for key, model in models.items()}
-    routed = is_scorable(roles) & route.isin(*models)
-    return F.when(routed, panel_probabilities(route, codes, panels)[0])
+    forests = {key: model for key, model in models.items() if not _is_linear(model.classifier)}
+    choices = [F.when(route == key, models[key].probability()) for key in models.keys() - forests]
+    if forests:
+        roles = next(iter(models.values())).preprocessor.roles
+        codes = [
+            F.coalesce(*(F.when(route == key, code) for key, code in zip(forests, options)))
+            for options in zip(*(model.preprocessor.codes() for model in forests.values()))
+        ]
+        panels = {key: (own.preprocessor.layout, [own.classifier]) for key, own in forests.items()}
+        routed = is_scorable(roles) & route.isin(*forests)
+        choices.append(F.when(routed, panel_probabilities(route, codes, panels)[0]))
+    return F.coalesce(*choices)
 
 
 def version_in_force(moment: Column, models: Sequence[Model]) -> Column:
@@ -116,12 +120,24 @@ def panel_probabilities(
     return probabilities(route, *codes)
 
 
-def _linear_probability(classifier: Classifier, layout: Layout, codes: Sequence[Column]) -> Column:
-    """A category's index looks its weight up directly; no one-hot vector is built."""
-    total, weights = F.lit(classifier.intercept), list(classifier.weights)
-    for index, count in zip(codes, layout.label_counts):
-        total += literal_array([*weights[:count], 0.0], "double")[index]
-        weights = weights[count:]
-    for value, weight in zip(codes[len(layout.label_counts) :], weights, strict=True):
-        total += weight * value
-    return 1 / (1 + F.exp(-LOG_ODDS_FACTOR[classifier.family] * total))
+def linear_probability(
+    position: Column, classifiers: Sequence[Classifier], layout: Layout, codes: Sequence[Column]
+) -> Column:
+    """Each row's probability by the logistic regression at its `position` among `classifiers`.
+
+    A category's index looks its weight up directly; no one-hot vector is built.
+    """
+    weights = np.array([classifier.weights for classifier in classifiers])
+    check_shippable(weights.size)
+    *by_label, by_number = np.split(weights, np.cumsum(layout.label_counts, dtype=int), axis=1)
+    total = literal_array([each.intercept for each in classifiers], "double")[position]
+    for index, own in zip(codes, by_label):
+        with_unknown = np.pad(own, [(0, 0), (0, 1)])
+        total += literal_array(with_unknown.tolist(), "array<double>")[position][index]
+    for value, own in zip(codes[len(by_label) :], by_number.T, strict=True):
+        total += literal_array(own.tolist(), "double")[position] * value
+    return 1 / (1 + F.exp(-total))
+
+
+def _is_linear(classifier: Classifier) -> bool:
+    return classifier.family == LOGISTIC_REGRESSION and bool(classifier.weights)

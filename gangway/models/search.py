@@ -9,16 +9,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gangway.functions.row_checks import is_usable
-from gangway.functions.splits import FOLDS, SEED, random_fold
+from gangway.functions.splits import FOLDS, SEED
 from gangway.models import grids
 from gangway.models.boosting import fit_boosted_trees
 from gangway.models.forests import fit_decision_trees, fit_random_forests
 from gangway.models.grids import Setting
 from gangway.models.logistic import fit_logistic_regressions
 from gangway.models.preprocessor import Preprocessor
-from gangway.models.scoring import Model, panel_probabilities, routed_probability
+from gangway.models.scoring import (
+    Model,
+    linear_probability,
+    panel_probabilities,
+    routed_probability,
+)
 from gangway.models.training_set import Fitted, TrainingSet
 from gangway.operators.metrics import rate_scores
+from gangway.operators.splitting import with_folds
 from gangway.roles import Roles
 from gangway.session import run_together, spread
 
@@ -97,8 +103,7 @@ def score_out_of_fold(
     Unlike in `cross_validate`, the means and labels are also learned from the other folds only.
     """
     fold_no = F.col("fold_no")
-    usable = table.where(is_usable(roles))
-    usable = usable.withColumn("fold_no", random_fold(roles.key or table.columns, folds, seed))
+    usable = with_folds(table.where(is_usable(roles)), roles.key, folds, seed)
     other_folds = F.explode(F.array_remove(F.lit(list(range(folds))), fold_no))
     preprocessors = Preprocessor.fit_per_group(usable, roles, other_folds, range(folds))
 
@@ -137,13 +142,17 @@ def _validate(
     if settings[0].family == grids.LOGISTIC_REGRESSION:
         positive = F.col("label").cast("bigint")
         rows = spread(training.rows).withColumns({"positives": positive, "negatives": 1 - positive})
+        classifiers = [classifier for _, panel in panels.values() for classifier in panel]
+        position = F.col("fold_no") * len(distinct) + F.col("model_no")
+        score = linear_probability(position, classifiers, training.layout, training.codes)
+        per_model = rows.withColumn("model_no", F.explode(F.lit(list(range(len(distinct))))))
+        scored = per_model.withColumn("score", score)
     else:
-        rows = training.cells.for_validation()
-    scores = F.posexplode(panel_probabilities(F.col("fold_no"), training.codes, panels))
-    tallies = (
-        rows.select("fold_no", "positives", "negatives", scores.alias("model_no", "score"))
-        .groupBy("model_no", "fold_no", "score")
-        .agg(F.sum("positives").alias("positives"), F.sum("negatives").alias("negatives"))
+        scores = F.posexplode(panel_probabilities(F.col("fold_no"), training.codes, panels))
+        rows = spread(training.cells.for_validation())
+        scored = rows.select("*", scores.alias("model_no", "score"))
+    tallies = scored.groupBy("model_no", "fold_no", "score").agg(
+        F.sum("positives").alias("positives"), F.sum("negatives").alias("negatives")
     )
     keys = list(distinct)
     rated = rate_scores(tallies, by=["model_no", "fold_no"]).collect()

@@ -2,16 +2,18 @@
 
 from threading import Lock
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gangway.functions.row_checks import is_usable
-from gangway.functions.splits import FOLDS, SEED, random_fold
+from gangway.functions.splits import FOLDS, SEED
+from gangway.models.bins import MAX_BINS
 from gangway.models.cells import Cells
 from gangway.models.classifier import Classifier
 from gangway.models.grids import Setting
 from gangway.models.preprocessor import Preprocessor
+from gangway.operators.splitting import with_folds
+from gangway.session import checkpointed
 
 # Fits of a family in progress at a time. One fit is a chain of short jobs with idle gaps between.
 PARALLEL_FITS = 20
@@ -23,11 +25,17 @@ Fitted = dict[tuple[Setting, int | None], Classifier]
 class TrainingSet:
     """Usable `rows` as `fold_no`, `label` and the preprocessor's codes.
 
-    A fit names the fold that it holds out, or None to train on all rows.
+    A fit names the fold that it holds out, or None to train on all rows. Trees split a number
+    only between its at most `max_bins` bins.
     """
 
     def __init__(
-        self, table: DataFrame, preprocessor: Preprocessor, folds: int = FOLDS, seed: int = SEED
+        self,
+        table: DataFrame,
+        preprocessor: Preprocessor,
+        folds: int = FOLDS,
+        seed: int = SEED,
+        max_bins: int = MAX_BINS,
     ):
         roles = preprocessor.roles
         self.spark = table.sparkSession
@@ -35,11 +43,14 @@ class TrainingSet:
         self.layout = preprocessor.layout
         self.folds = folds
         self.seed = seed
-        self.rows = table.where(is_usable(roles)).select(
-            random_fold(roles.key or table.columns, folds, seed).alias("fold_no"),
+        self.max_bins = max_bins
+        rows = with_folds(table.where(is_usable(roles)), roles.key, folds, seed).select(
+            "fold_no",
             F.col(roles.label).cast("double").alias("label"),
             *(code.alias(name) for code, name in zip(preprocessor.codes(), self.layout.code_names)),
         )
+        # Folds without a key take a shuffle, which every pass would otherwise repeat.
+        self.rows = rows if roles.key else checkpointed(rows)
         self._cells: Cells | None = None
         self._counting = Lock()
 
@@ -52,10 +63,5 @@ class TrainingSet:
         """Counted when the first tree needs them, then shared by all fits, concurrent ones too."""
         with self._counting:
             if self._cells is None:
-                self._cells = Cells.count(self.rows, self.layout, self.folds)
+                self._cells = Cells.count(self.rows, self.layout, self.folds, self.max_bins)
             return self._cells
-
-    def mllib_features(self) -> Column:
-        """Codes as MLlib's `features` vector. The metadata saves it a job to find the width."""
-        vector = array_to_vector(self.layout.vector(self.codes))
-        return vector.alias("features", metadata={"ml_attr": {"num_attrs": self.layout.width}})

@@ -1,45 +1,51 @@
-"""Splitting records that have no key, and may be repeated, into a training and a test set."""
+"""Splits and folds for records that have no key and may be repeated."""
 
-import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gangway.functions.splits import SEED, TRAIN_PERCENT, random_split, split_of_bucket
-from gangway.operators.ordering import number_rows
-from gangway.session import checkpointed
+from gangway.functions.splits import FOLDS, SEED, TRAIN_PERCENT, random_fold, random_split
+from gangway.session import shuffle_partitions
 
-# This many copies of a record always stay together, however small the table.
-FEW_COPIES = 4
-
-# At most this many records can count as common, which bounds the broadcast of their hashes.
-MAX_COMMON_RECORDS = 1_000_000
+COPIES_PER_BLOCK = 4096
 
 
 def split_records(
     records: DataFrame, train_percent: int = TRAIN_PERCENT, seed: int = SEED
 ) -> DataFrame:
-    """Add `split`, 'train' or 'test', the same whatever the partitioning. Reads `records` often.
+    """Add `split`, 'train' or 'test', drawn from each record's content and copy number.
+
+    Neither the partitioning nor other records have any say in where a record goes.
+    """
+    split = random_split([*records.columns, "copy_no"], train_percent, seed)
+    return number_copies(records).select(*records.columns, split.alias("split"))
+
+
+def with_folds(
+    rows: DataFrame, key: Sequence[str], folds: int = FOLDS, seed: int = SEED
+) -> DataFrame:
+    """Add `fold_no`, drawn from the `key`, or without one from content and copy number."""
+    if key:
+        return rows.withColumn("fold_no", random_fold(key, folds, seed))
+    fold_no = random_fold([*rows.columns, "copy_no"], folds, seed)
+    return number_copies(rows).withColumn("fold_no", fold_no).drop("copy_no")
+
+
+def number_copies(rows: DataFrame) -> DataFrame:
+    """Add `copy_no`, which counts equal rows from 0.
 
-    Copies stay together, so that they cannot leak into the test set. The exception is a record so
-    common that it would shift the splits' sizes by as much as chance does: its copies are numbered
-    and dealt out in the wanted proportion.
+    Copies are shuffled as one row with their count, and made again in blocks. Only the blocks
+    after a row's first are dealt out anew, so that a very common row spans many tasks.
     """
-    columns, total = records.columns, records.count()
-    by_content = random_split(columns, train_percent, seed).alias("split")
-    most_together = max(FEW_COPIES, math.isqrt(total) // 4, total // MAX_COMMON_RECORDS)
-
-    hashed = records.withColumn("record_hash", F.xxhash64(*columns))
-    counts = hashed.groupBy("record_hash").count()
-    common = checkpointed(counts.where(F.col("count") > most_together).drop("count"))
-    if not common.count():
-        return records.select(*columns, by_content)
-
-    copies, others = (
-        hashed.join(F.broadcast(common), "record_hash", how) for how in ("semi", "anti")
+    counted = rows.groupBy(*rows.columns).agg((F.count("*") - 1).alias("last_copy"))
+    block_starts = F.sequence(F.lit(COPIES_PER_BLOCK), "last_copy", F.lit(COPIES_PER_BLOCK))
+    later_blocks = (
+        counted.where(F.col("last_copy") >= COPIES_PER_BLOCK)
+        .withColumn("copy_no", F.explode(block_starts))
+        .repartition(shuffle_partitions(rows), *rows.columns, "copy_no")
     )
-    # The id only spreads equal rows over the ranges; their order does not matter.
-    told_apart = checkpointed(copies.withColumn("copy_id", F.monotonically_increasing_id()))
-    numbered = number_rows(told_apart, [*columns, "copy_id"], "copy_no")
-    in_turn = split_of_bucket(F.col("copy_no") * train_percent % 100, train_percent).alias("split")
-    return others.select(*columns, by_content).unionByName(numbered.select(*columns, in_turn))
+    blocks = counted.withColumn("copy_no", F.lit(0)).unionByName(later_blocks)
+    block_end = F.least("last_copy", F.col("copy_no") + COPIES_PER_BLOCK - 1)
+    copy_no = F.explode(F.sequence("copy_no", block_end))
+    return blocks.select(*rows.columns, copy_no.alias("copy_no"))

@@ -1,5 +1,7 @@
 """The Spark session and what jobs need from it: shared scratch space and bounded collects."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
@@ -26,6 +28,16 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# What may be collected or sent to every task, unless the session setting of that name says more.
+# Going beyond a limit is an error, never a shortened result.
+LIMITS = {
+    # Every label is a slot of every vector. Columns with more values belong in `frequency_index`.
+    "spark.gangway.maxLabels": 100_000,
+    # The weights and tree nodes that one job sends to every task, at about 40 bytes each.
+    "spark.gangway.maxShippedSize": 10_000_000,
+    "spark.gangway.maxLoadedVersions": 1_000,
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -53,10 +65,20 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
+def limit(name: str) -> int:
+    """The present value of one of the LIMITS."""
+    return int(SparkSession.active().conf.get(name, str(LIMITS[name])))
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """Naming this number keeps adaptive execution from merging small but costly partitions."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
 
-    Only a single-machine session may leave it unset; it then gets a temporary folder.
+    Only a single-machine session may leave it unset; it then gets a folder that goes on exit.
     """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -64,6 +86,7 @@ def shared_root(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
         root = tempfile.mkdtemp(prefix="gangway-")
+        atexit.register(shutil.rmtree, root, ignore_errors=True)
     if not context.getCheckpointDir():
         context.setCheckpointDir(root)
     return root.rstrip("/")
@@ -89,11 +112,11 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
-def collect_bounded(rows: DataFrame, limit: int, what: str) -> pa.Table:
-    """Collect rows that must be few. More than `limit` is an error, never a shortened result."""
-    table = rows.limit(limit + 1).toArrow()
-    if table.num_rows > limit:
-        raise ValueError(f"more than {limit:,} {what}")
+def collect_bounded(rows: DataFrame, most: int, what: str) -> pa.Table:
+    """Collect rows that must be few. More than `most` is an error, never a shortened result."""
+    table = rows.limit(most + 1).toArrow()
+    if table.num_rows > most:
+        raise ValueError(f"more than {most:,} {what}")
     return table
 
 

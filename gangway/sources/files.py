@@ -1,17 +1,17 @@
 """Small files and folder listings on whichever file system Spark is configured to use."""
 
 import json
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import Any
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gangway.session import scratch_folder
 
-_PATTERN_CHARACTERS = set("[]{}*?\\")
+_PATTERN_CHARACTER = r"[\[\]{}*?\\]"
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -24,12 +24,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.getFileStatus(location).isDirectory()
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names of a folder's entries; none if it does not exist."""
-    file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return [status.getPath().getName() for status in file_system.listStatus(location)]
+def find_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths under a folder that match a pattern, fetched from the JVM in one piece."""
+    literal = re.sub(_PATTERN_CHARACTER, r"\\\g<0>", folder)
+    file_system, location = _locate(spark, f"{literal}/{pattern}")
+    helper = spark._jvm.org.apache.spark.deploy.SparkHadoopUtil.get()
+    return helper.globPath(file_system, location).mkString("\n").splitlines()
 
 
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
@@ -72,21 +72,29 @@ def check_streamable(spark: SparkSession, path: str) -> None:
 
     For each such file, Spark's file source reads the others of its micro-batch once more.
     """
-    for file in _listing(spark, path).inputFiles():
-        if _PATTERN_CHARACTERS & set(unquote(file)):
-            raise ValueError(f"rename {unquote(file)}: streamed paths cannot hold []{{}}*? or \\")
+    paths = _listing(spark, path).select("path")
+    if found := paths.where(F.col("path").rlike(_PATTERN_CHARACTER)).first():
+        raise ValueError(f"rename {found.path}: streamed paths cannot hold []{{}}*? or \\")
+
+
+def make_folder(spark: SparkSession, folder: str) -> Callable[[], object]:
+    """Make a folder and return what removes it again. A folder that was already there stays."""
+    file_system, location = _locate(spark, folder)
+    if file_system.exists(location):
+        return lambda: None
+    file_system.mkdirs(location)
+    return lambda: file_system.delete(location, True)
 
 
 @contextmanager
 def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     """A new folder in shared storage that is removed again when the block ends."""
     folder = scratch_folder(spark, purpose)
-    file_system, location = _locate(spark, folder)
-    file_system.mkdirs(location)
+    remove = make_folder(spark, folder)
     try:
         yield folder
     finally:
-        file_system.delete(location, True)
+        remove()
 
 
 def _listing(spark: SparkSession, path: str) -> DataFrame:

@@ -4,7 +4,7 @@ from itertools import groupby
 from typing import Any
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import GBTClassificationModel, LogisticRegressionModel
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.feature import ImputerModel, StringIndexerModel, VectorAssembler
 from pyspark.sql import Row, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from gangway.models.preprocessor import Preprocessor
 from gangway.models.scoring import Model
 from gangway.roles import Roles
 
-_FAMILY_OF_CLASS = {
+FAMILY_OF_CLASS = {
     "LogisticRegressionModel": grids.LOGISTIC_REGRESSION,
     "DecisionTreeClassificationModel": grids.DECISION_TREE,
     "RandomForestClassificationModel": grids.RANDOM_FOREST,
@@ -34,7 +34,7 @@ def load_mllib_model(
     """
     reader = spark.read.schema("class string, numFeatures int")
     saved_class, slot_count = reader.json(f"{classifier_path}/metadata").first()
-    family = _FAMILY_OF_CLASS.get(saved_class.rpartition(".")[2])
+    family = FAMILY_OF_CLASS.get(saved_class.rpartition(".")[2])
     if family is None:
         raise ValueError(f"cannot score with a {saved_class}")
 
@@ -43,7 +43,7 @@ def load_mllib_model(
         weights = tuple(linear.coefficients.toArray().tolist())
         classifier, slot_count = Classifier(family, linear.intercept, weights), len(weights)
     else:
-        classifier = Classifier(family, trees=_read_trees(spark, classifier_path, family))
+        classifier = Classifier(family, trees=read_trees(spark, classifier_path, family))
 
     preprocessor = _read_pipeline(PipelineModel.load(pipeline_path), roles)
     if preprocessor.layout.width != slot_count:
@@ -73,17 +73,19 @@ def _read_pipeline(pipeline: PipelineModel, roles: Roles) -> Preprocessor:
     )
 
 
-def _read_trees(spark: SparkSession, path: str, family: str) -> Trees:
+def read_trees(spark: SparkSession, path: str, family: str) -> Trees:
+    """The trees of a model that MLlib saved, from its table of nodes."""
     saved = spark.read.parquet(f"{path}/data")
     if family == grids.DECISION_TREE:
         saved = saved.select(F.lit(0).alias("treeID"), F.struct("*").alias("nodeData"))
-    nodes = saved.select("treeID", "nodeData.*").orderBy("treeID", "id").collect()
+    nodes = sorted(saved.select("treeID", "nodeData.*").collect(), key=lambda row: row[:2])
     by_tree = groupby(nodes, lambda row: row.treeID)
     trees = [[_node(row, family) for row in own] for _, own in by_tree]
 
     weights = [1 / len(trees)] * len(trees)
     if family == grids.BOOSTED_TREES:
-        weights = GBTClassificationModel.load(path).treeWeights
+        listed = spark.read.parquet(f"{path}/treesMetadata").collect()
+        weights = [weight for _, _, weight in sorted(listed)]
     return Trees.from_structs([{"tree_weight": w, "nodes": own} for w, own in zip(weights, trees)])
 
 

@@ -17,9 +17,7 @@ from gangway.models.grids import FAMILIES
 from gangway.models.preprocessor import Preprocessor
 from gangway.models.scoring import Model
 from gangway.roles import Roles
-from gangway.session import collect_bounded, local_frame, run_together
-
-MAX_LOADED_VERSIONS = 1000
+from gangway.session import collect_bounded, limit, local_frame, run_together
 
 _NODE = "struct<slot: int, threshold: double, left_node: int, right_node: int, leaf_value: double>"
 _CLASSIFIER_TYPE = (
@@ -76,7 +74,8 @@ def load_versions(registry: DataFrame, roles: Roles, newest: int | None = None)
     stored = registry.where(F.col("classifier").isNotNull()).orderBy(F.desc("model_version"))
     if newest is not None:
         stored = stored.limit(newest)
-    rows = collect_bounded(stored, MAX_LOADED_VERSIONS, "models to load at once").to_pylist()
+    setting = "spark.gangway.maxLoadedVersions"
+    rows = collect_bounded(stored, limit(setting), f"models to load; see {setting}").to_pylist()
     if len(rows) < (newest or 1):
         raise ModelNotFound(f"the registry holds {len(rows)} of the {newest or 1} models needed")
     models = [

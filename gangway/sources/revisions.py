@@ -5,12 +5,12 @@ successful. Writing the same number again replaces it, so a retried micro-batch
 and a half-written one is never read. Each table has one writer at a time.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gangway.sources.files import exists, list_names
+from gangway.sources.files import find_paths, make_folder
 
 SNAPSHOT_EVERY = 32
 
@@ -31,18 +31,13 @@ class _Revisions:
         return self._read([revision]).drop("revision")
 
     def last_revision(self) -> int | None:
-        return next(self._newest_first(), None)
-
-    def _newest_first(self, as_of: int | None = None) -> Iterator[int]:
-        """The complete revisions. Counting down from `as_of` saves listing a folder of many."""
-        if as_of is None:
-            names = (name.partition("=") for name in list_names(self.spark, self.folder))
-            numbers = sorted(int(number) for key, _, number in names if key == "revision")
-        else:
-            numbers = range(as_of + 1)
-        for number in reversed(numbers):
-            if exists(self.spark, f"{self._path(number)}/_SUCCESS"):
-                yield number
+        return max(self._newest_first(), default=None)
+
+    def _newest_first(self, as_of: int | None = None) -> list[int]:
+        """The complete revisions, up to `as_of`."""
+        marks = find_paths(self.spark, self.folder, "revision=*/_SUCCESS")
+        numbers = (int(mark.split("/")[-2].removeprefix("revision=")) for mark in marks)
+        return sorted((each for each in numbers if as_of is None or each <= as_of), reverse=True)
 
     def _read(self, revisions: Sequence[int], **options: bool) -> DataFrame:
         if not revisions:
@@ -59,7 +54,7 @@ class AppendTable(_Revisions):
 
     def read(self, merge_schemas: bool = False) -> DataFrame:
         """All rows. With `merge_schemas`, columns that only some revisions have are kept too."""
-        return self._read(list(self._newest_first()), mergeSchema=merge_schemas).drop("revision")
+        return self._read(self._newest_first(), mergeSchema=merge_schemas).drop("revision")
 
 
 class UpsertTable(_Revisions):
@@ -67,7 +62,8 @@ class UpsertTable(_Revisions):
 
     An upsert writes only the changed rows, so it costs the same however large the table is. Every
     `snapshot_every`-th revision holds the whole table instead, which bounds the number that a
-    reader merges. Revisions before the last two snapshots are never read again and may be expired.
+    reader merges. Revisions before the last two snapshots are never read again; a writer removes
+    those that it made itself.
     """
 
     def __init__(
@@ -80,13 +76,18 @@ class UpsertTable(_Revisions):
         super().__init__(spark, folder)
         self.key = key
         self.snapshot_every = snapshot_every
+        self._removers: dict[int, Callable[[], object]] = {}
 
     def write(self, rows: DataFrame, revision: int) -> None:
         """Upsert `rows`, which hold each key at most once."""
         if revision % self.snapshot_every == 0 and (earlier := self._live(revision - 1)):
             numbered = rows.withColumn("revision", F.lit(revision))
             rows = self._latest(numbered.unionByName(self._read(earlier)))
+        self._removers.setdefault(revision, make_folder(self.spark, self._path(revision)))
         super().write(rows, revision)
+        oldest_needed = (revision // self.snapshot_every - 1) * self.snapshot_every
+        for superseded in [number for number in self._removers if number < oldest_needed]:
+            self._removers.pop(superseded)()
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """One row per key, from its latest revision up to `as_of`."""

@@ -1,4 +1,4 @@
-"""Running SQL in DuckDB and comparing results."""
+"""A simple labelled table, running SQL in DuckDB, and comparing results."""
 
 import math
 from pathlib import Path
@@ -7,6 +7,19 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from gangway.roles import Roles
+
+SIMPLE_ROLES = Roles(key=("id",), label="y", categorical=("kind",), numeric=("x",))
+
+
+def simple_table(spark, size: int, kinds: int = 3):
+    return spark.range(size, numPartitions=3).selectExpr(
+        "id",
+        f"pmod(hash(id, 1), {kinds}) AS kind",
+        "pmod(hash(id, 2), 12) * 1.5D AS x",
+        "int(pmod(hash(id, 3), 40) < x + 9 * (kind % 3)) AS y",
+    )
+
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:

@@ -1,19 +1,18 @@
-"""Both ways of fitting logistic regressions reach the minimum that plain gradient descent finds."""
+"""Logistic regressions reach the minimum that plain gradient descent finds."""
 
 import numpy as np
 import pytest
 
-from gangway.models import logistic
 from gangway.models.grids import LOGISTIC_REGRESSION, expand
 from gangway.models.preprocessor import Preprocessor
-from gangway.models.search import cross_validate
+from gangway.models.search import cross_validate, fit_models
 from gangway.models.training_set import TrainingSet
 from gangway.plans import datasets, training
 from gangway.roles import PASSENGER_ROLES
 from gangway.sources.tables import read_table
 from tests import brute_force
 from tests.brute_force import labels_of, sigmoid, usable, vectors
-from tests.helpers import rows_of, table_rows
+from tests.helpers import SIMPLE_ROLES, rows_of, simple_table, table_rows
 
 
 def by_passenger(result) -> dict[int, dict]:
@@ -35,9 +34,7 @@ def test_ridge_probabilities(spark, data_dir):
     assert all(row["prediction"] == (row["probability"] > 0.5) for row in found.values())
 
 
-@pytest.mark.parametrize("shared_sums", [logistic.MAX_SHARED_SUMS, 0], ids=["shared", "one_by_one"])
-def test_penalty_path_reaches_each_minimum(spark, awkward_dir, monkeypatch, shared_sums):
-    monkeypatch.setattr(logistic, "MAX_SHARED_SUMS", shared_sums)
+def test_penalty_path_reaches_each_minimum(spark, awkward_dir):
     passengers = table_rows(awkward_dir, "passengers")
     x, y = vectors(passengers, usable(passengers)), labels_of(usable(passengers))
     path = rows_of(training.logistic_penalty_path(spark, awkward_dir))
@@ -57,6 +54,19 @@ def test_penalty_path_reaches_each_minimum(spark, awkward_dir, monkeypatch, shar
     assert not any(path[-1]["weights"])
 
 
+@pytest.mark.parametrize("kinds", [3, 300])
+def test_a_setting_gives_the_same_weights_alone_and_in_a_grid(spark, kinds):
+    table = simple_table(spark, 4000, kinds)
+    rows = TrainingSet(table, Preprocessor.fit(table, SIMPLE_ROLES))
+    grid = {"penalty": [0.001, 0.1], "l1_share": [0.5], "max_iter": [3, 50]}
+    settings = expand({LOGISTIC_REGRESSION: grid})
+    together = [model.classifier.weights for model in fit_models(rows, settings)]
+    assert together[0] != together[1]
+    for setting, weights in zip(settings[:2], together):
+        (alone,) = fit_models(rows, [setting])
+        assert alone.classifier.weights == pytest.approx(weights, abs=1e-9)
+
+
 def test_fold_scores_come_from_the_other_folds(spark, small_dir, many_partitions):
     table = read_table(spark, small_dir, "passengers")
     passengers = table_rows(small_dir, "passengers")

@@ -1,17 +1,21 @@
-"""Models taken over from MLlib give the probabilities that MLlib gives."""
+"""Models taken over from MLlib, or exported to it, give the probabilities that MLlib gives."""
 
 import json
 from dataclasses import replace
 
 import pytest
-from pyspark.ml import Pipeline, classification, feature
+from pyspark.ml import Pipeline, PipelineModel, classification, feature
 from pyspark.ml.functions import vector_to_array
 
 from gangway.cli import main
 from gangway.functions.row_checks import is_usable
+from gangway.models.classifier import Classifier, Trees
 from gangway.models.grids import FAMILIES
 from gangway.models.preprocessor import Preprocessor
-from gangway.roles import PASSENGER_ROLES
+from gangway.models.scoring import Model
+from gangway.roles import PASSENGER_ROLES, Roles
+from gangway.session import local_frame
+from gangway.sources.mllib_export import export_model
 from gangway.sources.mllib_models import load_mllib_model
 from gangway.sources.tables import read_table
 
@@ -78,6 +82,30 @@ def test_every_family_is_recognised(
     assert actual == pytest.approx(expected, abs=1e-12)
 
 
+def test_an_export_replaces_the_last_and_keeps_odd_labels_and_weights(spark, tmp_path):
+    roles = Roles(categorical=("deck", "port"), numeric=("age",))
+    preprocessor = Preprocessor(roles, {"deck": [], "port": ["", "__unknown"]}, {"age": 30.0})
+
+    def stump(weight, slot, threshold):
+        test = {"slot": slot, "threshold": threshold, "left_node": 2, "right_node": 1}
+        return {"tree_weight": weight, "nodes": [test, {"leaf_value": 0.9}, {"leaf_value": 0.2}]}
+
+    trees = [stump(0.6, 2, 30.0), stump(0.2, 0, 0.5)]
+    classifiers = [Classifier(FAMILIES[0], 0.1, (1.0, -2.0, 0.01))] + [
+        Classifier(family, 0.1, trees=Trees.from_structs(trees[:count]))
+        for family, count in zip(FAMILIES[1:], (1, 2, 2))
+    ]
+    values = [("a", "", 30.0), (None, "__unknown", float("inf")), ("", None, 31.0), ("", "x", None)]
+    rows = local_frame(spark, values, "deck string, port string, age double")
+    for model in (Model(preprocessor, classifier) for classifier in classifiers):
+        export_model(spark, model, str(tmp_path))
+        scored = rows
+        for part in ("preprocessor", "classifier"):
+            scored = PipelineModel.load(f"{tmp_path}/{part}").transform(scored)
+        both = scored.select(vector_to_array("probability")[1], model.probability()).collect()
+        assert [exported for exported, _ in both] == pytest.approx([own for _, own in both])
+
+
 def test_an_import_is_registered_only_if_it_fits_the_roles(
     spark, tables, pipeline, pipeline_path, tmp_path, capsys
 ):

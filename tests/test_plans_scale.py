@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from gangway.operators.frequency_index import apply_labels, rank_labels
-from gangway.plans import datasets, drift, evaluation, features, intake, serving, tracking
+from gangway.operators.splitting import split_records
+from gangway.plans import datasets, drift, evaluation, features, intake, serving, tracking, training
+from gangway.sources.tables import read_table
 from gangway.streaming.runtime import drop_copies
 
 ROW_BY_ROW_JOBS = [
@@ -66,6 +68,23 @@ def test_each_table_is_scanned_once_for_the_needed_columns(spark, small_dir, exe
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython|full_name", plan)
 
 
+def test_ranges_of_scores_are_reduced_where_they_lie(spark, small_dir, executed_plan):
+    exchanges = re.findall("Exchange .*", executed_plan(datasets.column_auc(spark, small_dir)))
+    assert len(exchanges) == 3
+    assert not any("range_no" in exchange for exchange in exchanges)
+
+
+def test_linear_models_are_scored_without_python(spark, small_dir, executed_plan):
+    assert not re.search(
+        "Python|Arrow", executed_plan(training.out_of_fold_scores(spark, small_dir))
+    )
+
+
+def test_a_split_reads_and_shuffles_the_records_once(spark, small_dir, executed_plan):
+    plan = executed_plan(split_records(read_table(spark, small_dir, "passengers")))
+    assert (plan.count("FileScan"), plan.count("ReusedExchange")) == (1, 1)
+
+
 @each(REQUEST_JOBS)
 def test_filters_do_not_parse_a_body_again(spark, small_dir, executed_plan, job):
     assert executed_plan(job(spark, small_dir)).count("regexp_replace(") == 1

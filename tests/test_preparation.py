@@ -7,12 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from gangway.functions.splits import random_fold, random_split
-from gangway.models import preprocessor
 from gangway.models.preprocessor import Preprocessor
 from gangway.operators.categories import learn_modes
 from gangway.operators.drift import Baseline, drift_by_group
 from gangway.operators.frequency_index import apply_labels, rank_labels
-from gangway.operators.splitting import split_records
+from gangway.operators.splitting import split_records, with_folds
 from gangway.plans import datasets, intake, intake_sql
 from gangway.roles import Roles
 from gangway.session import local_frame
@@ -47,19 +46,27 @@ def test_preparing_again_replaces_the_output_with_the_same(spark, awkward_dir, t
     assert_same_rows(rows_of(intake.prepare_data(spark, awkward_dir, str(tmp_path))), first)
 
 
-def test_copies_stay_together_unless_they_would_tip_the_split(spark, many_partitions):
-    """A third of the rows are one record; all others come in pairs."""
+def people(spark, size, partitions=3):
+    """10,000 copies of one record, and then records in twenties."""
+    rows = spark.range(size, numPartitions=partitions)
+    return rows.selectExpr("IF(id < 10000, NULL, id DIV 20) AS person", "'x' AS port")
 
-    def split(partitions):
-        records = spark.range(30_000, numPartitions=partitions)
-        records = records.selectExpr("IF(id < 10000, NULL, id DIV 2) AS person", "'x' AS port")
-        return Counter((row.person, row.split) for row in split_records(records).collect())
 
-    counts = split(partitions=3)
-    assert (counts[None, "train"], counts[None, "test"]) == (8000, 2000)
-    assert {count for (person, _), count in counts.items() if person is not None} == {2}
-    assert_shares([side for _, side in counts.elements()], {"train": 0.8, "test": 0.2})
-    assert split(partitions=5) == counts
+def test_a_record_in_a_third_of_the_rows_tips_neither_split_nor_folds(spark, many_partitions):
+    records = people(spark, 30_000)
+    split = split_records(records).withColumn("task", F.spark_partition_id()).collect()
+    assert Counter(row[:2] for row in split) == Counter(records.collect())
+    assert_shares([row.split for row in split], {"train": 0.8, "test": 0.2})
+    assert len({row.task for row in split if row.person is None}) > 1
+    folds = [row.fold_no for row in with_folds(records, key=()).collect()]
+    assert_shares(folds, dict.fromkeys(range(5), 0.2))
+
+
+def test_neither_other_rows_nor_the_partitioning_move_a_record(spark):
+    few = split_records(people(spark, 11_000)).collect()
+    many = split_records(people(spark, 200_000, partitions=5))
+    assert Counter(many.where("person IS NULL OR person < 550").collect()) == Counter(few)
+    assert Counter(split_records(people(spark, 11_000), seed=1).collect()) != Counter(few)
 
 
 @pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir"])
@@ -94,9 +101,9 @@ def test_distinct_values_are_estimated_closely(spark, request, tables):
         assert estimate == pytest.approx(len(set(values)), rel=0.03)
 
 
-def test_too_many_labels_are_an_error_not_a_shorter_list(spark, monkeypatch):
-    monkeypatch.setattr(preprocessor, "MAX_LABELS", 50)
-    with pytest.raises(ValueError, match="more than 50 labels"):
+def test_too_many_labels_are_an_error_not_a_shorter_list(spark, configured):
+    lowered = configured({"spark.gangway.maxLabels": "50"})
+    with lowered, pytest.raises(ValueError, match="more than 50 labels"):
         Preprocessor.fit(spark.range(51), Roles(categorical=("id",)))
 
 

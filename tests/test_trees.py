@@ -8,18 +8,26 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
+from gangway.functions.draws import mix, poisson
 from gangway.models import cells
+from gangway.models.bins import learn_edges
 from gangway.models.forests import TreePlan, grow_trees
-from gangway.models.grids import BOOSTED_TREES, DECISION_TREE, FAMILIES, RANDOM_FOREST, Setting
+from gangway.models.grids import (
+    BOOSTED_TREES,
+    DECISION_TREE,
+    FAMILIES,
+    LOGISTIC_REGRESSION,
+    RANDOM_FOREST,
+    Setting,
+)
 from gangway.models.histograms import Sample
 from gangway.models.preprocessor import Preprocessor
 from gangway.models.search import fit_model, fit_models
 from gangway.models.training_set import TrainingSet
-from gangway.roles import PASSENGER_ROLES, Roles
+from gangway.roles import PASSENGER_ROLES
 from gangway.sources.tables import read_table
 from tests import brute_force
-
-SIMPLE_ROLES = Roles(key=("id",), label="y", categorical=("kind",), numeric=("x",))
+from tests.helpers import SIMPLE_ROLES, simple_table
 
 
 @pytest.fixture(scope="module")
@@ -28,7 +36,7 @@ def training(spark, awkward_dir):
     table = read_table(spark, awkward_dir, "passengers")
     made = TrainingSet(table, Preprocessor.fit(table, PASSENGER_ROLES))
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(cells, "SMALL_PARTITION", 70)
+        patch.setattr(cells, "CELLS_PER_PARTITION", 70)
         assert made.cells.table.rdd.getNumPartitions() > 2
     return made
 
@@ -40,15 +48,6 @@ def arrays(training):
     return tuple(np.array(column) for column in zip(*rows.collect()))
 
 
-def simple_table(spark, size: int, kinds: int = 3):
-    return spark.range(size, numPartitions=3).selectExpr(
-        "id",
-        f"pmod(hash(id, 1), {kinds}) AS kind",
-        "pmod(hash(id, 2), 12) * 1.5D AS x",
-        "int(pmod(hash(id, 3), 40) < x + 9 * (kind % 3)) AS y",
-    )
-
-
 def test_every_split_is_the_best_one_allowed(training, arrays, many_partitions):
     plans = [
         TreePlan(Sample(None), 1, "gini"),
@@ -80,6 +79,41 @@ def test_every_split_is_the_best_one_allowed(training, arrays, many_partitions):
         check(plan, root, x[trains], y[trains], 0)
 
 
+@pytest.mark.parametrize("others", [31, 32, 33, 3000])
+def test_a_heavy_value_takes_one_bin_and_leaves_the_rest(spark, many_partitions, others):
+    """97% of the rows are zero: at the low end of one column, and in the middle of another."""
+    value = f"1D + id % {others}"
+    rows = spark.range(100_000).selectExpr(
+        f"IF(id < 3000, {value}, 0) AS low",
+        f"IF(id < 3000, {value} - {others} / 2 - 0.25, 0) AS mid",
+    )
+    for name, edges in zip(rows.columns, learn_edges(rows, rows.columns, 32)):
+        sizes = np.bincount(np.searchsorted(edges[:-1], rows.toArrow()[name].to_numpy()))
+        assert len(sizes) == 32
+        assert sorted(sizes)[-1] < 97_010
+        assert sorted(sizes)[-2] < 2.2 * 3000 / 31
+
+
+def test_a_forest_does_not_depend_on_any_partitioning(spark, medium_dir, monkeypatch):
+    table = read_table(spark, medium_dir, "passengers")
+    preprocessor = Preprocessor.fit(table, PASSENGER_ROLES)
+
+    def forest(input_partitions, cells_per_partition):
+        monkeypatch.setattr(cells, "CELLS_PER_PARTITION", cells_per_partition)
+        rows = TrainingSet(table.repartition(input_partitions), preprocessor)
+        (model,) = fit_models(rows, [Setting.of(RANDOM_FOREST, num_trees=10)])
+        return model.classifier.trees.to_structs()
+
+    assert forest(1, 100_000) == forest(7, 100_000) == forest(7, 900)
+
+
+@pytest.mark.parametrize("mean", [0, 1, 15, 16, 400, 10**9])
+def test_hashed_draws_follow_the_poisson_distribution(mean):
+    drawn = poisson(np.full(200_000, mean), mix(np.arange(200_000)))
+    assert drawn.mean() == pytest.approx(mean, abs=0.01 * mean**0.5)
+    assert drawn.var() == pytest.approx(mean, rel=0.02)
+
+
 def test_bootstrap_draws_rows_rather_than_cells(spark):
     """With 36 cells for 10,000 rows, drawing cells would spread the sample sizes 17 times wider."""
     table = simple_table(spark, 10_000)
@@ -167,6 +201,20 @@ def test_a_column_with_thousands_of_labels(spark):
     assert table.where(model.probability() != F.col("y")).isEmpty()
 
 
+@pytest.mark.parametrize(
+    "setting",
+    [Setting.of(LOGISTIC_REGRESSION), Setting.of(BOOSTED_TREES, rounds=2)],
+    ids=lambda setting: setting.family,
+)
+def test_other_families_with_thousands_of_labels(spark, setting):
+    table = simple_table(spark, 9000, kinds=3000).withColumns(
+        {"kind": F.expr("IF(id % 3 = 0, -1, kind)"), "y": F.expr("int(id % 3 = 0)")}
+    )
+    model = fit_model(table, SIMPLE_ROLES, setting)
+    assert model.preprocessor.layout.width > 2000
+    assert table.where((model.probability() > 0.5) != (F.col("y") == 1)).isEmpty()
+
+
 @pytest.mark.parametrize("label", [0, 1])
 def test_training_rows_of_one_label_give_a_constant_model(spark, label):
     table = simple_table(spark, 3).withColumn("y", F.lit(label))
