@@ -1,5 +1,9 @@
 """The whole way from the raw manifest files to an evaluated model."""
 
+import operator
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gangway.models.grids import LOGISTIC_REGRESSION
@@ -7,7 +11,7 @@ from gangway.session import local_frame
 from gangway.sources.csv_files import restore_csv_files
 from gangway.sources.files import fingerprint, read_json, write_json
 from gangway.sources.tables import read_table, table_path
-from gangway.workflow import Workflow, WorkflowConfig
+from gangway.workflow import STAGE_NAMES, Workflow, WorkflowConfig
 from gangway.workspace import Workspace
 
 
@@ -47,25 +51,45 @@ def resume_after_stop(
 ) -> DataFrame:
     """A recovery drill: what each of four attempts in one fresh folder has to do.
 
-    The first is stopped inside `train`, after saving a classifier but before registering it. The
-    second finishes the run, the third finds nothing to do, and the fourth has another penalty.
+    The first is stopped inside `train`, before anything of its search is stored. The second
+    finishes the run, the third finds nothing to do, and the fourth has another penalty.
     """
-    workspace = Workspace(spark, output_dir)
-    raw = _raw_files(data_dir, workspace)
-
-    def attempt(penalty: float, stop_in: str | None = None) -> Workflow:
-        grid = {"penalty": [penalty], "l1_share": [0.0], "max_iter": [50]}
-        config = WorkflowConfig(grids={LOGISTIC_REGRESSION: grid})
-        return Workflow(raw, workspace, config, should_stop=lambda stage: stage == stop_in)
-
-    rows = []
-    attempts = [attempt(0.01, stop_in="train"), attempt(0.01), attempt(0.01), attempt(0.1)]
-    for number, workflow in enumerate(attempts, start=1):
-        outcomes = workflow.run()
-        prepared_rows = spark.read.parquet(workspace.prepared).count()
-        rows += [(number, stage, outcome, prepared_rows) for stage, outcome in outcomes.items()]
+    attempts = [(_drill(), "train"), (_drill(), None), (_drill(), None), (_drill(0.1), None)]
+    return _attempt(attempts, data_dir, Workspace(spark, output_dir)).drop("registered_versions")
+
+
+def rerun_after_code_change(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """A release drill: what has to be redone as each stage in turn gets a new code version.
+
+    The first of seven attempts runs everything, the next five each follow the release of one
+    stage, from the last to the first, and the seventh finds nothing to do.
+    """
+    released = [STAGE_NAMES[::-1][:count] for count in range(len(STAGE_NAMES) + 2)]
+    attempts = [(_drill(releases=dict.fromkeys(stages, "2")), None) for stages in released]
+    return _attempt(attempts, data_dir, Workspace(spark, output_dir))
+
+
+def _drill(penalty: float = 0.01, **settings) -> WorkflowConfig:
+    grid = {"penalty": [penalty], "l1_share": [0.0], "max_iter": [50]}
+    return WorkflowConfig(grids={LOGISTIC_REGRESSION: grid}, **settings)
+
+
+def _attempt(
+    attempts: Sequence[tuple[WorkflowConfig, str | None]], data_dir: str, workspace: Workspace
+) -> DataFrame:
+    """Run each configuration in turn, stopping it in the stage named beside it."""
+    spark, raw, rows = workspace.spark, _raw_files(data_dir, workspace), []
+    for number, (config, stop_in) in enumerate(attempts, start=1):
+        outcomes = Workflow(raw, workspace, config, partial(operator.eq, stop_in)).run()
+        counts = spark.read.parquet(workspace.prepared).count(), workspace.registry.read().count()
+        rows += [(number, stage, outcome, *counts) for stage, outcome in outcomes.items()]
     return local_frame(
-        spark, rows, "attempt int, stage string, outcome string, prepared_rows bigint"
+        spark,
+        rows,
+        "attempt int, stage string, outcome string, prepared_rows bigint, "
+        "registered_versions bigint",
     )
 
 

@@ -21,6 +21,10 @@ EVENT_SCHEMA = (
 )
 
 
+class Stopped(Exception):
+    """Work was given up because someone asked for that."""
+
+
 def utc_now() -> datetime:
     return datetime.now(timezone.utc).replace(tzinfo=None)
 
@@ -64,8 +68,8 @@ class RunLog:
         try:
             yield run
             status = "FINISHED"
-        except Exception:
-            status = "FAILED"
+        except Exception as error:
+            status = "KILLED" if isinstance(error, Stopped) else "FAILED"
             raise
         finally:
             self.append(run, status=status)

@@ -1,12 +1,13 @@
 """The steps from raw records to an evaluated, registered model. Each can be called on its own."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
 
 from gangway.functions.splits import FOLDS, SEED, TRAIN_PERCENT
+from gangway.models.bins import MAX_BINS
 from gangway.models.evaluation import rate_model
 from gangway.models.grids import Setting
 from gangway.models.preprocessor import Preprocessor
@@ -21,7 +22,7 @@ from gangway.roles import Roles
 from gangway.session import run_together
 from gangway.sources.files import temporary_folder, write_json
 from gangway.sources.model_store import load_preprocessor, save_classifier, save_preprocessor
-from gangway.sources.run_log import Run, utc_now
+from gangway.sources.run_log import Run, Stopped, utc_now
 from gangway.sources.tables import replace_table
 from gangway.workspace import Workspace
 
@@ -53,11 +54,11 @@ def prepare(
         records = well_formed(staged)
         steps = [
             partial(learn_modes, records, roles.mode_filled),
-            partial(split_records, records, train_percent, seed),
             partial(replace_table, malformed(staged), workspace.quarantine),
         ]
-        modes, split, _ = run_together(workspace.spark, steps)
+        modes, _ = run_together(workspace.spark, steps)
         write_json(workspace.spark, workspace.modes_file, modes)
+        split = split_records(records, train_percent, seed)
         return replace_table(fill_modes(split, modes), workspace.prepared, partition_by=["split"])
 
 
@@ -72,16 +73,28 @@ def train(
     workspace: Workspace,
     folds: int = FOLDS,
     seed: int = SEED,
+    max_bins: int = MAX_BINS,
+    should_stop: Callable[[], bool] = lambda: False,
 ) -> Search:
     """Cross-validate the settings behind the saved preprocessor; refit and save the best.
 
     The search is logged as a run with a child run per family, and every fold's score with it.
+    `should_stop` is asked before the fits and again before anything of them is stored. If it
+    agrees, `Stopped` is raised and the run is logged as KILLED.
     """
+
+    def stop_if_asked() -> None:
+        if should_stop():
+            raise Stopped
+
     spark, log = workspace.spark, workspace.run_log
-    training = TrainingSet(train_rows, load_preprocessor(spark, workspace.model), folds, seed)
+    preprocessor = load_preprocessor(spark, workspace.model)
     with log.track("model search") as run:
+        training = TrainingSet(train_rows, preprocessor, folds, seed, max_bins)
         row_count = training.rows.count()
+        stop_if_asked()
         trials, model = select_model(training, settings)
+        stop_if_asked()
         log.append_trials(run.run_id, trials)
         log.append(*(_family_run(run, best_trial(own)) for own in by_family(trials).values()))
 

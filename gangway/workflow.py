@@ -1,20 +1,24 @@
 """The five stages as one run that can be stopped, changed and resumed.
 
-When a stage finishes, a record of its settings and of the files that it read and wrote is stored
-in the workspace. A later run skips the stage only if that record still describes what is there,
-so half-written or since altered output is never taken for finished.
+When a stage finishes, a record of its code, its settings and the files that it read and wrote is
+stored in the workspace. A later run skips the stage only if that record still describes what is
+there, so half-written, outdated or since altered output is never taken for finished.
 """
 
+import hashlib
+import inspect
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
+from pkgutil import resolve_name
 from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
 
 from gangway import stages
 from gangway.functions.splits import FOLDS, SEED, TRAIN_PERCENT
+from gangway.models.bins import MAX_BINS
 from gangway.models.grids import FULL_GRIDS, Grids, expand
 from gangway.operators.csv_records import CsvSchema
 from gangway.operators.drift import DRIFT_THRESHOLD
@@ -23,9 +27,27 @@ from gangway.session import run_together
 from gangway.sources.csv_files import MANIFEST, infer_csv_schema, read_csv_files
 from gangway.sources.files import fingerprint, read_json, write_json
 from gangway.sources.model_store import load_model
+from gangway.sources.run_log import Stopped
 from gangway.workspace import Workspace
 
-STAGE_NAMES = ("prepare_data", "preprocess", "train", "evaluate", "detect_drift")
+# The stages in order, each with the functions and modules whose source decides its results.
+_STAGE_CODE = {
+    "prepare_data": (
+        "stages:prepare functions.csv_fields functions.splits operators.categories "
+        "operators.csv_records operators.splitting"
+    ),
+    "preprocess": "stages:preprocess operators.categories models.preprocessor",
+    "train": (
+        "stages:train functions.draws functions.splits operators.metrics operators.splitting "
+        "models.bins models.boosting models.cells models.forests models.histograms "
+        "models.logistic models.quasi_newton models.search models.training_set"
+    ),
+    "evaluate": (
+        "stages:evaluate operators.metrics models.classifier models.evaluation models.scoring"
+    ),
+    "detect_drift": "stages:check_drift operators.drift",
+}
+STAGE_NAMES = tuple(_STAGE_CODE)
 
 # Ids in raw files may be empty or repeated, so there the whole record decides the fold.
 MANIFEST_ROLES = replace(PASSENGER_ROLES, key=())
@@ -33,7 +55,10 @@ MANIFEST_ROLES = replace(PASSENGER_ROLES, key=())
 
 @dataclass(frozen=True)
 class WorkflowConfig:
-    """Everything but the data that decides a run's results. Without `csv_schema` it is inferred."""
+    """Everything but the data that decides a run's results. Without `csv_schema` it is inferred.
+
+    `releases` gives stages a version of their own, for changes that their source does not show.
+    """
 
     csv_schema: CsvSchema | None = MANIFEST
     roles: Roles = field(default_factory=lambda: MANIFEST_ROLES)
@@ -41,16 +66,28 @@ class WorkflowConfig:
     train_percent: int = TRAIN_PERCENT
     folds: int = FOLDS
     seed: int = SEED
+    max_bins: int = MAX_BINS
     drift_threshold: float = DRIFT_THRESHOLD
+    releases: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self):
         if not 0 < self.train_percent < 100:
             raise ValueError("train_percent must be between 1 and 99")
         if self.folds < 2:
             raise ValueError("cross-validation needs at least two folds")
+        if self.max_bins < 2:
+            raise ValueError("trees need at least two bins")
+        if unknown := self.releases.keys() - set(STAGE_NAMES):
+            raise ValueError(f"there is no stage {', '.join(sorted(unknown))}")
         if not expand(self.grids):
             raise ValueError("the grids hold no setting to try")
 
+    def code_version(self, stage: str) -> str:
+        """A digest of the stage's source, followed by its release."""
+        parts = (resolve_name(f"gangway.{name}") for name in _STAGE_CODE[stage].split())
+        digest = hashlib.sha256("".join(map(inspect.getsource, parts)).encode()).hexdigest()
+        return f"{digest[:16]}+{self.releases.get(stage, '1')}"
+
     @classmethod
     def from_json(cls, text: str) -> "WorkflowConfig":
         """From an object with any of these fields; `csv_schema` lists [heading, column, type]."""
@@ -67,17 +104,14 @@ class _Stage(NamedTuple):
     inputs: list[str]
     outputs: list[str]
     settings: list[Any]
-
-
-class _StopRequested(Exception):
-    pass
+    asks_itself: bool = False
 
 
 class Workflow:
     """From the CSV files under `raw_path` to a model, its scores and a drift report.
 
-    `should_stop` is asked with a stage's name at the points where that stage can be given up
-    without waiting for a Spark job. The next run repeats a stage that was stopped.
+    `should_stop` is asked with a stage's name before it starts, or for `train` between its steps.
+    The next run repeats a stage that was stopped.
     """
 
     def __init__(
@@ -103,7 +137,7 @@ class Workflow:
         for name in outcomes:
             try:
                 outcomes[name] = self._update(name, fingerprints)
-            except _StopRequested:
+            except Stopped:
                 outcomes[name] = "stopped"
                 break
         return outcomes
@@ -118,6 +152,7 @@ class Workflow:
 
         def record():
             return {
+                "code_version": self.config.code_version(name),
                 "settings": json.dumps(stage.settings, default=asdict),
                 "inputs": {path: fingerprints[path] for path in stage.inputs},
                 "outputs": {path: fingerprints[path] for path in stage.outputs},
@@ -126,8 +161,9 @@ class Workflow:
         look_at([path for path in stage.inputs + stage.outputs if path not in fingerprints])
         if read_json(self.spark, record_file) == record():
             return "skipped"
+        if not stage.asks_itself and self.should_stop(name):
+            raise Stopped
         stage.action()
-        self._stop_if_asked(name)
         look_at(stage.outputs)
         write_json(self.spark, record_file, record())
         return "ran"
@@ -148,7 +184,8 @@ class Workflow:
                 self._train,
                 inputs=[train, preprocessor],
                 outputs=[classifier, space.champion_file],
-                settings=[config.grids, config.folds, config.seed],
+                settings=[config.grids, config.folds, config.seed, config.max_bins],
+                asks_itself=True,
             ),
             "evaluate": _Stage(
                 self._evaluate, [test, preprocessor, classifier], [space.scores_file], []
@@ -173,8 +210,10 @@ class Workflow:
     def _train(self) -> None:
         space, config = self.workspace, self.config
         rows, settings = space.read_split("train"), expand(config.grids)
-        search = stages.train(rows, settings, space, config.folds, config.seed)
-        self._stop_if_asked("train")
+        stop = partial(self.should_stop, "train")
+        search = stages.train(
+            rows, settings, space, config.folds, config.seed, config.max_bins, stop
+        )
         stages.register(search, space)
 
     def _evaluate(self) -> None:
@@ -185,7 +224,3 @@ class Workflow:
         space, config = self.workspace, self.config
         train, test = space.read_split("train"), space.read_split("test")
         stages.check_drift(train, test, config.roles, space, config.drift_threshold)
-
-    def _stop_if_asked(self, name: str) -> None:
-        if self.should_stop(name):
-            raise _StopRequested

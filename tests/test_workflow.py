@@ -1,19 +1,26 @@
 """The five stages from end to end, and what a later run has to repeat."""
 
+import inspect
 import json
 import math
 
 import pytest
 
-from gangway.models.grids import FAMILIES
+from gangway import stages
+from gangway.models import bins
+from gangway.models.grids import DECISION_TREE, FAMILIES, Setting
 from gangway.plans import end_to_end, intake_sql
+from gangway.sources.run_log import Stopped
 from gangway.workflow import STAGE_NAMES, WorkflowConfig
+from gangway.workspace import Workspace
 from tests import brute_force
-from tests.helpers import rows_of, run_sql
+from tests.helpers import SIMPLE_ROLES, rows_of, run_sql, simple_table
 
 
 def test_all_stages_from_raw_files(spark, data_dir, tmp_path):
-    (summary,) = rows_of(end_to_end.run_all_stages(spark, data_dir, str(tmp_path)))
+    """With each family's default setting; the full grids have a test of their own."""
+    config = WorkflowConfig(grids={family: {} for family in FAMILIES})
+    (summary,) = rows_of(end_to_end.run_all_stages(spark, data_dir, str(tmp_path), config))
     records = run_sql(data_dir, intake_sql.FILLED_RECORDS).to_pylist()
     ports, labelled = [row["embarked"] for row in records], brute_force.usable(records)
 
@@ -30,7 +37,7 @@ def test_all_stages_from_raw_files(spark, data_dir, tmp_path):
         return {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*")}
 
     before = written()
-    assert rows_of(end_to_end.run_all_stages(spark, data_dir, str(tmp_path))) == [summary]
+    assert rows_of(end_to_end.run_all_stages(spark, data_dir, str(tmp_path), config)) == [summary]
     assert written() == before
 
 
@@ -50,6 +57,37 @@ def test_a_stopped_run_is_resumed(spark, awkward_dir, tmp_path):
     ]
     assert spark.read.parquet(f"{tmp_path}/registry").count() == 2
     assert json.loads((tmp_path / "champion.json").read_text())["params"]["penalty"] == 0.1
+    searches = Workspace(spark, str(tmp_path)).run_log.events().where("run_name = 'model search'")
+    endings = searches.where("run_status != 'RUNNING'").orderBy("event_at").collect()
+    assert [event.run_status for event in endings] == ["KILLED", "FINISHED", "FINISHED"]
+
+
+def test_a_search_that_is_stopped_after_its_fits_stores_nothing(spark, tmp_path):
+    table, workspace = simple_table(spark, 200), Workspace(spark, str(tmp_path))
+    answers = [True, False]
+    stages.preprocess(table, SIMPLE_ROLES, workspace)
+    with pytest.raises(Stopped):
+        stages.train(table, [Setting.of(DECISION_TREE)], workspace, should_stop=answers.pop)
+    assert not answers
+    assert not [*tmp_path.glob("model/classifier"), *tmp_path.glob("run_log/fold_scores*")]
+
+
+def test_a_release_redoes_its_stage_and_what_depends_on_it(spark, awkward_dir):
+    ran = [STAGE_NAMES, STAGE_NAMES[4:], *(STAGE_NAMES[at:4] for at in (3, 2, 1)), STAGE_NAMES, ()]
+    record_count = run_sql(awkward_dir, intake_sql.WELL_FORMED_RECORDS).num_rows
+    assert end_to_end.rerun_after_code_change(spark, awkward_dir).collect() == [
+        (attempt, stage, "ran" if stage in redone else "skipped", record_count, versions)
+        for attempt, (redone, versions) in enumerate(zip(ran, [1, 1, 1, 2, 3, 4, 4]), start=1)
+        for stage in STAGE_NAMES
+    ]
+
+
+def test_editing_a_module_changes_the_version_of_only_its_stages(monkeypatch):
+    config, source_of = WorkflowConfig(), inspect.getsource
+    before = {stage: config.code_version(stage) for stage in STAGE_NAMES}
+    monkeypatch.setattr(inspect, "getsource", lambda part: source_of(part) + "#" * (part is bins))
+    changed = [stage for stage in STAGE_NAMES if config.code_version(stage) != before[stage]]
+    assert changed == ["train"]
 
 
 @pytest.mark.parametrize(
