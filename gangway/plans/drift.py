@@ -10,10 +10,9 @@ from gangway.operators.drift import drift_by_group
 from gangway.operators.requests import distinct_valid_requests
 from gangway.plans.inputs import current_model, text_table, training_baseline
 from gangway.roles import PASSENGER_ROLES
-from gangway.sources.tables import read_table
+from gangway.sources.tables import read_table, stream_table
 from gangway.streaming.drift import DailyDrift, DriftAlerts
 from gangway.streaming.monitoring import UnknownCategories
-from gangway.streaming.replay import backfill
 from gangway.workspace import Workspace, output_folder
 
 SPOT_CHECK_ROWS = 50
@@ -78,7 +77,7 @@ def drift_daily_stream(
     folder = output_folder(spark, output_dir, "daily-drift")
     day = F.to_date(F.coalesce("booked_at", "loaded_at"))
     job = DailyDrift(spark, folder, training_baseline(spark, data_dir), day)
-    backfill(job, data_dir, "new_passengers", "loaded_at")
+    job.catch_up(stream_table(spark, data_dir, "new_passengers"))
     return _renamed(job.report.read(), day="booking_day")
 
 
@@ -92,7 +91,7 @@ def drift_alerts_stream(
     """
     folder = output_folder(spark, output_dir, "drift-alerts")
     job = DriftAlerts(spark, folder, training_baseline(spark, data_dir))
-    backfill(job, data_dir, "score_requests", "received_at")
+    job.catch_up(stream_table(spark, data_dir, "score_requests"))
     return _renamed(job.alerts.read(), day="request_day", row_count="request_count")
 
 
@@ -102,7 +101,7 @@ def unseen_categories_stream(
     """Stream the request log into a table of categories that the deployed model does not know."""
     folder = output_folder(spark, output_dir, "unknown-categories")
     job = UnknownCategories(spark, folder, current_model(spark, data_dir).preprocessor)
-    backfill(job, data_dir, "score_requests", "received_at")
+    job.catch_up(stream_table(spark, data_dir, "score_requests"))
     return job.categories.read()
 
 

@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from gangway import stages
 from gangway.functions.values import literal_array
-from gangway.models.evaluation import rate_models, rate_segments, score_usable, tally_model
+from gangway.models.evaluation import (
+    permutation_importance,
+    rate_models,
+    rate_segments,
+    score_usable,
+    tally_model,
+)
 from gangway.operators.metrics import confusion_table, roc_curve
 from gangway.plans.inputs import current_model, saved_models
 from gangway.roles import PASSENGER_ROLES
@@ -66,5 +72,13 @@ def compare_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The test AUC that the deployed model loses when each input column in turn is shuffled."""
+    roles, model = PASSENGER_ROLES, current_model(spark, data_dir)
+    inputs = (*roles.categorical, *roles.numeric, *roles.required)
+    lost = permutation_importance(_test_set(spark, data_dir), model, inputs)
+    return lost.withColumnRenamed("row_count", "test_rows")
+
+
 def _test_set(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "holdout_passengers")

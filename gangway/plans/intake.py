@@ -18,7 +18,6 @@ from gangway.sources.csv_files import (
 from gangway.sources.files import exists, temporary_folder
 from gangway.sources.tables import read_table, replace_table
 from gangway.streaming.ingest import CsvIngest
-from gangway.streaming.replay import first_half
 from gangway.workspace import Workspace, output_folder
 
 
@@ -53,15 +52,13 @@ def ingest_manifest_stream(
 ) -> DataFrame:
     """Load the manifest files into a typed table as they arrive, each file exactly once.
 
-    The archived files arrive in two deliveries, and the job is restarted for the second.
+    The archive is restored into the folder `inbox`; a restart loads only files added there since.
     """
     job = CsvIngest(spark, output_folder(spark, output_dir, "manifests"), MANIFEST)
-    archive, inbox = read_table(spark, data_dir, "manifest_lines"), f"{job.folder}/inbox"
-    comes_first = F.expr(first_half(archive, "file_id"))
-    for number, lines in enumerate([archive.where(comes_first), archive.where(~comes_first)]):
-        if not exists(spark, f"{inbox}/delivery-{number}/_SUCCESS"):
-            restore_csv_files(lines, f"{inbox}/delivery-{number}")
-        job.catch_up(stream_csv_files(spark, inbox, MANIFEST))
+    inbox = f"{job.folder}/inbox"
+    if not exists(spark, f"{inbox}/archive/_SUCCESS"):
+        restore_csv_files(read_table(spark, data_dir, "manifest_lines"), f"{inbox}/archive")
+    job.catch_up(stream_csv_files(spark, inbox, MANIFEST))
     file_id = restored_file_id("source_file").alias("file_id")
     return job.records().select(file_id, *MANIFEST.columns)
 

@@ -1,20 +1,27 @@
 """Scoring new records and requests, in batches and on streams."""
 
+from functools import partial
+
+from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gangway.functions.row_checks import is_scorable
 from gangway.functions.values import once
 from gangway.models.grids import RANDOM_FOREST, Setting
-from gangway.models.scoring import prediction, routed_probability, score, version_in_force
+from gangway.models.scoring import Model, prediction, routed_probability, score, version_in_force
 from gangway.models.search import fit_model
 from gangway.operators.requests import valid_requests
 from gangway.plans.inputs import current_model, saved_models, text_table
 from gangway.roles import PASSENGER_ROLES
+from gangway.session import run_together
+from gangway.sources.mllib_export import export_model
+from gangway.sources.mllib_models import FAMILY_OF_CLASS
 from gangway.sources.model_store import load_model, save_model
-from gangway.sources.tables import read_table, replace_table
+from gangway.sources.tables import read_table, replace_table, stream_table
 from gangway.streaming.monitoring import RequestOutcomes
-from gangway.streaming.replay import backfill, first_half, run_first_part, run_the_rest
+from gangway.streaming.runtime import has_progress
 from gangway.streaming.serving import PredictionUpserts, RequestServer
 from gangway.workspace import output_folder
 
@@ -58,57 +65,75 @@ def replay_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def export_models_for_spark(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Export every registered model in MLlib's format, to a folder `version-N` each.
+
+    Returns the test set as scored by the exports, which are loaded and applied by Spark alone.
+    """
+    folder, models = output_folder(spark, output_dir, "exports"), saved_models(spark, data_dir)
+
+    def export_and_load(model: Model) -> list[PipelineModel]:
+        own = f"{folder}/version-{model.version}"
+        export_model(spark, model, own)
+        return [PipelineModel.load(f"{own}/{part}") for part in ("preprocessor", "classifier")]
+
+    loaded = run_together(spark, [partial(export_and_load, model) for model in models], 8)
+    rows = read_table(spark, data_dir, "holdout_passengers")
+    inputs = rows.columns
+    for model, (preprocessor, classifier) in zip(models, loaded):
+        reply = F.struct(
+            F.lit(model.version).cast("bigint").alias("model_version"),
+            "passenger_id",
+            F.lit(FAMILY_OF_CLASS[type(classifier.stages[0]).__name__]).alias("loaded_family"),
+            vector_to_array("probability")[1].alias("probability"),
+            F.col("prediction").cast("int").alias("prediction"),
+        )
+        scored = classifier.transform(preprocessor.transform(rows))
+        rows = scored.select(*rows.columns, reply.alias(f"reply_{len(rows.columns)}"))
+    return rows.select(F.inline(F.array(*rows.columns[len(inputs) :])))
+
+
 def serve_requests_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Stream the request log through the deployed model; return one reply per request."""
+    """Stream the request log through the deployed model; return one reply per request.
+
+    Run again on the same folder, it answers only new requests, with the model deployed by then.
+    """
     folder = output_folder(spark, output_dir, "serving")
     server = RequestServer(spark, folder, current_model(spark, data_dir))
-    backfill(server, data_dir, "score_requests", "received_at")
+    server.catch_up(stream_table(spark, data_dir, "score_requests"))
     return server.replies().select("request_id", "accepted", "prediction", "prediction_label")
 
 
 def train_then_serve_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Train and save a random forest, then answer the request stream from the saved files alone."""
+    """Train and save a random forest, then answer the request stream from the saved files alone.
+
+    A restart on the same folder goes on with the saved model, so all replies come from one.
+    """
     folder = output_folder(spark, output_dir, "serving")
-    passengers = read_table(spark, data_dir, "passengers")
-    forest = fit_model(passengers, PASSENGER_ROLES, Setting.of(RANDOM_FOREST))
-    save_model(spark, forest, f"{folder}/model")
+    if not has_progress(spark, folder):
+        passengers = read_table(spark, data_dir, "passengers")
+        forest = fit_model(passengers, PASSENGER_ROLES, Setting.of(RANDOM_FOREST))
+        save_model(spark, forest, f"{folder}/model")
 
     server = RequestServer(spark, folder, load_model(spark, f"{folder}/model"))
-    backfill(server, data_dir, "score_requests", "received_at")
+    server.catch_up(stream_table(spark, data_dir, "score_requests"))
     accepted = server.replies().where("accepted")
     return accepted.select("request_id", "probability", "prediction", "prediction_label")
 
 
-def redeploy_model_stream(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Serve half of the requests with the previous model, stop, and resume with the current one.
-
-    Returns the replies to valid requests, each with the version that gave it.
-    """
-    folder = output_folder(spark, output_dir, "serving")
-    current, previous = (
-        RequestServer(spark, folder, model) for model in saved_models(spark, data_dir, newest=2)
-    )
-    if not previous.has_progress():
-        before_stop = _some_valid_requests(read_table(spark, data_dir, "score_requests"))
-        run_first_part(previous, data_dir, "score_requests", before_stop)
-    run_the_rest(current, data_dir, "score_requests")
-    accepted = current.replies().where("accepted")
-    return accepted.select("request_id", "model_version", "probability", "prediction")
-
-
 def upsert_predictions_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Stream the new records into a table with each passenger's latest prediction."""
     folder = output_folder(spark, output_dir, "predictions")
     job = PredictionUpserts(spark, folder, current_model(spark, data_dir))
-    backfill(job, data_dir, "new_passengers", "loaded_at")
+    job.catch_up(stream_table(spark, data_dir, "new_passengers"))
     return job.predictions.read().select("passenger_id", "record_id", "probability", "prediction")
 
 
@@ -118,14 +143,5 @@ def request_outcomes_stream(
     """Stream the request log into hourly counts of requests, rejections and predicted survivors."""
     folder = output_folder(spark, output_dir, "outcomes")
     job = RequestOutcomes(spark, folder, current_model(spark, data_dir))
-    backfill(job, data_dir, "score_requests", "received_at")
+    job.catch_up(stream_table(spark, data_dir, "score_requests"))
     return job.hours.read().withColumnRenamed("predicted_positives", "predicted_survivors")
-
-
-def _some_valid_requests(requests: DataFrame) -> str:
-    """A condition that some but not all valid requests meet, usually without parsing them all."""
-    half = first_half(requests, "request_id")
-    sides = (requests.where(half), requests.where(f"NOT ({half})"))
-    if any(valid_requests(side).isEmpty() for side in sides):
-        return first_half(valid_requests(requests), "request_id")
-    return half

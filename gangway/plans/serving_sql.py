@@ -19,6 +19,12 @@ JOIN {scored("new_passengers")} newer USING (record_id)
 WHERE (older.probability > 0.5) <> (newer.probability > 0.5)
 """
 
+PREDICTIONS_BY_VERSION = f"""
+SELECT model_version, passenger_id, listed.model_family AS loaded_family, probability, {_PREDICTION}
+FROM {scored("holdout_passengers", "m.model_version")}
+JOIN saved_models listed USING (model_version)
+"""
+
 AUDITED_REPLIES = f"""
 WITH dated AS MATERIALIZED (
     SELECT *, (SELECT arg_max(model_version, (registered_at, model_version)) FROM saved_models

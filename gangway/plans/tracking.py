@@ -8,10 +8,10 @@ from gangway.operators.search_logs import (
     mark_best_settings,
     setting_scores,
 )
+from gangway.roles import PASSENGER_ROLES
 from gangway.session import checkpointed
-from gangway.sources.tables import read_table
+from gangway.sources.tables import read_table, stream_table
 from gangway.streaming.monitoring import RunStatus
-from gangway.streaming.replay import backfill
 from gangway.workspace import Workspace, output_folder
 
 
@@ -34,7 +34,7 @@ def register_champions(
     Running it again on the same folder adds only searches that have finished since.
     """
     registry = Workspace(spark, output_dir).registry
-    registry.start_from(read_table(spark, data_dir, "saved_models"))
+    registry.start_from(read_table(spark, data_dir, "saved_models"), PASSENGER_ROLES)
     logs = (read_table(spark, data_dir, name) for name in ("fold_scores", "run_events"))
     registry.merge(finished_champions(*logs))
     columns = ("model_version", "model_family", "registered_at", "search_id", "cv_auc")
@@ -46,5 +46,5 @@ def run_status_upsert_stream(
 ) -> DataFrame:
     """Stream the status events into a table with the present state of every run."""
     job = RunStatus(spark, output_folder(spark, output_dir, "runs"))
-    backfill(job, data_dir, "run_events", "event_id")
+    job.catch_up(stream_table(spark, data_dir, "run_events"))
     return job.runs.read()

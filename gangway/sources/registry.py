@@ -36,10 +36,11 @@ class Registry:
             return local_frame(self.spark, [], f"model_version bigint, {_ENTRY}")
         return self._table.read(merge_schemas=True)
 
-    def start_from(self, versions: DataFrame) -> None:
-        """Take over versions that were numbered elsewhere, unless the registry already exists."""
+    def start_from(self, versions: DataFrame, roles: Roles) -> None:
+        """Take over models that were numbered elsewhere, unless the registry already exists."""
         if self._table.last_revision() is None:
-            self._table.write(self.read().unionByName(versions, allowMissingColumns=True), 0)
+            described = versions.withColumn("roles", F.lit(roles.to_json()))
+            self._table.write(self.read().unionByName(described, allowMissingColumns=True), 0)
 
     def merge(self, champions: DataFrame) -> None:
         """Register the champions of searches that are not yet registered.
@@ -62,7 +63,7 @@ class Registry:
         self.merge(local_frame(self.spark, [entry + parts], schema))
 
     def load(self, version: int | None = None) -> Model:
-        """A model that `register` stored: the given version, or else the highest."""
+        """The model of the given version, or else of the highest version that holds one."""
         stored = self.read()
         if "roles" in stored.columns:
             stored = stored.where(F.col("roles").isNotNull())

@@ -60,15 +60,16 @@ class StreamJob(ABC):
         finally:
             query.stop()
 
-    def has_progress(self) -> bool:
-        """Whether there is an earlier run to carry on from."""
-        return exists(self.spark, f"{self.folder}/checkpoint/offsets")
-
     @abstractmethod
     def _writer(self, source: DataFrame) -> DataStreamWriter:
         """The job's transformations and sink, without trigger or checkpoint."""
 
 
+def has_progress(spark: SparkSession, folder: str) -> bool:
+    """Whether a job's folder holds an earlier run to carry on from."""
+    return exists(spark, f"{folder}/checkpoint/offsets")
+
+
 def append_to(stream: DataFrame, folder: str, partition_by: str) -> DataStreamWriter:
     """A Parquet sink whose commit log shows every row exactly once, however often it restarts."""
     return stream.writeStream.format("parquet").option("path", folder).partitionBy(partition_by)

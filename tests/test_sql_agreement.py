@@ -44,6 +44,7 @@ STATEMENTS = {
     evaluation.confusion_by_threshold: evaluation_sql.CONFUSION_COUNTS,
     evaluation.evaluate_by_segment: evaluation_sql.SEGMENT_RATINGS,
     evaluation.compare_model_versions: evaluation_sql.VERSION_RATINGS,
+    serving.export_models_for_spark: serving_sql.PREDICTIONS_BY_VERSION,
     serving.score_batch: serving_sql.RECORD_PREDICTIONS,
     serving.prediction_changes: serving_sql.CHANGED_PREDICTIONS,
     serving.replay_requests: serving_sql.AUDITED_REPLIES,

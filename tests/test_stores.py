@@ -41,6 +41,15 @@ def test_upserts_survive_snapshots_and_retries(spark, tmp_path):
     assert folders_read == {"revision=6", "revision=7"}
 
 
+def test_a_writer_expires_its_own_superseded_revisions_only(spark, tmp_path):
+    for revisions in ([0, 1], range(2, 7)):
+        table = UpsertTable(spark, str(tmp_path), ["key"], snapshot_every=2)
+        for revision in revisions:
+            table.write(pairs(spark, (str(revision), revision)), revision)
+    assert sorted(path.name[-1] for path in tmp_path.iterdir()) == list("01456")
+    assert table.read().count() == 7
+
+
 def test_merging_champions_again_adds_nothing(spark, awkward_dir, tmp_path):
     first = rows_of(tracking.register_champions(spark, awkward_dir, str(tmp_path)))
     assert_same_rows(rows_of(tracking.register_champions(spark, awkward_dir, str(tmp_path))), first)
@@ -49,6 +58,16 @@ def test_merging_champions_again_adds_nothing(spark, awkward_dir, tmp_path):
     assert_same_rows(rows_of(tracking.register_champions(spark, awkward_dir, str(tmp_path))), first)
 
 
+def test_a_seeded_registry_serves_its_models(spark, awkward_dir, tmp_path):
+    tracking.register_champions(spark, awkward_dir, str(tmp_path))
+    registry = Registry(spark, f"{tmp_path}/registry")
+    current, previous = saved_models(spark, awkward_dir, newest=2)
+    assert registry.load().version == current.version
+    records = spark.read.parquet(f"{awkward_dir}/new_passengers.parquet")
+    both = records.select(registry.load(8).probability(), previous.probability()).collect()
+    assert all(loaded == saved for loaded, saved in both)
+
+
 def test_registered_models_load_by_version(spark, awkward_dir, tmp_path):
     registry = Registry(spark, str(tmp_path))
     boosted, linear = saved_models(spark, awkward_dir, newest=2)

@@ -15,14 +15,16 @@ import pytest
 
 from gangway.operators.drift import Baseline
 from gangway.plans import drift, drift_sql, intake_sql, serving, serving_sql, tracking, tracking_sql
+from gangway.plans.inputs import saved_models
 from gangway.roles import PASSENGER_ROLES
 from gangway.session import local_frame
 from gangway.sources.csv_files import MANIFEST, stream_csv_files
 from gangway.sources.tables import SCHEMAS, stream_parquet
 from gangway.streaming.drift import DriftAlerts
 from gangway.streaming.ingest import CsvIngest
-from tests import awkward_tables, brute_force
-from tests.helpers import assert_same_table, rows_of, run_sql, table_rows
+from gangway.streaming.serving import RequestServer
+from tests import brute_force
+from tests.helpers import assert_same_table, run_sql, table_rows
 
 ORDER_FREE_JOBS = [
     (serving.serve_requests_stream, "score_requests", serving_sql.REPLIES),
@@ -67,7 +69,7 @@ def test_shuffled_files_and_a_crash_change_nothing(spark, awkward_dir, tmp_path,
     pq.write_table(rows.take(order[2::3]), folder / "a.parquet")
 
     assert_same_table(job(spark, str(data), str(output)).toArrow(), run_sql(awkward_dir, sql))
-    assert len(list(output.glob("checkpoint/commits/[0-9]"))) == 3
+    assert len(list(output.glob("checkpoint/commits/[0-9]"))) == 2
 
 
 def test_a_partitioned_table_keeps_its_partition_column(spark, awkward_dir, tmp_path):
@@ -101,26 +103,29 @@ def test_a_file_name_that_would_make_spark_repeat_rows_is_refused(spark, tmp_pat
         stream_parquet(spark, str(tmp_path), SCHEMAS["new_passengers"])
 
 
-def test_a_redeployment_answers_each_request_once(spark, data_dir):
-    possible = run_sql(data_dir, serving_sql.POSSIBLE_REPLIES).to_pylist()
-    by_key = {(row["request_id"], row["model_version"]): row for row in possible}
-    replies = rows_of(serving.redeploy_model_stream(spark, data_dir))
-    assert sorted(row["request_id"] for row in replies) == sorted({key[0] for key in by_key})
-    assert len({row["model_version"] for row in replies}) == 2
-    for reply in replies:
-        assert reply == pytest.approx(by_key[reply["request_id"], reply["model_version"]])
-
-
-def test_a_redeployment_uses_both_versions_if_most_requests_are_invalid(spark, tmp_path):
-    requests = [request(number, 1, Age=30 if number > 17 else None) for number in range(20)]
-    tables = {
-        "saved_models": awkward_tables.build()["saved_models"],
-        "score_requests": [
-            dict(zip(awkward_tables.SCHEMAS["score_requests"], row)) for row in requests
-        ],
-    }
-    replies = serving.redeploy_model_stream(spark, awkward_tables.write(tmp_path, tables))
-    assert sorted(replies.select("request_id", "model_version").collect()) == [(18, 8), (19, 13)]
+def test_a_restart_with_a_newer_model_answers_only_new_requests(spark, awkward_dir, tmp_path):
+    inbox, schema = f"{tmp_path}/inbox", SCHEMAS["score_requests"]
+    for model, ids in zip(saved_models(spark, awkward_dir, newest=2)[::-1], ([1, 2], [2, 3])):
+        requests = local_frame(spark, [request(number, 1) for number in ids], schema)
+        requests.write.mode("append").parquet(inbox)
+        server = RequestServer(spark, str(tmp_path), model)
+        server.catch_up(stream_parquet(spark, inbox, schema))
+    replies = server.replies().select("request_id", "model_version")
+    assert sorted(replies.collect()) == [(1, 8), (2, 8), (3, 13)]
+
+
+def test_a_stream_has_one_source_and_the_configured_state(spark, awkward_dir, tmp_path, configured):
+    with configured({"spark.sql.shuffle.partitions": "11"}):
+        serving.serve_requests_stream(spark, awkward_dir, str(tmp_path))
+    assert len(list(tmp_path.glob("checkpoint/sources/[0-9]*"))) == 1
+    assert len(list(tmp_path.glob("checkpoint/state/0/[0-9]*"))) == 11
+
+
+def test_a_restart_does_not_train_again(spark, awkward_dir, tmp_path):
+    serving.train_then_serve_stream(spark, awkward_dir, str(tmp_path))
+    saved = set(tmp_path.glob("model/*/*"))
+    serving.train_then_serve_stream(spark, awkward_dir, str(tmp_path))
+    assert saved and set(tmp_path.glob("model/*/*")) == saved
 
 
 def test_a_freshly_trained_model_serves_sensible_replies(spark, data_dir):
