@@ -27,18 +27,22 @@ def build_graph(vectors: np.ndarray, settings: GraphSettings) -> np.ndarray:
     """Insert distinct vectors in their order, in batches that grow with the graph.
 
     A new node's greedy search proposes its neighbours, which are pruned and then point back to it.
-    One more coordinate puts all vectors on a sphere, where distance ranks as inner product does.
-    A last column links the nodes in a ring, so that each can be reached whatever was pruned.
+    Distances are those between the vectors' inverses x / |x|^2, whose neighbourhoods lead a search
+    by inner product to the long vectors that win it (Zhou et al., 2019). A last column links the
+    nodes in a ring, so that each can be reached whatever was pruned.
     """
     count, degree = len(vectors), settings.degree
     points = _within_unit_ball(vectors)
-    points = np.column_stack([points, np.sqrt(np.maximum(1 - (points**2).sum(axis=1), 0))])
+    points /= np.maximum((points**2).sum(axis=1, keepdims=True), 1e-12)
+    # The inner product of an asker and a target is largest where they are nearest.
+    askers = np.pad(points, [(0, 0), (0, 1)], constant_values=1)
+    targets = np.column_stack([points, (points**2).sum(axis=1) / -2])
     graph = np.full((count, degree + degree // 2), -1, np.int32)
     done = 1
     while done < count:
         new = np.arange(done, min(count, done + min(1 + done // 4, _SEARCHES_AT_ONCE)))
         entries = np.arange(min(done, _ENTRY_POINTS))
-        proposed = _beam_search(points, graph, points[new], entries, settings.build_beam)
+        proposed = _beam_search(targets, graph, askers[new], entries, settings.build_beam)
         seen = np.hstack([proposed, np.broadcast_to(entries, (len(new), len(entries)))])
         graph[new, :degree] = _robust_prune(points, new, seen, settings)
         _link_back(points, graph, new, settings)
@@ -150,4 +154,6 @@ def _link_back(
     graph[nodes] = wider[:, :room]
     full = held + added > room
     graph[nodes[full]] = -1
-    graph[nodes[full], : settings.degree] = _robust_prune(points, nodes[full], wider[full], settings)
+    graph[nodes[full], : settings.degree] = _robust_prune(
+        points, nodes[full], wider[full], settings
+    )
