@@ -35,7 +35,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that have no letters or are in none of the languages that `docs` are labelled with.
+    """Drop texts that have no letters or are in none of the languages named in `lang`.
 
     A document's own label plays no part in that. If none of `docs` has one, all stay.
     """

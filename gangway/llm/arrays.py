@@ -7,22 +7,7 @@ import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
-
-def mix(values: np.ndarray) -> np.ndarray:
-    """Scramble 64-bit integers one to one, with the finaliser of SplitMix64."""
-    mixed = values.astype(np.uint64)
-    mixed += np.uint64(0x9E3779B97F4A7C15)
-    mixed ^= mixed >> np.uint64(30)
-    mixed *= np.uint64(0xBF58476D1CE4E5B9)
-    mixed ^= mixed >> np.uint64(27)
-    mixed *= np.uint64(0x94D049BB133111EB)
-    mixed ^= mixed >> np.uint64(31)
-    return mixed
-
-
-def top_bits(hashes: np.ndarray, bits: int) -> np.ndarray:
-    """Each hash's slot in a table of `2 ** bits`."""
-    return (hashes >> np.uint64(64 - bits)).view(np.int64)
+from gangway.functions.draws import top_bits
 
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:

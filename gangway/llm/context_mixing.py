@@ -20,8 +20,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gangway.llm.arrays import mix, ranges, run_starts, segments, struct_array, top_bits
-from gangway.llm.frames import sample_texts, shuffle_partitions
+from gangway.functions.draws import mix, top_bits
+from gangway.llm.arrays import ranges, run_starts, segments, struct_array
+from gangway.llm.frames import sample_texts
 from gangway.llm.text import (
     SPACE,
     as_text,
@@ -33,6 +34,7 @@ from gangway.llm.text import (
     strings,
     utf8,
 )
+from gangway.session import shuffle_partitions
 
 _END = "\n"
 _SCORE = "n_bytes bigint, bits double, bits_per_byte double, log10_probability double"
@@ -49,9 +51,8 @@ _MAP_BUCKETS = 8
 _SLICES = 256
 
 # The gate by previous byte: 0 after a word, 1 after a letter, 2 after anything else.
-_GATES = np.array(
-    [0 if chr(byte) in " \n" else 1 if byte > 127 or chr(byte).isalpha() else 2 for byte in range(256)]
-)
+_GATES = np.array([1 if byte > 127 or chr(byte).isalpha() else 2 for byte in range(256)])
+_GATES[[SPACE, ord(_END)]] = 0
 
 # For each byte and place: its bit, and a number for the bits before it.
 _BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.int8)
@@ -232,7 +233,8 @@ def _count_bits(texts: DataFrame, contexts: Contexts) -> np.ndarray:
         return pa.record_batch({"slice": pa.array([number], pa.int32()), "counts": [content]})
 
     def counts_of(content: bytes) -> np.ndarray:
-        return np.frombuffer(pa.decompress(content, 16 * contexts.slot_count // _SLICES, "zstd"), int)
+        size = 16 * contexts.slot_count // _SLICES
+        return np.frombuffer(pa.decompress(content, size, "zstd"), np.int64)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.zeros(2 * contexts.slot_count, int)

@@ -97,7 +97,9 @@ class ItemIndex:
 
     def __init__(self, items: pa.Table, rule: MatchRule):
         self.ids, self.rule = items["item_id"].combine_chunks(), rule
-        self.parts = [folded_words(items[name].combine_chunks())[:2] for name in ("question", "answer")]
+        self.parts = [
+            folded_words(items[name].combine_chunks())[:2] for name in ("question", "answer")
+        ]
         entries = [(item, entry) for item in range(len(items)) for entry in self._entries(item)]
         self.shards = []
         for first in range(0, len(entries), _SHARD_ENTRIES):
@@ -111,7 +113,8 @@ class ItemIndex:
         rows, items, scores = self._retrieve(words)
         covered, lengths = np.zeros((2, len(rows), 2))
         for first, end in pairwise([*run_starts(rows), len(rows)]):
-            document = _Runs(words.hashes[words.bounds[rows[first]] : words.bounds[rows[first] + 1]])
+            start, stop = words.bounds[rows[first] : rows[first] + 2]
+            document = _Runs(words.hashes[start:stop])
             for pair in range(first, end):
                 parts = self._question_and_answer(items[pair])
                 covered[pair] = [document.cover(part, self.rule.ngram_words) for part in parts]

@@ -5,10 +5,13 @@ import uuid
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gangway.session import collect_bounded, scratch_folder, session_settings
+from gangway.session import collect_bounded, scratch_folder, session_settings, shuffle_partitions
 
 MAX_STRATA = 1_000
 
+# Salts are hashed to partitions, so it takes several for each to even them out.
+_SALTS_PER_PARTITION = 4
+
 _DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -24,10 +27,6 @@ def stored(rows: DataFrame, parent: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
     """Inner join with a table that has one row per key, however many `rows` share a key.
 
@@ -54,7 +53,9 @@ def with_group_totals(
     return salted.join(groups.withColumn("salt", F.explode("salt")), [key, "salt"]).drop("salt")
 
 
-def sample_texts(rows: DataFrame, max_rows: int, max_bytes: int, by: str | None = None) -> DataFrame:
+def sample_texts(
+    rows: DataFrame, max_rows: int, max_bytes: int, by: str | None = None
+) -> DataFrame:
     """A repeatable sample of distinct rows that have an `id` and a `text`, per value of `by`.
 
     Rows are drawn in the order of their id's hash until either bound is reached, so the sample
@@ -79,4 +80,5 @@ def sample_texts(rows: DataFrame, max_rows: int, max_bytes: int, by: str | None
 
 
 def _salt(rows: DataFrame, spread_by: str) -> Column:
-    return F.pmod(F.xxhash64(spread_by), shuffle_partitions(rows)).cast("int")
+    salts = _SALTS_PER_PARTITION * shuffle_partitions(rows)
+    return F.pmod(F.xxhash64(spread_by), salts).cast("int")

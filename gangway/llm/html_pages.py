@@ -1,8 +1,8 @@
 """The visible text and the metadata of an HTML page, in time linear in its length."""
 
 import codecs
+import html
 import re
-from html import unescape
 from typing import NamedTuple
 
 # Elements that start a new line of text.
@@ -35,6 +35,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)|'([^']*)|(\S*)))?""")
 _CHARSET = re.compile(r"""charset\s*=\s*["']?([\w-]{1,40})""", re.IGNORECASE | re.ASCII)
+_HUGE_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
 class Page(NamedTuple):
@@ -57,22 +58,22 @@ def decode_text(content: bytes, content_type: str) -> str:
     return content.decode("utf-8-sig", "replace")
 
 
-def parse_page(html: str) -> Page:
+def parse_page(source: str) -> Page:
     """The text has the title and then one line per block, without scripts, styles or comments."""
-    parts = _MARKUP.split(html.replace("\0", ""))
-    shown, title, metas, links = [parts[0]], None, [], []
+    parts = _MARKUP.split(source.replace("\0", ""))
+    shown, title, metas, links = [_unescaped(parts[0])], None, [], []
     for hidden, hidden_rest, content, name, rest, after in zip(*(parts[n::6] for n in range(1, 7))):
         name = (name or hidden or "").lower()
         if name.lstrip("/") in _BLOCKS:
             shown.append("\0")
         elif name in _LINKS and (url := _attributes(rest or hidden_rest or "").get(_LINKS[name])):
-            label = {"text": _squeezed(unescape(after))} if name == "a" else {}
+            label = {"text": _squeezed(_unescaped(after))} if name == "a" else {}
             links.append({"path": f"{name.upper()}@/{_LINKS[name]}", "url": url, **label})
         elif name == "meta":
             metas.append(_attributes(rest))
         elif name == "title" and title is None:
-            title = _squeezed(unescape(content or ""))
-        shown.append(unescape(after) if "&" in after else after)
+            title = _squeezed(_unescaped(content or ""))
+        shown.append(_unescaped(after))
     lines = [title, *map(_squeezed, filter(None, "".join(shown).split("\0")))]
     return Page("\n".join(filter(None, lines)), title, metas, links)
 
@@ -80,7 +81,12 @@ def parse_page(html: str) -> Page:
 def _attributes(rest_of_tag: str) -> dict[str, str]:
     pairs = _ATTRIBUTE.findall(rest_of_tag)
     named = ((name.strip("\"'").lower(), "".join(values)) for name, *values in reversed(pairs))
-    return {name: unescape(value) for name, value in named if name}
+    return {name: _unescaped(value) for name, value in named if name}
+
+
+def _unescaped(text: str) -> str:
+    """Python refuses to read a number of thousands of digits, which is no character anyway."""
+    return html.unescape(_HUGE_REFERENCE.sub("\ufffd", text)) if "&" in text else text
 
 
 def _squeezed(text: str) -> str:

@@ -16,12 +16,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gangway.functions.draws import mix
 from gangway.llm.arrays import (
     HashIndex,
     distinct,
     distinct_pairs,
     list_array,
-    mix,
     owners,
     softmax,
     struct_array,
@@ -214,7 +214,8 @@ def _examples(
         fragment = words[first : first + chance.randint(1, max(2, len(words) // 4))]
         scattered = [part for word in chance.sample(words, len(words)) for part in (word, "x")]
         near_miss = chance.choice(NEAR_MISSES).split()
-        yield in_prose(chance.choice([fragment, scattered, near_miss, chance.choice(prose)[:500]])), 0
+        plain = chance.choice(prose)[:500]
+        yield in_prose(chance.choice([fragment, scattered, near_miss, plain])), 0
 
 
 def _fit_softmax(features: SparseRows, labels: np.ndarray, width: int) -> tuple[np.ndarray, ...]:

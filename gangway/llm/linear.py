@@ -1,12 +1,12 @@
 """Sparse feature rows and the optimiser with which the linear text classifiers are fitted."""
 
-from collections import deque
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
 
 from gangway.llm.arrays import bounds_of
+from gangway.models.quasi_newton import Descent
 
 Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
 
@@ -46,50 +46,8 @@ def minimise(
     max_steps: int = 200,
     tolerance: float = 1e-6,
 ) -> np.ndarray:
-    """Minimise a smooth function plus `l1` times the absolute values of its arguments.
-
-    `objective` returns the value and the gradient. This is OWL-QN (Andrew and Gao, 2007), which
-    is L-BFGS where `l1` is zero.
-    """
-    point, penalised = start, np.broadcast_to(l1, start.shape) > 0
-    value, gradient = objective(point)
-    value += np.sum(l1 * np.abs(point))
-    history = deque(maxlen=8)
-    for _ in range(max_steps):
-        at_zero = np.sign(gradient) * np.maximum(np.abs(gradient) - l1, 0)
-        slope = np.where(point == 0, at_zero, gradient + l1 * np.sign(point))
-        direction = -_inverse_hessian_times(slope, history)
-        direction[penalised & (point == 0) & (direction * slope >= 0)] = 0
-        orthant = np.where(point == 0, -np.sign(slope), np.sign(point))
-
-        for halvings in range(30):
-            trial = point + 0.5**halvings * direction
-            trial[penalised & (np.sign(trial) != orthant)] = 0
-            trial_value, trial_gradient = objective(trial)
-            trial_value += np.sum(l1 * np.abs(trial))
-            if trial_value <= value + 1e-4 * min(0, np.sum(slope * (trial - point))):
-                break
-        else:
-            break
-
-        moved, turned, gain = trial - point, trial_gradient - gradient, value - trial_value
-        if (curvature := np.sum(moved * turned)) > 1e-12:
-            history.append((moved, turned, curvature))
-        point, value, gradient = trial, trial_value, trial_gradient
-        if gain <= tolerance * abs(value):
-            break
-    return point
-
-
-def _inverse_hessian_times(slope: np.ndarray, history: deque) -> np.ndarray:
-    if not history:
-        return slope / max(1.0, np.sqrt(np.sum(slope**2)))
-    result, shares = slope.copy(), []
-    for moved, turned, curvature in reversed(history):
-        shares.append(np.sum(moved * result) / curvature)
-        result -= shares[-1] * turned
-    _, turned, curvature = history[-1]
-    result *= curvature / np.sum(turned**2)
-    for (moved, turned, curvature), share in zip(history, reversed(shares)):
-        result += (share - np.sum(turned * result) / curvature) * moved
-    return result
+    """Minimise a function that returns its value and gradient, plus an L1 penalty."""
+    search = Descent(start, l1, tolerance)
+    while not search.is_done and search.steps < max_steps:
+        search.report(*objective(search.trial))
+    return search.point

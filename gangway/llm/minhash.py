@@ -5,7 +5,8 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 
-from gangway.llm.arrays import bounds_of, mix, owners, top_bits
+from gangway.functions.draws import mix, top_bits
+from gangway.llm.arrays import owners
 from gangway.llm.text import ngrams, spaced_words
 
 _BIN_BITS = 8

@@ -95,7 +95,8 @@ def drop_near_duplicates(
         F.col(id_column).cast("bigint").alias("id"), F.struct(docs["*"]).alias("row")
     )
     place = F.row_number().over(Window.partitionBy("id").orderBy(rows.row[text_column].desc()))
-    return rows.withColumn("place", place).where("place = 1").join(kept, "id", "semi").select("row.*")
+    one_per_id = rows.withColumn("place", place).where("place = 1")
+    return one_per_id.join(kept, "id", "semi").select("row.*")
 
 
 def _sign(texts: DataFrame, shingle_words: int, band_width: int) -> DataFrame:
@@ -158,7 +159,7 @@ def _confirmed(spokes: DataFrame, sets: DataFrame, threshold: Fraction) -> DataF
 
 
 def _unsettled(spokes: DataFrame, roots: DataFrame) -> DataFrame:
-    """`key` and `component` of the texts that share a bucket, uncompared, with another component."""
+    """`key` and `component` of the spokes that share a bucket with one of another component."""
     labelled = spokes.join(roots, F.col("key.id") == F.col("node"), "left").select(
         "bucket", "key", F.coalesce("root", "key.id").alias("component")
     )

@@ -15,9 +15,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gangway.llm.arrays import bounds_of, list_array, list_values, mix, ranges, run_starts
-from gangway.llm.frames import shuffle_partitions, stored
+from gangway.functions.draws import mix
+from gangway.llm.arrays import bounds_of, list_array, list_values, ranges, run_starts
+from gangway.llm.frames import stored
 from gangway.llm.proximity_graph import GraphSettings, build_graph, search_graph
+from gangway.session import shuffle_partitions
 
 _NODES = (
     "shard int, dimensions int, node int, ids array<bigint>, vector array<double>, edges array<int>"

@@ -36,7 +36,7 @@ _UNKNOWN_PENALTY = 10.0
 
 
 class Piece(NamedTuple):
-    """It may end where the state `tail` characters earlier is from `first_state` to `last_state`."""
+    """It may end where the state `tail` characters earlier is in its range of states."""
 
     text: str
     id: int
@@ -47,7 +47,9 @@ class Piece(NamedTuple):
     last_state: int
 
 
-PIECE_SCHEMA = "text string, id int, score double, state int, tail int, first_state int, last_state int"
+PIECE_SCHEMA = (
+    "text string, id int, score double, state int, tail int, first_state int, last_state int"
+)
 
 
 @dataclass(frozen=True)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from gangway.functions.values import literal_array
 from gangway.llm.arrays import distinct_pairs, list_array, list_values, owners
-from gangway.llm.frames import shuffle_partitions, stored
+from gangway.llm.frames import stored
 from gangway.llm.piece_model import NO_STATE, PIECE_SCHEMA, PieceModel
 from gangway.llm.text import as_text, chunks, map_texts
 from gangway.llm.vocabulary import (
@@ -24,6 +24,7 @@ from gangway.llm.vocabulary import (
     positions_in,
     word_counts,
 )
+from gangway.session import shuffle_partitions
 from gangway.sources.files import temporary_folder
 
 # A lattice is one row and its fold copies the paths at each step, so its word must be bounded.
@@ -95,14 +96,13 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
     """Add `ids`, the pieces of `word`, to a table of distinct non-empty words."""
     pieces = words.sparkSession.createDataFrame(model.pieces, PIECE_SCHEMA)
     start, stop = F.col("start"), F.col("stop")
+    earliest = F.greatest(stop - model.longest_piece, F.lit(0))
 
     # Rows multiply from here on, so the partitions must not be merged by their present size.
     placed = words.repartition(shuffle_partitions(words), "word").sortWithinPartitions("word")
     substrings = (
         placed.withColumn("stop", F.explode(F.sequence(F.lit(1), F.length("word"))))
-        .withColumn(
-            "start", F.explode(F.sequence(F.greatest(stop - model.longest_piece, F.lit(0)), stop - 1))
-        )
+        .withColumn("start", F.explode(F.sequence(earliest, stop - 1)))
         .withColumn("text", F.substring("word", start + 1, stop - start))
     )
     # A character that is no piece still gets an edge, so that every word has a path.
@@ -145,7 +145,9 @@ def _fallback_ids(character: Column, model: PieceModel) -> Column:
     if model.first_byte_id is None:
         return F.array(F.lit(model.unknown_id))
     hex_bytes = F.regexp_extract_all(F.hex(character), F.lit(".."), 0)
-    return F.transform(hex_bytes, lambda byte: model.first_byte_id + F.conv(byte, 16, 10).cast("int"))
+    return F.transform(
+        hex_bytes, lambda byte: model.first_byte_id + F.conv(byte, 16, 10).cast("int")
+    )
 
 
 def _uncommon_words(rows: DataFrame, model: PieceModel, common: pa.Array) -> DataFrame:
@@ -173,7 +175,9 @@ def _assemble(model: PieceModel, common: pa.RecordBatch):
         by_text = model.words(texts)
         words = by_text.flatten()
         long_words = words.filter(pc.greater(pc.binary_length(words), MAX_LATTICE_BYTES)).unique()
-        long_ids = pa.array(map(model.encode_long_word, long_words.to_pylist()), pa.list_(pa.int32()))
+        long_ids = pa.array(
+            map(model.encode_long_word, long_words.to_pylist()), pa.list_(pa.int32())
+        )
         known = pa.concat_arrays([common["word"], own.field("word"), long_words])
         known_ids = [ids.cast(long_ids.type) for ids in (common["ids"], own.field("ids"), long_ids)]
         ids, word_bounds = list_values(pa.concat_arrays(known_ids).take(positions_in(known, words)))
@@ -186,7 +190,9 @@ def _assemble(model: PieceModel, common: pa.RecordBatch):
     def assemble(packed: pa.Array, own_words: pa.Array) -> pa.Array:
         texts = _decompress(packed)
         runs = chunks(texts, WORD_CHUNK_BYTES)
-        return pa.concat_arrays([assemble_chunk(texts[run], own_words[run].flatten()) for run in runs])
+        return pa.concat_arrays(
+            [assemble_chunk(texts[run], own_words[run].flatten()) for run in runs]
+        )
 
     return assemble.asNondeterministic()
 
@@ -203,7 +209,9 @@ def _compress(texts: pa.Array) -> pa.Array:
     """Length and Zstandard frame. Texts are most of the shuffle, and its own codec is weaker."""
     codec = pa.Codec("zstd", compression_level=3)
     contents = texts.cast(pa.binary()).to_pylist()
-    packed = [len(each).to_bytes(4, "big") + codec.compress(each, asbytes=True) for each in contents]
+    packed = [
+        len(each).to_bytes(4, "big") + codec.compress(each, asbytes=True) for each in contents
+    ]
     return pa.array(packed, pa.binary())
 
 

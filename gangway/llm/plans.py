@@ -24,7 +24,9 @@ from gangway.sources.tables import read_table
 FLAWLESS = 2
 
 
-def encode_documents(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+def encode_documents(
+    spark: SparkSession, data_dir: str, model_path: str | None = None
+) -> DataFrame:
     """Every document's SentencePiece ids, and whether decoding them gives its text back."""
     return encode_and_verify(_documents(spark, data_dir), load_piece_model(model_path))
 
@@ -100,7 +102,8 @@ def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predicted_quality(docs: DataFrame, data_dir: str) -> Column:
     """The prediction of a model fitted on the labels of `docs`; a null label is no flaw."""
-    labels = read_table(docs.sparkSession, data_dir, "labels").dropna("all", subset=["quality", "toxic"])
+    labels = read_table(docs.sparkSession, data_dir, "labels")
+    labels = labels.dropna("all", subset=["quality", "toxic"])
     is_junk, is_toxic = F.col("quality").eqNullSafe(0), F.col("toxic").eqNullSafe(1)
     grade = FLAWLESS - is_junk.cast("int") - is_toxic.cast("int")
     model = QualityModel.fit(docs, labels.select("doc_id", grade.alias("grade")))
@@ -119,7 +122,9 @@ def held_items(spark: SparkSession, data_dir: str) -> Column:
 
 def encode_and_verify(docs: DataFrame, model: PieceModel) -> DataFrame:
     """`doc_id`, `n_pieces`, `piece_ids` and `round_trip`; a null text has no pieces."""
-    encoded = pieces.encode(docs.select("doc_id", "text", F.xxhash64("text").alias("digest")), model)
+    encoded = pieces.encode(
+        docs.select("doc_id", "text", F.xxhash64("text").alias("digest")), model
+    )
     return encoded.select(
         "doc_id",
         F.coalesce(F.array_size("piece_ids"), F.lit(0)).cast("bigint").alias("n_pieces"),

@@ -12,7 +12,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gangway.llm.arrays import mix, owners, run_starts, sigmoid, struct_array, top_bits
+from gangway.functions.draws import mix, top_bits
+from gangway.llm.arrays import owners, run_starts, sigmoid, struct_array
 from gangway.llm.frames import sample_texts
 from gangway.llm.linear import SparseRows, minimise
 from gangway.llm.text import as_text, chunks, folded_words, map_texts, split_words, utf8

@@ -45,7 +45,9 @@ def residual_links(sets: DataFrame, threshold: Fraction, folder: str) -> DataFra
     entries = _early_shingles(sets, frequencies, threshold)
     entries = with_group_totals(entries, "shingle", spread_by="key", smallest=F.min("size"))
     could_link = is_similar(F.col("remaining"), F.col("size") + F.col("smallest"), threshold)
-    entries = stored(entries.where(could_link).select("shingle", "key", "component", "size"), folder)
+    entries = stored(
+        entries.where(could_link).select("shingle", "key", "component", "size"), folder
+    )
 
     def link_tile(tile: pa.Table) -> pa.Table:
         return _links_within(tile, threshold)

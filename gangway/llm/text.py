@@ -11,7 +11,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gangway.llm.arrays import bounds_of, mix, ranges
+from gangway.functions.draws import mix
+from gangway.llm.arrays import bounds_of, ranges
 
 SPACE = ord(" ")
 CHUNK_BYTES = 2**20

@@ -12,10 +12,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gangway.llm.frames import shuffle_partitions, stored
+from gangway.llm.frames import stored
 from gangway.llm.raw_files import open_file
+from gangway.session import shuffle_partitions
 
-_SCANNED = "path string, first bigint, documents int, last_end bigint, is_open boolean, ends array<bigint>"
+_SCANNED = (
+    "path string, first bigint, documents int, last_end bigint, is_open boolean, ends array<bigint>"
+)
 _BLOCKS_PER_TASK = 16
 
 

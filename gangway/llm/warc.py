@@ -53,9 +53,8 @@ def write_warc(records: DataFrame, folder: str) -> None:
     """
     block = F.coalesce("block", F.lit(b""))
     given = F.filter("headers", lambda own: F.lower(own["name"]) != "content-length")
-    lines = F.transform(
-        given, lambda own: F.translate(F.concat(own["name"], F.lit(": "), own["value"]), "\r\n", "  ")
-    )
+    fields = F.transform(given, lambda own: F.concat(own["name"], F.lit(": "), own["value"]))
+    lines = F.transform(fields, lambda field: F.translate(field, "\r\n", "  "))
     length = F.concat(F.lit("Content-Length: "), F.octet_length(block))
     # The text sink writes a string's bytes as they are, and its line separator ends the record.
     record = F.concat_ws("\r\n", F.lit("WARC/1.1"), lines, length, F.lit(""), block.cast("string"))

@@ -59,8 +59,11 @@ def derive_records(records: DataFrame, max_body_bytes: int = 2**28) -> DataFrame
 
     responses = records.where(F.lower(header("WARC-Type")) == "response")
     complete = F.filter("headers", lambda own: own["name"].isNotNull() & own["value"].isNotNull())
-    sources = responses.select(complete.alias("headers"), F.coalesce("block", F.lit(b"")).alias("block"))
-    return sources.select("headers.name", "headers.value", "block").mapInArrow(derive, _DERIVED_SCHEMA)
+    block = F.coalesce("block", F.lit(b"")).alias("block")
+    sources = responses.select(
+        complete["name"].alias("names"), complete["value"].alias("values"), block
+    )
+    return sources.mapInArrow(derive, _DERIVED_SCHEMA)
 
 
 def digest(content: bytes) -> str:
@@ -117,7 +120,8 @@ def _derive(headers: list[tuple[str, str]], block: bytes, max_body_bytes: int) -
         },
     }
     metadata = json.dumps({"Envelope": envelope}).encode()
-    yield record("metadata", "application/json", metadata, None if text is None else ids["conversion"])
+    sibling = None if text is None else ids["conversion"]
+    yield record("metadata", "application/json", metadata, sibling)
     if text is not None:
         yield record("conversion", "text/plain; charset=utf-8", text.encode(errors="replace"), None)
 
@@ -179,7 +183,8 @@ def _has_digest(content: bytes, declared: str) -> bool:
     if algorithm not in ("md5", "sha1", "sha256", "sha512"):
         return False
     actual = hashlib.new(algorithm, content).digest()
-    return value.rstrip("=") in (actual.hex(), base64.b32encode(actual).decode().lower().rstrip("="))
+    base_32 = base64.b32encode(actual).decode().lower()
+    return value.rstrip("=") in (actual.hex(), base_32.rstrip("="))
 
 
 def _first_values(fields: list[tuple[str, str]]) -> dict[str, str]:
