@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gangway.llm import plans
-from gangway.llm.frames import stored
+from gangway.llm.frames import for_text_work, stored
 from gangway.llm.languages import LanguageIdentifier
 from gangway.llm.near_duplicates import drop_near_duplicates
 from gangway.llm.piece_model import load_piece_model
-from gangway.session import build_session, spread
+from gangway.session import build_session
 from gangway.sources.files import temporary_folder
 from gangway.sources.tables import read_table
 
@@ -30,7 +30,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     If none of `docs` has a label, all stay.
     """
-    docs = spread(docs)
+    docs = for_text_work(docs)
     return docs.where(plans.is_good(plans.predicted_quality(docs, sf_dir)))
 
 
@@ -39,7 +39,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     A document's own label plays no part in that. If none of `docs` has one, all stay.
     """
-    docs = spread(docs)
+    docs = for_text_work(docs)
     identifier = LanguageIdentifier.fit(docs)
     if not identifier.languages:
         return docs
@@ -52,17 +52,17 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     Blank texts are each a group of their own. Of repeated rows one stays, and of rows without an
     id none.
     """
-    return drop_near_duplicates(spread(docs))
+    return drop_near_duplicates(for_text_work(docs))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every row that holds a test item. With an empty benchmark, all stay."""
-    return spread(docs).where(F.size(plans.held_items(spark, sf_dir)) == 0)
+    return for_text_work(docs).where(F.size(plans.held_items(spark, sf_dir)) == 0)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row of SentencePiece ids per row, checked by decoding them; null for a null text."""
-    return plans.encode_and_verify(spread(docs), load_piece_model())
+    return plans.encode_and_verify(for_text_work(docs), load_piece_model())
 
 
 STAGES = [

@@ -5,7 +5,13 @@ import uuid
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gangway.session import collect_bounded, scratch_folder, session_settings, shuffle_partitions
+from gangway.session import (
+    collect_bounded,
+    scratch_folder,
+    session_settings,
+    shuffle_partitions,
+    spread,
+)
 
 MAX_STRATA = 1_000
 
@@ -13,6 +19,17 @@ MAX_STRATA = 1_000
 _SALTS_PER_PARTITION = 4
 
 _DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def for_text_work(scan: DataFrame) -> DataFrame:
+    """A scan spread over all cores, in a session with small Arrow batches unless it names a size.
+
+    Texts are long, and both the JVM and each Python worker keep the memory of their largest batch.
+    """
+    settings = scan.sparkSession.conf
+    settings.set(_BATCH_BYTES, settings.get(_BATCH_BYTES, "8m"))
+    return spread(scan)
 
 
 def stored(rows: DataFrame, parent: str | None = None) -> DataFrame:

@@ -30,6 +30,9 @@ from gangway.sources.files import temporary_folder
 # A lattice is one row and its fold copies the paths at each step, so its word must be bounded.
 MAX_LATTICE_BYTES = 512
 
+# A word has some thirty edges, and a task sorts all of its own to group them.
+_WORDS_PER_TASK = 20_000
+
 
 def encode(
     docs: DataFrame,
@@ -55,7 +58,7 @@ def encode(
 
     with temporary_folder(docs.sparkSession, "lexicon") as folder:
         words = word_counts(rows, "text", model.words)
-        words = words.where(F.octet_length("word") <= MAX_LATTICE_BYTES)
+        words = stored(words.where(F.octet_length("word") <= MAX_LATTICE_BYTES), folder)
         lexicon = stored(segment_words(words, model), folder)
         common = commonest(lexicon, common_words).select(["word", "ids"])
         uncommon = _uncommon_words(rows, model, common["word"]).join(lexicon, "word")
@@ -98,8 +101,8 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
     start, stop = F.col("start"), F.col("stop")
     earliest = F.greatest(stop - model.longest_piece, F.lit(0))
 
-    # Rows multiply from here on, so the partitions must not be merged by their present size.
-    placed = words.repartition(shuffle_partitions(words), "word").sortWithinPartitions("word")
+    tasks = max(shuffle_partitions(words), words.count() // _WORDS_PER_TASK)
+    placed = words.repartition(tasks, "word").sortWithinPartitions("word")
     substrings = (
         placed.withColumn("stop", F.explode(F.sequence(F.lit(1), F.length("word"))))
         .withColumn("start", F.explode(F.sequence(earliest, stop - 1)))

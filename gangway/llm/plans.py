@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from gangway.llm import pieces
 from gangway.llm.context_mixing import ContextMixingModel
 from gangway.llm.decontamination import benchmark_matches, split_off_answer
+from gangway.llm.frames import for_text_work
 from gangway.llm.languages import LanguageIdentifier
 from gangway.llm.licenses import UNKNOWN, LicenseScanner, confirmed_families
 from gangway.llm.near_duplicates import near_duplicate_groups
@@ -17,7 +18,6 @@ from gangway.llm.neighbours import GraphIndex
 from gangway.llm.piece_model import PieceModel, load_piece_model
 from gangway.llm.quality import QualityModel
 from gangway.llm.unigrams import UnigramModel
-from gangway.session import spread
 from gangway.sources.tables import read_table
 
 # A document has this grade if it is neither junk nor toxic; each of those flaws costs one.
@@ -134,7 +134,7 @@ def encode_and_verify(docs: DataFrame, model: PieceModel) -> DataFrame:
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "documents"))
+    return for_text_work(read_table(spark, data_dir, "documents"))
 
 
 def _id_remainder(modulus: int) -> Column:

@@ -56,10 +56,15 @@ def map_texts(
 
 
 def chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
-    """Runs of rows with about `chunk_bytes` of text. No text is ever cut."""
+    """Equal runs of rows with about `chunk_bytes` of text. No text is ever cut.
+
+    After the last run, Arrow gives back the memory that an idle worker would otherwise keep.
+    """
     ends = np.cumsum(pc.binary_length(texts).to_numpy() + _ROW_BYTES, dtype=np.int64)
-    cuts = np.flatnonzero(np.diff(ends // chunk_bytes)) + 1
-    return (slice(first, end) for first, end in pairwise([0, *cuts.tolist(), len(texts)]))
+    total = ends.max(initial=1)
+    cuts = np.flatnonzero(np.diff((ends - 1) * max(1, round(total / chunk_bytes)) // total)) + 1
+    yield from (slice(first, end) for first, end in pairwise([0, *cuts.tolist(), len(texts)]))
+    pa.default_memory_pool().release_unused()
 
 
 def utf8(texts: pa.Array, before: str = "", after: str = "") -> tuple[np.ndarray, np.ndarray]:
