@@ -29,9 +29,9 @@ SPACE_SIGN = "▁"
 
 # The state before a word, and after a character that no piece covers.
 NO_STATE = -1
+ANY_STATE = (NO_STATE, 2**31 - 1)
 
 _KIND = ModelProto.SentencePiece
-_ANY_STATE = (NO_STATE, 2**31 - 1)
 _UNKNOWN_PENALTY = 10.0
 
 
@@ -136,7 +136,7 @@ def parse_piece_model(content: bytes) -> PieceModel:
         raise ValueError("user-defined, unused and space-ended pieces are not supported")
 
     pieces = [
-        Piece(piece.piece.replace(SPACE_SIGN, " "), number, piece.score, 0, 1, *_ANY_STATE)
+        Piece(piece.piece.replace(SPACE_SIGN, " "), number, piece.score, 0, 1, *ANY_STATE)
         for number, piece in enumerate(proto.pieces)
         if piece.type == _KIND.NORMAL
     ]

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from gangway.functions.values import literal_array
 from gangway.llm.arrays import distinct_pairs, list_array, list_values, owners
 from gangway.llm.frames import stored
-from gangway.llm.piece_model import NO_STATE, PIECE_SCHEMA, PieceModel
+from gangway.llm.piece_model import ANY_STATE, NO_STATE, PIECE_SCHEMA, Piece, PieceModel
 from gangway.llm.text import as_text, chunks, map_texts
 from gangway.llm.vocabulary import (
     COMMON_WORDS,
@@ -66,7 +66,8 @@ def encode(
         glossaries = stored(uncommon.groupBy("key").agg(own_words))
 
     packed = rows.withColumn("text", map_texts(_compress, "text", "binary"))
-    joined = packed.join(glossaries, "key", "left")
+    # A broadcast join would put both Python steps in one task, and double the workers for good.
+    joined = packed.join(glossaries.hint("merge"), "key", "left")
     ids = _assemble(model, common)("text", "own_words")
     return joined.select("others.*", F.when(F.col("has_text"), ids).alias(ids_column))
 
@@ -108,11 +109,14 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
         .withColumn("start", F.explode(F.sequence(earliest, stop - 1)))
         .withColumn("text", F.substring("word", start + 1, stop - start))
     )
-    # A character that is no piece still gets an edge, so that every word has a path.
-    edges = substrings.join(F.broadcast(pieces), "text", "left").where(
-        F.col("id").isNotNull() | (stop - start == 1)
+    # A character that is no piece still gets an edge, with its negated position as the id.
+    unknown = Piece("", 0, model.unknown_score, NO_STATE, 1, *ANY_STATE)
+    edges = (
+        substrings.join(F.broadcast(pieces), "text", "left")
+        .where(F.col("id").isNotNull() | (stop - start == 1))
+        .withColumn("id", F.coalesce("id", -stop))
+        .fillna(unknown._asdict())
     )
-    edges = edges.fillna({"score": model.unknown_score, "state": NO_STATE})
     edge = F.struct("stop", "start", "id", "score", "state", "tail", "first_state", "last_state")
     lattices = edges.groupBy(*words.columns).agg(F.sort_array(F.collect_list(edge)).alias("edges"))
     return lattices.select(*words.columns, _best_path(model).alias("ids"))
@@ -130,18 +134,23 @@ def _best_path(model: PieceModel) -> Column:
     def extend(best: Column, edge: Column) -> Column:
         before = best[edge.start]
         score = before.score + edge.score
-        is_better = (F.size(best) == edge.stop) | (score > F.get(best, edge.stop).score)
         follows = best[edge.stop - edge.tail].state.between(edge.first_state, edge.last_state)
-        own_ids = F.when(edge.id.isNotNull(), F.array(edge.id)).otherwise(
-            _fallback_ids(F.substring("word", edge.stop, 1), model)
-        )
-        longer = path(score, edge.state, F.concat(before.ids, own_ids))
-        replaced = F.concat(F.slice(best, 1, edge.stop), F.array(longer))
-        return F.when(is_better & (edge.id.isNull() | follows), replaced).otherwise(best)
+        longer = path(score, edge.state, F.array_append(before.ids, edge.id))
+        appended = F.when(follows, F.array_append(best, longer)).otherwise(best)
+        is_better = (score > best[edge.stop].score) & follows
+        replaced = F.array_append(F.slice(best, 1, edge.stop), longer)
+        return F.when(F.size(best) == edge.stop, appended).when(is_better, replaced).otherwise(best)
+
+    def finish(best: Column) -> Column:
+        def spelled(number: Column) -> Column:
+            fallback = _fallback_ids(F.substring("word", -number, 1), model)
+            return F.when(number >= 0, F.array(number)).otherwise(fallback)
+
+        return F.flatten(F.transform(F.element_at(best, -1).ids, spelled))
 
     empty = path(F.lit(0.0), F.lit(NO_STATE), F.array().cast("array<int>"))
     start = F.array(empty).cast("array<struct<score: double, state: int, ids: array<int>>>")
-    return F.aggregate("edges", start, extend, lambda best: F.element_at(best, -1).ids)
+    return F.aggregate("edges", start, extend, finish)
 
 
 def _fallback_ids(character: Column, model: PieceModel) -> Column:
