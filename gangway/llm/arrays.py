@@ -57,8 +57,9 @@ def segments(
     starts = bounds[rows] + width * ranges(0, counts)
     lengths = np.minimum(width, bounds[rows + 1] - starts)
     order = np.argsort(-lengths, kind="stable")
-    padded = np.concatenate([values, np.zeros(width, values.dtype)])
-    by_step = np.ascontiguousarray(sliding_window_view(padded, width)[starts[order]].T)
+    # One spare column keeps rows off a power-of-two stride, which would slow the transposition.
+    padded = np.concatenate([values, np.zeros(width + 1, values.dtype)])
+    by_step = np.ascontiguousarray(sliding_window_view(padded, width + 1)[starts[order]].T)
     running = np.searchsorted(-lengths[order], -np.arange(lengths.max(initial=0)))
     return [step[:count] for step, count in zip(by_step, running)], rows[order]
 

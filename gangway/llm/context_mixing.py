@@ -41,7 +41,6 @@ _SCORE = "n_bytes bigint, bits double, bits_per_byte double, log10_probability d
 
 # The mixer starts from its trained state every so many bytes, so long texts are mixed in parallel.
 _SEGMENT_BYTES = 1024
-_CHUNK_BYTES = 2 * 2**20
 _TRAINING_STEPS = 12
 
 _PRIOR_COUNT = 0.4
@@ -88,12 +87,14 @@ class Contexts:
         return grams, bounds - 7 * np.arange(len(bounds))
 
     def slots(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Per gram, order and place the table slot; and per gram and place the bit that came."""
+        """Per gram, order and place: the table slot, and the bit that came."""
         current, history = top_bits(grams, 8), grams << np.uint64(8)
         contexts = [history >> np.uint64(56 - 8 * order) & ~np.uint64(255) for order in self.orders]
         hashed = mix(np.column_stack(contexts) | np.array(self.orders, np.uint64))
-        slots = top_bits(hashed, self.table_bits)[:, :, None] + _PREFIXES[current, None]
-        return slots, _BITS[current, None]
+        shape = len(grams), len(self.orders), 8
+        slots, bits = (np.tile(own, shape[1]).take(current, axis=0) for own in (_PREFIXES, _BITS))
+        slots += top_bits(hashed, self.table_bits).repeat(8, axis=1)
+        return slots.reshape(shape), bits.reshape(shape)
 
 
 @dataclass(frozen=True)
@@ -120,7 +121,7 @@ class Mixer:
         count, (gate_count, predictors, _) = len(steps[0]), self.weights.shape
         weights = np.tile(self.weights.reshape(gate_count, -1), (count, 1))
         corrections = np.tile(self.corrections.ravel(), count)
-        own_weights = gate_count * np.arange(count)
+        own_weights, one_set = gate_count * np.arange(count), np.dtype(f"V{weights[0].nbytes}")
         own_corrections = _MAP_BUCKETS * np.arange(8 * count).reshape(count, 8)
         by_place = np.tile(np.eye(8, dtype=np.float32), (predictors, 1)) / _STEPS_PER_NAT
         to_weights = np.ascontiguousarray(_MIXER_RATE * by_place.T)
@@ -133,7 +134,7 @@ class Mixer:
             mixed = ((chosen * inputs) @ by_place).clip(-20, 20)
             inputs *= (1 / (1 + np.exp(mixed))) @ to_weights
             chosen += inputs
-            weights[gated] = chosen
+            weights.view(one_set).put(gated, chosen.view(one_set))
 
             side, size = np.sign(mixed), np.minimum(np.abs(mixed), _MAP_BUCKETS - 1)
             buckets = own_corrections[: len(grams)] + size.astype(np.int64)
@@ -189,15 +190,14 @@ class ContextMixingModel:
         The end counts as a byte, and is all that a null or blank text has. A text's score does
         not depend on other rows.
         """
-        return map_texts(self._score, text, _SCORE, _CHUNK_BYTES)
+        return map_texts(self._score, text, _SCORE)
 
     def _score(self, texts: pa.Array) -> pa.Array:
         grams, bounds = self.contexts.grams(texts)
-        encoded = pa.array(grams).dictionary_encode()
-        known = encoded.dictionary.to_numpy()
+        known, codes = _without_most_repeats(grams)
         parts = np.array_split(known, 1 + len(known) // 2**12)
         evidence = np.concatenate([self._evidence(part) for part in parts])
-        steps, rows = segments(encoded.indices.to_numpy(), bounds, _SEGMENT_BYTES)
+        steps, rows = segments(codes, bounds, _SEGMENT_BYTES)
         bits = np.bincount(rows, self.mixer.run(evidence, _gates(known), steps)[0])
         return struct_array(
             n_bytes=np.diff(bounds),
@@ -211,6 +211,22 @@ class ContextMixingModel:
         return self.log_odds.take(slots) * (2 * bits - 1)
 
 
+def _without_most_repeats(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A much shorter list of grams, and each gram's position in it.
+
+    A hash slot remembers one gram. Others that fall into it stay repeated, which costs less than
+    resolving the collision would.
+    """
+    slots = top_bits(grams * np.uint64(0x9E3779B97F4A7C15), 20)
+    positions, holders = np.arange(len(grams), dtype=np.int32), np.empty(2**20, np.int32)
+    holders[slots] = positions
+    twins = holders[slots]
+    twins = np.where(grams.take(twins) == grams, twins, positions)
+    kept = np.flatnonzero(twins == positions)
+    positions[kept] = np.arange(len(kept))
+    return grams[kept], positions.take(twins)
+
+
 def _gates(grams: np.ndarray) -> np.ndarray:
     return _GATES[top_bits(grams, 16) & 255].astype(np.int8)
 

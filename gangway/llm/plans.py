@@ -66,8 +66,7 @@ def score_with_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = _documents(spark, data_dir), _id_remainder(10) == 0
     training = docs.where(~held_out)
     mixing, unigrams = ContextMixingModel.fit(training), UnigramModel.fit(training)
-    mixed = docs.select("doc_id", "text", mixing.score("text").alias("mixed"))
-    return unigrams.score(mixed).select(
+    return unigrams.score(docs, "doc_id", mixing.score("text").alias("mixed")).select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",

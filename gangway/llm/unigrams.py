@@ -8,7 +8,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gangway.llm.arrays import bounds_of, list_array, owners, struct_array
@@ -23,7 +23,6 @@ from gangway.llm.vocabulary import (
 )
 
 _PARTIAL = "n_tokens bigint, n_known bigint, gain double, uncommon array<string>"
-_ADDED = ("n_tokens", "n_known", "base_score")
 
 
 @dataclass(frozen=True)
@@ -45,12 +44,16 @@ class UnigramModel:
         return cls(counts, total or 0, distinct, smoothing)
 
     def score(
-        self, docs: DataFrame, *, text_column: str = "text", common_words: int = COMMON_WORDS
+        self,
+        docs: DataFrame,
+        *columns: Column | str,
+        text_column: str = "text",
+        common_words: int = COMMON_WORDS,
     ) -> DataFrame:
-        """`docs` with its text replaced by `n_tokens`, `n_known` and `base_score`.
+        """Per row of `docs`: the `columns`, then `n_tokens`, `n_known` and `base_score`.
 
         The score sums log10((count + smoothing) / (total + smoothing * (distinct + 1))) over the
-        tokens. Every row stays, and columns that have one of the new names are replaced.
+        tokens. `columns` may score the text in other ways, which then share the pass.
         """
         smoothing = self.smoothing
         common = commonest(self.counts, common_words)
@@ -71,12 +74,11 @@ class UnigramModel:
                 uncommon=list_array(words.take(missing), missing_bounds),
             )
 
-        others = [F.col(f"`{name}`") for name in docs.columns if name not in (text_column, *_ADDED)]
         partial = stored(
             docs.select(
                 F.monotonically_increasing_id().alias("row_no"),
                 map_texts(score_common, text_column, _PARTIAL, WORD_CHUNK_BYTES).alias("common"),
-                *([F.struct(*others).alias("others")] if others else []),
+                *([F.struct(*columns).alias("others")] if columns else []),
             )
         )
         uncommon = partial.select("row_no", F.explode("common.uncommon").alias("word"))
@@ -91,7 +93,7 @@ class UnigramModel:
         joined = partial.join(rest, "row_no", "left").fillna(0, ["n_known", "gain"])
         own = F.col("common")
         return joined.select(
-            *(["others.*"] if others else []),
+            *(["others.*"] if columns else []),
             own.n_tokens.alias("n_tokens"),
             (own.n_known + F.col("n_known")).alias("n_known"),
             (own.n_tokens * unseen + own.gain + F.col("gain")).alias("base_score"),

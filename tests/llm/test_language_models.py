@@ -82,9 +82,8 @@ def test_the_documents_get_exact_unigram_scores_and_a_rival_model(spark, medium_
 def test_joined_words_score_like_those_looked_up(spark, many_partitions, common_words):
     texts = [*ODD_TEXTS, *[prose(-1, 300)] * 2]
     unigrams = UnigramModel.fit(documents(spark, TRAINING))
-    scored = unigrams.score(
-        with_clashing_columns(documents(spark, texts)), common_words=common_words
-    )
+    docs = with_clashing_columns(documents(spark, texts))
+    scored = unigrams.score(docs, "doc_id", "word", common_words=common_words)
     rows = sorted(scored.collect())
     assert [row[-3:] for row in rows] == unigram_scores(TRAINING, texts)
     assert rows[-1][1:] == rows[-2][1:] and rows[0].word == "x"
@@ -129,4 +128,4 @@ def test_models_without_training_rows(spark):
     untrained = ContextMixingModel.fit(nothing, Contexts(table_bits=12)).score("text")
     assert [own.bits for own in apply(spark, untrained, [None, "abc"])] == [8, 32]
     assert apply(spark, untrained, []) == []
-    assert UnigramModel.fit(nothing).score(documents(spark, ["a b"])).collect() == [(0, 3, 0, 0.0)]
+    assert UnigramModel.fit(nothing).score(documents(spark, ["a b"])).collect() == [(3, 0, 0.0)]
