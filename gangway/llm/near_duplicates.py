@@ -67,7 +67,7 @@ def near_duplicate_groups(
 
         unsettled = sets.join(_unsettled(spokes, by_stars), "key")
         links = by_stars.union(copies.select("key.id", "original.id"))
-        links = links.union(residual_links(unsettled, threshold, folder))
+        links = links.union(stored(residual_links(unsettled, threshold, folder), folder))
         roots = connected_components(links, folder)
 
         sizes = signed.select(F.col("key.id").alias("node"), "size")
