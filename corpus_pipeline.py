@@ -23,6 +23,7 @@ from gangway.sources.tables import read_table
 
 # Text of a learned language parses into phrases of five bytes or more, and noise into one or two.
 MIN_MATCH_LENGTH = 2.5
+MIN_LANGUAGE_SCORE = 0.65
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,7 +36,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that have no letters or are in none of the languages named in `lang`.
+    """Drop texts that have no letters or are not clearly in one of the languages named in `lang`.
 
     A document's own label plays no part in that. If none of `docs` has one, all stay.
     """
@@ -43,7 +44,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     identifier = LanguageIdentifier.fit(docs)
     if not identifier.languages:
         return docs
-    return docs.where(identifier.predict("text").match_length >= MIN_MATCH_LENGTH)
+    rows = docs.select(F.struct(docs["*"]).alias("row"), identifier.predict("text").alias("own"))
+    is_clear = (rows.own.score >= MIN_LANGUAGE_SCORE) & (rows.own.match_length >= MIN_MATCH_LENGTH)
+    return rows.where(is_clear).select("row.*")
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
