@@ -104,7 +104,8 @@ def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
 
 def _grouped(rows: DataFrame, groups: int, *keys: str):
     """Groups cost far more than their bytes suggest, so few of them should share a task."""
-    return rows.repartition(max(4 * groups, shuffle_partitions(rows)), *keys).groupBy(*keys)
+    usual = shuffle_partitions(rows)
+    return rows.repartition(min(max(4 * groups, usual), 16 * usual), *keys).groupBy(*keys)
 
 
 def _matrix(lists: pa.ChunkedArray) -> np.ndarray:
