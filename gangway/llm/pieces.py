@@ -6,6 +6,8 @@ folds a Viterbi search over them. Documents are then put together from their wor
 ids equal those of the SentencePiece library.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -65,10 +67,14 @@ def encode(
         own_words = F.collect_set(F.struct("word", "ids")).alias("own_words")
         glossaries = stored(uncommon.groupBy("key").agg(own_words))
 
-    packed = rows.withColumn("text", map_texts(_compress, "text", "binary"))
-    # A broadcast join would put both Python steps in one task, and double the workers for good.
-    joined = packed.join(glossaries.hint("merge"), "key", "left")
-    ids = _assemble(model, common)("text", "own_words")
+    if glossaries.isEmpty():
+        # Every word is common, so the texts need not move.
+        joined, unpack = rows.join(glossaries.limit(0), "key", "left"), lambda texts: texts
+    else:
+        # A broadcast join would put both Python steps in one task, and so double the workers.
+        packed = rows.withColumn("text", map_texts(_compress, "text", "binary"))
+        joined, unpack = packed.join(glossaries.hint("merge"), "key", "left"), _decompress
+    ids = _assemble(model, common, unpack)("text", "own_words")
     return joined.select("others.*", F.when(F.col("has_text"), ids).alias(ids_column))
 
 
@@ -180,8 +186,8 @@ def _uncommon_words(rows: DataFrame, model: PieceModel, common: pa.Array) -> Dat
     return listed.toDF("key", "words").select("key", F.explode("words").alias("word"))
 
 
-def _assemble(model: PieceModel, common: pa.RecordBatch):
-    """A function of compressed texts and the pieces of their uncommon words, giving their ids."""
+def _assemble(model: PieceModel, common: pa.RecordBatch, unpack: Callable[[pa.Array], pa.Array]):
+    """A function of texts and the pieces of their uncommon words, giving their ids."""
 
     def assemble_chunk(texts: pa.Array, own: pa.StructArray) -> pa.Array:
         by_text = model.words(texts)
@@ -200,7 +206,7 @@ def _assemble(model: PieceModel, common: pa.RecordBatch):
 
     @F.arrow_udf("array<int>")
     def assemble(packed: pa.Array, own_words: pa.Array) -> pa.Array:
-        texts = _decompress(packed)
+        texts = unpack(packed)
         runs = chunks(texts, WORD_CHUNK_BYTES)
         return pa.concat_arrays(
             [assemble_chunk(texts[run], own_words[run].flatten()) for run in runs]
