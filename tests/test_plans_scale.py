@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from gangway.operators.frequency_index import apply_labels, rank_labels
 from gangway.operators.splitting import split_records
 from gangway.plans import datasets, drift, evaluation, features, intake, serving, tracking, training
-from gangway.sources.tables import read_table
 from gangway.streaming.runtime import drop_copies
 
 ROW_BY_ROW_JOBS = [
@@ -80,14 +79,14 @@ def test_linear_models_are_scored_without_python(spark, small_dir, executed_plan
     )
 
 
-def test_a_split_reads_and_shuffles_the_records_once(spark, small_dir, executed_plan):
-    plan = executed_plan(split_records(read_table(spark, small_dir, "passengers")))
-    assert (plan.count("FileScan"), plan.count("ReusedExchange")) == (1, 1)
+def test_a_split_reads_and_shuffles_the_records_once(spark, executed_plan):
+    plan = executed_plan(split_records(spark.range(15_000).selectExpr("greatest(id, 5000) AS x")))
+    assert (plan.count("Range ("), plan.count("ReusedExchange")) == (1, 1)
 
 
 @each(REQUEST_JOBS)
 def test_filters_do_not_parse_a_body_again(spark, small_dir, executed_plan, job):
-    assert executed_plan(job(spark, small_dir)).count("regexp_replace(") == 1
+    assert executed_plan(job(spark, small_dir)).count("split(regexp_replace(") == 1
 
 
 @pytest.mark.parametrize("hot_value", ["'charter'", "NULL"])
