@@ -24,7 +24,7 @@ _LINKS = "node bigint, root bigint"
 _COUNTERS = 2**20
 
 # A tile compares two blocks, each of about this many shingles; a small set counts as the least.
-_BLOCK_SHINGLES, _LEAST_SHINGLES = 2**17, 2**9
+_BLOCK_SHINGLES, _LEAST_SHINGLES = 2**17, 2**10
 
 
 def is_similar(shared, summed_sizes, threshold: Fraction):
