@@ -1,8 +1,8 @@
 """Document quality by ordinal regression with a cumulative logit link (McCullagh, 1980).
 
 One weight vector over hashed text features gives a score, and ordered thresholds cut it into
-grades: P(grade > k-th grade) = sigmoid(score - threshold k). The features are the words that a
-text has, and the shares of its tokens by shape, ending, length and repetition.
+grades: P(grade > k-th grade) = sigmoid(score - threshold k). The features are a text's words
+and stems, and the shares of its tokens by shape, ending, length and repetition.
 """
 
 from dataclasses import dataclass
@@ -16,7 +16,16 @@ from gangway.functions.draws import mix, top_bits
 from gangway.llm.arrays import owners, run_starts, sigmoid, struct_array
 from gangway.llm.frames import sample_texts
 from gangway.llm.linear import SparseRows, minimise
-from gangway.llm.text import as_text, chunks, folded_words, map_texts, split_words, utf8
+from gangway.llm.text import (
+    LOW_BYTES,
+    as_text,
+    chunks,
+    eight_bytes,
+    fold,
+    map_texts,
+    split_words,
+    utf8,
+)
 
 MAX_GRADES = 101
 
@@ -26,6 +35,9 @@ _PREDICTION = "expected_grade double, tail_probability double"
 _WORD_BITS, _TRAIT_BITS = 20, 16
 _SLOTS = 2**_WORD_BITS + 2**_TRAIT_BITS
 
+# Rare words share what is learned about their first bytes.
+_STEM_BYTES = 4
+
 # A trait of all tokens weighs as much as this many words, so the penalty favours traits.
 _TRAIT_SCALE = 4.0
 _RIDGE = 0.01
@@ -107,9 +119,15 @@ class QualityModel:
 
 
 def text_features(texts: pa.Array) -> SparseRows:
-    """1 for each word of a text, and for each trait the root of its share of the tokens."""
-    words = folded_words(texts)
-    keys = [owners(words.bounds) << 32 | top_bits(words.hashes, _WORD_BITS)]
+    """1 for each word and stem of a text, and for each trait the root of its share of tokens."""
+    data, bounds = fold(texts)
+    words = split_words(data, bounds)
+    rows, is_long = owners(words.bounds), words.ends - words.starts > _STEM_BYTES
+    stems = mix(eight_bytes(data)[words.starts[is_long]] & LOW_BYTES[_STEM_BYTES])
+    keys = [
+        rows << 32 | top_bits(words.hashes, _WORD_BITS),
+        rows[is_long] << 32 | top_bits(stems, _WORD_BITS),
+    ]
 
     data, bounds = utf8(texts, " ", " ")
     tokens = split_words(data, bounds)
@@ -133,7 +151,7 @@ def text_features(texts: pa.Array) -> SparseRows:
     shares = counts / np.diff(tokens.bounds)[rows]
     values = np.where(slots < 2**_WORD_BITS, 1.0, _TRAIT_SCALE * np.sqrt(shares))
     row_bounds = np.searchsorted(rows, np.arange(len(texts) + 1))
-    return SparseRows(row_bounds, slots, values.astype(np.float32))
+    return SparseRows(row_bounds, slots.astype(np.int32), values.astype(np.float32))
 
 
 def fit_cumulative_link(
