@@ -1,7 +1,7 @@
 """Language identification by cross-parsing (Ziv and Merhav, 1993).
 
-A text is cut greedily into the longest phrases that occur in a language's reference text. Naming a
-phrase takes about log2 of the reference's length in bits, so the number of phrases, normalised in
+A text is cut greedily into the longest phrases that occur in a language's exemplar text. Naming a
+phrase takes about log2 of the exemplar's length in bits, so the number of phrases, normalised in
 that way, estimates the text's cross entropy. The language that needs the fewest bits wins.
 """
 
@@ -35,14 +35,14 @@ _EXCERPT_WORDS = 32
 class LanguageIdentifier:
     languages: list[str]
     automata: list[SuffixAutomaton]
-    reference_lengths: np.ndarray
+    exemplar_lengths: np.ndarray
 
     @classmethod
     def fit(
         cls,
         docs: DataFrame,
         *,
-        reference_bytes: int = 2**17,
+        exemplar_bytes: int = 2**17,
         sample_docs: int = 500,
         id_column: str = "doc_id",
         text_column: str = "text",
@@ -50,7 +50,7 @@ class LanguageIdentifier:
     ) -> "LanguageIdentifier":
         """Build one automaton per language, each in a task of its own.
 
-        A language's reference has at most `reference_bytes`, in excerpts from a sample of at most
+        A language's exemplar has at most `exemplar_bytes`, in excerpts from a sample of at most
         `sample_docs` documents. Rows without a language or without a letter are left out, and
         repeated texts count once.
         """
@@ -61,12 +61,12 @@ class LanguageIdentifier:
         ).where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
 
         def build(sample: pa.Table) -> pa.Table:
-            reference = _reference(sample["text"].combine_chunks(), reference_bytes)
-            edges = SuffixAutomaton.of(reference)._asdict()
-            row = {"lang": sample["lang"][:1], "length": pa.array([len(reference)], pa.int32())}
+            exemplar = _exemplar(sample["text"].combine_chunks(), exemplar_bytes)
+            edges = SuffixAutomaton.of(exemplar)._asdict()
+            row = {"lang": sample["lang"][:1], "length": pa.array([len(exemplar)], pa.int32())}
             return pa.table(row | {name: [values] for name, values in edges.items()})
 
-        sample = sample_texts(labelled, sample_docs, 16 * reference_bytes, by="lang")
+        sample = sample_texts(labelled, sample_docs, 16 * exemplar_bytes, by="lang")
         built = sample.groupBy("lang").applyInArrow(build, _AUTOMATON).toArrow().sort_by("lang")
         edges = zip(*(built[name] for name in SuffixAutomaton._fields))
         automata = [SuffixAutomaton(*(part.values.to_numpy() for part in row)) for row in edges]
@@ -93,8 +93,8 @@ class LanguageIdentifier:
         phrases = np.column_stack(
             [np.bincount(rows, each.count_phrases(steps), len(texts)) for each in self.automata]
         )
-        # A phrase is either a place in the reference or one of the 256 bytes.
-        costs = phrases * np.log(self.reference_lengths + 256)
+        # A phrase is either a place in the exemplar or one of the 256 bytes.
+        costs = phrases * np.log(self.exemplar_lengths + 256)
         winners = costs.argmin(axis=1)
         match_length = np.diff(bounds) / phrases[np.arange(len(texts)), winners]
         has_letter = pc.match_substring_regex(texts, _LETTER)
@@ -113,7 +113,7 @@ def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return drop_bytes(data, bounds, repeated)
 
 
-def _reference(texts: pa.Array, size: int) -> bytes:
+def _exemplar(texts: pa.Array, size: int) -> bytes:
     """Distinct excerpts in the order of their hashes, so that no one document fills the space."""
     data, bounds = _letters(texts)
     excerpts = {

@@ -120,7 +120,7 @@ class PieceModel:
 
 
 def load_piece_model(path: str | None = None) -> PieceModel:
-    """Read a model file on the driver; by default the one in the folder `TOKENIZER_DIR`."""
+    """Read a local model file; by default the one in the folder `TOKENIZER_DIR`."""
     path = path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return parse_piece_model(Path(path).read_bytes())
 

@@ -1,4 +1,4 @@
-"""The suffix automaton of a reference text, and greedy parsing of other texts against it."""
+"""The suffix automaton of an exemplar text, and greedy parsing of other texts against it."""
 
 from typing import NamedTuple
 
@@ -6,17 +6,17 @@ import numpy as np
 
 
 class SuffixAutomaton(NamedTuple):
-    """Edges of the smallest automaton whose paths from state 0 spell the reference's substrings."""
+    """Edges of the smallest automaton whose paths from state 0 spell the exemplar's substrings."""
 
     sources: np.ndarray
     symbols: np.ndarray
     targets: np.ndarray
 
     @classmethod
-    def of(cls, reference: bytes) -> "SuffixAutomaton":
-        """The online construction of Blumer et al. (1985), linear in the reference's length."""
+    def of(cls, exemplar: bytes) -> "SuffixAutomaton":
+        """The online construction of Blumer et al. (1985), linear in the exemplar's length."""
         edges, links, depths, last = [{}], [-1], [0], 0
-        for symbol in reference:
+        for symbol in exemplar:
             state, last = last, len(edges)
             edges.append({})
             links.append(0)
@@ -42,9 +42,9 @@ class SuffixAutomaton(NamedTuple):
         return cls(*np.array(triples, np.int32).reshape(-1, 3).T)
 
     def count_phrases(self, steps: list[np.ndarray]) -> np.ndarray:
-        """Cut segments into longest substrings of the reference and count those, per segment.
+        """Cut segments into longest substrings of the exemplar and count those, per segment.
 
-        `steps` are the segments' bytes side by side. A byte that the reference lacks is a phrase
+        `steps` are the segments' bytes side by side. A byte that the exemplar lacks is a phrase
         of its own.
         """
         column_of, moves = self._moves()

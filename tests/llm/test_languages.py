@@ -26,10 +26,10 @@ def identifier(spark):
     return LanguageIdentifier.fit(with_clashing_columns(local_frame(spark, rows, SCHEMA)))
 
 
-def phrases(reference: bytes, text: bytes) -> int:
+def phrases(exemplar: bytes, text: bytes) -> int:
     count = 0
     while text:
-        longest = max(end for end in range(1, len(text) + 1) if end == 1 or text[:end] in reference)
+        longest = max(end for end in range(1, len(text) + 1) if end == 1 or text[:end] in exemplar)
         count, text = count + 1, text[longest:]
     return count
 
@@ -37,12 +37,12 @@ def phrases(reference: bytes, text: bytes) -> int:
 @pytest.mark.parametrize("length", [0, 1, 12, 400])
 def test_the_parse_takes_longest_matches(length):
     chance = random.Random(length)
-    reference = bytes(chance.choices(b"aab c", k=length))
+    exemplar = bytes(chance.choices(b"aab c", k=length))
     texts = [bytes(chance.choices(b"aaaabb cz", k=size)) for size in range(70)]
     data, bounds = np.frombuffer(b"".join(texts), np.uint8), bounds_of(range(70))
     steps, rows = segments(data, bounds, 50)
-    counts = np.bincount(rows, SuffixAutomaton.of(reference).count_phrases(steps))
-    expected = [phrases(reference, text[:50]) + phrases(reference, text[50:]) for text in texts]
+    counts = np.bincount(rows, SuffixAutomaton.of(exemplar).count_phrases(steps))
+    expected = [phrases(exemplar, text[:50]) + phrases(exemplar, text[50:]) for text in texts]
     assert counts.tolist() == expected
 
 
