@@ -71,5 +71,5 @@ class Descent:
 
 
 def _dot(left: np.ndarray, right: np.ndarray) -> float:
-    """Without BLAS, whose threads would spin on the driver."""
+    """Without BLAS, whose idle threads would take cores from Spark."""
     return float(np.einsum("i,i", left, right))
