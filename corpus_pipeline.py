@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gangway.llm import plans
+from gangway.llm.decontamination import drop_contaminated
 from gangway.llm.frames import for_text_work, stored
 from gangway.llm.languages import LanguageIdentifier
 from gangway.llm.near_duplicates import drop_near_duplicates
@@ -58,9 +59,9 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     return drop_near_duplicates(for_text_work(docs))
 
 
-def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every row that holds a test item. With an empty benchmark, all stay."""
-    return for_text_work(docs).where(F.size(plans.held_items(spark, sf_dir)) == 0)
+    return drop_contaminated(for_text_work(docs), plans.benchmark_items(spark, sf_dir))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -72,7 +73,7 @@ STAGES = [
     ("quality", keep_good_quality),
     ("language", keep_known_languages),
     ("near_duplicates", keep_one_per_group),
-    ("decontamination", drop_contaminated),
+    ("decontamination", keep_uncontaminated),
     ("sentencepiece", encode),
 ]
 

@@ -2,12 +2,13 @@
 
 The items are indexed for BM25. Every passage of every document is a query, and all items above a
 threshold are retrieved. A retrieved item is then verified by how much of its question and of its
-answer the document really has, in order. The corpus is read once and never shuffled.
+answer the document really has, in order. That takes one read of the corpus and no shuffle.
 
 Words are runs of letters and digits, compared without case or punctuation.
 """
 
 from dataclasses import dataclass
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -24,6 +25,7 @@ from gangway.llm.arrays import (
     struct_array,
 )
 from gangway.llm.bm25 import Bm25Index
+from gangway.llm.frames import stored
 from gangway.llm.text import Words, as_text, folded_words, map_texts, ngrams
 
 # Items are indexed in entries of at most this many words. Passages are twice as long and overlap
@@ -51,21 +53,23 @@ class MatchRule:
     min_words: int = 10
 
 
-def benchmark_matches(
-    text: Column | str,
+def with_matches(
+    docs: DataFrame,
     items: DataFrame,
     rule: MatchRule = MatchRule(),
-    max_index_bytes: int = 8 * 2**20,
-) -> Column:
-    """An array of the items that a text holds, ordered by id.
+    *,
+    text_column: str = "text",
+    max_index_bytes: int = 16 * 2**20,
+) -> DataFrame:
+    """Add or replace `matches`, the items that each row's text holds, ordered by id.
 
     `items` has `item_id`, `question` and `answer`. A match has `item_id`, `bm25` (its best
     passage's score), and `question_overlap` and `answer_overlap`, the shares of covered words;
     the share of a part without words is null. Null and empty texts hold nothing, items without
     words are never found, and repeated items are reported once.
 
-    Items are collected and sent to the tasks in parts of about `max_index_bytes`. A text is
-    searched in each part, and terms are weighted by their rarity among neighbouring items.
+    Tasks hold the index of at most about `max_index_bytes` of items. A larger benchmark is dealt
+    into parts of that size; each takes a pass over the texts, and the matches are joined back.
     """
     items = items.select("item_id", as_text("question"), as_text("answer"))
     items = items.toDF("item_id", "question", "answer").distinct()
@@ -79,9 +83,28 @@ def benchmark_matches(
     def search(part: int) -> Column:
         own = items.where(F.pmod(F.xxhash64(*items.columns), parts) == part).toArrow()
         ordered = own.sort_by([(name, "ascending") for name in items.columns])
-        return map_texts(ItemIndex(ordered, rule).matches, text, match_type)
+        return map_texts(ItemIndex(ordered, rule).matches, text_column, match_type)
 
-    return F.array_sort(F.concat(*map(search, range(parts))))
+    if parts == 1:
+        return docs.withColumn("matches", search(0))
+    key = F.sha2(as_text(text_column), 256).alias("key")
+    passes = (
+        stored(docs.select(key, F.explode(search(part)).alias("match"))) for part in range(parts)
+    )
+    found = reduce(DataFrame.union, passes).groupBy("key").agg(
+        F.collect_set("match").alias("found")
+    )
+    joined = docs.select(key, F.struct(docs["*"]).alias("row")).join(stored(found), "key", "left")
+    matches = F.sort_array(F.coalesce("found", F.array()))
+    return joined.select(joined.row.withField("matches", matches).alias("row")).select("row.*")
+
+
+def drop_contaminated(
+    docs: DataFrame, items: DataFrame, *, text_column: str = "text", **settings
+) -> DataFrame:
+    """The rows for which `with_matches` finds nothing, with all their columns."""
+    rows = docs.select(F.struct(docs["*"]).alias("row"), F.col(text_column).alias("text"))
+    return with_matches(rows, items, **settings).where(F.size("matches") == 0).select("row.*")
 
 
 def split_off_answer(items: DataFrame, text_column: str = "text") -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gangway.llm import pieces
 from gangway.llm.context_mixing import ContextMixingModel
-from gangway.llm.decontamination import benchmark_matches, split_off_answer
+from gangway.llm.decontamination import split_off_answer, with_matches
 from gangway.llm.frames import for_text_work
 from gangway.llm.languages import LanguageIdentifier
 from gangway.llm.licenses import UNKNOWN, LicenseScanner, confirmed_families
@@ -33,8 +33,7 @@ def encode_documents(
 
 def find_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, whether it holds test items of the benchmark, and which."""
-    docs = _documents(spark, data_dir)
-    matched = docs.select("doc_id", held_items(spark, data_dir).alias("matches"))
+    matched = with_matches(_documents(spark, data_dir), benchmark_items(spark, data_dir))
     return matched.select("doc_id", (F.size("matches") > 0).alias("contaminated"), "matches")
 
 
@@ -114,9 +113,8 @@ def is_good(quality: Column) -> Column:
     return F.coalesce(quality.tail_probability >= 0.5, F.lit(True))
 
 
-def held_items(spark: SparkSession, data_dir: str) -> Column:
-    """The benchmark's items that `text` holds."""
-    return benchmark_matches("text", split_off_answer(read_table(spark, data_dir, "benchmark")))
+def benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    return split_off_answer(read_table(spark, data_dir, "benchmark"))
 
 
 def encode_and_verify(docs: DataFrame, model: PieceModel) -> DataFrame:

@@ -58,6 +58,7 @@ def with_clashing_columns(rows):
     """Add columns that have the names of the operators' working and result columns."""
     names = (
         "id key size salt word count ids row others node root bucket component_id kept score rank "
-        "shard block vector draw grade common row_no n_tokens piece_ids place first total start"
+        "shard block vector draw grade common row_no n_tokens piece_ids place first matches"
     )
-    return rows.withColumns({name: F.lit("x") for name in names.split()})
+    added = [name for name in names.split() if name not in rows.columns]
+    return rows.withColumns(dict.fromkeys(added, F.lit("x")))

@@ -10,11 +10,11 @@ import pytest
 from gangway.llm import decontamination, plans
 from gangway.llm.arrays import distinct_pairs, owners
 from gangway.llm.bm25 import K1, B, Bm25Index
-from gangway.llm.decontamination import benchmark_matches, split_off_answer
+from gangway.llm.decontamination import split_off_answer, with_matches
 from gangway.llm.text import folded_words
 from gangway.session import local_frame
 from tests.helpers import table_rows
-from tests.llm.corpus import ODD_TEXTS, apply, prose, with_clashing_columns, words
+from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns, words
 
 ITEMS = [
     (number, prose(("q", number), 15 + number * 3), prose(("a", number), 4)) for number in range(40)
@@ -23,7 +23,10 @@ ITEMS = [
 
 def matches(spark, texts, items=ITEMS, **settings):
     table = local_frame(spark, items, "item_id bigint, question string, answer string")
-    return apply(spark, benchmark_matches("text", with_clashing_columns(table), **settings), texts)
+    docs = with_clashing_columns(documents(spark, texts))
+    found = with_matches(docs, with_clashing_columns(table), **settings)
+    assert found.columns == docs.columns
+    return [row.matches for row in sorted(found.collect())]
 
 
 def ids_of(found):
