@@ -17,12 +17,19 @@ MAX_BINS = 32
 _MARKS_PER_BIN = 32
 
 
+def check_bin_count(max_bins: int) -> None:
+    """Tasks hold a bin's number in one byte."""
+    if not 2 <= max_bins <= 256:
+        raise ValueError("max_bins must be between 2 and 256")
+
+
 def learn_edges(rows: DataFrame, columns: Sequence[str], max_bins: int) -> list[np.ndarray]:
     """Each column's upper bin edges.
 
     Only the values at evenly spaced ranks are collected: among the rows, which finds every common
     value, and among the distinct values, which finds those that a common one would hide.
     """
+    check_bin_count(max_bins)
     if not columns:
         return []
     melted = rows.select(F.posexplode(F.array(*columns)).alias("column_no", "value")).dropna()

@@ -18,7 +18,7 @@ from pyspark.sql import SparkSession
 
 from gangway import stages
 from gangway.functions.splits import FOLDS, SEED, TRAIN_PERCENT
-from gangway.models.bins import MAX_BINS
+from gangway.models.bins import MAX_BINS, check_bin_count
 from gangway.models.grids import FULL_GRIDS, Grids, expand
 from gangway.operators.csv_records import CsvSchema
 from gangway.operators.drift import DRIFT_THRESHOLD
@@ -75,8 +75,7 @@ class WorkflowConfig:
             raise ValueError("train_percent must be between 1 and 99")
         if self.folds < 2:
             raise ValueError("cross-validation needs at least two folds")
-        if self.max_bins < 2:
-            raise ValueError("trees need at least two bins")
+        check_bin_count(self.max_bins)
         if unknown := self.releases.keys() - set(STAGE_NAMES):
             raise ValueError(f"there is no stage {', '.join(sorted(unknown))}")
         if not expand(self.grids):

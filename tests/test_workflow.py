@@ -95,6 +95,8 @@ def test_editing_a_module_changes_the_version_of_only_its_stages(monkeypatch):
     [
         ({"folds": 1}, "two folds"),
         ({"train_percent": 100}, "train_percent"),
+        ({"max_bins": 257}, "between 2 and 256"),
+        ({"releases": {"deploy": "2"}}, "no stage deploy"),
         ({"grids": {}}, "no setting"),
         ({"grids": {"Bayes": {}}}, "unknown family"),
         ({"grids": {"GBT": {"depth": [3]}}}, "no parameter depth"),
