@@ -9,6 +9,8 @@ is safe: every entry at or above the threshold is returned.
 from typing import NamedTuple
 
 import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from gangway.llm.arrays import HashIndex, bounds_of, owners, ranges, run_starts
 
@@ -27,18 +29,47 @@ class Hits(NamedTuple):
     scores: np.ndarray
 
 
+class Statistics(NamedTuple):
+    """A collection's number of entries, their mean length, and how many hold each of `terms`."""
+
+    entries: int
+    mean_length: float
+    terms: np.ndarray
+    holders: np.ndarray
+
+    @classmethod
+    def of(cls, entries: DataFrame, wanted: Column) -> "Statistics":
+        """Count over the hashed `words` of all entries, but fetch only the terms of the wanted."""
+        size, mean_length = entries.agg(F.count("*"), F.avg(F.size("words"))).first()
+        held = entries.withColumn("term", F.explode(F.array_distinct("words")))
+        counted = held.groupBy("term").agg(
+            F.count("*").alias("holders"), F.bool_or(wanted).alias("wanted")
+        )
+        own = counted.where("wanted").toArrow()
+        terms = own["term"].to_numpy().view(np.uint64)
+        order = np.argsort(terms)
+        return cls(size, mean_length, terms[order], own["holders"].to_numpy()[order])
+
+    def rarity(self, terms: np.ndarray) -> np.ndarray:
+        holders = self.holders[np.searchsorted(self.terms, terms)]
+        return np.log1p((self.entries - holders + 0.5) / (holders + 0.5))
+
+
 class Bm25Index:
-    def __init__(self, hashes: np.ndarray, bounds: np.ndarray):
-        """Index non-empty entries given as hashed words. Neighbours of like length prune best."""
+    def __init__(self, hashes: np.ndarray, bounds: np.ndarray, collection: Statistics):
+        """Index some non-empty entries of a collection, given as hashed words.
+
+        A score does not depend on which other entries share the index, though neighbours of like
+        length prune best.
+        """
         self.size, lengths = len(bounds) - 1, np.diff(bounds)
         self.terms = HashIndex(hashes)
         occurrences = self.terms.find(hashes)[1].astype(np.int64) * self.size + owners(bounds)
         postings, counts = np.unique(occurrences, return_counts=True)
         terms, entries = np.divmod(postings, self.size)
 
-        holders = np.bincount(terms)[terms]
-        rarity = np.log1p((self.size - holders + 0.5) / (holders + 0.5))
-        damping = K1 * (1 - B + B * lengths[entries] / lengths.mean())
+        rarity = collection.rarity(self.terms.keys)[terms]
+        damping = K1 * (1 - B + B * lengths[entries] / collection.mean_length)
         impacts = rarity * counts * (K1 + 1) / (counts + damping)
         impacts /= np.bincount(entries, impacts)[entries]
 

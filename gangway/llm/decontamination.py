@@ -24,7 +24,7 @@ from gangway.llm.arrays import (
     run_starts,
     struct_array,
 )
-from gangway.llm.bm25 import Bm25Index
+from gangway.llm.bm25 import Bm25Index, Statistics
 from gangway.llm.frames import stored
 from gangway.llm.text import Words, as_text, folded_words, map_texts, ngrams
 
@@ -70,6 +70,7 @@ def with_matches(
 
     Tasks hold the index of at most about `max_index_bytes` of items. A larger benchmark is dealt
     into parts of that size; each takes a pass over the texts, and the matches are joined back.
+    Terms are weighed by their rarity among all items, so the bound has no effect on the result.
     """
     items = items.select("item_id", as_text("question"), as_text("answer"))
     items = items.toDF("item_id", "question", "answer").distinct()
@@ -79,14 +80,17 @@ def with_matches(
         f"array<struct<item_id: {items.schema['item_id'].dataType.simpleString()}, bm25: double, "
         "question_overlap: double, answer_overlap: double>>"
     )
+    dealt = items.withColumn("part", F.pmod(F.xxhash64(*items.columns), parts))
+    entries = dealt.select("part", F.explode(_entry_words(rule)).alias("words"))
 
     def search(part: int) -> Column:
-        own = items.where(F.pmod(F.xxhash64(*items.columns), parts) == part).toArrow()
-        ordered = own.sort_by([(name, "ascending") for name in items.columns])
-        return map_texts(ItemIndex(ordered, rule).matches, text_column, match_type)
+        is_own = F.col("part") == part
+        own = dealt.where(is_own).toArrow().sort_by([(name, "ascending") for name in items.columns])
+        index = ItemIndex(own, rule, Statistics.of(entries, is_own))
+        return map_texts(index.matches, text_column, match_type)
 
     if parts == 1:
-        return docs.withColumn("matches", search(0))
+        return docs.withColumn("matches", F.sort_array(F.array_distinct(search(0))))
     key = F.sha2(as_text(text_column), 256).alias("key")
     passes = (
         stored(docs.select(key, F.explode(search(part)).alias("match"))) for part in range(parts)
@@ -118,17 +122,18 @@ def split_off_answer(items: DataFrame, text_column: str = "text") -> DataFrame:
 class ItemIndex:
     """A bounded set of items, in shards small enough for dense tables of block maxima."""
 
-    def __init__(self, items: pa.Table, rule: MatchRule):
+    def __init__(self, items: pa.Table, rule: MatchRule, benchmark: Statistics):
         self.ids, self.rule = items["item_id"].combine_chunks(), rule
-        self.parts = [
-            folded_words(items[name].combine_chunks())[:2] for name in ("question", "answer")
+        self.items = _Items(items["question"].combine_chunks(), items["answer"].combine_chunks())
+        entries = [
+            (item, entry) for item in range(len(items)) for entry in self.items.entries(item, rule)
         ]
-        entries = [(item, entry) for item in range(len(items)) for entry in self._entries(item)]
         self.shards = []
         for first in range(0, len(entries), _SHARD_ENTRIES):
             own = sorted(entries[first : first + _SHARD_ENTRIES], key=lambda pair: len(pair[1]))
             owner, words = zip(*own)
-            index = Bm25Index(np.concatenate(words), bounds_of([len(entry) for entry in words]))
+            bounds = bounds_of([len(entry) for entry in words])
+            index = Bm25Index(np.concatenate(words), bounds, benchmark)
             self.shards.append((index, np.array(owner)))
 
     def matches(self, texts: pa.Array) -> pa.ListArray:
@@ -139,7 +144,7 @@ class ItemIndex:
             start, stop = words.bounds[rows[first] : rows[first] + 2]
             document = _Runs(words.hashes[start:stop])
             for pair in range(first, end):
-                parts = self._question_and_answer(items[pair])
+                parts = self.items.question_and_answer(items[pair])
                 covered[pair] = [document.cover(part, self.rule.ngram_words) for part in parts]
                 lengths[pair] = [len(part) for part in parts]
 
@@ -154,17 +159,6 @@ class ItemIndex:
         )
         return list_array(found, np.searchsorted(rows[holds], np.arange(len(texts) + 1)))
 
-    def _question_and_answer(self, item: int) -> list[np.ndarray]:
-        return [hashes[bounds[item] : bounds[item + 1]] for hashes, bounds in self.parts]
-
-    def _entries(self, item: int) -> list[np.ndarray]:
-        """Question and answer are indexed apart where each could match without the other."""
-        parts = self._question_and_answer(item)
-        if min(map(len, parts)) < self.rule.min_words:
-            parts = [np.concatenate(parts)]
-        pieces = [np.array_split(part, -(-len(part) // ENTRY_WORDS)) for part in parts if len(part)]
-        return [entry for own in pieces for entry in own]
-
     def _retrieve(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each retrieved pair of a text and an item, in order, with its best score."""
         strides = bounds_of(-(-np.diff(words.bounds) // ENTRY_WORDS))
@@ -186,6 +180,39 @@ class ItemIndex:
         return pairs[best] >> 32, pairs[best] & 0xFFFFFFFF, scores[best]
 
 
+class _Items:
+    """The hashed words of a batch of items."""
+
+    def __init__(self, questions: pa.Array, answers: pa.Array):
+        self.parts = [folded_words(texts)[:2] for texts in (questions, answers)]
+
+    def question_and_answer(self, item: int) -> list[np.ndarray]:
+        return [hashes[bounds[item] : bounds[item + 1]] for hashes, bounds in self.parts]
+
+    def entries(self, item: int, rule: MatchRule) -> list[np.ndarray]:
+        """Question and answer are indexed apart where each could match without the other."""
+        parts = self.question_and_answer(item)
+        if min(map(len, parts)) < rule.min_words:
+            parts = [np.concatenate(parts)]
+        pieces = [np.array_split(part, -(-len(part) // ENTRY_WORDS)) for part in parts if len(part)]
+        return [entry for own in pieces for entry in own]
+
+
+def _entry_words(rule: MatchRule) -> Column:
+    """The hashed words of each entry that an item's `question` and `answer` are indexed in."""
+
+    @F.arrow_udf("array<array<bigint>>")
+    def split(questions: pa.Array, answers: pa.Array) -> pa.Array:
+        items = _Items(questions, answers)
+        entries = [
+            [entry.view(np.int64) for entry in items.entries(item, rule)]
+            for item in range(len(questions))
+        ]
+        return pa.array(entries, pa.list_(pa.list_(pa.int64())))
+
+    return split.asNondeterministic()("question", "answer")
+
+
 class _Runs:
     """A document's runs of words, hashed and sorted once for each length that is asked for."""
 

@@ -6,10 +6,11 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from gangway.llm import decontamination, plans
-from gangway.llm.arrays import distinct_pairs, owners
-from gangway.llm.bm25 import K1, B, Bm25Index
+from gangway.llm.arrays import distinct_pairs, list_array, owners
+from gangway.llm.bm25 import K1, B, Bm25Index, Statistics
 from gangway.llm.decontamination import split_off_answer, with_matches
 from gangway.llm.text import folded_words
 from gangway.session import local_frame
@@ -50,10 +51,12 @@ def exhaustive_scores(entries, queries):
 
 
 @pytest.mark.parametrize("threshold", [0.05, 0.25, 0.6])
-def test_wand_retrieves_what_an_exhaustive_search_does(threshold):
+def test_wand_retrieves_what_an_exhaustive_search_does(spark, threshold):
     entries = [words(number, 1 + number % 30) for number in range(101)]
     queries = [words(-number, number % 70) + entries[number % 101][2:] for number in range(150)]
-    index = Bm25Index(*folded_words(pa.array(map(" ".join, entries)))[:2])
+    hashes, bounds = folded_words(pa.array(map(" ".join, entries)))[:2]
+    table = spark.createDataFrame(pa.table({"words": list_array(hashes.view(np.int64), bounds)}))
+    index = Bm25Index(hashes, bounds, Statistics.of(table, F.lit(True)))
     asked = folded_words(pa.array(map(" ".join, queries)))
     positions, terms = index.terms.find(asked.hashes)
     hits = index.search(*distinct_pairs(owners(asked.bounds)[positions], terms), threshold)
@@ -89,6 +92,16 @@ def test_an_item_is_found_at_any_offset(
     assert ids_of(found) == [[at % 40] for at in range(80)] + [[]] * 40
 
 
+def test_scores_do_not_depend_on_how_the_index_is_divided(spark, monkeypatch):
+    texts = [" ".join(question.split()[3:]) for _, question, _ in ITEMS]
+    items = [*ITEMS, (0, ITEMS[0][1].upper(), ITEMS[0][2])]
+    whole = matches(spark, texts, items)
+    assert ids_of(whole) == [[number] for number in range(40)]
+    assert any(match.bm25 < 0.9 for (match,) in whole)
+    monkeypatch.setattr(decontamination, "_SHARD_ENTRIES", 8)
+    assert matches(spark, texts, items, max_index_bytes=9000) == whole
+
+
 def test_question_and_answer_are_verified_apart(spark):
     _, question, answer = ITEMS[8]
     edited = question.split()
