@@ -25,8 +25,9 @@ from gangway.llm.arrays import (
     struct_array,
 )
 from gangway.llm.bm25 import Bm25Index, Statistics
-from gangway.llm.frames import stored
+from gangway.llm.frames import left_lookup, stored
 from gangway.llm.text import Words, as_text, folded_words, map_texts, ngrams
+from gangway.sources.files import temporary_folder
 
 # Items are indexed in entries of at most this many words. Passages are twice as long and overlap
 # by half, so a copied entry lies whole in one of them.
@@ -92,13 +93,11 @@ def with_matches(
     if parts == 1:
         return docs.withColumn("matches", F.sort_array(F.array_distinct(search(0))))
     key = F.sha2(as_text(text_column), 256).alias("key")
-    passes = (
-        stored(docs.select(key, F.explode(search(part)).alias("match"))) for part in range(parts)
-    )
-    found = reduce(DataFrame.union, passes).groupBy("key").agg(
-        F.collect_set("match").alias("found")
-    )
-    joined = docs.select(key, F.struct(docs["*"]).alias("row")).join(stored(found), "key", "left")
+    passes = (docs.select(key, F.explode(search(part)).alias("match")) for part in range(parts))
+    with temporary_folder(docs.sparkSession, "matches") as folder:
+        hits = reduce(DataFrame.union, (stored(each, folder) for each in passes))
+        found = stored(hits.groupBy("key").agg(F.collect_set("match").alias("found")))
+    joined = left_lookup(docs.select(key, F.struct(docs["*"]).alias("row")), found, "key")
     matches = F.sort_array(F.coalesce("found", F.array()))
     return joined.select(joined.row.withField("matches", matches).alias("row")).select("row.*")
 

@@ -17,6 +17,7 @@ MAX_STRATA = 1_000
 
 # Salts are hashed to partitions, so it takes several for each to even them out.
 _SALTS_PER_PARTITION = 4
+_ROWS_PER_SALT = 100
 
 _DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -55,6 +56,28 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataF
     return salted.join(followed, [key, "salt"]).drop("salt")
 
 
+def left_lookup(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Left join with a table that has one row per key, even if many `rows` are wholly equal.
+
+    The rows of the commonest keys are salted by the partition that they come from. Only a few
+    such keys per shuffle partition are broadcast, and no other key can then fill one. The join
+    always shuffles, so Python steps before and after it never share a task.
+    """
+    most = _SALTS_PER_PARTITION * shuffle_partitions(rows)
+    counted = rows.groupBy(key).agg(F.ceil(F.count("*") / _ROWS_PER_SALT)).toDF("hot", "salts")
+    commonest = counted.where("salts > 1").orderBy(F.desc("salts"), "hot").limit(most)
+    hot = F.broadcast(rows.sparkSession.createDataFrame(commonest.toArrow(), commonest.schema))
+    salts = F.least(F.coalesce("salts", F.lit(1)), F.lit(most))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.join(hot, F.col(key).eqNullSafe(F.col("hot")), "left")
+        return marked.withColumn("salt", salt).drop("hot", "salts")
+
+    dealt = salted(rows, F.spark_partition_id() % salts)
+    followed = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(followed.hint("merge"), [key, "salt"], "left").drop("salt")
+
+
 def with_group_totals(
     rows: DataFrame, key: str, spread_by: str, having: Column | None = None, **totals: Column
 ) -> DataFrame:

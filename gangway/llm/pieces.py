@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from gangway.functions.values import literal_array
 from gangway.llm.arrays import distinct_pairs, list_array, list_values, owners
-from gangway.llm.frames import stored
+from gangway.llm.frames import left_lookup, stored
 from gangway.llm.piece_model import ANY_STATE, NO_STATE, PIECE_SCHEMA, Piece, PieceModel
 from gangway.llm.text import as_text, chunks, map_texts
 from gangway.llm.vocabulary import (
@@ -71,9 +71,8 @@ def encode(
         # Every word is common, so the texts need not move.
         joined, unpack = rows.join(glossaries.limit(0), "key", "left"), lambda texts: texts
     else:
-        # A broadcast join would put both Python steps in one task, and so double the workers.
         packed = rows.withColumn("text", map_texts(_compress, "text", "binary"))
-        joined, unpack = packed.join(glossaries.hint("merge"), "key", "left"), _decompress
+        joined, unpack = left_lookup(packed, glossaries, "key"), _decompress
     ids = _assemble(model, common, unpack)("text", "own_words")
     return joined.select("others.*", F.when(F.col("has_text"), ids).alias(ids_column))
 

@@ -1,6 +1,7 @@
 """The vectorised text helpers, the salted joins and the sampler agree with plain versions."""
 
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gangway.functions.draws import mix
 from gangway.llm.arrays import HashIndex
-from gangway.llm.frames import lookup, sample_texts, with_group_totals
+from gangway.llm.frames import left_lookup, lookup, sample_texts, with_group_totals
 from gangway.llm.text import folded_words, map_texts, ngrams, spaced_words
 
 TEXTS = st.lists(st.text("aAbé\x00  \n\x0b\x1c", max_size=40), max_size=8)
@@ -60,6 +61,15 @@ def test_a_key_in_a_third_of_the_rows_is_spread_over_all_tasks(spark, many_parti
         assert np.bincount(found["task"]).max() < 6000
 
 
+def test_equal_rows_are_spread_over_the_tasks_of_a_left_lookup(spark, many_partitions):
+    keys = "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key"
+    rows = spark.range(21_000, numPartitions=28).selectExpr(keys)
+    table = spark.range(0, 21_000, 2).selectExpr("id AS key", "-id AS value")
+    found = left_lookup(rows, table, "key").withColumn("task", F.spark_partition_id()).collect()
+    assert Counter(row[:2] for row in found) == Counter(rows.join(table, "key", "left").collect())
+    assert max(Counter(row.task for row in found).values()) < 6000
+
+
 def test_a_sample_is_bounded_per_stratum_and_repeatable(spark):
     rows = spark.range(9000).selectExpr("id", "'ten bytes.' AS text", "string(id < 5) AS kind")
     sample = sorted(sample_texts(rows, 40, 10**6, by="kind").collect())
