@@ -113,10 +113,11 @@ def sample_texts(
     likely = rows.where(F.xxhash64("id") / 2.0**64 + 0.5 <= share).distinct()
 
     order = Window.partitionBy(stratum).orderBy(F.xxhash64("id"), *rows.columns)
+    # Rows that share an id pass together. Ranking alone lets tasks cut them before the shuffle.
+    drawn = likely.withColumn("draw", F.row_number().over(order)).where(F.col("draw") <= max_rows)
     earlier = order.rowsBetween(Window.unboundedPreceding, -1)
     bytes_before = F.coalesce(F.sum(F.octet_length("text")).over(earlier), F.lit(0))
-    drawn = likely.withColumns({"draw": F.row_number().over(order), "before": bytes_before})
-    return drawn.where((drawn.draw <= max_rows) & (drawn.before < max_bytes)).drop("before")
+    return drawn.withColumn("fits", bytes_before < max_bytes).where("fits").drop("fits")
 
 
 def _salt(rows: DataFrame, spread_by: str) -> Column:

@@ -76,3 +76,11 @@ def test_a_sample_is_bounded_per_stratum_and_repeatable(spark):
     assert sorted(row.kind for row in sample) == ["false"] * 40 + ["true"] * 5
     assert sorted(sample_texts(rows.repartition(5), 40, 10**6, by="kind").collect()) == sample
     assert sample_texts(rows, 40, 100).count() == 10
+
+
+def test_rows_without_ids_are_cut_before_they_meet_in_one_task(spark, capsys):
+    rows = spark.range(9000).selectExpr("int(NULL) AS id", "string(id) AS text", "id % 2 AS kind")
+    sample = sample_texts(rows, 40, 10**6, by="kind")
+    assert sample.count() == 80
+    sample.explain()
+    assert re.search("WindowGroupLimit.*Partial", capsys.readouterr().out)
