@@ -1,17 +1,19 @@
 """A language model in the manner of the PAQ compressors (Mahoney, 2005): context mixing by bit.
 
 Each bit is predicted from the bits before it in its byte together with the last few bytes, once
-per order. A predictor is a hashed table of counts over the whole training corpus. A logistic mixer
-adds their log odds with weights gated by the bit's place and the kind of the previous byte, and an
-adaptive map then corrects the sum by its size. Mixer and map learn online, bit by bit: first from
-a sample, then further within each scored text.
+per order. A predictor is the exact counts of its contexts over the whole training corpus. A
+logistic mixer adds their log odds with weights gated by the bit's place and the kind of the
+previous byte, and an adaptive map then corrects the sum by its size. Mixer and map learn online,
+bit by bit: first from a sample, then further within each scored text.
+
+The counts grow with the corpus and so stay a table. Tasks hold a bounded head of the commonest
+contexts, and the others are joined to the blocks of texts in which they occur.
 
 The modelled text is the sequence of words between white space, with A to Z in lower case, and an
 end. Every bit's two chances add up to 1, so scores are true probabilities of that sequence.
 """
 
-from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,10 +21,19 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-
-from gangway.functions.draws import mix, top_bits
-from gangway.llm.arrays import ranges, run_starts, segments, struct_array
-from gangway.llm.frames import sample_texts
+from pyspark.sql.types import StructType
+
+from gangway.functions.draws import top_bits
+from gangway.llm.arrays import (
+    bounds_of,
+    distinct,
+    list_array,
+    list_values,
+    ranges,
+    run_starts,
+    segments,
+)
+from gangway.llm.frames import sample_texts, stored
 from gangway.llm.text import (
     SPACE,
     as_text,
@@ -30,11 +41,13 @@ from gangway.llm.text import (
     drop_bytes,
     eight_bytes,
     is_white_space,
-    map_texts,
     strings,
     utf8,
 )
-from gangway.session import shuffle_partitions
+from gangway.sources.files import temporary_folder
+
+# How many pairs of a context and a following byte tasks hold, at 24 bytes each.
+COMMON_PAIRS = 2**20
 
 _END = "\n"
 _SCORE = "n_bytes bigint, bits double, bits_per_byte double, log10_probability double"
@@ -47,30 +60,25 @@ _PRIOR_COUNT = 0.4
 _STEPS_PER_NAT = 8
 _MIXER_RATE, _MAP_RATE = 0.004, 0.01
 _MAP_BUCKETS = 8
-_SLICES = 256
+_BLOCK_BYTES = 4 * 2**20
+_BUFFERED_GRAMS = 2**20
+_LOW_BYTE = np.uint64(255)
 
 # The gate by previous byte: 0 after a word, 1 after a letter, 2 after anything else.
 _GATES = np.array([1 if byte > 127 or chr(byte).isalpha() else 2 for byte in range(256)])
 _GATES[[SPACE, ord(_END)]] = 0
 
-# For each byte and place: its bit, and a number for the bits before it.
-_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.int8)
-_PREFIXES = ((np.arange(256)[:, None] + 256) >> np.arange(8, 0, -1)).astype(np.int64)
-
 
 @dataclass(frozen=True)
 class Contexts:
-    """How many bytes each predictor looks back, at most 7, and the size of their shared table.
+    """How many bytes each predictor looks back, at most 7.
 
-    A gram is an integer that holds a byte at its top and the bytes before it below.
+    A gram is an integer that holds a byte at its top and the bytes before it below. A pair has
+    an order's bytes at its top and the byte that followed at its bottom, where a context has the
+    order. Nothing is hashed, so no two contexts share counts.
     """
 
     orders: tuple[int, ...] = (1, 3, 4, 5)
-    table_bits: int = 22
-
-    @property
-    def slot_count(self) -> int:
-        return 2**self.table_bits + 256
 
     def grams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The gram of every byte of the modelled texts, and their bounds."""
@@ -86,15 +94,11 @@ class Contexts:
         grams &= ~np.uint64(0) << unused_bits
         return grams, bounds - 7 * np.arange(len(bounds))
 
-    def slots(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Per gram, order and place: the table slot, and the bit that came."""
-        current, history = top_bits(grams, 8), grams << np.uint64(8)
-        contexts = [history >> np.uint64(56 - 8 * order) & ~np.uint64(255) for order in self.orders]
-        hashed = mix(np.column_stack(contexts) | np.array(self.orders, np.uint64))
-        shape = len(grams), len(self.orders), 8
-        slots, bits = (np.tile(own, shape[1]).take(current, axis=0) for own in (_PREFIXES, _BITS))
-        slots += top_bits(hashed, self.table_bits).repeat(8, axis=1)
-        return slots.reshape(shape), bits.reshape(shape)
+    def pairs(self, grams: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Each order, with its pair for every gram."""
+        turned = grams << np.uint64(8) | grams >> np.uint64(56)
+        for order in self.orders:
+            yield order, turned & np.uint64(2**64 - 2 ** (64 - 8 * order) + 255)
 
 
 @dataclass(frozen=True)
@@ -149,8 +153,13 @@ class Mixer:
 
 @dataclass(frozen=True)
 class ContextMixingModel:
+    """`counts` is a stored table of `context`, its `count`, and its `followers`.
+
+    A follower is 256 times how often a byte came next, plus that byte.
+    """
+
     contexts: Contexts
-    log_odds: np.ndarray
+    counts: DataFrame
     mixer: Mixer
 
     @classmethod
@@ -170,45 +179,128 @@ class ContextMixingModel:
         a predictor can be trusted on new text. Without rows, every byte costs eight bits.
         """
         texts = docs.select(F.col(id_column).alias("id"), as_text(text_column).alias("text"))
-        counts = _count_bits(texts.select("text"), contexts)
+        counts = stored(_count_contexts(texts.select("text"), contexts))
         sample = sample_texts(texts, sample_docs, sample_bytes).toArrow().sort_by("draw")
-        grams, _ = contexts.grams(sample["text"].combine_chunks())
+        grams = contexts.grams(sample["text"].combine_chunks())[0][:sample_bytes]
+        predictors = _Predictors(contexts, _commonest(counts, 0), left_out=1)
+        wanted = pa.table({"context": predictors.lacking(grams)})
+        wanted = docs.sparkSession.createDataFrame(wanted)
+        rest = _Counts(counts.join(wanted, "context").toArrow(), contexts)
 
         mixer = Mixer.untrained(len(contexts.orders))
-        for part in filter(len, np.array_split(grams[:sample_bytes], _TRAINING_STEPS)):
-            slots, bits = contexts.slots(part)
-            evidence = _log_odds(counts[slots, bits] - 1, counts[slots, 1 - bits])
+        for part in filter(len, np.array_split(grams, _TRAINING_STEPS)):
             steps, _ = segments(np.arange(len(part)), np.array([0, len(part)]), _SEGMENT_BYTES)
-            _, mixer = mixer.run(evidence, _gates(part), steps)
-        parts = np.array_split(counts, _SLICES)
-        log_odds = np.concatenate([_log_odds(part[:, 1], part[:, 0]) for part in parts])
-        return cls(contexts, log_odds, mixer)
+            _, mixer = mixer.run(predictors.evidence(part, rest), _gates(part), steps)
+        return cls(contexts, counts, mixer)
 
-    def score(self, text: Column | str) -> Column:
-        """A struct of `n_bytes`, `bits`, `bits_per_byte` and `log10_probability`.
+    def score(
+        self,
+        docs: DataFrame,
+        *columns: Column | str,
+        text_column: str = "text",
+        common_pairs: int = COMMON_PAIRS,
+    ) -> DataFrame:
+        """Per row: the `columns`, then `n_bytes`, `bits`, `bits_per_byte` and `log10_probability`.
 
-        The end counts as a byte, and is all that a null or blank text has. A text's score does
-        not depend on other rows.
+        The end counts as a byte, and is all that a null or blank text has. A text's score depends
+        neither on other rows nor on `common_pairs`.
         """
-        return map_texts(self._score, text, _SCORE)
-
-    def _score(self, texts: pa.Array) -> pa.Array:
+        mixer = self.mixer
+        predictors = _Predictors(self.contexts, _commonest(self.counts, common_pairs))
+
+        def score_rows(rows: pa.Table, rest: _Counts) -> pa.Table:
+            inputs, owner, sizes = predictors.mixer_inputs(rows["text"].combine_chunks(), rest)
+            bits = np.bincount(owner, mixer.run(*inputs)[0])
+            scores = {
+                "n_bytes": sizes,
+                "bits": bits,
+                "bits_per_byte": bits / sizes,
+                "log10_probability": -np.log10(2) * bits,
+            }
+            return pa.table({**scores, "others": rows["others"]})
+
+        others = F.struct(*columns) if columns else F.lit(0)
+        texts = docs.select(as_text(text_column).alias("text"), others.alias("others"))
+        with temporary_folder(docs.sparkSession, "contexts") as folder:
+            blocks, rest = _in_blocks(texts, predictors, self.counts, folder)
+            schema = StructType.fromDDL(_SCORE).add(blocks.schema["others"])
+            scored = stored(_map_blocks(score_rows, blocks, rest, self.contexts, schema))
+        return scored.select(*(["others.*"] if columns else []), *schema.names[:-1])
+
+
+class _Counts:
+    """Some rows of a table of counts: per order, the sorted pairs and their running total."""
+
+    def __init__(self, rows: pa.Table, contexts: Contexts):
+        followers, bounds = list_values(rows["followers"])
+        owner = rows["context"].to_numpy().repeat(np.diff(bounds))
+        pairs = (owner & ~255 | followers & 255).view(np.uint64)
+        self.pairs, self.totals = {}, {}
+        for order in contexts.orders:
+            own = np.flatnonzero(owner & 255 == order)
+            own = own[np.argsort(pairs[own])]
+            self.pairs[order], self.totals[order] = pairs[own], bounds_of(followers[own] >> 8)
+
+    def matching(self, order: int, pairs: np.ndarray, free_bits: int) -> np.ndarray:
+        """How often each pair was seen, whatever the last `free_bits` of its byte."""
+        known, totals, free = self.pairs[order], self.totals[order], np.uint64(2**free_bits - 1)
+        ends = known.searchsorted(pairs | free, "right")
+        return totals[ends] - totals[known.searchsorted(pairs & ~free)]
+
+    def by_prefix(self, order: int, pairs: np.ndarray) -> np.ndarray:
+        """How often each pair's context was followed by the first 0 to 8 bits of its byte."""
+        found, live = np.zeros((9, len(pairs)), np.int64), np.arange(len(pairs))
+        for length, own in enumerate(found):
+            own[live] = seen = self.matching(order, pairs[live], 8 - length)
+            live = live[seen > 0]
+        return found
+
+
+class _Predictors:
+    """The commonest contexts with their log odds. `left_out` is taken off each bit's own count."""
+
+    def __init__(self, contexts: Contexts, common: pa.Table, left_out: int = 0):
+        self.contexts, self.head, self.left_out = contexts, _Counts(common, contexts), left_out
+        self.log_odds = {
+            order: self._log_odds(order, pairs, self.head)
+            for order, pairs in self.head.pairs.items()
+        }
+
+    def lacking(self, grams: np.ndarray) -> np.ndarray:
+        """The distinct contexts of these grams that are not in the head."""
+        lacking = []
+        for order, pairs in self.contexts.pairs(distinct(grams & np.uint64(2**56 - 1))):
+            pairs = pairs[run_starts(pairs)]
+            lacking.append(pairs[self.head.matching(order, pairs, 8) == 0] | np.uint64(order))
+        return distinct(np.concatenate(lacking)).view(np.int64)
+
+    def evidence(self, grams: np.ndarray, rest: _Counts) -> np.ndarray:
+        """Per gram, order and place, the log odds of the bit that came; 0 in an unseen context."""
+        # Searches for neighbouring contexts share the processor's cache.
+        ranking = np.argsort(grams << np.uint64(8))
+        evidence = np.empty((len(grams), len(self.contexts.orders)), np.int64)
+        for own, (order, pairs) in zip(evidence.T, self.contexts.pairs(grams[ranking])):
+            known, missing = self.head.pairs[order], slice(None)
+            if len(known):
+                positions = known[:-1].searchsorted(pairs)
+                own[ranking], missing = self.log_odds[order][positions], known[positions] != pairs
+            own[ranking[missing]] = self._log_odds(order, pairs[missing], self.head, rest)
+        return evidence.view(np.int8).reshape(*evidence.shape, 8)
+
+    def mixer_inputs(self, texts: pa.Array, rest: _Counts) -> tuple[tuple, np.ndarray, np.ndarray]:
+        """The arguments of `Mixer.run`, each segment's text, and each text's number of bytes."""
         grams, bounds = self.contexts.grams(texts)
         known, codes = _without_most_repeats(grams)
-        parts = np.array_split(known, 1 + len(known) // 2**12)
-        evidence = np.concatenate([self._evidence(part) for part in parts])
-        steps, rows = segments(codes, bounds, _SEGMENT_BYTES)
-        bits = np.bincount(rows, self.mixer.run(evidence, _gates(known), steps)[0])
-        return struct_array(
-            n_bytes=np.diff(bounds),
-            bits=bits,
-            bits_per_byte=bits / np.diff(bounds),
-            log10_probability=-np.log10(2) * bits,
-        )
-
-    def _evidence(self, grams: np.ndarray) -> np.ndarray:
-        slots, bits = self.contexts.slots(grams)
-        return self.log_odds.take(slots) * (2 * bits - 1)
+        steps, owner = segments(codes, bounds, _SEGMENT_BYTES)
+        return (self.evidence(known, rest), _gates(known), steps), owner, np.diff(bounds)
+
+    def _log_odds(self, order: int, pairs: np.ndarray, *sources: _Counts) -> np.ndarray:
+        """For each pair, the log odds of its eight bits as the bytes of one integer."""
+        found = []
+        for part in np.array_split(pairs, 1 + len(pairs) // 2**13):
+            seen = sum(counts.by_prefix(order, part) for counts in sources)
+            found.append(_log_odds(seen[1:] - self.left_out, seen[:-1] - seen[1:]).T.ravel())
+        return np.concatenate(found).view(np.int64)
 
 
 def _without_most_repeats(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -236,48 +328,90 @@ def _log_odds(for_it: np.ndarray, against: np.ndarray) -> np.ndarray:
     return np.rint(_STEPS_PER_NAT * nats).clip(-127, 127).astype(np.int8)
 
 
-def _count_bits(texts: DataFrame, contexts: Contexts) -> np.ndarray:
-    """How often each slot saw a 0 and a 1.
+def _count_contexts(texts: DataFrame, contexts: Contexts) -> DataFrame:
+    """Every context of the texts with its `count` and `followers`, derived from counted grams."""
 
-    Each task fills one table and emits it in slices. Slices are added up in two shuffles, so that
-    no task has to read a slice from every other.
-    """
-    schema = "slice int, counts binary"
-
-    def as_row(number: int, counts: np.ndarray) -> pa.RecordBatch:
-        content = pa.compress(counts, "zstd", asbytes=True)
-        return pa.record_batch({"slice": pa.array([number], pa.int32()), "counts": [content]})
-
-    def counts_of(content: bytes) -> np.ndarray:
-        size = 16 * contexts.slot_count // _SLICES
-        return np.frombuffer(pa.decompress(content, size, "zstd"), np.int64)
+    def summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        grams, counts = map(np.concatenate, zip(*parts))
+        ranking = np.argsort(grams, kind="stable")
+        firsts = run_starts(grams[ranking])
+        return grams[ranking[firsts]], np.add.reduceat(counts[ranking], firsts)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros(2 * contexts.slot_count, int)
-        for texts in (batch[0][rows] for batch in batches for rows in chunks(batch[0], 2**22)):
-            grams = contexts.grams(texts)[0]
-            grams.sort()
+        held = []
+        for texts in (batch[0][rows] for batch in batches for rows in chunks(batch[0], 2**21)):
+            grams = np.sort(contexts.grams(texts)[0].view(np.int64))
             firsts = run_starts(grams)
-            repeats = np.diff(firsts, append=len(grams))
-            for part in np.array_split(np.arange(len(firsts)), 1 + len(firsts) // 2**12):
-                slots, bits = contexts.slots(grams[firsts[part]])
-                np.add.at(table, (2 * slots + bits).ravel(), repeats[part].repeat(slots[0].size))
-        slices = enumerate(np.split(table, _SLICES))
-        yield from (as_row(number, counts) for number, counts in slices if counts.any())
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = defaultdict(int)
-        for batch in batches:
-            for number, content in zip(*batch.columns):
-                sums[number.as_py()] += counts_of(content.as_buffer())
-        yield from (as_row(number, counts) for number, counts in sums.items())
-
-    partitions = shuffle_partitions(texts)
-    group = F.spark_partition_id() % (1 + partitions // _SLICES)
-    slices = texts.mapInArrow(count, schema).withColumn("group", group)
-    slices = slices.repartition(partitions, "slice", "group").drop("group").mapInArrow(add, schema)
-    summed = slices.repartition("slice").mapInArrow(add, schema).toArrow()
-    table = np.zeros((_SLICES, 2 * contexts.slot_count // _SLICES), np.float32)
-    for number, content in zip(*summed.columns):
-        table[number.as_py()] = counts_of(content.as_buffer())
-    return table.reshape(-1, 2)
+            held = [summed([*held, (grams[firsts], np.diff(firsts, append=len(grams)))])]
+            if len(held[0][0]) > _BUFFERED_GRAMS:
+                yield pa.record_batch(list(held.pop()), ["gram", "count"])
+        yield from (pa.record_batch(list(own), ["gram", "count"]) for own in held)
+
+    def context(order: int) -> Column:
+        kept = -(2 ** (64 - 8 * order)) if order else 0
+        return F.shiftleft("gram", 8).bitwiseAND(kept).bitwiseOR(order)
+
+    total = F.sum("count").alias("count")
+    grams = texts.mapInArrow(count, "gram bigint, count bigint").groupBy("gram").agg(total)
+    pairs = grams.select(
+        F.explode(F.array(*map(context, set(contexts.orders)))).alias("context"),
+        F.shiftrightunsigned("gram", 56).alias("byte"),
+        "count",
+    )
+    followers = F.collect_list(256 * F.col("count") + F.col("byte")).alias("followers")
+    return pairs.groupBy("context", "byte").agg(total).groupBy("context").agg(total, followers)
+
+
+def _commonest(counts: DataFrame, limit: int) -> pa.Table:
+    """Whole contexts with at most `limit` followers in all, each commoner than those left out."""
+    level = F.floor(8 * F.log2("count"))
+    levels = sorted(counts.groupBy(level).agg(F.sum(F.size("followers"))).collect(), reverse=True)
+    fitting = np.searchsorted(np.cumsum([pairs for _, pairs in levels]), limit, side="right")
+    head = counts.where(level >= levels[fitting - 1][0] if fitting else F.lit(False))
+    return head.drop("count").toArrow()
+
+
+def _in_blocks(
+    texts: DataFrame, predictors: _Predictors, counts: DataFrame, folder: str
+) -> tuple[DataFrame, DataFrame]:
+    """The rows with the number of their `block`, and per block the counts that the head lacks.
+
+    A block asks for a context once, however often its texts have it.
+    """
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blocks = (batch[rows] for batch in batches for rows in chunks(batch["text"], _BLOCK_BYTES))
+        for number, block in enumerate(blocks):
+            own = block["text"]
+            grams = (predictors.contexts.grams(own[rows])[0] for rows in chunks(own))
+            wanted = distinct(np.concatenate(list(map(predictors.lacking, grams))))
+            # The block's rows carry equal shares of what it asks for.
+            shares = list_array(wanted, np.arange(len(block) + 1) * len(wanted) // len(block))
+            numbers = pa.array(np.full(len(block), number, np.int64))
+            yield block.append_column("block", numbers).append_column("wanted", shares)
+
+    added = StructType.fromDDL("block bigint, wanted array<bigint>")
+    asked = texts.mapInArrow(ask, StructType([*texts.schema, *added]))
+    number = F.shiftleft(F.spark_partition_id().cast("bigint"), 32) + F.col("block")
+    blocks = stored(asked.withColumn("block", number), folder)
+    wanted = blocks.select("block", F.explode("wanted").alias("context"))
+    # The stored counts are far smaller than in memory, which would invite a broadcast.
+    return blocks.drop("wanted"), wanted.join(counts.drop("count").hint("merge"), "context")
+
+
+def _map_blocks(
+    function: Callable[[pa.Table, _Counts], pa.Table],
+    blocks: DataFrame,
+    rest: DataFrame,
+    contexts: Contexts,
+    schema: StructType | str,
+) -> DataFrame:
+    """Apply a function to a bounded number of bytes at a time, with their block's joined counts."""
+
+    def in_chunks(block: pa.Table, joined: pa.Table) -> pa.Table:
+        counts, texts = _Counts(joined, contexts), block["text"].combine_chunks()
+        return pa.concat_tables([function(block[rows], counts) for rows in chunks(texts)])
+
+    # Both sides stem from one table, so one needs a key of its own.
+    rest = rest.withColumnRenamed("block", "asker")
+    return blocks.groupBy("block").cogroup(rest.groupBy("asker")).applyInArrow(in_chunks, schema)

@@ -65,15 +65,16 @@ def score_with_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = _documents(spark, data_dir), _id_remainder(10) == 0
     training = docs.where(~held_out)
     mixing, unigrams = ContextMixingModel.fit(training), UnigramModel.fit(training)
-    return unigrams.score(docs, "doc_id", mixing.score("text").alias("mixed")).select(
+    counted = unigrams.score(docs, "doc_id", "text")
+    return mixing.score(counted, "doc_id", "n_tokens", "n_known", "base_score").select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",
         "n_known",
         F.lit(unigrams.total).cast("bigint").alias("train_tokens"),
         "base_score",
-        F.col("mixed.log10_probability").alias("score"),
-        "mixed.bits_per_byte",
+        F.col("log10_probability").alias("score"),
+        "bits_per_byte",
     )
 
 

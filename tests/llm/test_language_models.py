@@ -4,25 +4,28 @@ import math
 import random
 import zlib
 from collections import Counter
+from functools import cache
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
 from gangway.llm import context_mixing, plans
 from gangway.llm.context_mixing import ContextMixingModel, Contexts
 from gangway.llm.unigrams import UnigramModel
 from tests.helpers import table_rows
-from tests.llm.corpus import ODD_TEXTS, apply, documents, prose, with_clashing_columns
+from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
 
 TRAINING = [*(prose(number, 200) for number in range(100)), *ODD_TEXTS[:8]]
 
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return ContextMixingModel.fit(
-        with_clashing_columns(documents(spark, TRAINING)), Contexts(table_bits=20)
-    )
+    return ContextMixingModel.fit(with_clashing_columns(documents(spark, TRAINING)))
+
+
+def scores(spark, model, texts, **settings) -> list:
+    scored = model.score(with_clashing_columns(documents(spark, texts)), "doc_id", **settings)
+    return scored.orderBy("doc_id").drop("doc_id").collect()
 
 
 def tokens(text) -> list[bytes]:
@@ -42,17 +45,45 @@ def unigram_scores(training, texts) -> list[tuple]:
     ]
 
 
+def modelled(text) -> bytes:
+    return b"\n" * 7 + b" ".join(tokens(text)[:-1]) + b"\n"
+
+
+def byte_counts(texts) -> Counter:
+    return Counter(
+        (content[at - order : at], content[at])
+        for content in map(modelled, texts)
+        for at in range(7, len(content))
+        for order in Contexts().orders
+    )
+
+
+@cache
+def bit_counts() -> Counter:
+    counts = Counter()
+    for (before, byte), count in byte_counts(TRAINING).items():
+        for place in range(8):
+            counts[before, f"{byte:08b}"[: place + 1]] += count
+    return counts
+
+
+def log_odds(before: bytes, prefix: str) -> float:
+    ones, zeros = (bit_counts()[before, prefix + bit] for bit in "10")
+    return round(8 * math.log((ones + 0.4) / (zeros + 0.4))) / 8
+
+
 def bit_by_bit(model, text: str) -> float:
     """The mixer and the map as a compressor would run them."""
-    content, total = b"\n" * 7 + b" ".join(tokens(text)[:-1]) + b"\n", 0.0
+    content, total = modelled(text), 0.0
     for at in range(len(content) - 7):
         if at % context_mixing._SEGMENT_BYTES == 0:
             weights = model.mixer.weights.astype(float)
             corrections = model.mixer.corrections.astype(float)
-        (slots,), _ = model.contexts.slots(np.frombuffer(content[at : at + 8], np.uint64))
+        befores = [content[at + 7 - order : at + 7] for order in model.contexts.orders]
         gate = context_mixing._GATES[content[at + 6]]
         for place, bit in enumerate(map(int, f"{content[at + 7]:08b}")):
-            inputs = model.log_odds[slots[:, place]] / context_mixing._STEPS_PER_NAT
+            prefix = f"{content[at + 7]:08b}"[:place]
+            inputs = np.array([log_odds(before, prefix) for before in befores])
             mixed = weights[gate, :, place] @ inputs
             bucket = place, min(int(abs(mixed)), context_mixing._MAP_BUCKETS - 1)
             chance = 1 / (1 + math.exp(-mixed - np.sign(mixed) * corrections[bucket]))
@@ -90,16 +121,30 @@ def test_joined_words_score_like_those_looked_up(spark, many_partitions, common_
 
 
 def test_the_counts_cover_every_bit_of_every_row(model):
-    slots, bits = model.contexts.slots(model.contexts.grams(pa.array(TRAINING).fill_null(""))[0])
-    counts = np.bincount((2 * slots + bits).ravel(), minlength=2 * model.contexts.slot_count)
-    assert len(slots) == sum(len(b" ".join(tokens(text)[:-1])) + 1 for text in TRAINING)
-    expected = 8 * np.log((counts[1::2] + 0.4) / (counts[::2] + 0.4))
-    assert np.abs(model.log_odds - expected).max() < 0.501
+    found = [
+        ((context.to_bytes(8, "little", signed=True)[-(context & 255) :], own & 255), own >> 8)
+        for context, _, followers in model.counts.collect()
+        for own in followers
+    ]
+    assert sorted(found) == sorted(byte_counts(TRAINING).items())
+
 
+def test_unseen_contexts_borrow_no_counts_from_a_varied_corpus(spark):
+    # Made-up noise: letters give over a million contexts, none of which holds a digit.
+    chance = random.Random(0)
+    training = ["".join(chance.choices("abcdefghijklmnopqrstuvwxyz", k=8000)) for _ in range(100)]
+    digits = "".join(chance.choices("0123456789", k=900))
+    varied = ContextMixingModel.fit(documents(spark, training))
+    short, long = scores(spark, varied, [digits[:100], digits])
+    assert long.bits - short.bits == pytest.approx(8 * 800)
 
-def test_scores_are_those_of_predicting_one_bit_after_the_other(spark, many_partitions, model):
+
+@pytest.mark.parametrize("common_pairs", [0, 500, context_mixing.COMMON_PAIRS])
+def test_scores_are_those_of_predicting_one_bit_after_the_other(
+    spark, many_partitions, model, common_pairs
+):
     texts = [*ODD_TEXTS[:8], prose(-1, 400), prose(-2, 30, "bb")]
-    found = apply(spark, model.score("text"), texts)
+    found = scores(spark, model, texts, common_pairs=common_pairs)
     assert [own.bits for own in found] == pytest.approx(
         [bit_by_bit(model, t) for t in texts], rel=1e-3
     )
@@ -109,23 +154,21 @@ def test_scores_are_those_of_predicting_one_bit_after_the_other(spark, many_part
 def test_familiar_text_costs_fewer_bits(spark, model):
     familiar = prose(-1, 500)
     scrambled = "".join(random.Random(0).sample(familiar, len(familiar)))
-    found = apply(spark, model.score("text"), [familiar, scrambled, prose(-1, 500, "bb")])
+    found = scores(spark, model, [familiar, scrambled, prose(-1, 500, "bb")])
     assert found[0].bits_per_byte < 2 < 4 < min(own.bits_per_byte for own in found[1:])
 
 
 def test_a_score_depends_on_nothing_but_the_words(spark, model):
     text = prose(-3, 700)
-    (alone,) = apply(spark, model.score("text"), [text])
-    found = apply(
-        spark, model.score("text"), [*ODD_TEXTS, *[text.upper().replace(" ", " \n")] * 40]
-    )
+    (alone,) = scores(spark, model, [text])
+    found = scores(spark, model, [*ODD_TEXTS, *[text.upper().replace(" ", " \n")] * 40])
     assert set(found[len(ODD_TEXTS) :]) == {alone}
     assert all(0 < own.bits < math.inf for own in found)
 
 
 def test_models_without_training_rows(spark):
     nothing = documents(spark, [])
-    untrained = ContextMixingModel.fit(nothing, Contexts(table_bits=12)).score("text")
-    assert [own.bits for own in apply(spark, untrained, [None, "abc"])] == [8, 32]
-    assert apply(spark, untrained, []) == []
+    untrained = ContextMixingModel.fit(nothing)
+    assert [own.bits for own in scores(spark, untrained, [None, "abc"])] == [8, 32]
+    assert scores(spark, untrained, []) == []
     assert UnigramModel.fit(nothing).score(documents(spark, ["a b"])).collect() == [(3, 0, 0.0)]
