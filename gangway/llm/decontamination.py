@@ -45,13 +45,16 @@ class MatchRule:
     An item is retrieved if a passage reaches `min_score` of an entry's own BM25 score. An item's
     word is covered if it lies in a run of `ngram_words` that the document has too. The item
     matches if the covered words of question and answer are at least `min_overlap` of the
-    question's words, and at least `min_words` or else all words of the item.
+    question's words, and at least `min_words` or else all words of the item. However long the
+    question is, it also matches if the document has `long_run_words` of the item in a row, or the
+    whole of an answer of at least `min_words`.
     """
 
     min_score: float = 0.5
     ngram_words: int = 5
     min_overlap: float = 0.5
     min_words: int = 10
+    long_run_words: int = ENTRY_WORDS
 
 
 def with_matches(
@@ -139,6 +142,7 @@ class ItemIndex:
         words = folded_words(texts)
         rows, items, scores = self._retrieve(words)
         covered, lengths = np.zeros((2, len(rows), 2))
+        is_quoted = np.zeros(len(rows), bool)
         for first, end in pairwise([*run_starts(rows), len(rows)]):
             start, stop = words.bounds[rows[first] : rows[first] + 2]
             document = _Runs(words.hashes[start:stop])
@@ -146,9 +150,11 @@ class ItemIndex:
                 parts = self.items.question_and_answer(items[pair])
                 covered[pair] = [document.cover(part, self.rule.ngram_words) for part in parts]
                 lengths[pair] = [len(part) for part in parts]
+                is_quoted[pair] = self._is_quoted(document, *parts)
 
         needed = np.minimum(lengths.sum(axis=1), self.rule.min_words)
         holds = covered.sum(axis=1) >= np.maximum(needed, self.rule.min_overlap * lengths[:, 0])
+        holds |= is_quoted
         shares, is_absent = (covered / np.maximum(lengths, 1))[holds].T, (lengths == 0)[holds].T
         found = struct_array(
             item_id=self.ids.take(items[holds]),
@@ -158,6 +164,13 @@ class ItemIndex:
         )
         return list_array(found, np.searchsorted(rows[holds], np.arange(len(texts) + 1)))
 
+    def _is_quoted(self, document: "_Runs", question: np.ndarray, answer: np.ndarray) -> bool:
+        """Whether the document has a long run of the item, or all of a long enough answer."""
+        item, run = np.concatenate([question, answer]), self.rule.long_run_words
+        if len(item) >= run and document.cover(item, run):
+            return True
+        return len(answer) >= self.rule.min_words and document.cover(answer, len(answer)) > 0
+
     def _retrieve(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each retrieved pair of a text and an item, in order, with its best score."""
         strides = bounds_of(-(-np.diff(words.bounds) // ENTRY_WORDS))

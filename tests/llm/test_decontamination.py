@@ -120,6 +120,26 @@ def test_question_and_answer_are_verified_apart(spark):
     assert others == [[], []]
 
 
+def test_a_long_verbatim_part_of_a_long_item_is_found(spark):
+    question, answer = words("question", 150), words("answer", 40)
+    parts = [(question + answer)[at : at + 60] for at in range(131)]
+    texts = [f"{prose(at, at)} {' '.join(part)} {prose(-at, 50)}" for at, part in enumerate(parts)]
+    edges = [question[:32], question[:31], [*question[:30], "changed", *question[31:60]]]
+    items = [*ITEMS, (99, " ".join(question), " ".join(answer))]
+    found = matches(spark, [*texts, *map(" ".join, edges)], items)
+    assert ids_of(found) == [[99]] * 132 + [[], []]
+    assert found[0][0].question_overlap == pytest.approx(60 / 150)
+
+
+def test_a_whole_answer_is_found_however_long_its_question(spark):
+    answers = {count: prose(("answer", count), count) for count in (9, 10, 20)}
+    items = [(count, prose(("question", count), 150), own) for count, own in answers.items()]
+    parts = [*answers.values(), answers[20].rsplit(" ", 1)[0]]
+    found = matches(spark, [f"{prose(1, 70)} {part} {prose(2, 70)}" for part in parts], items)
+    assert ids_of(found) == [[], [10], [20], []]
+    assert (found[1][0].question_overlap, found[1][0].answer_overlap) == (0, 1)
+
+
 def test_odd_texts_and_items(spark):
     items = [(1, None, None), (2, "?", ""), (None, "two words", None), *[(3, "no", "break")] * 2]
     found = matches(spark, ODD_TEXTS, items)
