@@ -4,7 +4,7 @@ Each bit is predicted from the bits before it in its byte together with the last
 per order. A predictor is the exact counts of its contexts over the whole training corpus. A
 logistic mixer adds their log odds with weights gated by the bit's place and the kind of the
 previous byte, and an adaptive map then corrects the sum by its size. Mixer and map learn online,
-bit by bit: first from a sample, then further within each scored text.
+bit by bit: first from all training texts, then further within each scored text.
 
 The counts grow with the corpus and so stay a table. Tasks hold a bounded head of the commonest
 contexts, and the others are joined to the blocks of texts in which they occur.
@@ -13,13 +13,16 @@ The modelled text is the sequence of words between white space, with A to Z in l
 end. Every bit's two chances add up to 1, so scores are true probabilities of that sequence.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -33,7 +36,7 @@ from gangway.llm.arrays import (
     run_starts,
     segments,
 )
-from gangway.llm.frames import sample_texts, stored
+from gangway.llm.frames import stored
 from gangway.llm.text import (
     SPACE,
     as_text,
@@ -56,6 +59,9 @@ _SCORE = "n_bytes bigint, bits double, bits_per_byte double, log10_probability d
 _SEGMENT_BYTES = 1024
 _TRAINING_STEPS = 12
 
+# Mixers are added up as whole multiples of this, which gives the same sum in any order.
+_WEIGHT_UNIT = 2.0**-20
+
 _PRIOR_COUNT = 0.4
 _STEPS_PER_NAT = 8
 _MIXER_RATE, _MAP_RATE = 0.004, 0.01
@@ -113,10 +119,15 @@ class Mixer:
         weights = np.full((_GATES.max() + 1, predictors, 8), 1 / predictors, np.float32)
         return cls(weights, np.zeros((8, _MAP_BUCKETS), np.float32))
 
+    def with_values(self, values: np.ndarray) -> "Mixer":
+        """A mixer of this shape from a row of weights followed by corrections."""
+        weights, corrections = np.split(values.astype(np.float32), [self.weights.size])
+        return Mixer(weights.reshape(self.weights.shape), corrections.reshape(8, -1))
+
     def run(
         self, evidence: np.ndarray, gates: np.ndarray, steps: list[np.ndarray]
-    ) -> tuple[np.ndarray, "Mixer"]:
-        """The bits that each segment costs, and the mean of the mixers that they end with.
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The bits that each segment costs, and a row of the values that its mixer ends with.
 
         `evidence` holds per gram the predictors' log odds for the bits that came, and `steps`
         the segments' grams. Everything here is odd in those log odds, so their sign tells the
@@ -147,8 +158,7 @@ class Mixer:
             corrections[buckets] = correction + _MAP_RATE * side * (1 - 1 / surprise)
             bits[: len(grams)] += np.einsum("ij->i", np.log2(surprise))
 
-        learned = weights.reshape(count, *self.weights.shape).mean(axis=0)
-        return bits, Mixer(learned, corrections.reshape(count, 8, -1).mean(axis=0))
+        return bits, np.hstack([weights.reshape(count, -1), corrections.reshape(count, -1)])
 
 
 @dataclass(frozen=True)
@@ -168,29 +178,26 @@ class ContextMixingModel:
         docs: DataFrame,
         contexts: Contexts = Contexts(),
         *,
-        sample_docs: int = 240,
-        sample_bytes: int = 2**19,
-        id_column: str = "doc_id",
         text_column: str = "text",
+        common_pairs: int = COMMON_PAIRS,
     ) -> "ContextMixingModel":
-        """Count the bits of every row, and train the mixer's start on a bounded sample of rows.
+        """Count the bits of every row, and train the mixer's start on all of them.
 
         While the mixer trains, each bit is taken out of its own counts, so that it learns how far
         a predictor can be trusted on new text. Without rows, every byte costs eight bits.
         """
-        texts = docs.select(F.col(id_column).alias("id"), as_text(text_column).alias("text"))
-        counts = stored(_count_contexts(texts.select("text"), contexts))
-        sample = sample_texts(texts, sample_docs, sample_bytes).toArrow().sort_by("draw")
-        grams = contexts.grams(sample["text"].combine_chunks())[0][:sample_bytes]
-        predictors = _Predictors(contexts, _commonest(counts, 0), left_out=1)
-        wanted = pa.table({"context": predictors.lacking(grams)})
-        wanted = docs.sparkSession.createDataFrame(wanted)
-        rest = _Counts(counts.join(wanted, "context").toArrow(), contexts)
-
-        mixer = Mixer.untrained(len(contexts.orders))
-        for part in filter(len, np.array_split(grams, _TRAINING_STEPS)):
-            steps, _ = segments(np.arange(len(part)), np.array([0, len(part)]), _SEGMENT_BYTES)
-            _, mixer = mixer.run(predictors.evidence(part, rest), _gates(part), steps)
+        texts = docs.select(as_text(text_column).alias("text"))
+        counts = stored(_count_contexts(texts, contexts))
+        predictors = _Predictors(contexts, _commonest(counts, common_pairs), left_out=1)
+
+        spark, mixer = docs.sparkSession, Mixer.untrained(len(contexts.orders))
+        dealt = texts.withColumn("step", F.pmod(F.xxhash64("text"), _TRAINING_STEPS))
+        with temporary_folder(spark, "contexts") as folder, _shipped(spark, predictors) as head:
+            blocks, rest = _in_blocks(dealt, head, counts, folder)
+            rest = stored(rest, folder)
+            for (step,) in sorted(blocks.select("step").distinct().collect()):
+                own = (side.where(F.col("step") == step) for side in (blocks, rest))
+                mixer = _trained(mixer, head, *own, contexts, folder)
         return cls(contexts, counts, mixer)
 
     def score(
@@ -205,11 +212,11 @@ class ContextMixingModel:
         The end counts as a byte, and is all that a null or blank text has. A text's score depends
         neither on other rows nor on `common_pairs`.
         """
-        mixer = self.mixer
+        spark, mixer = docs.sparkSession, self.mixer
         predictors = _Predictors(self.contexts, _commonest(self.counts, common_pairs))
 
         def score_rows(rows: pa.Table, rest: _Counts) -> pa.Table:
-            inputs, owner, sizes = predictors.mixer_inputs(rows["text"].combine_chunks(), rest)
+            inputs, owner, sizes = head.value.mixer_inputs(rows["text"].combine_chunks(), rest)
             bits = np.bincount(owner, mixer.run(*inputs)[0])
             scores = {
                 "n_bytes": sizes,
@@ -221,8 +228,9 @@ class ContextMixingModel:
 
         others = F.struct(*columns) if columns else F.lit(0)
         texts = docs.select(as_text(text_column).alias("text"), others.alias("others"))
-        with temporary_folder(docs.sparkSession, "contexts") as folder:
-            blocks, rest = _in_blocks(texts, predictors, self.counts, folder)
+        with temporary_folder(spark, "contexts") as folder, _shipped(spark, predictors) as head:
+            dealt = texts.withColumn("step", F.lit(0))
+            blocks, rest = _in_blocks(dealt, head, self.counts, folder)
             schema = StructType.fromDDL(_SCORE).add(blocks.schema["others"])
             scored = stored(_map_blocks(score_rows, blocks, rest, self.contexts, schema))
         return scored.select(*(["others.*"] if columns else []), *schema.names[:-1])
@@ -371,17 +379,62 @@ def _commonest(counts: DataFrame, limit: int) -> pa.Table:
     return head.drop("count").toArrow()
 
 
+@contextmanager
+def _shipped(spark: SparkSession, predictors: _Predictors) -> Iterator[Broadcast]:
+    """One copy for all jobs of a block. In a closure, each job would leave its own on disk."""
+    head = spark.sparkContext.broadcast(predictors)
+    try:
+        yield head
+    finally:
+        head.destroy()
+
+
+def _trained(
+    mixer: Mixer,
+    head: Broadcast,
+    blocks: DataFrame,
+    rest: DataFrame,
+    contexts: Contexts,
+    folder: str,
+) -> Mixer:
+    """Run the mixer over every segment, and average what they end with by their lengths."""
+
+    def learn(rows: pa.Table, joined: _Counts) -> pa.Table:
+        (*inputs, steps), _, _ = head.value.mixer_inputs(rows["text"].combine_chunks(), joined)
+        _, values = mixer.run(*inputs, steps)
+        lengths = len(steps) - np.cumsum(np.bincount([len(step) for step in steps]))[:-1]
+        sums = np.append(lengths @ np.rint(values / _WEIGHT_UNIT).astype(np.int64), lengths.sum())
+        return pa.table({"position": np.arange(len(sums)), "value": sums})
+
+    parts = _map_blocks(learn, blocks, rest, contexts, "position bigint, value bigint")
+    totals = parts.groupBy("position").agg(F.sum(F.col("value").cast("decimal(28, 0)")))
+    # Storing the totals releases this step's shuffled texts.
+    *sums, length = (float(total) for _, total in sorted(stored(totals, folder).collect()))
+    return mixer.with_values(_WEIGHT_UNIT * np.array(sums) / length)
+
+
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows in blocks of about `_BLOCK_BYTES`, each of a single `step`."""
+    waiting = defaultdict(list)
+    for part in (batch[rows] for batch in batches for rows in chunks(batch["text"])):
+        for step in pc.unique(part["step"]).to_pylist():
+            waiting[step].append(part.filter(pc.equal(part["step"], step)))
+            if sum(own.nbytes for own in waiting[step]) >= _BLOCK_BYTES:
+                yield pa.concat_batches(waiting.pop(step))
+    yield from map(pa.concat_batches, waiting.values())
+
+
 def _in_blocks(
-    texts: DataFrame, predictors: _Predictors, counts: DataFrame, folder: str
+    texts: DataFrame, head: Broadcast, counts: DataFrame, folder: str
 ) -> tuple[DataFrame, DataFrame]:
     """The rows with the number of their `block`, and per block the counts that the head lacks.
 
-    A block asks for a context once, however often its texts have it.
+    A block asks for a context once, however often its texts have it. Its rows share a `step`.
     """
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = (batch[rows] for batch in batches for rows in chunks(batch["text"], _BLOCK_BYTES))
-        for number, block in enumerate(blocks):
+        predictors = head.value
+        for number, block in enumerate(_gathered(batches)):
             own = block["text"]
             grams = (predictors.contexts.grams(own[rows])[0] for rows in chunks(own))
             wanted = distinct(np.concatenate(list(map(predictors.lacking, grams))))
@@ -394,7 +447,7 @@ def _in_blocks(
     asked = texts.mapInArrow(ask, StructType([*texts.schema, *added]))
     number = F.shiftleft(F.spark_partition_id().cast("bigint"), 32) + F.col("block")
     blocks = stored(asked.withColumn("block", number), folder)
-    wanted = blocks.select("block", F.explode("wanted").alias("context"))
+    wanted = blocks.select("block", "step", F.explode("wanted").alias("context"))
     # The stored counts are far smaller than in memory, which would invite a broadcast.
     return blocks.drop("wanted"), wanted.join(counts.drop("count").hint("merge"), "context")
 
@@ -412,6 +465,6 @@ def _map_blocks(
         counts, texts = _Counts(joined, contexts), block["text"].combine_chunks()
         return pa.concat_tables([function(block[rows], counts) for rows in chunks(texts)])
 
-    # Both sides stem from one table, so one needs a key of its own.
-    rest = rest.withColumnRenamed("block", "asker")
+    # Both sides stem from one table, and Spark refuses columns that they share.
+    rest = rest.select(F.col("block").alias("asker"), "context", "followers")
     return blocks.groupBy("block").cogroup(rest.groupBy("asker")).applyInArrow(in_chunks, schema)

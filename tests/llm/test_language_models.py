@@ -13,7 +13,7 @@ from gangway.llm import context_mixing, plans
 from gangway.llm.context_mixing import ContextMixingModel, Contexts
 from gangway.llm.unigrams import UnigramModel
 from tests.helpers import table_rows
-from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
+from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns, words
 
 TRAINING = [*(prose(number, 200) for number in range(100)), *ODD_TEXTS[:8]]
 
@@ -151,6 +151,25 @@ def test_scores_are_those_of_predicting_one_bit_after_the_other(
     assert all(own.log10_probability == pytest.approx(-own.bits * math.log10(2)) for own in found)
 
 
+def test_the_mixer_learns_from_the_end_of_a_very_long_text(spark):
+    # Only bytes that follow a digit use the last gate, and none comes in the first 600 KB.
+    text = "word " * 120_000 + "1234567890" * 3000
+    mixer = ContextMixingModel.fit(documents(spark, [text])).mixer
+    untrained = context_mixing.Mixer.untrained(len(Contexts().orders))
+    assert np.abs(mixer.weights - untrained.weights)[2].max() > 1e-5
+
+
+def test_the_mixer_learns_from_every_text_however_they_are_divided(spark, monkeypatch):
+    monkeypatch.setattr(context_mixing, "_TRAINING_STEPS", 2)
+    texts = [*(" ".join(words(number, 20)) for number in range(3000)), "1 22 333 " * 20]
+    docs = documents(spark, texts)
+    whole = ContextMixingModel.fit(docs.coalesce(1)).mixer
+    divided = ContextMixingModel.fit(docs, common_pairs=100).mixer
+    assert np.abs(whole.weights[2] - 1 / len(Contexts().orders)).max() > 1e-5
+    assert divided.weights == pytest.approx(whole.weights, abs=1e-6)
+    assert divided.corrections == pytest.approx(whole.corrections, abs=1e-6)
+
+
 def test_familiar_text_costs_fewer_bits(spark, model):
     familiar = prose(-1, 500)
     scrambled = "".join(random.Random(0).sample(familiar, len(familiar)))
