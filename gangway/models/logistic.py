@@ -7,6 +7,9 @@ slot's sample standard deviation. The intercept is not penalised and constant sl
 A fit reads the data dozens of times, which a grid would multiply by its settings and folds. Here
 one pass sums the loss and gradient of every fit that has not yet converged. Fits do not affect
 one another, so a setting gives the same weights alone as in a grid.
+
+The rows are cached as small matrices, so that a pass converts no single row and serves all fits
+with two matrix products per block.
 """
 
 from collections.abc import Iterator, Sequence
@@ -17,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gangway.models.classifier import Classifier, check_shippable
 from gangway.models.grids import LOGISTIC_REGRESSION, Setting
@@ -28,6 +32,13 @@ from gangway.session import spread
 # A fit has converged once another step promises to lower the objective by less than this.
 TOLERANCE = 1e-13
 
+# A block's loss is the logarithm of one factor of at most 2 per row, which must fit a double.
+_BLOCK_ROWS = 1000
+_BLOCK = "fold_no int, label double, size int, indices binary, numbers binary"
+
+# Up to this many labels, multiplying a category's one-hot slots beats looking its weights up.
+_FEW_LABELS = 32
+
 
 class Solution(NamedTuple):
     classifier: Classifier
@@ -80,17 +91,18 @@ def _solve(
         groups.setdefault((setting["penalty"], setting["l1_share"]), []).append(setting)
     check_shippable(len(groups) * len(held_out) * training.layout.width)
 
-    rows = spread(training.rows).persist()
+    rows = spread(training.rows)
+    blocks = _in_blocks(rows, training.layout).persist()
     try:
         scalings = _learn_scalings(training, rows, held_out)
         fits = [_Fit(group, *each) for group, each in product(groups.values(), scalings.items())]
         while running := [fit for fit in fits if fit.waiting]:
             folds, trials = zip(*((fit.held_out, fit.trial()) for fit in running))
-            found = _losses_and_gradients(rows, training.layout, folds, trials)
+            found = _losses_and_gradients(blocks, training.layout, folds, trials)
             for fit, sums in zip(running, found):
                 fit.advance(sums)
     finally:
-        rows.unpersist()
+        blocks.unpersist()
     return {key: solution for fit in fits for key, solution in fit.solved.items()}
 
 
@@ -156,48 +168,75 @@ def _learn_scalings(
     return {fold: pooled(moments[np.arange(training.folds) != fold]) for fold in held_out}
 
 
+def _in_blocks(rows: DataFrame, layout: Layout) -> DataFrame:
+    """Blocks of `size` rows of one fold and label, with a matrix each of indices and numbers."""
+    category_count = len(layout.label_counts)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            fold_no, label, *codes = (column.to_numpy() for column in batch.columns)
+            kinds, codes, blocks = 2 * fold_no + label, np.array(codes, float), []
+            for kind in np.unique(kinds):
+                alike = np.flatnonzero(kinds == kind)
+                for own in np.array_split(alike, -(-len(alike) // _BLOCK_ROWS)):
+                    indices, numbers = np.split(codes.take(own, axis=1), [category_count])
+                    matrices = indices.astype(np.int32).tobytes(), numbers.tobytes()
+                    blocks.append((np.int32(kind // 2), kind % 2, np.int32(len(own)), *matrices))
+            yield pa.record_batch([pa.array(column) for column in zip(*blocks)], schema.names)
+
+    schema = StructType.fromDDL(_BLOCK)
+    return rows.mapInArrow(pack, schema)
+
+
 def _losses_and_gradients(
-    rows: DataFrame, layout: Layout, folds: Sequence[int | None], trials: Sequence[np.ndarray]
+    blocks: DataFrame, layout: Layout, folds: Sequence[int | None], trials: Sequence[np.ndarray]
 ) -> np.ndarray:
     """One pass. Per fit: the summed log loss outside its fold, then its gradient.
 
-    A category's index looks its weight up, so a row costs the same for any number of labels.
+    A category with many labels looks its weights up, so a row's cost does not grow with them.
     """
-    starts = np.cumsum([1, *layout.label_counts])
-    category_count = len(layout.label_counts)
-
-    def terms(label: np.ndarray, codes: list[np.ndarray], trial: np.ndarray) -> np.ndarray:
-        indices, numbers = codes[:category_count], codes[category_count:]
-        intercept, *by_label, by_number = np.split(trial, starts)
-        log_odds = np.full(len(label), intercept[0])
-        for weights, index in zip(by_label, indices):
-            log_odds += np.append(weights, 0).take(index)
-        for weight, values in zip(by_number, numbers):
-            log_odds += weight * values
-        softplus = np.maximum(log_odds, 0) + np.log1p(np.exp(-np.abs(log_odds)))
-        error = np.exp(log_odds - softplus) - label
-        return np.hstack(
-            [
-                np.sum(softplus - label * log_odds),
-                error.sum(),
-                *(np.bincount(i, error, len(own) + 1)[:-1] for i, own in zip(indices, by_label)),
-                *(np.sum(error * values) for values in numbers),
-            ]
-        )
+    counts, coefficients = layout.label_counts, np.array(trials)
+    intercept, *by_label, by_number = np.split(np.arange(layout.width + 1), np.cumsum([1, *counts]))
+    narrow = [at for at, count in enumerate(counts) if count <= _FEW_LABELS]
+    wide = [at for at, count in enumerate(counts) if count > _FEW_LABELS]
+    multiplied = np.concatenate([intercept, *(by_label[at] for at in narrow), by_number])
+
+    def terms(weights: np.ndarray, label: float, size: int, *matrices: bytes) -> np.ndarray:
+        indices = np.frombuffer(matrices[0], np.int32).reshape(-1, size)
+        numbers = np.frombuffer(matrices[1], float).reshape(-1, size)
+        one_hot = (indices[at] == np.arange(counts[at])[:, None] for at in narrow)
+        slots, sign = np.vstack([np.ones(size), *one_hot, numbers]), 1 - 2 * label
+
+        # Per fit and row, the log odds and then the chance of the label that the row lacks.
+        against = sign * weights[:, multiplied] @ slots
+        for at in wide:
+            is_known = indices[at] < counts[at]
+            against += weights[:, by_label[at].take(indices[at], mode="clip")] * (sign * is_known)
+        chance = np.abs(against)
+        np.exp(np.negative(chance, out=chance), out=chance)
+        factors = 1 + chance
+        np.maximum(chance, against > 0, out=chance)
+        chance /= factors
+        loss = np.maximum(against, 0, out=against).sum(1) + np.log(factors.prod(1))
+
+        gradient = np.empty_like(weights)
+        gradient[:, multiplied] = chance @ slots.T
+        for at in wide:
+            summed = [np.bincount(indices[at], own, counts[at] + 1)[:-1] for own in chance]
+            gradient[:, by_label[at]] = summed
+        return np.column_stack([loss, sign * gradient])
 
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((len(folds), layout.width + 2))
-        for batch in batches:
-            fold_no, *columns = (column.to_numpy() for column in batch.columns)
-            for held_out in set(folds):
-                trains = fold_no != held_out
-                label, *codes = (column[trains] for column in columns)
-                for position in (at for at, fold in enumerate(folds) if fold == held_out):
-                    sums[position] += terms(label, codes, trials[position])
+        for block in (block for batch in batches for block in zip(*batch.columns)):
+            fold_no, *content = (value.as_py() for value in block)
+            trained = np.flatnonzero([fold != fold_no for fold in folds])
+            if len(trained):
+                sums[trained] += terms(coefficients[trained], *content)
         yield pa.record_batch([np.arange(sums.size), sums.ravel()], ["position", "part"])
 
     summed = (
-        rows.mapInArrow(sum_partition, "position bigint, part double")
+        blocks.mapInArrow(sum_partition, "position bigint, part double")
         .groupBy("position")
         .agg(F.sum("part").alias("total"))
         .toArrow()

@@ -1,9 +1,12 @@
 """Logistic regressions reach the minimum that plain gradient descent finds."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from gangway.models import logistic
 from gangway.models.grids import LOGISTIC_REGRESSION, expand
+from gangway.models.layout import Layout
 from gangway.models.preprocessor import Preprocessor
 from gangway.models.search import cross_validate, fit_models
 from gangway.models.training_set import TrainingSet
@@ -67,6 +70,41 @@ def test_a_setting_gives_the_same_weights_alone_and_in_a_grid(spark, kinds):
         assert alone.classifier.weights == pytest.approx(weights, abs=1e-9)
 
 
+def test_a_pass_reads_blocks_rather_than_single_rows(spark, monkeypatch):
+    one_pass, read = logistic._losses_and_gradients, []
+
+    def counting(cached, *others):
+        read.append(cached.count())
+        return one_pass(cached, *others)
+
+    monkeypatch.setattr(logistic, "_losses_and_gradients", counting)
+    size = 5000 * spark.sparkContext.defaultParallelism
+    table = simple_table(spark, size, 3)
+    rows = TrainingSet(table, Preprocessor.fit(table, SIMPLE_ROLES))
+    fit_models(rows, expand({LOGISTIC_REGRESSION: {"max_iter": [1]}}))
+    assert 0 < max(read) <= size / 100
+
+
+@pytest.mark.parametrize("layout", [Layout((3, 300, 0), 2), Layout((), 1), Layout((40,), 0)])
+def test_a_pass_sums_the_loss_and_gradient_of_every_row(spark, layout):
+    chance, size, folds = np.random.default_rng(0), 12_000, [0, 1, None]
+    fold_no, y = chance.integers(2, size=(2, size))
+    indices = [chance.integers(count + 1, size=size) for count in layout.label_counts]
+    numbers = chance.normal(size=(layout.number_count, size))
+    table = pa.table([fold_no, 1.0 * y, *indices, *numbers], ["fold", "y", *layout.code_names])
+    blocks = logistic._in_blocks(spark.createDataFrame(table).coalesce(1), layout)
+    trials = chance.normal(size=(3, layout.width + 1)) * [[0], [1], [1000]]
+    found = logistic._losses_and_gradients(blocks, layout, folds, trials)
+
+    one_hot = (own[:, None] == np.arange(count) for own, count in zip(indices, layout.label_counts))
+    x = np.column_stack([np.ones(size), *one_hot, *numbers])
+    for fold, trial, sums in zip(folds, trials, found):
+        log_odds, trains = x @ trial, fold_no != fold
+        loss = np.logaddexp(0, log_odds) - y * log_odds
+        error = np.exp(-np.logaddexp(0, -log_odds)) - y
+        assert sums == pytest.approx(np.append(loss @ trains, error * trains @ x), 1e-10, 1e-9)
+
+
 def test_fold_scores_come_from_the_other_folds(spark, small_dir, many_partitions):
     table = read_table(spark, small_dir, "passengers")
     passengers = table_rows(small_dir, "passengers")
