@@ -7,16 +7,19 @@ previous byte, and an adaptive map then corrects the sum by its size. Mixer and
 bit by bit: first from all training texts, then further within each scored text.
 
 The counts grow with the corpus and so stay a table. Tasks hold a bounded head of the commonest
-contexts, and the others are joined to the blocks of texts in which they occur.
+contexts. The others are divided into shards: a block of texts sends a shard one request with all
+that it needs from it, and the log odds in the replies are joined to the block.
 
 The modelled text is the sequence of words between white space, with A to Z in lower case, and an
 end. Every bit's two chances add up to 1, so scores are true probabilities of that sequence.
 """
 
+import math
 from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +38,7 @@ from gangway.llm.arrays import (
     ranges,
     run_starts,
     segments,
+    struct_array,
 )
 from gangway.llm.frames import stored
 from gangway.llm.text import (
@@ -70,6 +74,17 @@ _BLOCK_BYTES = 4 * 2**20
 _BUFFERED_GRAMS = 2**20
 _LOW_BYTE = np.uint64(255)
 
+# So many of the head's commonest grams have the log odds of all orders ready in a hash table.
+_READY_GRAMS, _SLOT_BITS = 2**19, 21
+
+# A shard has about this many pairs at most, and they occurred about so often in training.
+_SHARD_PAIRS, _SHARD_OCCURRENCES = 2**19, 2**22
+_SHARD_PRIME = 1_000_000_007
+_QUESTION = np.dtype([("pair", "<u8"), ("order", "u1")])
+
+# The surprises of so many bits share a logarithm; their product is far from overflowing.
+_BITS_PER_LOG = 16
+
 # The gate by previous byte: 0 after a word, 1 after a letter, 2 after anything else.
 _GATES = np.array([1 if byte > 127 or chr(byte).isalpha() else 2 for byte in range(256)])
 _GATES[[SPACE, ord(_END)]] = 0
@@ -134,31 +149,50 @@ class Mixer:
         mixer nothing ahead of time. A byte's places share no weight and are mixed at once.
         """
         count, (gate_count, predictors, _) = len(steps[0]), self.weights.shape
-        weights = np.tile(self.weights.reshape(gate_count, -1), (count, 1))
+        # By order, gate, segment and place, so that all arithmetic runs along contiguous rows.
+        weights = (self.weights.swapaxes(0, 1) / _STEPS_PER_NAT)[:, :, None].repeat(count, 2)
+        sets = weights.view(f"V{8 * weights.itemsize}").ravel()
+        own_sets = gate_count * count * np.arange(predictors)[:, None] + np.arange(count)
         corrections = np.tile(self.corrections.ravel(), count)
-        own_weights, one_set = gate_count * np.arange(count), np.dtype(f"V{weights[0].nbytes}")
-        own_corrections = _MAP_BUCKETS * np.arange(8 * count).reshape(count, 8)
-        by_place = np.tile(np.eye(8, dtype=np.float32), (predictors, 1)) / _STEPS_PER_NAT
-        to_weights = np.ascontiguousarray(_MIXER_RATE * by_place.T)
-        evidence, bits = evidence.reshape(len(evidence), -1), np.zeros(count)
-
-        for grams in steps:
-            inputs = evidence.take(grams, axis=0).astype(np.float32)
-            gated = own_weights[: len(grams)] + gates.take(grams)
-            chosen = weights.take(gated, axis=0)
-            mixed = ((chosen * inputs) @ by_place).clip(-20, 20)
-            inputs *= (1 / (1 + np.exp(mixed))) @ to_weights
+        own_corrections = _MAP_BUCKETS * np.arange(8 * count)
+        last_bucket = np.full(8 * count, _MAP_BUCKETS - 1, np.int8)
+
+        def surprises(grams: np.ndarray, gate: np.ndarray) -> np.ndarray:
+            """Learn from the next byte of each segment, and give 1 / chance for its bits."""
+            size = 8 * len(grams)
+            inputs = evidence.take(grams, axis=0).T.copy().view(np.int8).astype(np.float32)
+            gated = own_sets[:, : len(grams)] + count * gate.astype(np.intp)
+            chosen = sets.take(gated).view(np.float32)
+            mixed = (chosen * inputs).sum(0)
+            odds = np.exp(mixed.clip(-20, 20, out=mixed))
+            odds += 1
+            inputs *= np.divide(_MIXER_RATE / _STEPS_PER_NAT**2, odds, out=odds)
             chosen += inputs
-            weights.view(one_set).put(gated, chosen.view(one_set))
+            sets.put(gated, chosen.view(sets.dtype))
 
-            side, size = np.sign(mixed), np.minimum(np.abs(mixed), _MAP_BUCKETS - 1)
-            buckets = own_corrections[: len(grams)] + size.astype(np.int64)
+            # 1 where the mixer favoured the other bit, -1 where it favoured the one that came.
+            wrong = ((mixed < 0).view(np.int8) - (mixed > 0).view(np.int8)).astype(np.float32)
+            buckets = np.minimum(np.abs(mixed.astype(np.int8)), last_bucket[:size]).astype(np.intp)
+            buckets += own_corrections[:size]
             correction = corrections.take(buckets)
-            surprise = 1 + np.exp(-(mixed + side * correction))
-            corrections[buckets] = correction + _MAP_RATE * side * (1 - 1 / surprise)
-            bits[: len(grams)] += np.einsum("ij->i", np.log2(surprise))
-
-        return bits, np.hstack([weights.reshape(count, -1), corrections.reshape(count, -1)])
+            against = np.multiply(wrong, correction, out=odds)
+            against -= mixed
+            surprise = np.add(np.exp(against, out=against), 1, out=mixed)
+            against /= surprise
+            against *= wrong
+            against *= _MAP_RATE
+            corrections[buckets] = np.subtract(correction, against, out=correction)
+            return surprise
+
+        bits, gates = np.zeros(8 * count), [gates.take(grams) for grams in steps]
+        for first in range(0, len(steps), _BITS_PER_LOG):
+            product, stretch = np.ones(8 * len(steps[first])), slice(first, first + _BITS_PER_LOG)
+            for surprise in map(surprises, steps[stretch], gates[stretch]):
+                product[: len(surprise)] *= surprise
+            bits[: len(product)] += np.log2(product)
+
+        ended = _STEPS_PER_NAT * weights.transpose(2, 1, 0, 3).reshape(count, -1)
+        return bits.reshape(count, 8).sum(1), np.hstack([ended, corrections.reshape(count, -1)])
 
 
 @dataclass(frozen=True)
@@ -188,13 +222,13 @@ class ContextMixingModel:
         """
         texts = docs.select(as_text(text_column).alias("text"))
         counts = stored(_count_contexts(texts, contexts))
-        predictors = _Predictors(contexts, _commonest(counts, common_pairs), left_out=1)
+        predictors, rare = _divided(counts, contexts, common_pairs, left_out=1)
 
         spark, mixer = docs.sparkSession, Mixer.untrained(len(contexts.orders))
         dealt = texts.withColumn("step", F.pmod(F.xxhash64("text"), _TRAINING_STEPS))
         with temporary_folder(spark, "contexts") as folder, _shipped(spark, predictors) as head:
-            blocks, rest = _in_blocks(dealt, head, counts, folder)
-            rest = stored(rest, folder)
+            blocks, rest = _in_blocks(dealt, head, rare, folder, by=["step"])
+            rest = stored(rest, folder, by=["step"])
             for (step,) in sorted(blocks.select("step").distinct().collect()):
                 own = (side.where(F.col("step") == step) for side in (blocks, rest))
                 mixer = _trained(mixer, head, *own, contexts, folder)
@@ -213,9 +247,9 @@ class ContextMixingModel:
         neither on other rows nor on `common_pairs`.
         """
         spark, mixer = docs.sparkSession, self.mixer
-        predictors = _Predictors(self.contexts, _commonest(self.counts, common_pairs))
+        predictors, rare = _divided(self.counts, self.contexts, common_pairs)
 
-        def score_rows(rows: pa.Table, rest: _Counts) -> pa.Table:
+        def score_rows(rows: pa.Table, rest: _Replies) -> pa.Table:
             inputs, owner, sizes = head.value.mixer_inputs(rows["text"].combine_chunks(), rest)
             bits = np.bincount(owner, mixer.run(*inputs)[0])
             scores = {
@@ -229,25 +263,42 @@ class ContextMixingModel:
         others = F.struct(*columns) if columns else F.lit(0)
         texts = docs.select(as_text(text_column).alias("text"), others.alias("others"))
         with temporary_folder(spark, "contexts") as folder, _shipped(spark, predictors) as head:
-            dealt = texts.withColumn("step", F.lit(0))
-            blocks, rest = _in_blocks(dealt, head, self.counts, folder)
+            dealt = texts.withColumn("step", F.lit(0).cast("bigint"))
+            blocks, rest = _in_blocks(dealt, head, rare, folder)
             schema = StructType.fromDDL(_SCORE).add(blocks.schema["others"])
             scored = stored(_map_blocks(score_rows, blocks, rest, self.contexts, schema))
         return scored.select(*(["others.*"] if columns else []), *schema.names[:-1])
 
 
+class _Rare(NamedTuple):
+    """The rows of a table of counts that its head lacks, and how many shards they need."""
+
+    counts: DataFrame
+    shards: int
+    contexts: Contexts
+    left_out: int
+
+
+# Per order, the sorted pairs that a block asked for, and their log odds.
+_Replies = dict[int, tuple[np.ndarray, np.ndarray]]
+
+
 class _Counts:
-    """Some rows of a table of counts: per order, the sorted pairs and their running total."""
+    """Some rows of a table of counts: per order, the sorted pairs, running total and log odds.
 
-    def __init__(self, rows: pa.Table, contexts: Contexts):
+    `left_out` is taken off each bit's own count.
+    """
+
+    def __init__(self, rows: pa.Table, contexts: Contexts, left_out: int):
         followers, bounds = list_values(rows["followers"])
         owner = rows["context"].to_numpy().repeat(np.diff(bounds))
         pairs = (owner & ~255 | followers & 255).view(np.uint64)
-        self.pairs, self.totals = {}, {}
+        self.pairs, self.totals, self.log_odds, self.left_out = {}, {}, {}, left_out
         for order in contexts.orders:
             own = np.flatnonzero(owner & 255 == order)
             own = own[np.argsort(pairs[own])]
             self.pairs[order], self.totals[order] = pairs[own], bounds_of(followers[own] >> 8)
+            self.log_odds[order] = self._counted(order, self.pairs[order])
 
     def matching(self, order: int, pairs: np.ndarray, free_bits: int) -> np.ndarray:
         """How often each pair was seen, whatever the last `free_bits` of its byte."""
@@ -263,52 +314,83 @@ class _Counts:
             live = live[seen > 0]
         return found
 
+    def predict(self, order: int, pairs: np.ndarray, *replies: _Replies) -> np.ndarray:
+        """The log odds of any pairs: looked up here or in `replies`, or else counted."""
+        found, missing = np.empty(len(pairs), np.int64), np.arange(len(pairs))
+        tables = [(self.pairs[order], self.log_odds[order]), *(own[order] for own in replies)]
+        for known, log_odds in tables:
+            if len(known):
+                positions = known[:-1].searchsorted(pairs)
+                found[missing], is_missing = log_odds[positions], known[positions] != pairs
+                pairs, missing = pairs[is_missing], missing[is_missing]
+        found[missing] = self._counted(order, pairs)
+        return found
+
+    def _counted(self, order: int, pairs: np.ndarray) -> np.ndarray:
+        """For each pair, the log odds of its eight bits as the bytes of one integer."""
+        found = []
+        for part in np.array_split(pairs, 1 + len(pairs) // 2**13):
+            seen = self.by_prefix(order, part)
+            found.append(_log_odds(seen[1:] - self.left_out, seen[:-1] - seen[1:]).T.ravel())
+        return np.concatenate(found).view(np.int64)
+
 
 class _Predictors:
-    """The commonest contexts with their log odds. `left_out` is taken off each bit's own count."""
-
-    def __init__(self, contexts: Contexts, common: pa.Table, left_out: int = 0):
-        self.contexts, self.head, self.left_out = contexts, _Counts(common, contexts), left_out
-        self.log_odds = {
-            order: self._log_odds(order, pairs, self.head)
-            for order, pairs in self.head.pairs.items()
-        }
-
-    def lacking(self, grams: np.ndarray) -> np.ndarray:
-        """The distinct contexts of these grams that are not in the head."""
-        lacking = []
-        for order, pairs in self.contexts.pairs(distinct(grams & np.uint64(2**56 - 1))):
-            pairs = pairs[run_starts(pairs)]
-            lacking.append(pairs[self.head.matching(order, pairs, 8) == 0] | np.uint64(order))
-        return distinct(np.concatenate(lacking)).view(np.int64)
-
-    def evidence(self, grams: np.ndarray, rest: _Counts) -> np.ndarray:
-        """Per gram, order and place, the log odds of the bit that came; 0 in an unseen context."""
+    """The commonest contexts, and their commonest `grams` with the evidence `ready`."""
+
+    def __init__(self, contexts: Contexts, common: pa.Table, left_out: int):
+        self.contexts, self.head = contexts, _Counts(common, contexts, left_out)
+        longest = max(contexts.orders)
+        ranking = np.argsort(-np.diff(self.head.totals[longest]))[:_READY_GRAMS]
+        pairs = self.head.pairs[longest][ranking]
+        grams = pairs >> np.uint64(8) | pairs << np.uint64(56)
+        # A slot goes to the commonest of its grams; the others are searched for like rare ones.
+        self.grams = grams[np.sort(np.unique(_slots(grams, _SLOT_BITS), return_index=True)[1])]
+        self.by_slot = np.zeros(2**_SLOT_BITS, np.int32)
+        self.by_slot[_slots(self.grams, _SLOT_BITS)] = np.arange(len(self.grams))
+        # A shorter context is at least as common as a longer one, and so is in the head too.
+        self.ready, self.gates = self.evidence(self.grams), _gates(self.grams)
+
+    def find(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each gram's row of `ready`, and the positions of those grams that have none."""
+        rows = self.by_slot.take(_slots(grams, _SLOT_BITS))
+        if not len(self.grams):
+            return rows, np.arange(len(grams))
+        return rows, np.flatnonzero(self.grams.take(rows) != grams)
+
+    def lacking(self, texts: pa.Array) -> np.ndarray:
+        """A `_QUESTION` for each distinct pair of these texts whose context is not in the head."""
+        parts = (self.contexts.grams(texts[rows])[0] for rows in chunks(texts))
+        grams, lacking = np.concatenate([part[self.find(part)[1]] for part in parts]), []
+        for order, pairs in self.contexts.pairs(grams):
+            pairs = distinct(pairs)
+            pairs = pairs[self.head.matching(order, pairs, 8) == 0]
+            lacking.append(np.rec.fromarrays([pairs, np.full(len(pairs), order)], _QUESTION))
+        return np.concatenate(lacking)
+
+    def evidence(self, grams: np.ndarray, *replies: _Replies) -> np.ndarray:
+        """Per gram and order, the log odds of the eight bits that came; 0 in an unseen context."""
         # Searches for neighbouring contexts share the processor's cache.
         ranking = np.argsort(grams << np.uint64(8))
         evidence = np.empty((len(grams), len(self.contexts.orders)), np.int64)
         for own, (order, pairs) in zip(evidence.T, self.contexts.pairs(grams[ranking])):
-            known, missing = self.head.pairs[order], slice(None)
-            if len(known):
-                positions = known[:-1].searchsorted(pairs)
-                own[ranking], missing = self.log_odds[order][positions], known[positions] != pairs
-            own[ranking[missing]] = self._log_odds(order, pairs[missing], self.head, rest)
-        return evidence.view(np.int8).reshape(*evidence.shape, 8)
+            own[ranking] = self.head.predict(order, pairs, *replies)
+        return evidence
 
-    def mixer_inputs(self, texts: pa.Array, rest: _Counts) -> tuple[tuple, np.ndarray, np.ndarray]:
+    def mixer_inputs(self, texts: pa.Array, rest: _Replies) -> tuple[tuple, np.ndarray, np.ndarray]:
         """The arguments of `Mixer.run`, each segment's text, and each text's number of bytes."""
         grams, bounds = self.contexts.grams(texts)
-        known, codes = _without_most_repeats(grams)
+        codes, missing = self.find(grams)
+        others, positions = _without_most_repeats(grams[missing])
+        codes[missing] = len(self.grams) + positions
+        evidence = np.concatenate([self.ready, self.evidence(others, rest)])
+        gates = np.concatenate([self.gates, _gates(others)])
         steps, owner = segments(codes, bounds, _SEGMENT_BYTES)
-        return (self.evidence(known, rest), _gates(known), steps), owner, np.diff(bounds)
+        return (evidence, gates, steps), owner, np.diff(bounds)
 
-    def _log_odds(self, order: int, pairs: np.ndarray, *sources: _Counts) -> np.ndarray:
-        """For each pair, the log odds of its eight bits as the bytes of one integer."""
-        found = []
-        for part in np.array_split(pairs, 1 + len(pairs) // 2**13):
-            seen = sum(counts.by_prefix(order, part) for counts in sources)
-            found.append(_log_odds(seen[1:] - self.left_out, seen[:-1] - seen[1:]).T.ravel())
-        return np.concatenate(found).view(np.int64)
+
+def _slots(grams: np.ndarray, bits: int) -> np.ndarray:
+    return top_bits(grams * np.uint64(0x9E3779B97F4A7C15), bits)
 
 
 def _without_most_repeats(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -317,7 +399,7 @@ def _without_most_repeats(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     A hash slot remembers one gram. Others that fall into it stay repeated, which costs less than
     resolving the collision would.
     """
-    slots = top_bits(grams * np.uint64(0x9E3779B97F4A7C15), 20)
+    slots = _slots(grams, 20)
     positions, holders = np.arange(len(grams), dtype=np.int32), np.empty(2**20, np.int32)
     holders[slots] = positions
     twins = holders[slots]
@@ -370,13 +452,23 @@ def _count_contexts(texts: DataFrame, contexts: Contexts) -> DataFrame:
     return pairs.groupBy("context", "byte").agg(total).groupBy("context").agg(total, followers)
 
 
-def _commonest(counts: DataFrame, limit: int) -> pa.Table:
-    """Whole contexts with at most `limit` followers in all, each commoner than those left out."""
+def _divided(
+    counts: DataFrame, contexts: Contexts, limit: int, left_out: int = 0
+) -> tuple[_Predictors, _Rare]:
+    """Whole contexts with at most `limit` followers in all, and the others, which are all rarer."""
     level = F.floor(8 * F.log2("count"))
-    levels = sorted(counts.groupBy(level).agg(F.sum(F.size("followers"))).collect(), reverse=True)
-    fitting = np.searchsorted(np.cumsum([pairs for _, pairs in levels]), limit, side="right")
-    head = counts.where(level >= levels[fitting - 1][0] if fitting else F.lit(False))
-    return head.drop("count").toArrow()
+    sizes = counts.groupBy(level).agg(F.sum(F.size("followers")), F.sum("count")).collect()
+    levels, pairs, occurrences = np.array(sorted(sizes, reverse=True), np.int64).reshape(-1, 3).T
+    fitting = np.searchsorted(np.cumsum(pairs), limit, side="right")
+    is_common = level >= int(levels[fitting - 1]) if fitting else F.lit(False)
+    shards = max(
+        counts.sparkSession.sparkContext.defaultParallelism,
+        math.ceil(pairs[fitting:].sum() / _SHARD_PAIRS),
+        math.ceil(occurrences[fitting:].sum() / _SHARD_OCCURRENCES),
+    )
+    common, rare = (counts.where(side).drop("count") for side in (is_common, ~is_common))
+    head = _Predictors(contexts, common.toArrow(), left_out)
+    return head, _Rare(rare, shards, contexts, left_out)
 
 
 @contextmanager
@@ -399,7 +491,7 @@ def _trained(
 ) -> Mixer:
     """Run the mixer over every segment, and average what they end with by their lengths."""
 
-    def learn(rows: pa.Table, joined: _Counts) -> pa.Table:
+    def learn(rows: pa.Table, joined: _Replies) -> pa.Table:
         (*inputs, steps), _, _ = head.value.mixer_inputs(rows["text"].combine_chunks(), joined)
         _, values = mixer.run(*inputs, steps)
         lengths = len(steps) - np.cumsum(np.bincount([len(step) for step in steps]))[:-1]
@@ -425,46 +517,98 @@ def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _in_blocks(
-    texts: DataFrame, head: Broadcast, counts: DataFrame, folder: str
+    texts: DataFrame, head: Broadcast, rare: _Rare, folder: str, by: Sequence[str] = ()
 ) -> tuple[DataFrame, DataFrame]:
-    """The rows with the number of their `block`, and per block the counts that the head lacks.
+    """The rows with the number of their `block`, and per block the log odds that the head lacks.
 
-    A block asks for a context once, however often its texts have it. Its rows share a `step`.
+    A block asks for a pair once, however often its texts have it. Its rows share a `step`, and
+    are stored in folders `by` the given columns.
     """
+    shards = rare.shards
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        predictors = head.value
         for number, block in enumerate(_gathered(batches)):
-            own = block["text"]
-            grams = (predictors.contexts.grams(own[rows])[0] for rows in chunks(own))
-            wanted = distinct(np.concatenate(list(map(predictors.lacking, grams))))
+            wanted = _requests(head.value.lacking(block["text"]), shards)
             # The block's rows carry equal shares of what it asks for.
             shares = list_array(wanted, np.arange(len(block) + 1) * len(wanted) // len(block))
             numbers = pa.array(np.full(len(block), number, np.int64))
             yield block.append_column("block", numbers).append_column("wanted", shares)
 
-    added = StructType.fromDDL("block bigint, wanted array<bigint>")
+    added = StructType.fromDDL("block bigint, wanted array<struct<shard: int, questions: binary>>")
     asked = texts.mapInArrow(ask, StructType([*texts.schema, *added]))
     number = F.shiftleft(F.spark_partition_id().cast("bigint"), 32) + F.col("block")
-    blocks = stored(asked.withColumn("block", number), folder)
-    wanted = blocks.select("block", "step", F.explode("wanted").alias("context"))
-    # The stored counts are far smaller than in memory, which would invite a broadcast.
-    return blocks.drop("wanted"), wanted.join(counts.drop("count").hint("merge"), "context")
+    blocks = stored(asked.withColumn("block", number), folder, by)
+    requests = blocks.select("block", "step", F.inline("wanted"))
+    return blocks.drop("wanted"), _answered(requests, rare)
+
+
+def _requests(questions: np.ndarray, shards: int) -> pa.StructArray:
+    """The `questions` packed into one value per `shard` that has any of their contexts."""
+    contexts = (questions["pair"] & ~_LOW_BYTE | questions["order"]).view(np.int64)
+    shard = (contexts % _SHARD_PRIME % shards).astype(np.int32)
+    ranking = np.argsort(shard, kind="stable")
+    firsts = run_starts(shard[ranking])
+    packed = [own.tobytes() for own in np.split(questions.take(ranking), firsts)[1:]]
+    return struct_array(shard=shard[ranking[firsts]], questions=pa.array(packed, pa.binary()))
+
+
+def _answered(requests: DataFrame, rare: _Rare) -> DataFrame:
+    """The requests with the `log_odds` of their questions.
+
+    A task holds the counts of one shard, and any number of requests stream past them.
+    """
+
+    def reply(counts: _Counts, packed: pa.BinaryScalar) -> bytes:
+        questions = np.frombuffer(packed.as_py(), _QUESTION)
+        log_odds = np.empty(len(questions), np.int64)
+        for order in counts.pairs:
+            own = questions["order"] == order
+            if own.any():
+                log_odds[own] = counts.predict(order, questions["pair"][own])
+        return log_odds.tobytes()
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, counts = [], None
+        for batch in batches:
+            # The counts have no block, and so are sorted ahead of the requests.
+            first = batch["block"].null_count
+            if counts is None:
+                held.append(batch[:first].select(["context", "followers"]))
+            if first < len(batch):
+                counts = counts or _Counts(pa.Table.from_batches(held), contexts, left_out)
+                asked = batch[first:].select(["block", "step", "questions"])
+                replies = pa.array([reply(counts, packed) for packed in asked["questions"]])
+                yield asked.append_column("log_odds", replies)
+
+    contexts, left_out = rare.contexts, rare.left_out
+    shard = (F.pmod("context", F.lit(_SHARD_PRIME)) % rare.shards).cast("int")
+    return (
+        requests.unionByName(rare.counts.withColumn("shard", shard), allowMissingColumns=True)
+        .repartitionById(rare.shards, "shard")
+        .sortWithinPartitions("block")
+        .mapInArrow(answer, "block bigint, step bigint, questions binary, log_odds binary")
+    )
 
 
 def _map_blocks(
-    function: Callable[[pa.Table, _Counts], pa.Table],
+    function: Callable[[pa.Table, _Replies], pa.Table],
     blocks: DataFrame,
     rest: DataFrame,
     contexts: Contexts,
     schema: StructType | str,
 ) -> DataFrame:
-    """Apply a function to a bounded number of bytes at a time, with their block's joined counts."""
+    """Apply a function to a bounded number of bytes at a time, with the replies to their block."""
 
     def in_chunks(block: pa.Table, joined: pa.Table) -> pa.Table:
-        counts, texts = _Counts(joined, contexts), block["text"].combine_chunks()
-        return pa.concat_tables([function(block[rows], counts) for rows in chunks(texts)])
+        questions = np.frombuffer(b"".join(joined["questions"].to_pylist()), _QUESTION)
+        log_odds = np.frombuffer(b"".join(joined["log_odds"].to_pylist()), np.int64)
+        ranking, replies = np.argsort(questions["pair"]), {}
+        for order in contexts.orders:
+            own = ranking[questions["order"][ranking] == order]
+            replies[order] = questions["pair"][own], log_odds[own]
+        parts = chunks(block["text"].combine_chunks(), _BLOCK_BYTES)
+        return pa.concat_tables([function(block[rows], replies) for rows in parts])
 
     # Both sides stem from one table, and Spark refuses columns that they share.
-    rest = rest.select(F.col("block").alias("asker"), "context", "followers")
+    rest = rest.select(F.col("block").alias("asker"), "questions", "log_odds")
     return blocks.groupBy("block").cogroup(rest.groupBy("asker")).applyInArrow(in_chunks, schema)

@@ -1,6 +1,7 @@
 """DataFrame steps that the corpus operators share: stored results, salted joins and samples."""
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,15 +34,16 @@ def for_text_work(scan: DataFrame) -> DataFrame:
     return spread(scan)
 
 
-def stored(rows: DataFrame, parent: str | None = None) -> DataFrame:
+def stored(rows: DataFrame, parent: str | None = None, by: Sequence[str] = ()) -> DataFrame:
     """Compute `rows` once into a new Parquet folder in shared storage, under `parent` if given.
 
     Losing an executor cannot change them afterwards, so their shuffle files are released.
+    A filter on the columns `by` reads only the files that it needs.
     """
     spark = rows.sparkSession
     folder = f"{parent}/{uuid.uuid4().hex}" if parent else scratch_folder(spark, "corpus")
     with session_settings(spark, _DROP_SHUFFLE_FILES):
-        rows.write.parquet(folder, compression="zstd")
+        rows.write.parquet(folder, partitionBy=list(by) or None, compression="zstd")
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -65,8 +65,11 @@ def score_with_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = _documents(spark, data_dir), _id_remainder(10) == 0
     training = docs.where(~held_out)
     mixing, unigrams = ContextMixingModel.fit(training), UnigramModel.fit(training)
-    counted = unigrams.score(docs, "doc_id", "text")
-    return mixing.score(counted, "doc_id", "n_tokens", "n_known", "base_score").select(
+    # Only scores are joined, not texts. The hash tells apart documents that share an id.
+    key = F.struct("doc_id", F.xxhash64("text").alias("digest")).alias("key")
+    counted = unigrams.score(docs, key).dropDuplicates(["key"])
+    scored = mixing.score(docs, "doc_id", key).join(counted, "key")
+    return scored.select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",

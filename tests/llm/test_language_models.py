@@ -151,6 +151,31 @@ def test_scores_are_those_of_predicting_one_bit_after_the_other(
     assert all(own.log10_probability == pytest.approx(-own.bits * math.log10(2)) for own in found)
 
 
+def test_rare_contexts_are_not_shuffled_one_by_one(spark, model, monkeypatch):
+    texts = [prose(-number, 2000) for number in (1, 2)]
+    held = scores(spark, model, texts)
+    map_blocks, joined = context_mixing._map_blocks, []
+
+    def counting(function, blocks, rest, *others):
+        joined.append(rest.count())
+        return map_blocks(function, blocks, rest, *others)
+
+    monkeypatch.setattr(context_mixing, "_map_blocks", counting)
+    assert scores(spark, model, texts, common_pairs=0) == held
+    assert 0 < sum(joined) <= len(texts) * spark.sparkContext.defaultParallelism
+
+
+def test_documents_that_share_an_id_keep_their_own_scores(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(context_mixing, "_TRAINING_STEPS", 1)
+    docs = [(1, "a"), (1, "a"), (1, "a b"), (None, "a b c"), (None, "a b c d")]
+    table = spark.createDataFrame(docs, "doc_id bigint, text string")
+    table.write.parquet(str(tmp_path / "documents.parquet"))
+    rows = plans.score_with_language_model(spark, str(tmp_path)).orderBy("n_tokens").collect()
+    assert [(row.doc_id, row.n_tokens) for row in rows] == [(n, len(tokens(t))) for n, t in docs]
+    lengths = [-row.score / math.log10(2) / row.bits_per_byte for row in rows]
+    assert lengths == pytest.approx([len(text) + 1 for _, text in docs])
+
+
 def test_the_mixer_learns_from_the_end_of_a_very_long_text(spark):
     # Only bytes that follow a digit use the last gate, and none comes in the first 600 KB.
     text = "word " * 120_000 + "1234567890" * 3000
