@@ -16,14 +16,16 @@ end. Every bit's two chances add up to 1, so scores are true probabilities of th
 
 import math
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,9 +37,9 @@ from gangway.llm.arrays import (
     distinct,
     list_array,
     list_values,
+    owners,
     ranges,
     run_starts,
-    segments,
     struct_array,
 )
 from gangway.llm.frames import stored
@@ -51,6 +53,7 @@ from gangway.llm.text import (
     strings,
     utf8,
 )
+from gangway.session import shuffle_partitions
 from gangway.sources.files import temporary_folder
 
 # How many pairs of a context and a following byte tasks hold, at 24 bytes each.
@@ -63,6 +66,9 @@ _SCORE = "n_bytes bigint, bits double, bits_per_byte double, log10_probability d
 _SEGMENT_BYTES = 1024
 _TRAINING_STEPS = 12
 
+# So many rows are mixed, or grams looked up, at once: a step's arrays fit a core's own cache.
+_TILE_ROWS, _TILE_GRAMS = 1600, 2**14
+
 # Mixers are added up as whole multiples of this, which gives the same sum in any order.
 _WEIGHT_UNIT = 2.0**-20
 
@@ -70,6 +76,9 @@ _PRIOR_COUNT = 0.4
 _STEPS_PER_NAT = 8
 _MIXER_RATE, _MAP_RATE = 0.004, 0.01
 _MAP_BUCKETS = 8
+_ZERO, _ONE, _MIXER_STEP, _MAP_STEP = (
+    np.array(value, np.float32) for value in (0, 1, _MIXER_RATE / _STEPS_PER_NAT**2, _MAP_RATE)
+)
 _BLOCK_BYTES = 4 * 2**20
 _BUFFERED_GRAMS = 2**20
 _LOW_BYTE = np.uint64(255)
@@ -77,17 +86,21 @@ _LOW_BYTE = np.uint64(255)
 # So many of the head's commonest grams have the log odds of all orders ready in a hash table.
 _READY_GRAMS, _SLOT_BITS = 2**19, 21
 
+# The codes of ready grams fit into `_SLOT_BITS`. None is this one, as there is no fourth gate.
+_NOT_READY = 2**_SLOT_BITS - 1
+
 # A shard has about this many pairs at most, and they occurred about so often in training.
 _SHARD_PAIRS, _SHARD_OCCURRENCES = 2**19, 2**22
 _SHARD_PRIME = 1_000_000_007
 _QUESTION = np.dtype([("pair", "<u8"), ("order", "u1")])
 
 # The surprises of so many bits share a logarithm; their product is far from overflowing.
-_BITS_PER_LOG = 16
+_STRETCH_STEPS = 16
 
 # The gate by previous byte: 0 after a word, 1 after a letter, 2 after anything else.
 _GATES = np.array([1 if byte > 127 or chr(byte).isalpha() else 2 for byte in range(256)])
 _GATES[[SPACE, ord(_END)]] = 0
+_GATE_BITS = 2
 
 
 @dataclass(frozen=True)
@@ -105,7 +118,7 @@ class Contexts:
         """The gram of every byte of the modelled texts, and their bounds."""
         data, bounds = utf8(pc.ascii_lower(pc.ascii_trim_whitespace(texts)))
         is_gap = is_white_space(data)
-        spaced = np.where(is_gap, np.uint8(SPACE), data)
+        spaced = np.maximum(data, is_gap.view(np.uint8) * np.uint8(SPACE))
         words = strings(*drop_bytes(spaced, bounds, is_gap & np.roll(is_gap, 1)))
         data, bounds = utf8(words, before=7 * _END, after=_END)
         is_modelled = np.ones(len(data), bool)
@@ -117,9 +130,56 @@ class Contexts:
 
     def pairs(self, grams: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """Each order, with its pair for every gram."""
-        turned = grams << np.uint64(8) | grams >> np.uint64(56)
+        turned = _pairs_of(grams)
         for order in self.orders:
-            yield order, turned & np.uint64(2**64 - 2 ** (64 - 8 * order) + 255)
+            yield order, _shortened(turned, order)
+
+
+class _Segments(NamedTuple):
+    """Pieces of texts, by their `starts` and `lengths` in `codes`, which is padded at its end.
+
+    A byte's code is a row of `evidence` above the `_GATE_BITS` of its gate. That row holds the
+    predictors' log odds for the bits that came.
+    """
+
+    evidence: np.ndarray
+    codes: np.ndarray
+    starts: np.ndarray
+    lengths: np.ndarray
+
+
+class _Chains:
+    """A tile of segments divided by gate. Gates share no weight, so each such chain learns alone.
+
+    `rows` is a grid, `width` wide, of rows of evidence. The chains run down its columns, each of
+    their `tiles` from one of the `tops`. `cells` has per step the segments' positions in the grid.
+    """
+
+    def __init__(self, segments: _Segments, tile: np.ndarray, gates: int):
+        starts, lengths, count = segments.starts[tile], segments.lengths[tile], len(tile)
+        # A few rows at a time, off a power-of-two stride, are transposed within the cache.
+        windows = sliding_window_view(segments.codes, lengths[0] + 1)
+        codes = np.empty((lengths[0] + 1, count), np.int32)
+        for first in range(0, count, 64):
+            codes[:, first : first + 64] = windows[starts[first : first + 64]].T
+        chain = codes & 2**_GATE_BITS - 1
+        chain *= count
+        chain += np.arange(count, dtype=np.int32)
+        codes >>= _GATE_BITS
+        steps = [own[:live] for own, live in zip(chain, _running(lengths))]
+
+        self.lengths = np.bincount(np.concatenate(steps), minlength=gates * count)
+        self.tiles = _tiles(self.lengths)
+        self.width = len(self.tiles[0])
+        self.tops = bounds_of([self.lengths[own[0]] for own in self.tiles])
+        upcoming = np.empty(gates * count, np.intp)
+        for own, top in zip(self.tiles, self.tops):
+            upcoming[own] = self.width * top + np.arange(len(own))
+        self.rows, self.cells = np.zeros(self.width * self.tops[-1], np.int32), []
+        for own, rows in zip(steps, codes):
+            own = own.astype(np.intp)
+            self.cells.append(cells := upcoming.take(own, mode="wrap"))
+            self.rows[cells], upcoming[own] = rows[: len(own)], cells + self.width
 
 
 @dataclass(frozen=True)
@@ -139,60 +199,127 @@ class Mixer:
         weights, corrections = np.split(values.astype(np.float32), [self.weights.size])
         return Mixer(weights.reshape(self.weights.shape), corrections.reshape(8, -1))
 
-    def run(
-        self, evidence: np.ndarray, gates: np.ndarray, steps: list[np.ndarray]
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The bits that each segment costs, and a row of the values that its mixer ends with.
-
-        `evidence` holds per gram the predictors' log odds for the bits that came, and `steps`
-        the segments' grams. Everything here is odd in those log odds, so their sign tells the
-        mixer nothing ahead of time. A byte's places share no weight and are mixed at once.
-        """
-        count, (gate_count, predictors, _) = len(steps[0]), self.weights.shape
-        # By order, gate, segment and place, so that all arithmetic runs along contiguous rows.
-        weights = (self.weights.swapaxes(0, 1) / _STEPS_PER_NAT)[:, :, None].repeat(count, 2)
-        sets = weights.view(f"V{8 * weights.itemsize}").ravel()
-        own_sets = gate_count * count * np.arange(predictors)[:, None] + np.arange(count)
-        corrections = np.tile(self.corrections.ravel(), count)
-        own_corrections = _MAP_BUCKETS * np.arange(8 * count)
-        last_bucket = np.full(8 * count, _MAP_BUCKETS - 1, np.int8)
-
-        def surprises(grams: np.ndarray, gate: np.ndarray) -> np.ndarray:
-            """Learn from the next byte of each segment, and give 1 / chance for its bits."""
-            size = 8 * len(grams)
-            inputs = evidence.take(grams, axis=0).T.copy().view(np.int8).astype(np.float32)
-            gated = own_sets[:, : len(grams)] + count * gate.astype(np.intp)
-            chosen = sets.take(gated).view(np.float32)
-            mixed = (chosen * inputs).sum(0)
-            odds = np.exp(mixed.clip(-20, 20, out=mixed))
-            odds += 1
-            inputs *= np.divide(_MIXER_RATE / _STEPS_PER_NAT**2, odds, out=odds)
-            chosen += inputs
-            sets.put(gated, chosen.view(sets.dtype))
-
-            # 1 where the mixer favoured the other bit, -1 where it favoured the one that came.
-            wrong = ((mixed < 0).view(np.int8) - (mixed > 0).view(np.int8)).astype(np.float32)
-            buckets = np.minimum(np.abs(mixed.astype(np.int8)), last_bucket[:size]).astype(np.intp)
-            buckets += own_corrections[:size]
-            correction = corrections.take(buckets)
-            against = np.multiply(wrong, correction, out=odds)
-            against -= mixed
-            surprise = np.add(np.exp(against, out=against), 1, out=mixed)
-            against /= surprise
-            against *= wrong
-            against *= _MAP_RATE
-            corrections[buckets] = np.subtract(correction, against, out=correction)
-            return surprise
-
-        bits, gates = np.zeros(8 * count), [gates.take(grams) for grams in steps]
-        for first in range(0, len(steps), _BITS_PER_LOG):
-            product, stretch = np.ones(8 * len(steps[first])), slice(first, first + _BITS_PER_LOG)
-            for surprise in map(surprises, steps[stretch], gates[stretch]):
-                product[: len(surprise)] *= surprise
-            bits[: len(product)] += np.log2(product)
-
-        ended = _STEPS_PER_NAT * weights.transpose(2, 1, 0, 3).reshape(count, -1)
-        return bits.reshape(count, 8).sum(1), np.hstack([ended, corrections.reshape(count, -1)])
+    def bits(self, segments: _Segments) -> np.ndarray:
+        """The bits that each segment costs."""
+        costs = np.empty(len(segments.lengths))
+        for tile in _tiles(segments.lengths):
+            chains, bits = _Chains(segments, tile, len(self.weights)), np.zeros(8 * len(tile))
+            self._corrected(self._mixed(segments.evidence, chains)[0], chains.cells, bits)
+            costs[tile] = bits.reshape(-1, 8).sum(1)
+        return costs
+
+    def learned(self, segments: _Segments) -> np.ndarray:
+        """For each segment, a row of the values that its mixer ends with."""
+
+        def ended(tile: np.ndarray) -> np.ndarray:
+            chains = _Chains(segments, tile, len(self.weights))
+            mixed, weights = self._mixed(segments.evidence, chains)
+            return np.hstack([weights, self._corrected(mixed, chains.cells)])
+
+        tiles = _tiles(segments.lengths)
+        return np.concatenate([ended(tile) for tile in tiles])[np.argsort(np.concatenate(tiles))]
+
+    def _mixed(self, evidence: np.ndarray, chains: _Chains) -> tuple[np.ndarray, np.ndarray]:
+        """The mixed log odds of every cell, and the weights that each segment ends with."""
+        gates, orders, _ = self.weights.shape
+        mixed, count = _aligned((len(chains.rows), 8), np.float32), len(chains.lengths) // gates
+        weights = (self.weights.swapaxes(0, 1) / _STEPS_PER_NAT).repeat(count, 1)
+        rows, out = chains.rows.reshape(-1, chains.width), mixed.reshape(-1, 8 * chains.width)
+        for tile, top in zip(chains.tiles, chains.tops):
+            lengths = chains.lengths[tile]
+            weights[:, tile] = _mix(weights[:, tile], evidence, rows[top:], lengths, out[top:])
+        ended = weights.reshape(orders, gates, count, 8).transpose(2, 1, 0, 3)
+        return mixed, _STEPS_PER_NAT * ended.reshape(count, -1)
+
+    def _corrected(
+        self, log_odds: np.ndarray, cells: list[np.ndarray], bits: np.ndarray | None = None
+    ) -> np.ndarray:
+        """The maps that a tile's segments end with. What each place costs is added to `bits`."""
+        corrections, places = np.tile(self.corrections.ravel(), len(cells[0])), 8 * len(cells[0])
+        narrow = np.full((3, places), _MAP_BUCKETS - 1, np.min_scalar_type(len(corrections) - 1))
+        narrow[0] = _MAP_BUCKETS * np.arange(places)
+        work, wide = _aligned((5, places), np.float32), _aligned((2, places), np.float64)
+        flags = np.empty((2, places), bool)
+        for stretch in _stretches(cells):
+            size = 8 * len(stretch[0])
+            mixed, wrong, correction, against, surprise = work[:, :size]
+            own_buckets, last_bucket, buckets = narrow[:, :size]
+            (below, above), (product, factor) = flags[:, :size], wide[:, :size]
+            sign, other_sign = below.view(np.int8), above.view(np.int8)
+            positions, by_segment = factor.view(np.int64), mixed.reshape(-1, 8)
+            if bits is not None:
+                product.fill(1)
+            for step, live in zip(stretch, map(len, stretch)):
+                log_odds.take(step, 0, by_segment[:live], "wrap")
+                if 8 * live < size:
+                    # At even odds, the segments that have ended learn nothing.
+                    mixed[8 * live :] = 0
+                buckets[...] = np.abs(mixed, against)
+                np.minimum(buckets, last_bucket, out=buckets)
+                positions[...] = np.add(buckets, own_buckets, buckets)
+                corrections.take(positions, 0, correction, "wrap")
+                # 1 where the mixer favoured the other bit, -1 where it favoured the one that came.
+                np.less(mixed, _ZERO, below)
+                np.greater(mixed, _ZERO, above)
+                wrong[...] = np.subtract(sign, other_sign, sign)
+                np.multiply(wrong, correction, against)
+                against -= mixed
+                np.add(np.exp(against, against), _ONE, surprise)
+                against /= surprise
+                against *= wrong
+                against *= _MAP_STEP
+                corrections[positions] = np.subtract(correction, against, correction)
+                if bits is not None:
+                    factor[...] = surprise
+                    product[: 8 * live] *= factor[: 8 * live]
+            if bits is not None:
+                bits[:size] += np.log2(product, product)
+        return corrections.reshape(len(cells[0]), -1)
+
+
+def _mix(
+    weights: np.ndarray,
+    evidence: np.ndarray,
+    rows: np.ndarray,
+    lengths: np.ndarray,
+    out: np.ndarray,
+) -> np.ndarray:
+    """The `weights`, by order, chain and place, after they have learned from a tile of chains.
+
+    `rows` has per step the chains' rows of `evidence`, and `out` gets their mixed log odds.
+    Everything here is odd in the log odds, so their sign tells the mixer nothing ahead of time.
+    A byte's places share no weight and are mixed at once.
+    """
+    orders, count, _ = weights.shape
+    state, work = _aligned((orders, 8 * count), np.float32), _aligned((4, 8 * count), np.float32)
+    # Numpy takes the minimum of two arrays much faster than that of an array and a number.
+    state[...], work[2], work[3] = weights.reshape(orders, -1), -20, 20
+    floats, packed = _aligned((state.size,), np.float32), _aligned((2, orders * count), np.int64)
+    for stretch in _stretches(list(zip(_running(lengths), rows, out))):
+        count, size = stretch[0][0], 8 * stretch[0][0]
+        mixed, term, lowest, highest = work[:, :size]
+        inputs = floats[: orders * size].reshape(orders, size)
+        found = packed[0, : orders * count].reshape(count, orders)
+        by_order = packed[1, : orders * count].reshape(orders, count)
+        log_odds = by_order.view(np.int8)
+        leading, *others = pairs = list(zip(state[:, :size], inputs))
+        for live, step, result in stretch:
+            # No index wraps, but in its default mode `take` would fill a copy of its output first.
+            evidence.take(step[:count], 0, found, "wrap")
+            if live < count:
+                # Without evidence, the chains that have ended learn nothing.
+                found[live:] = 0
+            by_order[...] = found.T
+            inputs[...] = log_odds
+            np.multiply(*leading, mixed)
+            for weight, own in others:
+                mixed += np.multiply(weight, own, term)
+            clipped = np.maximum(np.minimum(mixed, highest, out=mixed), lowest, out=result[:size])
+            np.add(np.exp(clipped, mixed), _ONE, mixed)
+            error = np.divide(_MIXER_STEP, mixed, mixed)
+            for weight, own in pairs:
+                weight += np.multiply(own, error, own)
+    return state.reshape(weights.shape)
 
 
 @dataclass(frozen=True)
@@ -250,8 +377,8 @@ class ContextMixingModel:
         predictors, rare = _divided(self.counts, self.contexts, common_pairs)
 
         def score_rows(rows: pa.Table, rest: _Replies) -> pa.Table:
-            inputs, owner, sizes = head.value.mixer_inputs(rows["text"].combine_chunks(), rest)
-            bits = np.bincount(owner, mixer.run(*inputs)[0])
+            segments, owner, sizes = head.value.segments(rows["text"].combine_chunks(), rest)
+            bits = np.bincount(owner, mixer.bits(segments))
             scores = {
                 "n_bytes": sizes,
                 "bits": bits,
@@ -282,6 +409,9 @@ class _Rare(NamedTuple):
 # Per order, the sorted pairs that a block asked for, and their log odds.
 _Replies = dict[int, tuple[np.ndarray, np.ndarray]]
 
+# Grams, and how often each occurred.
+_Tally = tuple[np.ndarray, np.ndarray]
+
 
 class _Counts:
     """Some rows of a table of counts: per order, the sorted pairs, running total and log odds.
@@ -346,24 +476,38 @@ class _Predictors:
         grams = pairs >> np.uint64(8) | pairs << np.uint64(56)
         # A slot goes to the commonest of its grams; the others are searched for like rare ones.
         self.grams = grams[np.sort(np.unique(_slots(grams, _SLOT_BITS), return_index=True)[1])]
-        self.by_slot = np.zeros(2**_SLOT_BITS, np.int32)
-        self.by_slot[_slots(self.grams, _SLOT_BITS)] = np.arange(len(self.grams))
         # A shorter context is at least as common as a longer one, and so is in the head too.
-        self.ready, self.gates = self.evidence(self.grams), _gates(self.grams)
+        self.ready = self.evidence(self.grams)
+
+    @cached_property
+    def by_slot(self) -> np.ndarray:
+        """Per slot, the rest of its gram's hash above the gram's code; -1 if it is free.
 
-    def find(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each gram's row of `ready`, and the positions of those grams that have none."""
-        rows = self.by_slot.take(_slots(grams, _SLOT_BITS))
-        if not len(self.grams):
-            return rows, np.arange(len(grams))
-        return rows, np.flatnonzero(self.grams.take(rows) != grams)
+        Hashes are one to one, so the slot and that rest tell a gram from every other.
+        """
+        rests = (_hashes(self.grams) << np.uint64(_SLOT_BITS)).view(np.int64)
+        table = np.full(2**_SLOT_BITS, -1, np.int64)
+        table[_slots(self.grams, _SLOT_BITS)] = rests | _codes(self.grams)
+        return table.view(np.uint64)
+
+    def find(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For a few texts at a time: their codes, their grams that are `_NOT_READY`, and sizes."""
+        for rows in chunks(texts, 2**18):
+            grams, bounds = self.contexts.grams(texts[rows])
+            codes = np.empty(len(grams), np.int32)
+            for first in range(0, len(grams), _TILE_GRAMS):
+                hashes = _hashes(grams[first : first + _TILE_GRAMS])
+                held = self.by_slot.take(top_bits(hashes, _SLOT_BITS), mode="wrap")
+                held ^= np.left_shift(hashes, np.uint64(_SLOT_BITS), out=hashes)
+                codes[first : first + _TILE_GRAMS] = np.minimum(held, _NOT_READY, out=held)
+            yield codes, grams[codes == _NOT_READY], np.diff(bounds)
 
     def lacking(self, texts: pa.Array) -> np.ndarray:
         """A `_QUESTION` for each distinct pair of these texts whose context is not in the head."""
-        parts = (self.contexts.grams(texts[rows])[0] for rows in chunks(texts))
-        grams, lacking = np.concatenate([part[self.find(part)[1]] for part in parts]), []
-        for order, pairs in self.contexts.pairs(grams):
-            pairs = distinct(pairs)
+        pairs, lacking = _pairs_of(np.concatenate([own for _, own, _ in self.find(texts)])), []
+        # Where the head has a context, it has the shorter ones too.
+        for order in sorted(set(self.contexts.orders), reverse=True):
+            pairs = distinct(_shortened(pairs, order))
             pairs = pairs[self.head.matching(order, pairs, 8) == 0]
             lacking.append(np.rec.fromarrays([pairs, np.full(len(pairs), order)], _QUESTION))
         return np.concatenate(lacking)
@@ -377,20 +521,57 @@ class _Predictors:
             own[ranking] = self.head.predict(order, pairs, *replies)
         return evidence
 
-    def mixer_inputs(self, texts: pa.Array, rest: _Replies) -> tuple[tuple, np.ndarray, np.ndarray]:
-        """The arguments of `Mixer.run`, each segment's text, and each text's number of bytes."""
-        grams, bounds = self.contexts.grams(texts)
-        codes, missing = self.find(grams)
-        others, positions = _without_most_repeats(grams[missing])
-        codes[missing] = len(self.grams) + positions
-        evidence = np.concatenate([self.ready, self.evidence(others, rest)])
-        gates = np.concatenate([self.gates, _gates(others)])
-        steps, owner = segments(codes, bounds, _SEGMENT_BYTES)
-        return (evidence, gates, steps), owner, np.diff(bounds)
+    def segments(self, texts: pa.Array, rest: _Replies) -> tuple[_Segments, np.ndarray, np.ndarray]:
+        """The segments of the texts, each one's text, and each text's number of bytes."""
+        codes, missing, sizes = zip(*self.find(texts))
+        codes = np.concatenate([*codes, np.zeros(_SEGMENT_BYTES, np.int32)])
+        others, positions = _without_most_repeats(np.concatenate(missing))
+        codes[codes == _NOT_READY] = _codes(others, len(self.grams)).take(positions)
+        evidence = _aligned((len(self.grams) + len(others), self.ready.shape[1]), np.int64)
+        np.concatenate([self.ready, self.evidence(others, rest)], out=evidence)
+
+        sizes = np.concatenate(sizes)
+        bounds, counts = bounds_of(sizes), -(-sizes // _SEGMENT_BYTES)
+        owner = owners(bounds_of(counts))
+        starts = bounds[owner] + _SEGMENT_BYTES * ranges(0, counts)
+        return _Segments(evidence, codes, starts, np.diff(starts, append=bounds[-1])), owner, sizes
+
+
+def _tiles(lengths: np.ndarray) -> list[np.ndarray]:
+    """The numbers of the rows, longest first, in equal groups of at most `_TILE_ROWS`."""
+    return np.array_split(np.argsort(-lengths, kind="stable"), math.ceil(len(lengths) / _TILE_ROWS))
+
+
+def _running(lengths: np.ndarray) -> list[int]:
+    """How many rows of a tile have a value at each step."""
+    return np.searchsorted(-lengths, -np.arange(lengths[0])).tolist()
+
+
+def _stretches(steps: list) -> Iterator[list]:
+    return (steps[first : first + _STRETCH_STEPS] for first in range(0, len(steps), _STRETCH_STEPS))
+
+
+def _aligned(shape: tuple[int, ...], dtype: type) -> np.ndarray:
+    """An empty array that starts on a cache line, so that its short rows straddle none."""
+    size = math.prod(shape) * np.dtype(dtype).itemsize
+    memory = np.empty(size + 64, np.uint8)
+    return memory[-memory.ctypes.data % 64 :][:size].view(dtype).reshape(shape)
+
+
+def _pairs_of(grams: np.ndarray) -> np.ndarray:
+    return grams << np.uint64(8) | grams >> np.uint64(56)
+
+
+def _shortened(pairs: np.ndarray, order: int) -> np.ndarray:
+    return pairs & np.uint64(2**64 - 2 ** (64 - 8 * order) + 255)
+
+
+def _hashes(grams: np.ndarray) -> np.ndarray:
+    return grams * np.uint64(0x9E3779B97F4A7C15)
 
 
 def _slots(grams: np.ndarray, bits: int) -> np.ndarray:
-    return top_bits(grams * np.uint64(0x9E3779B97F4A7C15), bits)
+    return top_bits(_hashes(grams), bits)
 
 
 def _without_most_repeats(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -409,8 +590,10 @@ def _without_most_repeats(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return grams[kept], positions.take(twins)
 
 
-def _gates(grams: np.ndarray) -> np.ndarray:
-    return _GATES[top_bits(grams, 16) & 255].astype(np.int8)
+def _codes(grams: np.ndarray, first_row: int = 0) -> np.ndarray:
+    """The codes of grams whose rows of evidence follow one another."""
+    rows = np.arange(first_row, first_row + len(grams))
+    return rows << _GATE_BITS | _GATES[top_bits(grams, 16) & 255]
 
 
 def _log_odds(for_it: np.ndarray, against: np.ndarray) -> np.ndarray:
@@ -418,31 +601,57 @@ def _log_odds(for_it: np.ndarray, against: np.ndarray) -> np.ndarray:
     return np.rint(_STEPS_PER_NAT * nats).clip(-127, 127).astype(np.int8)
 
 
-def _count_contexts(texts: DataFrame, contexts: Contexts) -> DataFrame:
-    """Every context of the texts with its `count` and `followers`, derived from counted grams."""
+def _summed(parts: Iterable[_Tally]) -> Iterator[_Tally]:
+    """Tallies added up as far as a bounded buffer allows, so a gram can be in several results."""
 
-    def summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-        grams, counts = map(np.concatenate, zip(*parts))
+    def merged(held: list[_Tally]) -> _Tally:
+        grams, counts = map(np.concatenate, zip(*held))
         ranking = np.argsort(grams, kind="stable")
         firsts = run_starts(grams[ranking])
         return grams[ranking[firsts]], np.add.reduceat(counts[ranking], firsts)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = []
-        for texts in (batch[0][rows] for batch in batches for rows in chunks(batch[0], 2**21)):
-            grams = np.sort(contexts.grams(texts)[0].view(np.int64))
-            firsts = run_starts(grams)
-            held = [summed([*held, (grams[firsts], np.diff(firsts, append=len(grams)))])]
+    held = []
+    for part in parts:
+        held.append(part)
+        if sum(len(grams) for grams, _ in held) > 1.5 * _BUFFERED_GRAMS:
+            held = [merged(held)]
             if len(held[0][0]) > _BUFFERED_GRAMS:
-                yield pa.record_batch(list(held.pop()), ["gram", "count"])
-        yield from (pa.record_batch(list(own), ["gram", "count"]) for own in held)
+                yield held.pop()
+    if held:
+        yield merged(held)
+
+
+def _count_contexts(texts: DataFrame, contexts: Contexts) -> DataFrame:
+    """Every context of the texts with its `count` and `followers`, derived from counted grams.
+
+    Most grams occur in every task, so tasks exchange them in one row per shard, not per gram.
+    """
+    shards = shuffle_partitions(texts)
+
+    def tally(part: pa.Array) -> _Tally:
+        grams = contexts.grams(part)[0].view(np.int64)
+        grams.sort()
+        firsts = run_starts(grams)
+        return grams[firsts], np.diff(firsts, append=len(grams))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (batch[0][rows] for batch in batches for rows in chunks(batch[0], 2**21))
+        for grams, counts in _summed(map(tally, parts)):
+            shard, ranking, bounds = _by_shard(grams, shards)
+            lists = [list_array(own[ranking], bounds) for own in (grams, counts)]
+            yield pa.record_batch([shard, *lists], ["shard", "grams", "counts"])
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = ((list_values(own["grams"])[0], list_values(own["counts"])[0]) for own in batches)
+        return (pa.record_batch(list(own), ["gram", "count"]) for own in _summed(parts))
 
     def context(order: int) -> Column:
         kept = -(2 ** (64 - 8 * order)) if order else 0
         return F.shiftleft("gram", 8).bitwiseAND(kept).bitwiseOR(order)
 
     total = F.sum("count").alias("count")
-    grams = texts.mapInArrow(count, "gram bigint, count bigint").groupBy("gram").agg(total)
+    packed = texts.mapInArrow(count, "shard int, grams array<bigint>, counts array<bigint>")
+    grams = packed.repartitionById(shards, "shard").mapInArrow(add_up, "gram bigint, count bigint")
     pairs = grams.select(
         F.explode(F.array(*map(context, set(contexts.orders)))).alias("context"),
         F.shiftrightunsigned("gram", 56).alias("byte"),
@@ -492,9 +701,8 @@ def _trained(
     """Run the mixer over every segment, and average what they end with by their lengths."""
 
     def learn(rows: pa.Table, joined: _Replies) -> pa.Table:
-        (*inputs, steps), _, _ = head.value.mixer_inputs(rows["text"].combine_chunks(), joined)
-        _, values = mixer.run(*inputs, steps)
-        lengths = len(steps) - np.cumsum(np.bincount([len(step) for step in steps]))[:-1]
+        segments, _, _ = head.value.segments(rows["text"].combine_chunks(), joined)
+        values, lengths = mixer.learned(segments), segments.lengths
         sums = np.append(lengths @ np.rint(values / _WEIGHT_UNIT).astype(np.int64), lengths.sum())
         return pa.table({"position": np.arange(len(sums)), "value": sums})
 
@@ -545,11 +753,17 @@ def _in_blocks(
 def _requests(questions: np.ndarray, shards: int) -> pa.StructArray:
     """The `questions` packed into one value per `shard` that has any of their contexts."""
     contexts = (questions["pair"] & ~_LOW_BYTE | questions["order"]).view(np.int64)
-    shard = (contexts % _SHARD_PRIME % shards).astype(np.int32)
+    shard, ranking, bounds = _by_shard(contexts, shards)
+    packed = [own.tobytes() for own in np.split(questions.take(ranking), bounds[:-1])[1:]]
+    return struct_array(shard=shard, questions=pa.array(packed, pa.binary()))
+
+
+def _by_shard(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The shards that have any of the keys, a ranking of the keys by shard, and its bounds."""
+    shard = (keys % _SHARD_PRIME % shards).astype(np.min_scalar_type(shards))
     ranking = np.argsort(shard, kind="stable")
     firsts = run_starts(shard[ranking])
-    packed = [own.tobytes() for own in np.split(questions.take(ranking), firsts)[1:]]
-    return struct_array(shard=shard[ranking[firsts]], questions=pa.array(packed, pa.binary()))
+    return shard[ranking[firsts]].astype(np.int32), ranking, np.append(firsts, len(keys))
 
 
 def _answered(requests: DataFrame, rare: _Rare) -> DataFrame:

@@ -74,20 +74,21 @@ class UnigramModel:
                 uncommon=list_array(words.take(missing), missing_bounds),
             )
 
+        # Each chunk costs a pass over the known words.
+        looked_up = map_texts(score_common, text_column, _PARTIAL, 2 * WORD_CHUNK_BYTES)
         partial = stored(
             docs.select(
                 F.monotonically_increasing_id().alias("row_no"),
-                map_texts(score_common, text_column, _PARTIAL, WORD_CHUNK_BYTES).alias("common"),
+                looked_up.alias("common"),
                 *([F.struct(*columns).alias("others")] if columns else []),
             )
         )
         uncommon = partial.select("row_no", F.explode("common.uncommon").alias("word"))
-        # Decimals add up to the same in any order, so equal texts get equal scores.
-        gain = F.log10(1 + F.col("count") / smoothing).cast("decimal(18, 15)")
+        gain = _exact_sum(F.log10(1 + F.col("count") / smoothing))
         rest = (
             uncommon.join(self.counts, "word")
             .groupBy("row_no")
-            .agg(F.count("*").alias("n_known"), F.sum(gain).cast("double").alias("gain"))
+            .agg(F.count("*").alias("n_known"), gain.alias("gain"))
         )
         unseen = float(np.log10(smoothing / (self.total + smoothing * (self.distinct + 1))))
         joined = partial.join(rest, "row_no", "left").fillna(0, ["n_known", "gain"])
@@ -109,3 +110,13 @@ def tokens(texts: pa.Array) -> pa.ListArray:
     lengths = np.insert(edges[1::2] - edges[::2], word_bounds[1:], 0)
     words = strings(data[~is_gap], bounds_of(lengths))
     return list_array(words, word_bounds + np.arange(len(bounds)))
+
+
+def _exact_sum(values: Column) -> Column:
+    """A sum of values below 2048 that is the same in any order, so equal texts get equal scores.
+
+    It adds the two halves of a fixed-point number, which costs far less than decimals do.
+    """
+    units = (values * 2.0**52).cast("bigint")
+    high, low = F.sum(F.shiftright(units, 28)), F.sum(units.bitwiseAND(2**28 - 1))
+    return (high * 2.0**28 + low) / 2.0**52

@@ -7,11 +7,13 @@ from collections import Counter
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from gangway.llm import context_mixing, plans
 from gangway.llm.context_mixing import ContextMixingModel, Contexts
 from gangway.llm.unigrams import UnigramModel
+from gangway.session import shuffle_partitions
 from tests.helpers import table_rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns, words
 
@@ -165,6 +167,46 @@ def test_rare_contexts_are_not_shuffled_one_by_one(spark, model, monkeypatch):
     assert 0 < sum(joined) <= len(texts) * spark.sparkContext.defaultParallelism
 
 
+def test_the_mixer_works_in_bounded_tiles_that_change_no_result(model, monkeypatch):
+    head, _ = context_mixing._divided(model.counts, model.contexts, context_mixing.COMMON_PAIRS)
+    texts = pa.array(["", "x" * 1023, "1" * 1024, *(prose(-n, 40 * n) for n in range(1, 9))])
+    no_replies = dict.fromkeys(model.contexts.orders, ([], []))
+    segments, owner, _ = head.segments(texts, no_replies)
+    bits, values = model.mixer.bits(segments), model.mixer.learned(segments)
+    expected = [bit_by_bit(model, text) for text in texts.to_pylist()]
+    assert np.bincount(owner, bits) == pytest.approx(expected, rel=1e-4)
+
+    exp, sizes = np.exp, []
+    monkeypatch.setattr(context_mixing, "_TILE_ROWS", 3)
+    monkeypatch.setattr(np, "exp", lambda own, out: sizes.append(own.size) or exp(own, out))
+    assert np.array_equal(model.mixer.bits(segments), bits)
+    assert np.array_equal(model.mixer.learned(segments), values)
+    assert max(sizes) == 8 * 3
+
+
+def test_tasks_exchange_their_gram_counts_in_a_row_per_shard(spark, many_partitions, monkeypatch):
+    texts = documents(spark, TRAINING[:100]).select("text").repartition(2)
+    repartition, exchanged = type(texts).repartitionById, []
+
+    def counting(rows, *others):
+        exchanged.append(rows.count())
+        return repartition(rows, *others)
+
+    monkeypatch.setattr(type(texts), "repartitionById", counting)
+    counts = context_mixing._count_contexts(texts, Contexts()).collect()
+    assert sum(row["count"] for row in counts) == byte_counts(TRAINING[:100]).total()
+    assert 0 < sum(exchanged) <= 2 * shuffle_partitions(texts)
+
+
+def test_tallies_that_overflow_the_buffer_lose_no_counts(monkeypatch):
+    monkeypatch.setattr(context_mixing, "_BUFFERED_GRAMS", 20)
+    parts = [(np.arange(first, first + 10), np.full(10, first)) for first in range(1, 100, 3)]
+    results = list(context_mixing._summed(parts))
+    assert 1 < len(results) < len(parts)
+    found, expected = (np.bincount(*map(np.concatenate, zip(*own))) for own in (results, parts))
+    assert np.array_equal(found, expected)
+
+
 def test_documents_that_share_an_id_keep_their_own_scores(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(context_mixing, "_TRAINING_STEPS", 1)
     docs = [(1, "a"), (1, "a"), (1, "a b"), (None, "a b c"), (None, "a b c d")]
